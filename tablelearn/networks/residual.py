@@ -1,0 +1,217 @@
+"""The 18-layer residual network of He et al. (2016), built from a caller's pretrained weights.
+
+Images are channels-last inside the network. A convolution is stored like a dense layer, with one
+unit per output channel and weights ordered by kernel row, kernel column and input channel. Widths
+come from the weights, so slimmer variants of the same shape work too.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import product
+
+import numpy as np
+
+from tablelearn.networks.layers import Chain, Dense, Layer, MeanPool, WeightedLayer
+from tablelearn.networks.network import LayerWeights, Network
+
+STAGES = 4
+BLOCKS_PER_STAGE = 2
+NORM_EPSILON = 1e-5
+NORM_MOMENTUM = 0.1
+
+
+def _padded(x: np.ndarray, kernel: int, fill: float = 0.0) -> np.ndarray:
+    edge = (kernel // 2, kernel // 2)
+    return np.pad(x, [(0, 0), edge, edge, (0, 0)], constant_values=fill)
+
+
+def _windows(padded: np.ndarray, kernel: int, stride: int) -> np.ndarray:
+    """A view with the axes image, output row, output column, kernel row, kernel column, channel."""
+    view = np.lib.stride_tricks.sliding_window_view(padded, (kernel, kernel), (1, 2), writeable=True)
+    return view[:, ::stride, ::stride].transpose(0, 1, 2, 4, 5, 3)
+
+
+def _scattered(parts, like: np.ndarray, kernel: int, stride: int) -> np.ndarray:
+    """Add one gradient per kernel position back onto the pixels that the position covered."""
+    total = _padded(np.zeros_like(like), kernel)
+    windows = _windows(total, kernel, stride)
+    for (row, column), part in zip(product(range(kernel), repeat=2), parts):
+        windows[:, :, :, row, column] += part
+    edge = kernel // 2
+    return total[:, edge : edge + like.shape[1], edge : edge + like.shape[2]]
+
+
+@dataclass(frozen=True)
+class ChannelsLast(Layer):
+    """Reads flat channels-first inputs as square RGB images."""
+
+    side: int
+
+    def forward(self, values, x, keys):
+        return x.reshape(len(x), 3, self.side, self.side).transpose(0, 2, 3, 1), None
+
+
+@dataclass(frozen=True)
+class Convolution(Dense):
+    """A dense layer applied to every window of a zero-padded image."""
+
+    kernel: int = 3
+    stride: int = 1
+
+    def forward(self, values, x, keys):
+        windows = _windows(_padded(x, self.kernel), self.kernel, self.stride)
+        y, dense_backward = super().forward(values, windows.reshape(-1, self.inputs), keys)
+        grid = windows.shape[:3]
+
+        def backward(dy, gradient, propagate):
+            dy = dy.reshape(-1, self.units)
+            dense_backward(dy, gradient, False)
+            if not propagate:
+                return None
+            by_position = np.split(self.split(values)[0], self.kernel**2, axis=1)
+            parts = ((dy @ weights).reshape(*grid, -1) for weights in by_position)
+            return _scattered(parts, x, self.kernel, self.stride)
+
+        return y.reshape(*grid, self.units), backward
+
+
+@dataclass(frozen=True)
+class BatchNorm(WeightedLayer):
+    """Batch normalization. A channel's three weights are its scale, mean and variance.
+
+    Training uses each batch's own statistics and moves the stored ones towards them in place, so
+    they are learned by shard averaging, but not by synchronous training.
+    """
+
+    def forward(self, values, x, keys):
+        weights, shift = self.split(values)
+        scale, mean, variance = weights.T
+        flat = x.reshape(-1, self.units)
+        if keys is None:
+            factor = scale / np.sqrt(variance + NORM_EPSILON)
+            return self.activate(x * factor + (shift - mean * factor)), None
+
+        average = np.full(len(flat), 1 / len(flat), flat.dtype)
+        batch_mean = average @ flat
+        standard = flat - batch_mean
+        batch_variance = average @ np.square(standard)
+        deviation = np.sqrt(batch_variance + NORM_EPSILON)
+        standard /= deviation
+        mean += NORM_MOMENTUM * (batch_mean - mean)
+        variance += NORM_MOMENTUM * (batch_variance * len(flat) / max(1, len(flat) - 1) - variance)
+        y = self.activate(standard * scale.copy() + shift)
+
+        def backward(dy, gradient, propagate):
+            dy = self.through_activation(dy.reshape(flat.shape), y)
+            shift_slope, scale_slope = average @ dy, average @ (dy * standard)
+            weight_gradient, shift_gradient = self.split(gradient)
+            weight_gradient[:] = 0
+            weight_gradient[:, 0] = scale_slope * len(flat)
+            shift_gradient[:] = shift_slope * len(flat)
+            dx = (dy - shift_slope - standard * scale_slope) * (scale / deviation)
+            return dx.reshape(x.shape)
+
+        return y.reshape(x.shape), backward
+
+
+@dataclass(frozen=True)
+class MaxPool(Layer):
+    """The highest value of each channel in every window."""
+
+    kernel: int = 3
+    stride: int = 2
+
+    def forward(self, values, x, keys):
+        windows = _windows(_padded(x, self.kernel, -np.inf), self.kernel, self.stride)
+        candidates = [windows[:, :, :, r, c] for r, c in product(range(self.kernel), repeat=2)]
+        y = candidates[0].copy()
+        for candidate in candidates[1:]:
+            np.maximum(y, candidate, out=y)
+
+        def to_first_winner(dy):
+            for candidate in candidates:
+                part = dy * (candidate == y)
+                dy = dy - part
+                yield part
+
+        def backward(dy, gradient, propagate):
+            return _scattered(to_first_winner(dy), x, self.kernel, self.stride)
+
+        return y, backward
+
+
+@dataclass(frozen=True)
+class ResidualBlock(Layer):
+    """The ReLU of the sum of a branch and a shortcut."""
+
+    branch: Chain
+    shortcut: Chain
+
+    @property
+    def size(self) -> int:
+        return self.branch.size + self.shortcut.size
+
+    def leaves(self) -> list[Layer]:
+        return self.branch.leaves() + self.shortcut.leaves()
+
+    def forward(self, values, x, keys):
+        cut = self.branch.size
+        main, branch_backward = self.branch.forward(values[:cut], x, keys)
+        skipped, shortcut_backward = self.shortcut.forward(values[cut:], x, keys)
+        y = np.maximum(main + skipped, 0)
+
+        def backward(dy, gradient, propagate):
+            dy = dy * (y > 0)
+            through_branch = branch_backward(dy, gradient[:cut], True)
+            return through_branch + shortcut_backward(dy, gradient[cut:], True)
+
+        return y, backward
+
+
+def _normed_convolution(
+    channels: int, units: int, kernel: int, stride: int, activation: str
+) -> tuple[Layer, Layer]:
+    convolution = Convolution(channels * kernel**2, units, "linear", kernel, stride)
+    return convolution, BatchNorm(3, units, activation)
+
+
+def residual_layers(width: int, side: int) -> tuple[Layer, ...]:
+    """The backbone whose first stage has `width` channels; it has 8 * `width` outputs."""
+    layers = [ChannelsLast(side), *_normed_convolution(3, width, 7, 2, "relu"), MaxPool()]
+    channels = width
+    for stage, block in product(range(STAGES), range(BLOCKS_PER_STAGE)):
+        units, stride = width << stage, 2 if stage and not block else 1
+        first = _normed_convolution(channels, units, 3, stride, "relu")
+        second = _normed_convolution(units, units, 3, 1, "linear")
+        shortcut = _normed_convolution(channels, units, 1, 2, "linear") if stride == 2 else ()
+        layers.append(ResidualBlock(Chain(first + second), Chain(shortcut)))
+        channels = units
+    return (*layers, MeanPool((-(-side // 2 ** (STAGES + 1))) ** 2))
+
+
+def residual_network(stored: Sequence[LayerWeights], side: int) -> Network:
+    """The backbone for photos of a given side, followed by any dense layers stored after it."""
+    layers = residual_layers(len(stored[0].bias), side)
+    own = sum(1 for leaf in Chain(layers).leaves() if leaf.size)
+    head = [Dense(*layer.weights.shape[::-1], layer.activation) for layer in stored[own:]]
+    return Network.from_weights([*layers, *head], stored)
+
+
+def from_state_dict(arrays: Mapping[str, np.ndarray], side: int) -> Network:
+    """The backbone from arrays under their customary names, such as `layer1.0.conv1.weight`.
+
+    The pretrained classifier on top, `fc`, is left out.
+    """
+    pairs = [("conv1", "bn1")]
+    for stage, block in product(range(1, STAGES + 1), range(BLOCKS_PER_STAGE)):
+        parts = [("conv1", "bn1"), ("conv2", "bn2"), ("downsample.0", "downsample.1")]
+        named = [tuple(f"layer{stage}.{block}.{part}" for part in pair) for pair in parts]
+        pairs += [pair for pair in named if f"{pair[0]}.weight" in arrays]
+    stored = []
+    for convolution, norm in pairs:
+        kernels = np.asarray(arrays[f"{convolution}.weight"]).transpose(0, 2, 3, 1)
+        statistics = [arrays[f"{norm}.{name}"] for name in ("weight", "running_mean", "running_var")]
+        units = len(kernels)
+        stored.append(LayerWeights("linear", kernels.reshape(units, -1), np.zeros(units)))
+        stored.append(LayerWeights("linear", np.stack(statistics, 1), arrays[f"{norm}.bias"]))
+    return residual_network(stored, side)
