@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.networks.losses import squared_error
 from tablelearn.networks.network import Network
-from tablelearn.plans.network_training import digit_examples, line_examples
-from tablelearn.plans.scoring import digit_network
+from tablelearn.plans.inputs import digit_examples, digit_network, line_examples
 from tablelearn.session import cached, map_concurrently
 from tablelearn.sources.models import UNIT_COLUMNS, save_weights, stored_network, unit_table
 from tablelearn.sources.tables import read_input, read_table, replace_table, small_table

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.arrays import FULL_INK, one_hot, rescale
+from tablelearn.functions.arrays import one_hot, rescale
 from tablelearn.functions.draws import dropout
 from tablelearn.networks.network import dense_network
 from tablelearn.operators.batches import with_epochs
@@ -16,8 +16,9 @@ from tablelearn.operators.scoring import network_outputs
 from tablelearn.session import spread
 from tablelearn.sources.digits import (
     DIGITS,
+    PARSED_DIGIT_SCHEMA,
     PIXELS,
-    SIDE,
+    parse_digit_records,
     read_digits,
     usable_digits,
     well_formed_digits,
@@ -32,8 +33,6 @@ from tablelearn.sources.tables import (
 )
 from tablelearn.storage import output_folder
 
-PARSED_DIGIT_SCHEMA = "record_id long, image array<array<float>>, one_hot array<float>"
-
 
 def digits_to_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the training digits as 794 scalar columns, and profile the columns as written."""
@@ -52,19 +51,6 @@ def wide_assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return narrow.where(F.forall("features", lambda value: value != float("nan")))
 
 
-def parse_digit_records(records: Iterator[Record]) -> Iterator[Record]:
-    """Turn feed records with 784 non-null pixels into scaled 28x28 images and one-hot labels."""
-    digits = np.arange(DIGITS)
-    for record in records:
-        pixels, label = record["pixels"], record["label"]
-        if isinstance(pixels, np.ndarray) and len(pixels) == PIXELS:
-            yield {
-                "record_id": record["record_id"],
-                "image": (pixels / FULL_INK).astype(np.float32).reshape(SIDE, SIDE),
-                "one_hot": None if label is None else (digits == label).astype(np.float32),
-            }
-
-
 def feed_parse_records(
     spark: SparkSession,
     data_dir: str,

@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.validity import is_finite
 from tablelearn.operators.metrics import row_count
 from tablelearn.operators.scoring import score_network
+from tablelearn.plans.inputs import digit_examples, line_examples
 from tablelearn.plans.reports import report_epoch, show_predictions
 from tablelearn.session import cached, map_concurrently, spread
 from tablelearn.sources.archives import labelled_digits, unpack_archives
-from tablelearn.sources.digits import DIGITS, PIXELS, read_digits, usable_digits, usable_wide_digits
+from tablelearn.sources.digits import DIGITS, PIXELS, usable_wide_digits
 from tablelearn.sources.models import save_model, save_weights
 from tablelearn.sources.tables import (
     WIDE_LABEL_COLUMNS,
@@ -21,24 +21,11 @@ from tablelearn.sources.tables import (
 )
 from tablelearn.storage import output_folder
 from tablelearn.training.estimators import NetworkClassifier
-from tablelearn.training.examples import example_table, pixel_bytes
 from tablelearn.training.holdout import with_test_accuracy
 from tablelearn.training.recipes import NETWORK_PRESETS, train_network, training_history
 from tablelearn.training.stages import ArrayAssembler, OneHotLabel, PixelScaler, fit_stages
 
 
-def digit_examples(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    """One split's usable digits in the form that trainers read, with pixels as bytes."""
-    usable = usable_digits(read_digits(spark, data_dir, split))
-    return example_table(usable, "image_id", pixel_bytes("pixels"))
-
-
-def line_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finite regression points in the form that trainers read."""
-    points = read_input(spark, data_dir, "line_points").where(is_finite("x") & is_finite("y"))
-    return example_table(points, "point_id", F.array("x"), "y")
-
-
 def _digit_classifier(preset: str, id_cols: list[str]) -> NetworkClassifier:
     return NetworkClassifier(preset, idCols=id_cols, numFeatures=PIXELS, numClasses=DIGITS)
 

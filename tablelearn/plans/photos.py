@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.networks.network import Network, patch_backbone
+from tablelearn.networks.network import patch_backbone
 from tablelearn.operators.images import (
     PHOTO_SIDE,
     PredictFn,
@@ -16,8 +16,9 @@ from tablelearn.operators.images import (
     tensor_means,
 )
 from tablelearn.operators.scoring import prediction_confidence, with_prediction
+from tablelearn.plans.inputs import stored_backbone
 from tablelearn.session import spread
-from tablelearn.sources.models import stored_network, stored_networks
+from tablelearn.sources.models import stored_networks
 from tablelearn.sources.tables import read_input, replace_table
 from tablelearn.storage import join, output_folder
 
@@ -35,11 +36,6 @@ def _photo_files(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return spread(photos, "photo_id").select("photo_id", *columns, "content")
 
 
-def stored_backbone(spark: SparkSession, data_dir: str) -> Network:
-    """The pretrained patch network in `net_weights`, as a network over whole photos."""
-    return patch_backbone(stored_network(spark, data_dir, "photo_backbone"), PHOTO_SIDE)
-
-
 def photo_resize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample every readable photo to 128x128 RGB bytes, ignoring its aspect ratio."""
     resized = resize_images(_photo_files(spark, data_dir)).where(F.col("image").isNotNull())

@@ -19,6 +19,7 @@ from tablelearn.operators.scoring import (
     score_network,
     score_networks,
 )
+from tablelearn.plans.inputs import digit_network
 from tablelearn.sources.archives import unpack_archives
 from tablelearn.sources.digits import (
     DIGITS,
@@ -40,11 +41,6 @@ from tablelearn.sources.tables import (
 from tablelearn.storage import output_folder
 
 
-def digit_network(spark: SparkSession, data_dir: str, name: str) -> Network:
-    """A saved network, checked to take 784 features, and made to take them as raw pixels."""
-    return stored_network(spark, data_dir, name, PIXELS).on_pixels()
-
-
 def _digit_networks(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, Network]:
     networks = stored_networks(spark, data_dir, names)
     return {name: network.on_pixels() for name, network in zip(names, networks)}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.arrays import pixel_sum
 from tablelearn.functions.columns import utc_date
 from tablelearn.operators.scoring import score_network
-from tablelearn.plans.scoring import digit_network
+from tablelearn.plans.inputs import digit_network
 from tablelearn.sources.archives import archive_id
 from tablelearn.sources.digits import DIGITS, PIXELS, is_usable_record
 from tablelearn.sources.files import stream_files

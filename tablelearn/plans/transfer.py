@@ -14,7 +14,8 @@ from tablelearn.networks.residual import residual_network
 from tablelearn.operators.features import Classes
 from tablelearn.operators.images import PHOTO_SIDE, embed_images, image_bytes, network_predictor
 from tablelearn.operators.splits import ExactSplit, exact_split
-from tablelearn.plans.photos import photo_embeddings, stored_backbone
+from tablelearn.plans.inputs import stored_backbone
+from tablelearn.plans.photos import photo_embeddings
 from tablelearn.plans.reports import report_epoch
 from tablelearn.session import cached, spread
 from tablelearn.sources.models import fetch_layers, save_weights

@@ -2,11 +2,13 @@
 
 import hashlib
 import re
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.arrays import flatten_image, from_one_hot, gather
+from tablelearn.functions.arrays import FULL_INK, flatten_image, from_one_hot, gather
 from tablelearn.functions.validity import (
     all_between,
     example_fault,
@@ -14,6 +16,7 @@ from tablelearn.functions.validity import (
     is_image,
     is_pixel_vector,
 )
+from tablelearn.operators.mapping import Record
 from tablelearn.sources.tables import (
     SCHEMAS,
     WIDE_LABEL_COLUMNS,
@@ -27,6 +30,8 @@ SIDE = 28
 PIXELS = SIDE * SIDE
 DIGITS = 10
 
+PARSED_DIGIT_SCHEMA = "record_id long, image array<array<float>>, one_hot array<float>"
+
 # Split names that make a safe folder name on every file system. Others are stored under a digest.
 PLAIN_SPLIT_NAME = "[a-z][a-z0-9_]{0,39}"
 
@@ -63,6 +68,19 @@ def is_usable_record() -> Column:
     return is_class("label", DIGITS) & is_pixel_vector("pixels", PIXELS)
 
 
+def parse_digit_records(records: Iterator[Record]) -> Iterator[Record]:
+    """Turn feed records with 784 non-null pixels into scaled 28x28 images and one-hot labels."""
+    digits = np.arange(DIGITS)
+    for record in records:
+        pixels, label = record["pixels"], record["label"]
+        if isinstance(pixels, np.ndarray) and len(pixels) == PIXELS:
+            yield {
+                "record_id": record["record_id"],
+                "image": (pixels / FULL_INK).astype(np.float32).reshape(SIDE, SIDE),
+                "one_hot": None if label is None else (digits == label).astype(np.float32),
+            }
+
+
 def wide_label() -> Column:
     """The digit that a wide row's one-hot columns name; null if they are not one-hot."""
     return from_one_hot(gather(WIDE_LABEL_COLUMNS))
