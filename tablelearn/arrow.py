@@ -7,11 +7,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def is_binary(kind: pa.DataType) -> bool:
+    return pa.types.is_binary(kind) or pa.types.is_large_binary(kind)
+
+
 def to_matrix(column: pa.Array) -> np.ndarray:
     """One matrix row per value: an array of numbers, or a binary of unsigned bytes."""
     if column.null_count:
         raise ValueError("a feature vector is null")
-    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+    if is_binary(column.type):
         column = column.cast(pa.large_binary())
         _, offsets, data = column.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(column) + 1, column.offset * 8)

@@ -5,6 +5,7 @@ A job's options are the plain parameters of its function, so that the two cannot
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,30 @@ JOB_MODULES = (
 # How a parameter of each type is read. A table is given as the folder that it was saved in.
 OPTION_TYPES = {int: int, float: float, str: str, str | None: str, DataFrame: str}
 
+OPTION_HELP = {
+    "archives": "a folder of NPZ files",
+    "batch_size": "examples per batch",
+    "epochs": "passes over the examples",
+    "folder": "the folder that holds the files",
+    "fraction": "the share of the rows to take",
+    "landing": "the folder in which new files arrive",
+    "model": "a saved network: the folder that a job saved it in, or its name in net_weights",
+    "output": "the folder for the model and tables that the job writes; by default a new one",
+    "pause_after": "the epoch after which training goes on from the saved state",
+    "rate": "the chance that a feature is dropped",
+    "replaced": "the network whose folder is saved over",
+    "replacement": "the network that is saved in its place",
+    "return_type": "the Spark type of the function's results",
+    "rows": "how many rows to show",
+    "schema": "the columns that the parser yields",
+    "seed": "the seed of the random draws",
+    "shard_rows": "examples per shard",
+    "share": "the chance that a row is scored",
+    "steps": "updates to make",
+    "steps_per_epoch": "batches to draw per epoch",
+    "weights": "the folder in which the pretrained network was saved",
+}
+
 Job = Callable[..., DataFrame]
 
 
@@ -60,23 +85,28 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in others if parameter.annotation in OPTION_TYPES]
 
 
+def _help(option: inspect.Parameter) -> str:
+    text = OPTION_HELP[option.name]
+    has_default = option.default not in (None, inspect.Parameter.empty)
+    return f"{text} (default: {option.default})" if has_default else text
+
+
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tablelearn")
+    parser = argparse.ArgumentParser(prog="tablelearn", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data", required=True, help="the folder of the input tables")
-        command.add_argument("--result", help="a folder to store the result in, instead of showing it")
+        command.add_argument("--result", help="a folder to store the result in; else it is shown")
         for option in _options(job):
-            required = option.default is inspect.Parameter.empty
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
                 type=OPTION_TYPES[option.annotation],
-                required=required,
+                required=option.default is inspect.Parameter.empty,
                 default=option.default,
-                help=None if required or option.default is None else f"default: {option.default}",
+                help=_help(option),
             )
     return parser
 
@@ -96,5 +126,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tablelearn").setLevel(logging.INFO)
     with session_builder(f"tablelearn {arguments.job}").getOrCreate() as spark:
         run(spark, arguments)

@@ -1 +1 @@
-"""Column expressions. All of them run in the JVM, and all map null to null unless they test it."""
+"""Column expressions. Apart from those in `pixels`, they run in the JVM."""

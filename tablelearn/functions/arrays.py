@@ -76,12 +76,6 @@ def normalize(
     return let(as_column(planes), shifted)
 
 
-def pixel_sum(pixels: ColumnOrName) -> Column:
-    """The sum of an integer array's non-null values."""
-    zero = F.lit(0).cast("long")
-    return F.aggregate(pixels, zero, lambda total, value: F.coalesce(total + value, total))
-
-
 def one_hot(
     label: ColumnOrName, depth: int = 10, outside: Literal["error", "null", "zeros"] = "error"
 ) -> Column:

@@ -13,14 +13,13 @@ def _holds(condition: Column) -> Column:
 
 
 def all_between(values: ColumnOrName, low: int, high: int) -> Column:
-    """Whether a non-empty array holds only numbers in `low..high`, and no null or NaN."""
+    """Whether a non-empty array holds only numbers in `low..high`, and no null or NaN.
 
-    def within(bound: Column) -> Column:
-        # Searching for an absent value gives null, not false, if the array holds a null.
-        complete = ~F.array_contains(bound, low - 1)
-        return (F.array_min(bound) >= low) & (F.array_max(bound) <= high) & complete
-
-    return _holds(F.forall(F.array(values), within))
+    Three compiled loops are faster than one `forall`, whose lambda Spark would interpret.
+    """
+    # Searching for an absent value gives null, not false, if the array holds a null.
+    complete = ~F.array_contains(values, low - 1)
+    return _holds((F.array_min(values) >= low) & (F.array_max(values) <= high) & complete)
 
 
 def all_finite(values: ColumnOrName) -> Column:
@@ -65,11 +64,12 @@ def example_fault(
 ) -> Column:
     """The first reason why a labelled image cannot be trained on, or null if there is none."""
     image, label = as_column(image), as_column(label)
-    pixel_fault = F.when(F.exists(F.flatten(image), F.isnull), "null_pixel").otherwise("pixel_range")
+    pixels = F.flatten(image)
+    pixel_fault = F.when(F.exists(pixels, F.isnull), "null_pixel").otherwise("pixel_range")
     return (
         F.when(image.isNull(), "no_image")
         .when(~has_shape(image, height, width), "bad_shape")
-        .when(~all_between(F.flatten(image), 0, 255), pixel_fault)
+        .when(~all_between(pixels, 0, 255), pixel_fault)
         .when(label.isNull(), "no_label")
         .when(~is_class(label, classes), "label_range")
     )

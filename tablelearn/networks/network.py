@@ -120,6 +120,6 @@ def patch_backbone(patch_network: Network, side: int) -> Network:
     """Embeds a square RGB photo as the mean output of `patch_network` over its patches."""
     patch = round((patch_network.n_inputs / 3) ** 0.5)
     if 3 * patch**2 != patch_network.n_inputs or side % patch:
-        raise ValueError(f"{patch_network.n_inputs} inputs are no RGB patch of a {side}-pixel photo")
+        raise ValueError(f"{patch_network.n_inputs} inputs are no patch of a {side}-pixel photo")
     layers = (Patches(side, patch), *patch_network.layers, MeanPool((side // patch) ** 2))
     return Network(layers, patch_network.parameters)

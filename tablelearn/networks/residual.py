@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tablelearn.networks.layers import Chain, Dense, Layer, MeanPool, WeightedLayer
 from tablelearn.networks.network import LayerWeights, Network
@@ -19,6 +20,9 @@ BLOCKS_PER_STAGE = 2
 NORM_EPSILON = 1e-5
 NORM_MOMENTUM = 0.1
 
+# The backbone is stored as 20 convolutions, each followed by its batch normalization.
+STORED_LAYERS = 40
+
 
 def _padded(x: np.ndarray, kernel: int, fill: float = 0.0) -> np.ndarray:
     edge = (kernel // 2, kernel // 2)
@@ -27,7 +31,7 @@ def _padded(x: np.ndarray, kernel: int, fill: float = 0.0) -> np.ndarray:
 
 def _windows(padded: np.ndarray, kernel: int, stride: int) -> np.ndarray:
     """A view with the axes image, output row, output column, kernel row, kernel column, channel."""
-    view = np.lib.stride_tricks.sliding_window_view(padded, (kernel, kernel), (1, 2), writeable=True)
+    view = sliding_window_view(padded, (kernel, kernel), (1, 2), writeable=True)
     return view[:, ::stride, ::stride].transpose(0, 1, 2, 4, 5, 3)
 
 
@@ -192,8 +196,7 @@ def residual_layers(width: int, side: int) -> tuple[Layer, ...]:
 def residual_network(stored: Sequence[LayerWeights], side: int) -> Network:
     """The backbone for photos of a given side, followed by any dense layers stored after it."""
     layers = residual_layers(len(stored[0].bias), side)
-    own = sum(1 for leaf in Chain(layers).leaves() if leaf.size)
-    head = [Dense(*layer.weights.shape[::-1], layer.activation) for layer in stored[own:]]
+    head = [Dense(*top.weights.shape[::-1], top.activation) for top in stored[STORED_LAYERS:]]
     return Network.from_weights([*layers, *head], stored)
 
 
@@ -210,8 +213,8 @@ def from_state_dict(arrays: Mapping[str, np.ndarray], side: int) -> Network:
     stored = []
     for convolution, norm in pairs:
         kernels = np.asarray(arrays[f"{convolution}.weight"]).transpose(0, 2, 3, 1)
-        statistics = [arrays[f"{norm}.{name}"] for name in ("weight", "running_mean", "running_var")]
+        columns = [arrays[f"{norm}.{name}"] for name in ("weight", "running_mean", "running_var")]
         units = len(kernels)
         stored.append(LayerWeights("linear", kernels.reshape(units, -1), np.zeros(units)))
-        stored.append(LayerWeights("linear", np.stack(statistics, 1), arrays[f"{norm}.bias"]))
+        stored.append(LayerWeights("linear", np.stack(columns, 1), arrays[f"{norm}.bias"]))
     return residual_network(stored, side)

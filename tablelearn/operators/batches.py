@@ -1,10 +1,13 @@
 """Cutting examples into mini-batches and replaying them over epochs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.functions.columns import array_literal, let
 from tablelearn.functions.draws import keyed_hash
-from tablelearn.operators.ranking import rank_by, rank_by_hash, up_to
+from tablelearn.operators.ranking import Ranking, rank_by, rank_by_hash, up_to
 
 
 def _cut(numbered: DataFrame, size: int) -> DataFrame:
@@ -25,6 +28,13 @@ def with_epochs(df: DataFrame, epochs: int) -> DataFrame:
     return df.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
 
 
+def _shuffled_epochs(df: DataFrame, epochs: int, seed: int, id_col: str) -> Ranking:
+    """All epochs one after another, each in a random order of its own."""
+    epoch = F.col("epoch")
+    bits = _shuffle_bits(seed, epoch, id_col)
+    return rank_by_hash(with_epochs(df, epochs), bits, epoch - 1, epochs)
+
+
 def assign_batches(
     df: DataFrame,
     size: int = 32,
@@ -57,11 +67,9 @@ def repeat_epochs(
     With `steps_per_epoch`, an epoch ends after so many batches. Every row takes part in the draw,
     but the bulk of those that lose it are left out before the shuffle.
     """
-    epoch = F.col("epoch")
-    replayed = with_epochs(df, epochs)
-    ranking = rank_by_hash(replayed, _shuffle_bits(seed, epoch, id_col), epoch - 1, epochs)
+    ranking = _shuffled_epochs(df, epochs, seed, id_col)
     n_rows = ranking.total // epochs
-    within_epoch = F.col("position") - (epoch.cast("long") - 1) * n_rows
+    within_epoch = F.col("position") - (F.col("epoch").cast("long") - 1) * n_rows
     if steps_per_epoch is None:
         return _cut(ranking.numbered().withColumn("position", within_epoch), batch_size)
 
@@ -71,6 +79,41 @@ def repeat_epochs(
     return _cut(drawn.where(F.col("position") < kept), batch_size)
 
 
+def _opening_positions(n_rows: int, batches: int) -> list[int]:
+    return [-(-batch * n_rows // batches) for batch in range(1, batches)]
+
+
+def _batch_reached(key: Column, opening_keys: Sequence[int | None]) -> Column:
+    """How many of the batches after the first open at or before `key`."""
+    openings = array_literal([first for first in opening_keys if first is not None], "long")
+    return let(key, lambda own: F.size(F.filter(openings, lambda first: first <= own)))
+
+
+def equal_batches(df: DataFrame, batches: int, id_col: str = "id") -> Column:
+    """The batch floor(batches * r / n) of the row that has rank r by id, out of n.
+
+    Only ids are ranked, to find the one that opens each batch, so no example is moved.
+    """
+    ranking = rank_by(df.select(id_col), id_col)
+    opening_ids = ranking.keys_at(_opening_positions(ranking.total, batches))
+    return _batch_reached(F.col(id_col), opening_ids)
+
+
+def shuffled_equal_batches(
+    df: DataFrame, batches: int, epochs: int, seed: int = 0, id_col: str = "id"
+) -> dict[int, Column]:
+    """`equal_batches` in the random order of each epoch 1..epochs, from one ranking for all."""
+    ranking = _shuffled_epochs(df.select(id_col), epochs, seed, id_col)
+    n_rows = ranking.total // epochs
+    openings = [position for position in _opening_positions(n_rows, batches) if position < n_rows]
+    positions = [done * n_rows + position for done in range(epochs) for position in openings]
+    keys = iter(ranking.keys_at(positions))
+    return {
+        epoch: _batch_reached(_shuffle_bits(seed, epoch, id_col), [next(keys) for _ in openings])
+        for epoch in range(1, epochs + 1)
+    }
+
+
 def with_batch_weights(df: DataFrame, size: int, seed: int = 0, id_col: str = "id") -> DataFrame:
     """Add a `weight` of one over the size of the row's batch, as `assign_batches` would cut them.
 

@@ -54,8 +54,10 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Unpivoting first needs three aggregates, where a wide table would need three per column.
     """
     cells = df.select(F.posexplode(gather(columns)).alias("index", "value"), F.lit(1).alias("rows"))
-    blanks = df.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("int(id)", "0d", "0")
-    profile = cells.union(blanks).groupBy("index").agg(
+    # One blank cell per column keeps the columns of an empty table in the result.
+    positions = df.sparkSession.range(0, len(columns), numPartitions=1)
+    by_column = cells.union(positions.selectExpr("int(id)", "0d", "0")).groupBy("index")
+    profile = by_column.agg(
         F.sum("rows").alias("n_rows"),
         F.count_if(F.col("value") != 0).alias("n_nonzero"),
         F.sum("value").alias("total"),

@@ -1,9 +1,8 @@
 """Preparing photos for a network, and running one over them.
 
-A photo column holds either PNG files or the `(height, width, pixels)` structs of `decode_images`.
-Decoding, resizing and the network run in the same task, so that the large intermediate tensors
-never cross into the JVM. Every operator replaces the photo column and keeps all rows: an
-unreadable photo gets nulls.
+A photo column holds either PNG files or the structs of Spark's image source. Decoding, resizing and
+the network run in the same task, so that the large intermediate tensors never cross into the JVM.
+Every operator replaces the photo column and keeps all rows: an unreadable photo gets nulls.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,30 +12,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
-from tablelearn.arrow import restore_nulls, slices, to_lists, to_matrix
+from tablelearn.arrow import restore_nulls, slices, to_lists
 from tablelearn.networks.network import Network
 from tablelearn.operators.mapping import expand_column
 from tablelearn.operators.scoring import broadcast_parameters
 from tablelearn.sources.png import decode_png
 
 PHOTO_SIDE = 128
-IMAGE_TYPE = "struct<height: int, width: int, pixels: binary>"
 
 # Samples on a 0..1 scale are centred and divided by these, which maps them onto [-1, 1].
 SAMPLE_MEAN = 0.5
 SAMPLE_STD = 0.5
 
-PredictFn = Callable[[np.ndarray], np.ndarray]
-
+# A packed tensor is a binary of little-endian 32-bit floats.
+PACKED_VALUE = np.dtype("<f4")
 
-def _rgb(photo: bytes | dict | None) -> np.ndarray | None:
-    if isinstance(photo, dict):
-        return np.frombuffer(photo["pixels"], np.uint8).reshape(photo["height"], photo["width"], 3)
-    return decode_png(photo)
+Photo = bytes | dict | None
+PredictFn = Callable[[np.ndarray], np.ndarray]
 
 
-def _image(rgb: np.ndarray) -> dict:
-    return {"height": rgb.shape[0], "width": rgb.shape[1], "pixels": rgb.tobytes()}
+def _rgb(photo: Photo) -> np.ndarray | None:
+    if not isinstance(photo, dict):
+        return decode_png(photo)
+    # Spark's image source marks a bad file by a negative size, and puts blue before red.
+    if photo["height"] < 0:
+        return None
+    samples = np.frombuffer(photo["data"], np.uint8).reshape(photo["height"], photo["width"], -1)
+    return samples[:, :, [2, 1, 0] if photo["nChannels"] > 1 else [0, 0, 0]]
 
 
 def _axis_weights(samples: int, outputs: int) -> np.ndarray:
@@ -56,7 +58,8 @@ def _planes(rgb: np.ndarray, size: tuple[int, int] | None) -> np.ndarray:
     return _axis_weights(height, size[0]) @ (planes @ _axis_weights(width, size[1]).T)
 
 
-def _normalized(planes: np.ndarray) -> np.ndarray:
+def _tensor(rgb: np.ndarray, size: tuple[int, int] | None) -> np.ndarray:
+    planes = _planes(rgb, size)
     planes /= 255 * SAMPLE_STD
     planes -= SAMPLE_MEAN / SAMPLE_STD
     return planes
@@ -72,7 +75,7 @@ def map_images(
     """Replace each photo by the values that `fn` makes of its (height, width, 3) RGB bytes."""
     nulls = (None,) * len(DataType.fromDDL(schema))
 
-    def one_row(photo):
+    def one_row(photo: Photo) -> Iterator[list]:
         rgb = _rgb(photo)
         yield [[value] for value in (nulls if rgb is None else fn(rgb))]
 
@@ -80,30 +83,36 @@ def map_images(
 
 
 def decode_images(df: DataFrame, column: str = "content") -> DataFrame:
-    """An `image` struct whose pixels are bytes ordered by row, column, then red, green, blue."""
-    return map_images(df, column, lambda rgb: (_image(rgb),), f"image {IMAGE_TYPE}")
+    """`height`, `width` and `pixels`: bytes ordered by row, column, then red, green, blue."""
+
+    def decoded(rgb: np.ndarray) -> tuple:
+        return *rgb.shape[:2], rgb.tobytes()
+
+    return map_images(df, column, decoded, "height int, width int, pixels binary")
 
 
 def channel_sums(df: DataFrame, column: str = "content") -> DataFrame:
     """Each photo's size and the sum of each channel's samples."""
-    return map_images(
-        df,
-        column,
-        lambda rgb: (*rgb.shape[:2], *rgb.sum(axis=0, dtype=np.int64).sum(axis=0)),
-        "height int, width int, red_sum long, green_sum long, blue_sum long",
-    )
+
+    def sums(rgb: np.ndarray) -> tuple:
+        return *rgb.shape[:2], *rgb.sum(axis=0, dtype=np.int64).sum(axis=0)
+
+    schema = "height int, width int, red_sum long, green_sum long, blue_sum long"
+    return map_images(df, column, sums, schema)
 
 
 def resize_images(
     df: DataFrame, column: str = "content", height: int = PHOTO_SIDE, width: int = PHOTO_SIDE
 ) -> DataFrame:
-    """The source size, and the `image` resampled bilinearly without regard to aspect ratio."""
+    """The source size, and `pixels` resampled bilinearly without regard to aspect ratio.
+
+    The pixels are laid out like those of `decode_images`.
+    """
 
     def resized(rgb: np.ndarray) -> tuple:
-        return *rgb.shape[:2], _image(np.dstack(_rounded(_planes(rgb, (height, width)))))
+        return *rgb.shape[:2], np.dstack(_rounded(_planes(rgb, (height, width)))).tobytes()
 
-    schema = f"source_height int, source_width int, image {IMAGE_TYPE}"
-    return map_images(df, column, resized, schema)
+    return map_images(df, column, resized, "source_height int, source_width int, pixels binary")
 
 
 def image_tensors(
@@ -111,11 +120,40 @@ def image_tensors(
 ) -> DataFrame:
     """A channels-first `tensor` in [-1, 1] with its `height` and `width`, resized if asked."""
 
-    def tensor(rgb: np.ndarray) -> tuple:
-        planes = _normalized(_planes(rgb, size)).astype(np.float32)
-        return *planes.shape[1:], planes.ravel()
+    def as_array(rgb: np.ndarray) -> tuple:
+        tensor = _tensor(rgb, size).astype(np.float32)
+        return *tensor.shape[1:], tensor.ravel()
+
+    return map_images(df, column, as_array, "height int, width int, tensor array<float>")
+
+
+def packed_tensors(df: DataFrame, column: str = "content", side: int = PHOTO_SIDE) -> DataFrame:
+    """A square `tensor` as in `image_tensors`, but as one binary: the form for storage.
+
+    Parquet encodes an array value by value, which takes several times as long.
+    """
+
+    def packed(rgb: np.ndarray) -> tuple:
+        return (_tensor(rgb, (side, side)).astype(PACKED_VALUE).tobytes(),)
+
+    return map_images(df, column, packed, "tensor binary")
+
+
+def unpack_tensor(packed: bytes, side: int = PHOTO_SIDE) -> np.ndarray:
+    """One value of `packed_tensors` as an array of shape (3, side, side), for use in a task."""
+    return np.frombuffer(packed, PACKED_VALUE).reshape(3, side, side)
+
+
+def tensor_means(df: DataFrame, column: str = "tensor", side: int = PHOTO_SIDE) -> DataFrame:
+    """Replace non-null packed tensors by their means per channel, row and column."""
+
+    def means(packed: bytes) -> Iterator[list]:
+        tensor = unpack_tensor(packed, side).astype(np.float64)
+        lines = tensor.mean(axis=2)
+        yield [[lines.mean(axis=1)], [lines.mean(axis=0)], [tensor.mean(axis=(0, 1))]]
 
-    return map_images(df, column, tensor, "height int, width int, tensor array<float>")
+    schema = "channel_means array<double>, row_means array<double>, column_means array<double>"
+    return expand_column(df, column, means, schema)
 
 
 def image_bytes(df: DataFrame, column: str = "content", side: int = PHOTO_SIDE) -> DataFrame:
@@ -141,16 +179,19 @@ def embed_images(
     """
     kept = StructType([field for field in df.schema if field.name != column])
 
+    def embed(predict: PredictFn, photos: pa.Array) -> pa.Array:
+        decoded = map(_rgb, photos.to_pylist())
+        prepared = [None if rgb is None else _tensor(rgb, (side, side)) for rgb in decoded]
+        tensors = [tensor for tensor in prepared if tensor is not None]
+        outputs = predict(np.stack(tensors)) if tensors else np.empty((0, 1))
+        readable = pa.array([None if tensor is None else True for tensor in prepared], pa.bool_())
+        return restore_nulls(to_lists(np.asarray(outputs, np.float64)), readable)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predict = make_predict_fn()
-        for batch in slices(batches, batch_size):
-            photos = map(_rgb, batch[column].to_pylist())
-            planes = [rgb if rgb is None else _planes(rgb, (side, side)) for rgb in photos]
-            tensors = [_normalized(one) for one in planes if one is not None]
-            outputs = predict(np.stack(tensors)) if tensors else np.empty((0, 1))
-            readable = pa.array([None if one is None else True for one in planes], pa.bool_())
-            embeddings = restore_nulls(to_lists(np.asarray(outputs, np.float64)), readable)
-            yield batch.append_column("embedding", embeddings).drop_columns([column])
+        for batch in slices(batches, 64 * batch_size):
+            parts = [embed(predict, part[column]) for part in slices([batch], batch_size)]
+            yield batch.append_column("embedding", pa.concat_arrays(parts)).drop_columns([column])
 
     return df.mapInArrow(run, kept.add("embedding", ArrayType(DoubleType())))
 
@@ -163,20 +204,3 @@ def network_predictor(spark: SparkSession, network: Network) -> Callable[[], Pre
         return Network(layers, parameters.value).outputs(tensors.reshape(len(tensors), -1))
 
     return lambda: predict
-
-
-def tensor_means(df: DataFrame, column: str = "tensor", side: int = PHOTO_SIDE) -> DataFrame:
-    """Replace square channels-first tensors by their means per channel, row and column."""
-    averaged_axes = {"channel_means": (2, 3), "row_means": (1, 3), "column_means": (1, 2)}
-    schema = StructType([field for field in df.schema if field.name != column])
-    for name in averaged_axes:
-        schema.add(name, ArrayType(DoubleType()))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 64):
-            tensors = to_matrix(batch[column]).reshape(-1, 3, side, side)
-            for name, axes in averaged_axes.items():
-                batch = batch.append_column(name, to_lists(tensors.mean(axes, np.float64)))
-            yield batch.drop_columns([column])
-
-    return df.mapInArrow(run, schema)

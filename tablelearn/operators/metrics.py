@@ -32,7 +32,7 @@ def class_count(df: DataFrame, label_col: str = "label", by: Sequence[str] = ())
 
 
 def hit_counts(hit: ColumnOrName) -> list[Column]:
-    """The aggregates `n_scored`, `n_correct` and `accuracy` of a column that says right or wrong."""
+    """The aggregates `n_scored`, `n_correct` and `accuracy` of a right-or-wrong column."""
     scored, correct = F.count(hit), F.count_if(as_column(hit))
     share = F.try_divide(correct, scored)
     return [scored.alias("n_scored"), correct.alias("n_correct"), share.alias("accuracy")]
@@ -55,7 +55,7 @@ def cross_entropy(
     from_logits: bool = True,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """`n_scored` and `mean_loss`, from logits or probabilities, against an index or one-hot label."""
+    """`n_scored` and `mean_loss` of logits or probabilities, against index or one-hot labels."""
     if isinstance(df.schema[label_col].dataType, ArrayType):
         loss = one_hot_loss(scores_col, label_col, from_logits)
     else:

@@ -30,6 +30,7 @@ class Ranking:
 
     @classmethod
     def count(cls, rows: DataFrame, buckets: int) -> "Ranking":
+        """Count the rows in each of the buckets 0..buckets-1."""
         sizes = dict(rows.groupBy(BUCKET).count().collect())
         return cls(rows, list(accumulate((sizes.get(b, 0) for b in range(buckets)), initial=0)))
 
@@ -50,9 +51,11 @@ class Ranking:
     def _numbered(self, name: str, spans: Iterable[range] | None) -> DataFrame:
         rows = self.rows
         if spans is not None:
-            ends = [(self._bucket_of(span[0]), self._bucket_of(span[-1])) for span in spans if span]
-            wanted = sorted({b for first, last in ends for b in range(first, last + 1)})
-            rows = rows.where(F.array_contains(array_literal(wanted, "int"), F.col(BUCKET)))
+            wanted = [False] * (len(self.starts) - 1)
+            for span in filter(None, spans):
+                for bucket in range(self._bucket_of(span[0]), self._bucket_of(span[-1]) + 1):
+                    wanted[bucket] = True
+            rows = rows.where(array_literal(wanted, "boolean")[F.col(BUCKET)])
         place = F.row_number().over(Window.partitionBy(BUCKET).orderBy(KEY))
         return rows.withColumn(name, array_literal(self.starts, "long")[F.col(BUCKET)] + place - 1)
 

@@ -97,7 +97,7 @@ def approx_head_ends(
 ) -> DataFrame:
     """Per group and `percent`, the `last_id` of a leading slice of about that size, in one pass.
 
-    The sketch keeps 64-bit ids as they are, where `percentile_approx` would round them.
+    The sketch keeps 64-bit ids as they are, whereas `percentile_approx` turns them into doubles.
     """
     sketches = df.groupBy(*by).agg(
         F.count("*").alias("n_rows"), F.kll_sketch_agg_bigint(order_col, SKETCH_SIZE).alias("ids")

@@ -2,5 +2,10 @@
 
 Every job is a function of `(spark, data_dir)` that returns a DataFrame. A job that writes tables or
 models also takes an `output` folder, which is by default a new one in the cluster's shared folder.
+A `model` is a name in the `net_weights` table, or the folder in which a job saved a network.
+
+Throughout, a digit is *well-formed* if it has 28x28 pixels in 0..255, none of them null, and
+*usable* if it is also labelled 0..9. A photo is *readable* if its file is a complete PNG.
+
 A module whose name ends in `_sql` states in DuckDB's SQL what the jobs beside it must return.
 """

@@ -1,6 +1,6 @@
 """Training that starts from saved networks, and storing those networks."""
 
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,21 +8,17 @@ from pyspark.sql import functions as F
 
 from tablelearn.networks.losses import squared_error
 from tablelearn.networks.network import Network
-from tablelearn.plans.inputs import digit_examples, digit_network, line_examples
-from tablelearn.session import cached, map_concurrently
-from tablelearn.sources.models import UNIT_COLUMNS, save_weights, stored_network, unit_table
+from tablelearn.operators.batches import equal_batches
+from tablelearn.plans.inputs import digit_examples, digit_network, line_examples, saved_network
+from tablelearn.session import map_concurrently
+from tablelearn.sources.models import UNIT_COLUMNS, save_weights, unit_table
 from tablelearn.sources.tables import read_input, read_table, replace_table, small_table
 from tablelearn.storage import join, names_in, output_folder
 from tablelearn.training.averaging import average_shards, ordered_shards
-from tablelearn.training.examples import held, held_by, single_pass
+from tablelearn.training.examples import held, held_arranged, single_pass
 from tablelearn.training.passes import evaluate
 from tablelearn.training.snapshots import SnapshotStore, train_resumably
-from tablelearn.training.synchronous import (
-    TrainingState,
-    mean_gradient,
-    train_step,
-    with_ordered_batches,
-)
+from tablelearn.training.synchronous import TrainingState, mean_gradient, train_step
 
 BATCHES_PER_EPOCH = 10
 MAX_SAVED_NETWORKS = 256
@@ -33,7 +29,11 @@ def _units(spark: SparkSession, network: Network) -> DataFrame:
 
 
 def network_gradient(spark: SparkSession, data_dir: str, model: str = "digit_small") -> DataFrame:
-    """Compute the gradient of a saved network's mean loss over the whole training split."""
+    """Compute the gradient of a saved network's mean loss over the whole training split.
+
+    The result has a row per unit, laid out like saved weights. It shows dead units and vanishing
+    gradients before any time is spent on training.
+    """
     network = digit_network(spark, data_dir, model)
     _, gradient = mean_gradient(network, single_pass(digit_examples(spark, data_dir, "train")))
     return _units(spark, network.with_parameters(gradient)).withColumnsRenamed(
@@ -42,10 +42,17 @@ def network_gradient(spark: SparkSession, data_dir: str, model: str = "digit_sma
 
 
 def network_adam_steps(
-    spark: SparkSession, data_dir: str, output: str | None = None, steps: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str = "digit_small",
+    steps: int = 5,
 ) -> DataFrame:
-    """Give the small digit network a few full-batch updates, then save and return its weights."""
-    state = TrainingState.start(digit_network(spark, data_dir, "digit_small"))
+    """Give a saved digit network a few full-batch updates, then save and return its weights.
+
+    Each Adam update uses the whole training split, so the size of the cluster does not matter.
+    """
+    state = TrainingState.start(digit_network(spark, data_dir, model))
     with held(digit_examples(spark, data_dir, "train")) as examples:
         for _ in range(steps):
             state, _ = train_step(state, examples)
@@ -53,9 +60,14 @@ def network_adam_steps(
     return _units(spark, state.network)
 
 
-def line_adam_steps(spark: SparkSession, data_dir: str, steps: int = 25) -> DataFrame:
-    """Give the saved regression network full-batch updates, and return its error curve."""
-    state = TrainingState.start(stored_network(spark, data_dir, "line_net", 1))
+def line_adam_steps(
+    spark: SparkSession, data_dir: str, model: str = "line_net", steps: int = 25
+) -> DataFrame:
+    """Give the saved regression network full-batch updates, and return its error curve.
+
+    Step 0 is the network as it was saved. Without finite points there are no rows.
+    """
+    state = TrainingState.start(saved_network(spark, data_dir, model, n_inputs=1))
     curve = []
     with held(line_examples(spark, data_dir)) as points:
         for step in range(steps + 1):
@@ -67,6 +79,11 @@ def line_adam_steps(spark: SparkSession, data_dir: str, steps: int = 25) -> Data
     return small_table(spark, curve, "step int, mse double, output_bias double")
 
 
+def _in_equal_batches(examples: DataFrame) -> DataFrame:
+    batched = examples.withColumn("batch", equal_batches(examples, BATCHES_PER_EPOCH))
+    return batched.sortWithinPartitions("batch")
+
+
 def resumable_training_history(
     spark: SparkSession,
     data_dir: str,
@@ -83,8 +100,7 @@ def resumable_training_history(
     store = SnapshotStore(spark, join(folder, "state"))
     start = digit_network(spark, data_dir, "digit_small")
     with (
-        cached(digit_examples(spark, data_dir, "train")) as examples,
-        held_by(with_ordered_batches(examples, BATCHES_PER_EPOCH), "batch") as train,
+        held_arranged(digit_examples(spark, data_dir, "train"), _in_equal_batches) as train,
         held(digit_examples(spark, data_dir, "test")) as test,
     ):
         train_resumably(store, train, test, BATCHES_PER_EPOCH, min(pause_after, epochs), start)
@@ -102,12 +118,14 @@ def averaged_shard_training(
     shard_rows: int = 512,
     batch_size: int = 32,
 ) -> DataFrame:
-    """Train the small digit network on id-ordered shards, averaging them after every epoch."""
+    """Train the small digit network on id-ordered shards, averaging them after every epoch.
+
+    Shards make many small updates in parallel, at the price of one Spark job per epoch. The result
+    gives training loss and accuracy at the start and after each averaging. The weights are saved.
+    """
     network = digit_network(spark, data_dir, "digit_small")
-    with (
-        cached(digit_examples(spark, data_dir, "train")) as examples,
-        held(ordered_shards(examples, shard_rows).rows) as shards,
-    ):
+    cut = partial(ordered_shards, rows_per_shard=shard_rows)
+    with held_arranged(digit_examples(spark, data_dir, "train"), cut) as shards:
         history = [evaluate(network, shards)]
         for _ in range(epochs):
             network, _ = average_shards(network, shards, batch_size, shuffle=False)
@@ -128,10 +146,14 @@ def network_save_overwrite(
     replaced: str = "digit_deep",
     replacement: str = "digit_small",
 ) -> DataFrame:
-    """Save each network in a folder of its own, replace one by another, and load all folders."""
+    """Save each network in a folder of its own, replace one by another, and load all folders.
+
+    The result is what the folders then hold, unit by unit: nothing of the replaced network shows.
+    """
     root = output_folder(spark, output, "network_save_overwrite")
     catalog = read_input(spark, data_dir, "net_weights")
-    names = [name for (name,) in catalog.select("model_name").distinct().take(MAX_SAVED_NETWORKS + 1)]
+    found = catalog.select("model_name").distinct().take(MAX_SAVED_NETWORKS + 1)
+    names = [row.model_name for row in found]
     if len(names) > MAX_SAVED_NETWORKS:
         raise ValueError(f"net_weights holds more than {MAX_SAVED_NETWORKS} networks")
 

@@ -13,6 +13,7 @@ from tablelearn.operators.batches import with_epochs
 from tablelearn.operators.features import assemble_features, column_profile, encode_labels, to_wide
 from tablelearn.operators.mapping import Record, map_column, map_partitions
 from tablelearn.operators.scoring import network_outputs
+from tablelearn.plans.inputs import saved_network
 from tablelearn.session import spread
 from tablelearn.sources.digits import (
     DIGITS,
@@ -24,7 +25,6 @@ from tablelearn.sources.digits import (
     well_formed_digits,
     wide_label,
 )
-from tablelearn.sources.models import stored_network
 from tablelearn.sources.tables import (
     WIDE_LABEL_COLUMNS,
     WIDE_PIXEL_COLUMNS,
@@ -35,7 +35,11 @@ from tablelearn.storage import output_folder
 
 
 def digits_to_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the training digits as 794 scalar columns, and profile the columns as written."""
+    """Write the training digits as 794 scalar columns, and profile the columns as written.
+
+    This is the layout for tools that take no arrays: c0..c9 hold the one-hot label, and c10..c793
+    the scaled pixels. The profile gives each column's total and its count of non-zero values.
+    """
     examples = usable_digits(spread(read_digits(spark, data_dir, "train"), "image_id")).select(
         "image_id", one_hot("label", DIGITS).alias("label"), rescale("pixels").alias("pixels")
     )
@@ -45,10 +49,14 @@ def digits_to_wide(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def wide_assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather the wide table's pixel columns into a vector that holds nothing of the label."""
+    """Gather the wide table's pixel columns into a vector that holds nothing of the label.
+
+    Rows with a null or NaN pixel are left out. `label` is null unless c0..c9 are one-hot.
+    """
     wide = assemble_features(read_input(spark, data_dir, "digit_wide"), WIDE_PIXEL_COLUMNS)
     narrow = wide.select("row_id", "features", wide_label().alias("label"))
-    return narrow.where(F.forall("features", lambda value: value != float("nan")))
+    # A search that finds no NaN gives null if the array holds a null, so this drops both.
+    return narrow.where(~F.array_contains("features", float("nan")))
 
 
 def feed_parse_records(
@@ -57,13 +65,20 @@ def feed_parse_records(
     parser: Callable[[Iterator[Record]], Iterable[Record]] = parse_digit_records,
     schema: str = PARSED_DIGIT_SCHEMA,
 ) -> DataFrame:
-    """Parse the raw feed with a caller's generator; by default into images and one-hot labels."""
+    """Parse the raw feed with a caller's generator; by default into images and one-hot labels.
+
+    The parser is given dicts of `record_id`, `pixels` and `label`, and yields dicts that fit
+    `schema`. It may drop or add records. See `operators.mapping.map_partitions`.
+    """
     feed = read_input(spark, data_dir, "digit_feed").select("record_id", "pixels", "label")
     return map_partitions(feed, parser, schema)
 
 
 def fitted_label_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-hot encode all photos' labels with a depth that is learned from the training split."""
+    """One-hot encode all photos' labels with a depth that is learned from the training split.
+
+    Every class keeps a position. A label that training gives no position for is encoded as null.
+    """
     photos = read_input(spark, data_dir, "plant_photos")
     encoded = encode_labels(photos, fit_on=photos.where(F.col("split") == "train"))
     return encoded.select("photo_id", "label", "depth", "encoded")
@@ -74,8 +89,11 @@ def _n_nonzero(values: str) -> Column:
 
 
 def hidden_activations(spark: SparkSession, data_dir: str, model: str = "digit_small") -> DataFrame:
-    """Apply a saved network's first layer to every image, giving features for another model."""
-    first_layer = dense_network(stored_network(spark, data_dir, model, PIXELS).weights()[:1])
+    """Apply a saved network's first layer to every image, giving features for another model.
+
+    Malformed images are left out. `n_active` counts the units whose output is not zero.
+    """
+    first_layer = dense_network(saved_network(spark, data_dir, model, PIXELS).weights()[:1])
     activations = network_outputs(spark, first_layer.on_pixels(), "pixels")
     return (
         well_formed_digits(read_digits(spark, data_dir))
@@ -87,7 +105,11 @@ def hidden_activations(spark: SparkSession, data_dir: str, model: str = "digit_s
 def feature_dropout(
     spark: SparkSession, data_dir: str, epochs: int = 2, rate: float = 0.2, seed: int = 0
 ) -> DataFrame:
-    """Zero a random fifth of each training image's features per epoch, and rescale the rest."""
+    """Zero a random fifth of each training image's features per epoch, and rescale the rest.
+
+    The draws depend on the seed, the epoch and the image's id alone. `n_nonzero` and `n_kept` count
+    the inked pixels before and after.
+    """
     images = well_formed_digits(spread(read_digits(spark, data_dir, "train"), "image_id"))
     dropped = dropout(rescale("pixels"), "image_id", rate, seed, F.col("epoch"))
     return (
@@ -107,6 +129,9 @@ def user_function_map(
     fn: Callable[[np.ndarray], np.ndarray] = _remainder_by_two,
     return_type: str = "long",
 ) -> DataFrame:
-    """Apply a caller's NumPy function to every logged image id; by default the remainder by two."""
+    """Apply a caller's NumPy function to every logged image id; by default the remainder by two.
+
+    The function is given arrays of the non-null ids, and a null id gives a null result.
+    """
     entries = read_input(spark, data_dir, "score_log").select("entry_id", "image_id")
     return map_column(entries, "image_id", fn, return_type, "remainder")

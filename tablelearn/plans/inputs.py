@@ -1,15 +1,17 @@
 """Inputs that several jobs read in the same form."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.functions.pixels import pixel_bytes
 from tablelearn.functions.validity import is_finite
-from tablelearn.networks.network import Network, patch_backbone
+from tablelearn.networks.network import Network, dense_network, patch_backbone
 from tablelearn.operators.images import PHOTO_SIDE
+from tablelearn.sources.archives import read_archives
 from tablelearn.sources.digits import PIXELS, read_digits, usable_digits
-from tablelearn.sources.models import stored_network
+from tablelearn.sources.models import load_weights, stored_networks
 from tablelearn.sources.tables import read_input
-from tablelearn.training.examples import example_table, pixel_bytes
+from tablelearn.training.examples import example_table
 
 
 def digit_examples(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
@@ -18,17 +20,45 @@ def digit_examples(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return example_table(usable, "image_id", pixel_bytes("pixels"))
 
 
+def is_finite_point() -> Column:
+    """Whether both coordinates of a regression point are finite numbers."""
+    return is_finite("x") & is_finite("y")
+
+
 def line_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finite regression points in the form that trainers read."""
-    points = read_input(spark, data_dir, "line_points").where(is_finite("x") & is_finite("y"))
+    points = read_input(spark, data_dir, "line_points").where(is_finite_point())
     return example_table(points, "point_id", F.array("x"), "y")
 
 
-def digit_network(spark: SparkSession, data_dir: str, name: str) -> Network:
+def archive_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    """`archive_id`, `path` and `content` of the NPZ files in a folder, or else in the table."""
+    if folder:
+        return read_archives(spark, folder)
+    return read_input(spark, data_dir, "digit_archives").select("archive_id", "path", "content")
+
+
+def saved_network(
+    spark: SparkSession, data_dir: str, model: str, n_inputs: int | None = None
+) -> Network:
+    """A fully connected network, which must take `n_inputs` features if that is given.
+
+    `model` is its name in `net_weights` or, if it holds a slash, the folder that it was saved in.
+    """
+    if "/" in model:
+        network = dense_network(load_weights(spark, model))
+    else:
+        [network] = stored_networks(spark, data_dir, [model])
+    if n_inputs is not None and network.n_inputs != n_inputs:
+        raise ValueError(f"{model} takes {network.n_inputs} features, not {n_inputs}")
+    return network
+
+
+def digit_network(spark: SparkSession, data_dir: str, model: str) -> Network:
     """A saved network, checked to take 784 features, and made to take them as raw pixels."""
-    return stored_network(spark, data_dir, name, PIXELS).on_pixels()
+    return saved_network(spark, data_dir, model, PIXELS).on_pixels()
 
 
 def stored_backbone(spark: SparkSession, data_dir: str) -> Network:
     """The pretrained patch network in `net_weights`, as a network over whole photos."""
-    return patch_backbone(stored_network(spark, data_dir, "photo_backbone"), PHOTO_SIDE)
+    return patch_backbone(saved_network(spark, data_dir, "photo_backbone"), PHOTO_SIDE)

@@ -5,11 +5,11 @@ from functools import partial, reduce
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.arrays import rescale, to_vector
+from tablelearn.functions.arrays import rescale
+from tablelearn.functions.pixels import pixel_vector
 from tablelearn.functions.scores import argmax
 from tablelearn.functions.validity import is_class, is_vector
 from tablelearn.operators.features import Classes, labeled_vectors, to_wide
@@ -31,8 +31,13 @@ from tablelearn.sources.models import load_model, save_model
 from tablelearn.sources.tables import EMBEDDING_SIZE, WIDE_PIXEL_COLUMNS, read_input, small_table
 from tablelearn.storage import output_folder
 from tablelearn.training.holdout import holdout_evaluation, on_side, predict, with_test_accuracy
-from tablelearn.training.logistic import LOGISTIC_PRESETS, LogisticSettings, fit_logistic
-from tablelearn.training.stages import fit_stages
+from tablelearn.training.logistic import (
+    LOGISTIC_PRESETS,
+    LogisticSettings,
+    LogisticStage,
+    fit_logistic,
+)
+from tablelearn.training.stages import DenseVectorAssembler, fit_stages
 
 QUICK_FRACTION = 0.1
 
@@ -41,7 +46,7 @@ CONVERGED = LogisticSettings(max_iter=1000, reg=0.01, l1_ratio=0.5, tolerance=1e
 
 
 def _digit_vectors(images: DataFrame, *columns: str) -> DataFrame:
-    features = to_vector(rescale("pixels")).alias("features")
+    features = pixel_vector("pixels").alias("features")
     return usable_digits(spread(images, "image_id")).select("image_id", "label", *columns, features)
 
 
@@ -59,26 +64,42 @@ def _reported_holdout(examples: DataFrame, preset: str, id_col: str) -> DataFram
 
 
 def digits_logistic_quick(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a digit classifier on the leading tenth of the training split, holding out 20%."""
+    """Train a digit classifier on the leading tenth of the training split, holding out 20%.
+
+    This is the quickest way to see that the whole workflow runs and learns. Every usable image of
+    the slice gets its `side`, a `prediction`, and the `test_accuracy` over the held-out side. Ten
+    test rows and that accuracy are printed.
+    """
     examples = _digit_vectors(_quick_slice(spark, data_dir))
     return _reported_holdout(examples, "logistic_quick", "image_id")
 
 
 def digits_logistic_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a digit classifier on the whole training split, holding out 20%."""
+    """Train a digit classifier on the whole training split, holding out 20%.
+
+    It reports like `digits_logistic_quick`, and allows the solver twice as many iterations.
+    """
     examples = _digit_vectors(read_digits(spark, data_dir, "train"))
     return _reported_holdout(examples, "logistic_full", "image_id")
 
 
 def noise_logistic_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the hold-out workflow on noise. Accuracy above chance would expose a leak."""
+    """Run the hold-out workflow on noise. Accuracy above chance would expose a leak.
+
+    The strong penalty should remove every feature, which leaves the commonest training label as
+    the prediction for all rows.
+    """
     return _reported_holdout(random_examples(spark, data_dir), "logistic_sparse", "example_id")
 
 
 def digits_logistic_reload(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Train the quick classifier, save it over any earlier one, and evaluate the loaded copy."""
+    """Train the quick classifier, save it over any earlier one, and evaluate the loaded copy.
+
+    Each row has the `fitted_prediction` from before saving next to the loaded copy's `prediction`,
+    so any loss on the way through storage is plain to see.
+    """
     folder = output_folder(spark, output, "digits_logistic_reload")
     with cached(_digit_vectors(_quick_slice(spark, data_dir))) as examples:
         sided = random_split(examples, id_col="image_id")
@@ -94,17 +115,27 @@ def digits_logistic_reload(
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the elastic-net digit model to convergence, to see which pixels each digit relies on."""
-    schema = "label int, n_rows long, intercept double, coefficients array<double>, objective double"
+    """Fit the elastic-net digit model to convergence, to see which pixels each digit relies on.
+
+    Every digit in the training split gets a row with its intercept and 784 coefficients.
+    `objective` is the penalized mean loss that the model reaches.
+    """
+    schema = (
+        "label int, n_rows long, intercept double, coefficients array<double>, objective double"
+    )
     with cached(_digit_vectors(read_digits(spark, data_dir, "train"))) as examples:
         classes = Classes(examples)
         if len(classes) < 2:
-            certain = [(*counted, 0.0, [0.0] * PIXELS, 0.0) for counted in classes.counts.items()]
-            return small_table(spark, certain, schema)
+            # A single class is certain without any coefficients.
+            rows = [(label, n, 0.0, [0.0] * PIXELS, 0.0) for label, n in classes.counts.items()]
+            return small_table(spark, rows, schema)
         model = fit_logistic(examples.withColumn("label", classes.index_of("label")), CONVERGED)
     objective = model.summary.objectiveHistory[-1]
-    parts = zip(classes.counts.items(), model.interceptVector, model.coefficientMatrix.toArray())
-    rows = [(*counted, intercept, weights, objective) for counted, intercept, weights in parts]
+    intercepts, coefficients = model.interceptVector, model.coefficientMatrix.toArray()
+    rows = [
+        (label, n, intercepts[index], coefficients[index], objective)
+        for index, (label, n) in enumerate(classes.counts.items())
+    ]
     return small_table(spark, rows, schema)
 
 
@@ -113,13 +144,17 @@ def _in_split(examples: DataFrame, split: str) -> DataFrame:
 
 
 def logistic_preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the three logistic presets on the same rows, and compare them on the test split."""
+    """Train the three logistic presets on the same rows, and compare them on the test split.
+
+    Each preset's predictions come with its accuracy and its number of non-zero coefficients, which
+    together show what a stronger penalty buys and costs.
+    """
 
     def trial(preset: str) -> DataFrame:
         model = fit_logistic(_in_split(examples, "train"), LOGISTIC_PRESETS[preset], PIXELS)
-        n_nonzero = int((model.coefficientMatrix.values != 0).sum())
+        n_nonzero = F.lit(int((model.coefficientMatrix.values != 0).sum()))
         tested = with_test_accuracy(predict(model, _in_split(examples, "test"))).predictions
-        return tested.select(F.lit(preset).alias("preset"), "*", F.lit(n_nonzero).alias("n_nonzero"))
+        return tested.select(F.lit(preset).alias("preset"), "*", n_nonzero.alias("n_nonzero"))
 
     images = read_digits(spark, data_dir, "train", "test")
     with cached(_digit_vectors(images, "split")) as examples:
@@ -127,7 +162,10 @@ def logistic_preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """See what training on the leading 10% or 50% costs in accuracy, against training on all."""
+    """See what training on the leading 10% or 50% costs in accuracy, against training on all.
+
+    One row per slice gives its size and its model's accuracy on the whole test split.
+    """
     percents = (10, 50, 100)
     fractions = [percent / 100 for percent in percents]
     heads = head_conditions(read_digits(spark, data_dir, "train"), fractions, "image_id")
@@ -135,7 +173,8 @@ def logistic_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     def trial(percent: int) -> tuple:
         train = _in_split(examples, "train").where(heads[percents.index(percent)])
         model = fit_logistic(train, LOGISTIC_PRESETS["logistic_quick"], PIXELS)
-        return percent, train.count(), *accuracy(predict(model, _in_split(examples, "test"))).first()
+        tested = accuracy(predict(model, _in_split(examples, "test"))).first()
+        return percent, train.count(), tested.n_scored, tested.n_correct, tested.accuracy
 
     images = read_digits(spark, data_dir, "train", "test")
     with cached(_digit_vectors(images, "split")) as examples:
@@ -150,7 +189,8 @@ def embedding_logistic_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     The learnable target, 'derived', is the position of the highest of a vector's first ten values.
     """
     targets = {"stored": F.col("label"), "derived": argmax(F.slice("features", 1, DIGITS))}
-    fit = partial(fit_logistic, settings=LOGISTIC_PRESETS["logistic_quick"], n_features=EMBEDDING_SIZE)
+    settings = LOGISTIC_PRESETS["logistic_quick"]
+    fit = partial(fit_logistic, settings=settings, n_features=EMBEDDING_SIZE)
 
     def trial(target: str) -> DataFrame:
         verdict = holdout_evaluation(examples.withColumn("label", targets[target]), fit).verdict
@@ -171,11 +211,13 @@ def fitted_stage_chain(
 ) -> DataFrame:
     """Fit assembly and a classifier on the wide table as one model, save it, and score new images.
 
-    A caller's own `stages` read the pixel columns and `label`, and add a `prediction`.
+    The well-formed test images are laid out like the wide table and scored by the copy that was
+    loaded from `output`. A caller's own `stages` read the pixel columns and `label`, and add a
+    `prediction`.
     """
     if stages is None:
-        assembler = VectorAssembler(inputCols=list(WIDE_PIXEL_COLUMNS), outputCol="features")
-        stages = [assembler, LOGISTIC_PRESETS["logistic_full"].estimator()]
+        assembler = DenseVectorAssembler(inputCols=list(WIDE_PIXEL_COLUMNS), outputCol="features")
+        stages = [assembler, LogisticStage(LOGISTIC_PRESETS["logistic_full"], PIXELS)]
     folder = output_folder(spark, output, "fitted_stage_chain")
     wide = usable_wide_digits(read_input(spark, data_dir, "digit_wide"))
     save_model(spark, fit_stages(wide.withColumn("label", wide_label()), stages), folder)

@@ -5,9 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators.metrics import row_count
+from tablelearn.operators.metrics import mean_squared_error, row_count
 from tablelearn.operators.scoring import score_network
-from tablelearn.plans.inputs import digit_examples, line_examples
+from tablelearn.operators.splits import random_split
+from tablelearn.plans.datasets import linear_examples
+from tablelearn.plans.inputs import archive_files, digit_examples, line_examples
 from tablelearn.plans.reports import report_epoch, show_predictions
 from tablelearn.session import cached, map_concurrently, spread
 from tablelearn.sources.archives import labelled_digits, unpack_archives
@@ -20,8 +22,8 @@ from tablelearn.sources.tables import (
     small_table,
 )
 from tablelearn.storage import output_folder
-from tablelearn.training.estimators import NetworkClassifier
-from tablelearn.training.holdout import with_test_accuracy
+from tablelearn.training.estimators import NetworkClassifier, NetworkRegressor
+from tablelearn.training.holdout import on_side, with_test_accuracy
 from tablelearn.training.recipes import NETWORK_PRESETS, train_network, training_history
 from tablelearn.training.stages import ArrayAssembler, OneHotLabel, PixelScaler, fit_stages
 
@@ -31,7 +33,11 @@ def _digit_classifier(preset: str, id_cols: list[str]) -> NetworkClassifier:
 
 
 def wide_deep_network(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit and save assembly, label encoding and a 784-256-256-10 network on the wide table."""
+    """Fit and save assembly, label encoding and a 784-256-256-10 network on the wide table.
+
+    The three stages are saved as one model, which also scores tables without label columns. The
+    result is its prediction for every row that it was trained on.
+    """
     wide = usable_wide_digits(read_input(spark, data_dir, "digit_wide"))
     stages = [
         ArrayAssembler(inputCols=list(WIDE_PIXEL_COLUMNS), outputCol="features"),
@@ -44,11 +50,16 @@ def wide_deep_network(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def archive_dropout_network(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, archives: str | None = None
 ) -> DataFrame:
-    """Fit and save a network with dropout on NPZ archives, and give its class probabilities."""
-    archives = read_input(spark, data_dir, "digit_archives").select("archive_id", "content")
-    examples = labelled_digits(unpack_archives(spread(archives, "archive_id"), ["train"]))
+    """Fit and save a network with dropout on NPZ archives, and give its class probabilities.
+
+    Archives come from the `archives` folder if one is given, else from the table. Broken files and
+    labels that are no digit are passed over. Scaling and network are saved as one model, which then
+    scores every training example with dropout off; five of them are printed.
+    """
+    files = spread(archive_files(spark, data_dir, archives).drop("path"), "archive_id")
+    examples = labelled_digits(unpack_archives(files, ["train"]))
     stages = [
         PixelScaler(inputCol="pixels", outputCol="features"),
         _digit_classifier("mlp_dropout", ["archive_id", "position"]),
@@ -63,7 +74,11 @@ def archive_dropout_network(
 def digits_validated_network(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Train a digit network synchronously, validate it after every epoch, and save it."""
+    """Train a digit network synchronously, validate it after every epoch, and save it.
+
+    The result has a row per epoch. Its training figures are those met on the way, with dropout on;
+    the validation figures come from the test split and the weights at the end of the epoch.
+    """
     recipe = NETWORK_PRESETS["mlp_validated"]
     network = recipe.new_network(PIXELS, DIGITS).on_pixels()
     train, test = (digit_examples(spark, data_dir, split) for split in ("train", "test"))
@@ -85,7 +100,11 @@ def digits_validated_network(
 def line_regression_network(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Train a 1-10-1 regression network, save it, and give each epoch's parameters and error."""
+    """Train a 1-10-1 regression network, save it, and give each epoch's parameters and error.
+
+    Its 25 small steps show that distributed training moves the right way, not how well it can fit.
+    `parameters` lists the hidden weights and biases, and then the output weights and bias.
+    """
     print(f"Input rows: {row_count(read_input(spark, data_dir, 'line_points')).first().n_rows}")
     recipe = NETWORK_PRESETS["mlp_regression"]
     network, points = recipe.new_network(1, 1), line_examples(spark, data_dir)
@@ -97,8 +116,29 @@ def line_regression_network(
     return small_table(spark, history, schema)
 
 
+def known_line_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a regression network to the generated table y = 2x, as a check that training works.
+
+    It is the positive counterpart of the run on noise. Each side of the hold-out split gets its
+    `mse`, and `relative_error`: the root of that over the mean square of the targets, near 0 if
+    all is well.
+    """
+    sided = random_split(linear_examples(spark, data_dir), id_col="example_id")
+    regressor = NetworkRegressor(
+        "mlp_line", idCols=["example_id"], labelCol="target", numFeatures=1
+    )
+    scored = regressor.fit(on_side(sided, "train")).transform(sided)
+    scales = sided.groupBy("side").agg(F.avg(F.pow("target", 2)).alias("mean_square"))
+    relative_error = F.sqrt(F.try_divide("mse", "mean_square")).alias("relative_error")
+    errors = mean_squared_error(scored, by=["side"]).join(scales, "side")
+    return errors.select("side", "n_scored", "mse", relative_error)
+
+
 def network_preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train three network presets on the same rows, and compare them on the test split."""
+    """Train three network presets on the same rows, and compare them on the test split.
+
+    The presets train side by side. Each gives a prediction per test image, with its accuracy.
+    """
 
     def trial(preset: str) -> DataFrame:
         recipe = NETWORK_PRESETS[preset]

@@ -12,6 +12,7 @@ from tablelearn.operators.images import (
     embed_images,
     image_tensors,
     network_predictor,
+    packed_tensors,
     resize_images,
     tensor_means,
 )
@@ -19,27 +20,46 @@ from tablelearn.operators.scoring import prediction_confidence, with_prediction
 from tablelearn.plans.inputs import stored_backbone
 from tablelearn.session import spread
 from tablelearn.sources.models import stored_networks
+from tablelearn.sources.photos import audit_photos
 from tablelearn.sources.tables import read_input, replace_table
 from tablelearn.storage import join, output_folder
 
-# Tensor rows are large, so Parquet must check its page size far more often than it does by default.
-# Their values rarely repeat, so dictionaries and value statistics would only cost time.
+# Spark reads up to 4,096 rows of a row group at once, and a tensor takes 192 KB. Small row groups
+# keep every reader's memory low. Tensors rarely repeat, so dictionaries would only cost time.
 TENSOR_WRITE_OPTIONS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.block.row.count.limit": "64",
     "parquet.page.size.row.check.min": "4",
     "parquet.enable.dictionary": "false",
-    "parquet.column.statistics.enabled#tensor.list.element": "false",
+    "parquet.column.statistics.enabled#tensor": "false",
 }
 
 
 def _photo_files(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     photos = read_input(spark, data_dir, "plant_photos")
-    return spread(photos, "photo_id").select("photo_id", *columns, "content")
+    return spread(photos.select("photo_id", *columns, "content"), "photo_id")
+
+
+def photo_folder_read(
+    spark: SparkSession, data_dir: str, folder: str | None = None, catalog: DataFrame | None = None
+) -> DataFrame:
+    """Read the photo files in class folders, by default below `photos`, and describe each one.
+
+    Classes are numbered in the order of their folder names. Every photo in the table gets a row,
+    so that missing and broken files show up; a readable one has its size and RGB channel sums.
+    For files stored under other names, pass a `catalog` of `photo_id`, `path` and `file`.
+    """
+    if catalog is None:
+        catalog = read_input(spark, data_dir, "plant_photos").withColumn("file", F.col("path"))
+    audited = audit_photos(catalog, folder or join(data_dir, "photos"), "file")
+    identity = ["photo_id", "class_name", "class_index"]
+    findings = ["readable", "height", "width", "red_sum", "green_sum", "blue_sum"]
+    return audited.select(*identity, *findings)
 
 
 def photo_resize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample every readable photo to 128x128 RGB bytes, ignoring its aspect ratio."""
-    resized = resize_images(_photo_files(spark, data_dir)).where(F.col("image").isNotNull())
-    return resized.select("photo_id", "source_height", "source_width", "image.pixels")
+    return resize_images(_photo_files(spark, data_dir)).where(F.col("source_height").isNotNull())
 
 
 def photo_channels_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +68,14 @@ def photo_channels_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def photo_tensor_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write all photos as 3x128x128 `tensors`, list the `unreadable`, and profile the tensors."""
+    """Write all photos as 3x128x128 `tensors`, list the `unreadable`, and profile the tensors.
+
+    A tensor is stored as a binary of 32-bit floats, which `operators.images.unpack_tensor` reads.
+    The result holds each stored tensor's means per channel, row and column, as a check on it.
+    """
     folder = output_folder(spark, output, "photo_tensor_table")
-    files = _photo_files(spark, data_dir, "split", "label")
-    prepared = image_tensors(files, size=(PHOTO_SIDE, PHOTO_SIDE))
-    tensors = prepared.where(F.col("height").isNotNull()).drop("height", "width")
+    prepared = packed_tensors(_photo_files(spark, data_dir, "split", "label"))
+    tensors = prepared.where(F.col("tensor").isNotNull())
     written = replace_table(tensors, join(folder, "tensors"), **TENSOR_WRITE_OPTIONS)
     catalog = read_input(spark, data_dir, "plant_photos").drop("content")
     replace_table(catalog.join(written, "photo_id", "left_anti"), join(folder, "unreadable"))
@@ -66,7 +89,11 @@ def photo_embeddings(
     make_predict_fn: Callable[[], PredictFn] | None = None,
     batch_size: int = 1,
 ) -> DataFrame:
-    """Store every readable photo's embedding by a caller's network, or else by the stored one."""
+    """Store every readable photo's embedding by a caller's network, or else by the stored one.
+
+    New heads can then be trained without running the network again. `make_predict_fn` is explained
+    at `operators.images.embed_images`; it is given `batch_size` photos at a time.
+    """
     make_predict_fn = make_predict_fn or network_predictor(spark, stored_backbone(spark, data_dir))
     files = _photo_files(spark, data_dir, "label")
     embedded = embed_images(files, make_predict_fn, batch_size=batch_size)
@@ -77,7 +104,10 @@ def photo_embeddings(
 def photo_species_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the species that the saved backbone and head see in each photo; null if unreadable."""
+    """Write the species that the saved backbone and head see in each photo; null if unreadable.
+
+    `confidence` is the probability that the model gives to its own prediction.
+    """
     patches, head = stored_networks(spark, data_dir, ["photo_backbone", "photo_head"])
     classifier = network_predictor(spark, patch_backbone(patches, PHOTO_SIDE).then(head))
     outputs = embed_images(_photo_files(spark, data_dir, "label"), classifier, batch_size=1)

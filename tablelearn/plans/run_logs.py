@@ -1,4 +1,8 @@
-"""Metrics and reports from the scores that training runs logged."""
+"""Metrics and reports from the scores that training runs logged.
+
+The log may hold several copies of an entry, which count once. An entry is *usable* if it has ten
+finite logits and a label in 0..9; unless a job says otherwise, it passes over the rest.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,7 +56,10 @@ def _losses(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
 
 
 def run_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure mean log loss per run and phase, from logits and from clipped probabilities."""
+    """Measure mean log loss per run and phase, from logits and from clipped probabilities.
+
+    Clipping caps the loss of a single entry, so a gap between the two shows confident mistakes.
+    """
     return (
         _losses(spark, data_dir, "run_id", "phase")
         .groupBy("run_id", "phase")
@@ -65,12 +72,15 @@ def run_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epoch_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give epoch loss as a training loop reports it, the mean of batch means, and the plain mean."""
+    """Give each epoch's mean of batch means, as training loops report it, and its plain mean."""
     return epoch_loss(_losses(spark, data_dir, *EPOCH_KEYS, "batch_no"), by=EPOCH_KEYS)
 
 
 def epoch_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce each run's per-epoch report: both losses and validation accuracy, as text."""
+    """Produce each run's per-epoch report: both losses and validation accuracy, as text.
+
+    Every logged epoch gets a row, headed like 'Epoch 3/10'. A figure without entries is null.
+    """
     usable = is_usable_entry()
     loss, hit = F.when(usable, entry_loss()).alias("loss"), F.when(usable, entry_hit()).alias("hit")
     entries = each_entry_once(_log(spark, data_dir), *EPOCH_KEYS, "batch_no", loss, hit)
@@ -80,7 +90,8 @@ def epoch_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def writer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report validation accuracy per writer, to see whose handwriting the models fail on.
 
-    Entries are summed per image before the join, so a much-scored image cannot skew it.
+    Entries whose writer is unknown share one row with a null `writer_id`. Entries are summed per
+    image before the join, so a much-scored image cannot skew it.
     """
     validation = usable_entries(_log(spark, data_dir), "validation")
     entries = each_entry_once(validation, "image_id", entry_hit())
@@ -132,7 +143,10 @@ def worst_prediction_preview(spark: SparkSession, data_dir: str, rows: int = 10)
 
 
 def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize how loss is spread in each run, since a few huge losses can dominate the mean."""
+    """Summarize how loss is spread in each run, since a few huge losses can dominate the mean.
+
+    The median and the 90th and 99th percentile are estimated per run and phase.
+    """
     quantiles = F.percentile_approx("loss", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     named = [quantiles[i].alias(name) for i, name in enumerate(["p50", "p90", "p99"])]
     losses = _losses(spark, data_dir, "run_id", "phase")
@@ -140,7 +154,10 @@ def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_examples_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different images each run trained and validated on."""
+    """Estimate how many different images each run trained and validated on.
+
+    All entries count here, usable or not. Copies need no removal, as a sketch ignores them.
+    """
     n_images = F.theta_sketch_estimate(F.theta_sketch_agg("image_id", SKETCH_BITS))
     return (
         _log(spark, data_dir)

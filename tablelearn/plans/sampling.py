@@ -16,26 +16,38 @@ from tablelearn.sources.digits import read_digits, usable_digits
 
 
 def train_head_slice(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
-    """Take the leading tenth of the training split, in id order, to make trials cheaper."""
+    """Take the leading tenth of the training split, in id order, to make trials cheaper.
+
+    The size is rounded to the nearest row. Images are not examined, so malformed ones count too.
+    """
     train = read_digits(spark, data_dir, "train").select("image_id", "label")
     return numbered_head(train, fraction, "image_id").select("image_id", "position", "label")
 
 
 def approx_head_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find in one pass the ids at which about 10%, 20%, ... 90% of each split have gone by."""
+    """Find in one pass the ids at which about 10%, 20%, ... 90% of each split have gone by.
+
+    A filter up to `last_image_id` then gives a leading slice without ranking the table.
+    """
     images = read_digits(spark, data_dir, "train", "test")
     ends = approx_head_ends(images, range(10, 100, 10), "image_id", by=["split"])
     return ends.withColumnRenamed("last_id", "last_image_id")
 
 
 def seeded_holdout_split(spark: SparkSession, data_dir: str, seed: int = HOLDOUT_SEED) -> DataFrame:
-    """Give every image the side 'train' with chance 0.8, else 'test', repeatably."""
+    """Give every image the side 'train' with chance 0.8, else 'test', repeatably.
+
+    A side depends on the seed and the image's id alone, so it also stays the same as data is added.
+    """
     images = read_digits(spark, data_dir).select("image_id", "label")
     return random_split(images, seed=seed, id_col="image_id")
 
 
 def exact_size_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Split the training images at random into exactly 80% 'train' and the rest 'validation'."""
+    """Split the training images at random into exactly 80% 'train' and the rest 'validation'.
+
+    The training side is rounded down. Every row carries the sizes of both sides.
+    """
     ids = read_digits(spark, data_dir, "train").select("image_id")
     rows, n_train, n_validation = exact_split(ids, 0.8, seed, "image_id")
     return rows.withColumns(
@@ -44,7 +56,10 @@ def exact_size_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
 
 
 def ordered_batches(spark: SparkSession, data_dir: str, batch_size: int = 32) -> DataFrame:
-    """Stack the usable test images, in id order, into mini-batches ready for a network."""
+    """Stack the usable test images, in id order, into mini-batches ready for a network.
+
+    A row is one batch, with its images' scaled pixels end to end. The last batch may be short.
+    """
     test = read_digits(spark, data_dir, "test")
     examples = usable_digits(test).select("image_id", "label", "pixels")
     batched = assign_batches(examples, batch_size, shuffle=False, id_col="image_id", guide=test)
@@ -60,7 +75,10 @@ def ordered_batches(spark: SparkSession, data_dir: str, batch_size: int = 32) ->
 def shuffled_epoch_batches(
     spark: SparkSession, data_dir: str, epochs: int = 10, batch_size: int = 32, seed: int = 0
 ) -> DataFrame:
-    """Replay the training split for ten epochs, reshuffled into mini-batches each time."""
+    """Replay the training split for ten epochs, reshuffled into mini-batches each time.
+
+    The result is the schedule: every image's position and batch in every epoch.
+    """
     ids = read_digits(spark, data_dir, "train").select("image_id")
     replayed = repeat_epochs(ids, epochs, batch_size, seed=seed, id_col="image_id")
     return replayed.select("epoch", "image_id", "position", "batch_no")
@@ -69,7 +87,10 @@ def shuffled_epoch_batches(
 def capped_epoch_replay(
     spark: SparkSession, data_dir: str, epochs: int = 5, steps_per_epoch: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Draw a fixed number of batches of 32 per epoch from the whole training split."""
+    """Draw a fixed number of batches of 32 per epoch from the whole training split.
+
+    These are the first batches of `shuffled_epoch_batches`, for sets too large to replay in full.
+    """
     train = read_digits(spark, data_dir, "train").select("image_id", "label")
     replayed = repeat_epochs(train, epochs, 32, steps_per_epoch, seed, "image_id")
     return replayed.select("epoch", "batch_no", "slot", "image_id", "label")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.arrays import gather, rescale
@@ -19,7 +19,7 @@ from tablelearn.operators.scoring import (
     score_network,
     score_networks,
 )
-from tablelearn.plans.inputs import digit_network
+from tablelearn.plans.inputs import archive_files, digit_network, is_finite_point, saved_network
 from tablelearn.sources.archives import unpack_archives
 from tablelearn.sources.digits import (
     DIGITS,
@@ -31,7 +31,7 @@ from tablelearn.sources.digits import (
     well_formed_digits,
     wide_label,
 )
-from tablelearn.sources.models import stored_network, stored_networks
+from tablelearn.sources.models import stored_networks
 from tablelearn.sources.tables import (
     WIDE_LABEL_COLUMNS,
     WIDE_PIXEL_COLUMNS,
@@ -49,7 +49,11 @@ def _digit_networks(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
 def logistic_batch_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str = "digit_linear"
 ) -> DataFrame:
-    """Write class probabilities and a prediction for every image; nulls for malformed ones."""
+    """Write class probabilities and a prediction for every image; nulls for malformed ones.
+
+    Labels are passed through and play no part, so unlabelled images are scored too. The job fails
+    at once if the model does not take 784 features.
+    """
     network = digit_network(spark, data_dir, model)
     scored = score_network(network, read_digits(spark, data_dir), image_pixels())
     predictions = scored.select("image_id", "label", class_probabilities(), "prediction")
@@ -59,7 +63,10 @@ def logistic_batch_scoring(
 def network_batch_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the small and the deep network's prediction for every well-formed image."""
+    """Write the small and the deep network's prediction for every well-formed image.
+
+    Both score in the same scan, with the layer sizes and activations that they were saved with.
+    """
     networks = _digit_networks(spark, data_dir, ["digit_small", "digit_deep"])
     images = well_formed_digits(read_digits(spark, data_dir))
     scored = score_networks(networks, images, "pixels", ["image_id"])
@@ -77,29 +84,40 @@ def prediction_preview(
 
 
 def class_confusion(spark: SparkSession, data_dir: str, model: str = "digit_linear") -> DataFrame:
-    """Break a saved classifier's test results down by true and predicted digit."""
+    """Break a saved classifier's test results down by true and predicted digit.
+
+    All 100 cells are present. `share` is relative to the true digit, so the diagonal holds the
+    accuracy per digit.
+    """
     test = usable_digits(read_digits(spark, data_dir, "test"))
     scored = score_network(digit_network(spark, data_dir, model), test, "pixels")
     return confusion_matrix(scored, DIGITS).withColumnRenamed("n_rows", "n_images")
 
 
 def stored_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the three saved digit models on the training and test splits, in one scan."""
+    """Rank the three saved digit models on the training and test splits, in one scan.
+
+    Each gets its accuracy, mean loss and `place` per split. Equal accuracies share a place.
+    """
     networks = _digit_networks(spark, data_dir, ["digit_linear", "digit_small", "digit_deep"])
     examples = usable_digits(read_digits(spark, data_dir, "train", "test"))
     hits = hit_counts(F.col("prediction") == F.col("label"))
+    best_first = Window.partitionBy("split").orderBy(F.desc("n_correct"))
     return (
         score_networks(networks, examples, "pixels", ["split", "label"])
         .groupBy("model_name", "split")
         .agg(*hits, F.avg(logit_loss("logits", "label")).alias("mean_loss"))
-        .withColumn("place", F.rank().over(Window.partitionBy("split").orderBy(F.desc("n_correct"))))
+        .withColumn("place", F.rank().over(best_first))
     )
 
 
 def sampled_accuracy(
     spark: SparkSession, data_dir: str, model: str = "digit_deep", share: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Estimate a costly network's accuracy by scoring only a random tenth of the usable images."""
+    """Estimate a costly network's accuracy by scoring only a random tenth of the usable images.
+
+    All usable images are counted, and each is drawn by its id and the seed.
+    """
     examples = usable_digits(read_digits(spark, data_dir))
     drawn_pixels = F.when(uniform(seed, "sample", "image_id") < share, F.col("pixels"))
     scored = score_network(digit_network(spark, data_dir, model), examples, drawn_pixels)
@@ -110,14 +128,18 @@ def sampled_accuracy(
 def one_hot_cross_entropy(
     spark: SparkSession, data_dir: str, model: str = "digit_deep"
 ) -> DataFrame:
-    """Evaluate a saved network on the wide table against its one-hot labels, per digit."""
+    """Evaluate a saved network on the wide table against its one-hot labels, per digit.
+
+    The loss is given both from the logits and from clipped probabilities. Rows whose label is not
+    one-hot, or that have a pixel outside [0, 1], are left out.
+    """
     examples = usable_wide_digits(read_input(spark, data_dir, "digit_wide")).select(
         gather(WIDE_PIXEL_COLUMNS).alias("features"),
         gather(WIDE_LABEL_COLUMNS).alias("one_hot"),
         wide_label().alias("label"),
     )
     return (
-        score_network(stored_network(spark, data_dir, model, PIXELS), examples)
+        score_network(saved_network(spark, data_dir, model, PIXELS), examples)
         .withColumn("loss", one_hot_loss("logits", "one_hot", from_logits=True))
         .groupBy("label")
         .agg(
@@ -130,19 +152,42 @@ def one_hot_cross_entropy(
 
 
 def archive_test_accuracy(
-    spark: SparkSession, data_dir: str, model: str = "digit_small"
+    spark: SparkSession, data_dir: str, model: str = "digit_small", archives: str | None = None
 ) -> DataFrame:
-    """Evaluate a saved network straight from the test arrays of each NPZ archive."""
-    archives = read_input(spark, data_dir, "digit_archives").select("archive_id", "content")
-    examples = unpack_archives(archives, ["test"], as_bytes=True)
+    """Evaluate a saved network straight from the test arrays of each NPZ archive.
+
+    Archives come from the `archives` folder if one is given, else from the table. Every one gets a
+    row; its accuracy is null if it is broken or holds nothing to score.
+    """
+    files = archive_files(spark, data_dir, archives).drop("path")
+    examples = unpack_archives(files, ["test"], as_bytes=True)
     labelled_pixels = F.when(is_class("label", DIGITS), F.col("pixels"))
     scored = score_network(digit_network(spark, data_dir, model), examples, labelled_pixels)
     return accuracy(scored, by=["archive_id"])
 
 
+def _with_estimates(spark: SparkSession, data_dir: str, model: str, wanted: Column) -> DataFrame:
+    """All regression points, with a `prediction` for the wanted ones."""
+    network = saved_network(spark, data_dir, model, n_inputs=1)
+    outputs = network_outputs(spark, network, F.when(wanted, F.array("x")))
+    return read_input(spark, data_dir, "line_points").withColumn("prediction", outputs[0])
+
+
 def line_squared_error(spark: SparkSession, data_dir: str, model: str = "line_net") -> DataFrame:
     """Measure the saved regression network's mean squared error over all finite points."""
-    features = F.when(is_finite("x") & is_finite("y"), F.array("x"))
-    estimate = network_outputs(spark, stored_network(spark, data_dir, model, 1), features)[0]
-    points = read_input(spark, data_dir, "line_points").withColumn("prediction", estimate)
+    points = _with_estimates(spark, data_dir, model, is_finite_point())
     return mean_squared_error(points, "y").withColumnRenamed("n_scored", "n_points")
+
+
+def line_batch_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str = "line_net"
+) -> DataFrame:
+    """Write the saved regression network's estimate and residual for every point.
+
+    An estimate needs a finite x, and a residual (y minus the estimate) also a finite y; otherwise
+    they are null. Large residuals point to the outliers behind a high mean squared error.
+    """
+    points = _with_estimates(spark, data_dir, model, is_finite("x"))
+    residual = F.when(is_finite("y"), F.col("y") - F.col("prediction")).alias("residual")
+    estimates = points.select("point_id", "prediction", residual)
+    return replace_table(estimates, output_folder(spark, output, "line_batch_scoring"))

@@ -63,6 +63,13 @@ ONE_HOT_CROSS_ENTROPY = f"""
     FROM {scored("usable", "row_id", "digit_deep", 3)} GROUP BY label
 """
 
+LINE_BATCH_SCORING = f"""
+    WITH inputs AS (SELECT point_id, [x::DOUBLE] AS features FROM line_points WHERE isfinite(x))
+    SELECT point_id, logits[1] AS prediction,
+           CASE WHEN isfinite(y) THEN y::DOUBLE - logits[1] END AS residual
+    FROM line_points LEFT JOIN {scored("inputs", "point_id", "line_net", 2)} USING (point_id)
+"""
+
 LINE_SQUARED_ERROR = f"""
     WITH usable AS (
         SELECT point_id, [x::DOUBLE] AS features, y::DOUBLE AS y

@@ -9,19 +9,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.arrays import pixel_sum
 from tablelearn.functions.columns import utc_date
+from tablelearn.functions.pixels import pixel_bytes, pixel_sum
 from tablelearn.operators.scoring import score_network
 from tablelearn.plans.inputs import digit_network
-from tablelearn.sources.archives import archive_id
+from tablelearn.sources.archives import stream_archives
 from tablelearn.sources.digits import DIGITS, PIXELS, is_usable_record
-from tablelearn.sources.files import stream_files
-from tablelearn.sources.tables import read_input, small_table, stream_input
+from tablelearn.sources.tables import WHOLE_BACKLOG, read_input, small_table, stream_input
 from tablelearn.storage import join, output_folder
 from tablelearn.streaming.ingest import ingest_archives, upsert_feed
 from tablelearn.streaming.learning import fit_stream, update_daily
 from tablelearn.streaming.monitoring import score_feed, track_daily_accuracy, track_epoch_metrics
-from tablelearn.training.examples import example_table, pixel_bytes
+from tablelearn.training.examples import example_table
 from tablelearn.training.recipes import NETWORK_PRESETS
 
 
@@ -36,7 +35,11 @@ def _feed_examples(feed: DataFrame) -> DataFrame:
 def feed_online_network(
     spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 10
 ) -> DataFrame:
-    """Train a new digit network from the feed until it runs dry, save it, and score the feed."""
+    """Train a new digit network from the feed until it runs dry, save it, and score the feed.
+
+    Every usable delivery is fed `epochs` times, repeats included. `n_fed` counts those feedings,
+    and comes out the same if the job is stopped and run again. The network is saved in `model`.
+    """
     recipe = replace(NETWORK_PRESETS["mlp_online"], epochs=epochs)
     start = recipe.new_network(PIXELS, DIGITS).on_pixels()
     folder = output_folder(spark, output, "feed_online_network")
@@ -51,10 +54,14 @@ def feed_online_network(
 def stream_model_updates(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Keep the small digit network learning from the feed, with one update per day of arrival."""
+    """Keep the small digit network learning from the feed, with one update per day of arrival.
+
+    The result has a row per day: the loss before its update and the norm of the weights after it.
+    The files that one run finds may be in any order, but a later run's must not go back in days.
+    """
     start = digit_network(spark, data_dir, "digit_small")
     folder = output_folder(spark, output, "stream_model_updates")
-    feed = stream_input(spark, data_dir, "digit_feed", landing)
+    feed = stream_input(spark, data_dir, "digit_feed", landing, **WHOLE_BACKLOG)
     updates = update_daily(_feed_examples(feed), start, folder)
     schema = "arrival_date date, step int, n_rows long, mean_loss double, weight_norm double"
     return small_table(spark, updates, schema)
@@ -63,7 +70,10 @@ def stream_model_updates(
 def stream_feed_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Classify records as they arrive, and append each delivery's prediction exactly once."""
+    """Classify records as they arrive, and append each delivery's prediction exactly once.
+
+    Repeated deliveries are scored again, and malformed ones get nulls. The result is the table.
+    """
     network = digit_network(spark, data_dir, "digit_small")
     folder = output_folder(spark, output, "stream_feed_scoring")
     return score_feed(stream_input(spark, data_dir, "digit_feed", landing), network, folder)
@@ -72,7 +82,11 @@ def stream_feed_scoring(
 def stream_daily_accuracy(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Watch the logistic model's accuracy by the day records were sent, late ones included."""
+    """Watch the logistic model's accuracy by the day records were sent, late ones included.
+
+    A record without a time of sending counts for its day of arrival. `n_late` counts the records
+    that took more than an hour to arrive.
+    """
     network = digit_network(spark, data_dir, "digit_linear")
     folder = output_folder(spark, output, "stream_daily_accuracy")
     feed = stream_input(spark, data_dir, "digit_feed", landing)
@@ -82,7 +96,10 @@ def stream_daily_accuracy(
 def stream_epoch_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Keep loss and accuracy per run, epoch and phase current while scores are being logged."""
+    """Keep loss and accuracy per run, epoch and phase current while scores are being logged.
+
+    An entry counts once, however late it or a copy of it comes.
+    """
     folder = output_folder(spark, output, "stream_epoch_metrics")
     return track_epoch_metrics(stream_input(spark, data_dir, "score_log", landing), folder)
 
@@ -90,7 +107,10 @@ def stream_epoch_metrics(
 def stream_feed_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Keep a table of training examples current from a feed that repeats and corrects itself."""
+    """Keep a table of training examples current from a feed that repeats and corrects itself.
+
+    Each record keeps the usable version that was sent last. The result is the table without pixels.
+    """
     folder = output_folder(spark, output, "stream_feed_upsert")
     examples = upsert_feed(stream_input(spark, data_dir, "digit_feed", landing), folder)
     return examples.select("record_id", "sent_at", "arrived_at", "label", "pixel_sum")
@@ -99,10 +119,13 @@ def stream_feed_upsert(
 def stream_archive_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Ingest NPZ files as they land, by default in `archives`, and summarize the examples."""
-    files = stream_files(spark, landing or join(data_dir, "archives"), "*.npz")
-    folder = output_folder(spark, output, "stream_archive_ingest")
-    examples = ingest_archives(files.select(archive_id(), "file", "content"), folder)
+    """Ingest NPZ files as they land, by default in `archives`, and summarize the examples.
+
+    Each archive's training digits are appended once, and broken files are listed in `rejected`. The
+    result counts the stored examples and sums their pixels per archive and label.
+    """
+    files = stream_archives(spark, landing or join(data_dir, "archives"))
+    examples = ingest_archives(files, output_folder(spark, output, "stream_archive_ingest"))
     return examples.groupBy("archive_id", "label").agg(
         F.count("*").alias("n_examples"), F.sum(pixel_sum("pixels")).alias("pixel_sum")
     )

@@ -8,11 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.functions.columns import array_literal
+from tablelearn.functions.scores import argmax
 from tablelearn.functions.validity import is_vector
 from tablelearn.networks.network import LayerWeights, Network, dense_network
 from tablelearn.networks.residual import residual_network
 from tablelearn.operators.features import Classes
 from tablelearn.operators.images import PHOTO_SIDE, embed_images, image_bytes, network_predictor
+from tablelearn.operators.metrics import accuracy
 from tablelearn.operators.splits import ExactSplit, exact_split
 from tablelearn.plans.inputs import stored_backbone
 from tablelearn.plans.photos import photo_embeddings
@@ -24,14 +27,14 @@ from tablelearn.storage import join, materialize, output_folder
 from tablelearn.training.examples import example_table, held
 from tablelearn.training.recipes import NETWORK_PRESETS
 from tablelearn.training.synchronous import TrainingState, train_step
-from tablelearn.training.transfer import fine_tune, fit_head
+from tablelearn.training.transfer import fine_tune, fit_head, load_fine_tuned
 
 TRAIN_FRACTION = 0.8
 
 
-def _labelled_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled_files(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     photos = read_input(spark, data_dir, "plant_photos")
-    labelled = spread(photos.where((F.col("split") == "train") & (F.col("label") >= 0)), "photo_id")
+    labelled = spread(photos.where((F.col("split") == split) & (F.col("label") >= 0)), "photo_id")
     return labelled.select(F.col("photo_id").alias("id"), "path", "label", "content")
 
 
@@ -54,13 +57,15 @@ def plant_finetuning(
 ) -> DataFrame:
     """Fine-tune every layer of a pretrained network under a new head, validating each epoch.
 
-    The backbone is by default the stored one. All layers are saved, with the labels, in `model`.
+    Exactly 80% of the readable, labelled training photos train, and the others validate; files
+    that cannot be read are listed in `unreadable`. The backbone is by default the stored one. All
+    layers are saved, with the labels, in `model`. The result has a row of figures per epoch.
     """
     folder = output_folder(spark, output, "plant_finetuning")
     network = backbone or stored_backbone(spark, data_dir)
     recipe = replace(NETWORK_PRESETS["transfer_full"], epochs=epochs)
     history = []
-    prepared = image_bytes(_labelled_training_files(spark, data_dir))
+    prepared = image_bytes(_labelled_files(spark, data_dir, "train"))
     with _split_readable(prepared, folder) as (split, classes):
         sizes = split.n_train, split.n_validation, len(classes)
         train, validation = split.side("train"), split.side("validation")
@@ -78,11 +83,34 @@ def plant_finetuning(
     )
 
 
+def finetuned_species_accuracy(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
+    """Measure a fine-tuned model per species on the test photos, which fine-tuning never sees.
+
+    `model` is the folder in which either fine-tuning job saved it. Without one, the stored backbone
+    is fine-tuned first. Rare species can fail while the overall validation accuracy looks good.
+    """
+    if model is None:
+        output = output_folder(spark, None, "plant_finetuning")
+        plant_finetuning(spark, data_dir, output)
+        model = join(output, "model")
+    network, labels = load_fine_tuned(spark, model, PHOTO_SIDE)
+    files = _labelled_files(spark, data_dir, "test").select("label", "content")
+    scored = embed_images(files, network_predictor(spark, network))
+    species = F.get(array_literal(labels, "int"), argmax("embedding"))
+    return accuracy(scored.withColumn("prediction", species), by=["label"])
+
+
 def plant_head_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train only a new last layer on the frozen backbone's embeddings, and save it in `model`."""
+    """Train only a new last layer on the frozen backbone's embeddings, and save it in `model`.
+
+    The backbone runs once per photo, which makes this far cheaper than fine-tuning. Photos are
+    chosen and split as in `plant_finetuning`, and each gets its `side` and a predicted species.
+    """
     folder = output_folder(spark, output, "plant_head_training")
     backbone = stored_backbone(spark, data_dir)
-    files = _labelled_training_files(spark, data_dir)
+    files = _labelled_files(spark, data_dir, "train")
     embedded = embed_images(files, network_predictor(spark, backbone), batch_size=1)
     prepared = embedded.withColumnRenamed("embedding", "features")
     with _split_readable(prepared, folder) as (split, classes):
@@ -119,7 +147,10 @@ def residual_network_finetuning(
 
 
 def embedding_head_steps(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
-    """Fit a linear layer with one output per label on stored embeddings, in full-batch steps."""
+    """Fit a linear layer with one output per label on stored embeddings, in full-batch steps.
+
+    The layer starts from zeros, so the outcome depends on the data alone. It has a row per label.
+    """
     usable = (F.col("label") >= 0) & is_vector("embedding", EMBEDDING_SIZE)
     vectors = read_input(spark, data_dir, "embeddings").where(usable)
     classes = Classes(vectors)

@@ -7,8 +7,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# An input with less than this per core is cheap to shuffle and may not fill the cluster.
-SMALL_INPUT_BYTES_PER_CORE = 8 << 20
+MAX_CONCURRENT_JOBS = 8
 
 
 def session_builder(name: str) -> SparkSession.Builder:
@@ -54,10 +53,7 @@ def spread(df: DataFrame, *unique_cols: str) -> DataFrame:
     core work, and shuffling it would only cost time.
     """
     cores = parallelism(df.sparkSession)
-    estimated_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimated_bytes >= cores * SMALL_INPUT_BYTES_PER_CORE:
-        return df
-    return df.repartition(cores, *unique_cols)
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, *unique_cols)
 
 
 @contextmanager
@@ -72,9 +68,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def map_concurrently[T, R](spark: SparkSession, fn: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def map_concurrently[T, R](
+    spark: SparkSession, fn: Callable[[T], R], items: Iterable[T]
+) -> list[R]:
     """Run `fn` on a few items at once, so that one fit's tasks fill the pauses of another."""
-    items = list(items)
-    with ThreadPoolExecutor(max(1, len(items))) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(fn), item) for item in items]
         return [future.result() for future in futures]

@@ -7,13 +7,13 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.arrow import to_binaries, to_lists
 from tablelearn.operators.mapping import expand_column
 from tablelearn.sources.digits import DIGITS, PIXELS, SIDE
-from tablelearn.sources.files import read_files
+from tablelearn.sources.files import read_files, stream_files
 
 SOUND = "ok"
 ROWS_PER_PART = 2048
@@ -113,15 +113,28 @@ def labelled_digits(unpacked: DataFrame) -> DataFrame:
     return kept.withColumn("label", F.col("label").cast("int"))
 
 
-def archive_id() -> Column:
-    """The `archive_id` that ends a file name, as in `digits_17.npz`, or else the name's hash."""
+def _identified(files: DataFrame) -> DataFrame:
     number = F.regexp_extract("file", r"(?:^|[/_ ])(-?\d+)\.npz$", 1).try_cast("long")
-    return F.coalesce(number, F.xxhash64("file")).alias("archive_id")
+    archive_id = F.coalesce(number, F.xxhash64("file"))
+    return files.select(archive_id.alias("archive_id"), F.col("file").alias("path"), "content")
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The NPZ files below a folder as `archive_id`, `path` and `content`.
+
+    The id is the number that ends a file's name, as in `digits_17.npz`, or else the path's hash.
+    """
+    return _identified(read_files(spark, folder, "*.npz"))
+
+
+def stream_archives(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """`read_archives` as a stream."""
+    return _identified(stream_files(spark, folder, "*.npz", **options))
 
 
 def read_npz(
     spark: SparkSession, folder: str, splits: Sequence[str] = ("train", "test")
 ) -> DataFrame:
     """One row per image of every sound pair of arrays in a folder of NPZ files."""
-    files = read_files(spark, folder, "*.npz").select(archive_id(), "content")
-    return unpack_archives(files, splits).where(F.col("position").isNotNull()).drop("status")
+    unpacked = unpack_archives(read_archives(spark, folder).drop("path"), splits)
+    return unpacked.where(F.col("position").isNotNull()).drop("status")

@@ -4,33 +4,34 @@ Executors read the files. As always in Spark, empty files and names that start w
 underscore are passed over.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.session import set_defaults
-from tablelearn.sources.tables import FILE_STREAM_OPTIONS, SCAN_DEFAULTS
+from tablelearn.sources.tables import SCAN_DEFAULTS, file_stream_reader
 from tablelearn.storage import qualified
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _relative(files: DataFrame, folder: str) -> DataFrame:
-    # Spark reports paths as URIs, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    prefix = qualified(files.sparkSession, folder).rstrip("/") + "/"
-    return files.select(F.substr(path, F.lit(len(prefix) + 1)).alias("file"), "content")
+def file_below(spark: SparkSession, folder: str, uri_col: str) -> Column:
+    """`file`: the name, relative to a folder, of the file whose URI Spark reports in a column."""
+    # In a URI a plus sign stands for itself, whereas `url_decode` would make it a space.
+    path = F.url_decode(F.replace(uri_col, F.lit("+"), F.lit("%2B")))
+    prefix = qualified(spark, folder).rstrip("/") + "/"
+    return F.substr(path, F.lit(len(prefix) + 1)).alias("file")
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """All files below a folder whose names match a glob pattern."""
     set_defaults(spark, SCAN_DEFAULTS)
     reader = spark.read.format("binaryFile")
-    return _relative(reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern), folder)
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select(file_below(spark, folder, "path"), "content")
 
 
 def stream_files(spark: SparkSession, folder: str, pattern: str = "*", **options: str) -> DataFrame:
     """The same as a stream, which takes each file once, as it appears."""
-    set_defaults(spark, SCAN_DEFAULTS)
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    reader = reader.options(**FILE_STREAM_OPTIONS | options)
-    return _relative(reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern), folder)
+    reader = file_stream_reader(spark, BINARY_FILE_SCHEMA, **options).format("binaryFile")
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select(file_below(spark, folder, "path"), "content")

@@ -67,16 +67,6 @@ def stored_networks(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
     ]
 
 
-def stored_network(
-    spark: SparkSession, data_dir: str, name: str, n_inputs: int | None = None
-) -> Network:
-    """One network from `net_weights`, which must take `n_inputs` features if that is given."""
-    [network] = stored_networks(spark, data_dir, [name])
-    if n_inputs is not None and network.n_inputs != n_inputs:
-        raise ValueError(f"{name} takes {network.n_inputs} features, not {n_inputs}")
-    return network
-
-
 def unit_table(network: Network, labels: Sequence[int] | None = None) -> pa.Table:
     """A network as rows of units, in double precision."""
     layers = [

@@ -4,34 +4,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import array_literal
-from tablelearn.operators.images import channel_sums, decode_images
-from tablelearn.sources.files import read_files
+from tablelearn.operators.images import channel_sums
+from tablelearn.operators.ranking import rank_by
+from tablelearn.sources.files import file_below, read_files
+from tablelearn.storage import materialize
 
 # Up to this many class names are looked up in the plan itself; more are numbered by a join.
 MAX_INLINE_CLASSES = 1024
 
+# That join spreads the photos of a class over up to this many tasks, as one class may hold most.
+CLASS_SALTS = 256
+
+
+def _numbered_by_join(named: DataFrame, names: DataFrame, path_col: str) -> DataFrame:
+    in_order = names.orderBy("class_name").withColumn("order", F.monotonically_increasing_id())
+    classes = rank_by(materialize(in_order), "order").numbered("class_index")
+    salted = named.withColumn("_salt", F.pmod(F.xxhash64(path_col), F.lit(CLASS_SALTS)))
+    keys = ["class_name", "_salt"]
+    lookup = salted.select(keys).distinct().join(classes, "class_name")
+    return salted.join(lookup.select(*keys, "class_index"), keys, "left").select(
+        *named.columns, F.col("class_index").cast("int")
+    )
+
 
 def with_folder_classes(df: DataFrame, path_col: str) -> DataFrame:
     """Add the parent folder as `class_name`, and its rank in code point order as `class_index`."""
     named = df.withColumn("class_name", F.try_element_at(F.split(path_col, "/"), F.lit(-2)))
     names = named.select("class_name").dropna().distinct()
     few = names.take(MAX_INLINE_CLASSES + 1)
-    if len(few) <= MAX_INLINE_CLASSES:
-        ordered = array_literal(sorted(name for (name,) in few), "string")
-        index = F.array_position(ordered, F.col("class_name")) - 1
-        return named.withColumn("class_index", index.cast("int"))
-    numbered = names.orderBy("class_name").rdd.map(lambda row: row.class_name).zipWithIndex()
-    classes = df.sparkSession.createDataFrame(numbered, "class_name string, class_index int")
-    return named.join(classes, "class_name", "left").select(*named.columns, "class_index")
+    if len(few) > MAX_INLINE_CLASSES:
+        return _numbered_by_join(named, names, path_col)
+    ordered = array_literal(sorted(row.class_name for row in few), "string")
+    index = F.array_position(ordered, F.col("class_name")) - 1
+    return named.withColumn("class_index", index.cast("int"))
 
 
 def read_images(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: `file`, `class_name`, `class_index` and the RGB `image`, if readable."""
-    return decode_images(with_folder_classes(read_files(spark, folder), "file"))
+    """One row per file below a folder: `file`, `image`, `class_name` and `class_index`.
+
+    Spark's image source does the decoding, so files may be JPEG, PNG, BMP or GIF. The operators in
+    `operators.images` take the `image` column, and give nulls where a file could not be read.
+    """
+    images = spark.read.format("image").load(folder, recursiveFileLookup=True)
+    # Names come from the file listing, so that numbering the classes decodes nothing.
+    files = images.select(file_below(spark, folder, "_metadata.file_path"), "image")
+    return with_folder_classes(files, "file")
 
 
 def audit_photos(catalog: DataFrame, folder: str, file_col: str = "path") -> DataFrame:
-    """Check a catalog of photos against the files in a folder.
+    """Check a catalog of photos against the PNG files in a folder.
 
     Every catalog row gets the class that its `path` names, whether its file is `readable`, and the
     file's size and channel sums. `file_col` gives the file's name below the folder. A missing or

@@ -5,9 +5,10 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tablelearn.session import set_defaults
+from tablelearn.session import parallelism, set_defaults
 from tablelearn.storage import VersionedFolder, join
 
 # The wide digit table holds a one-hot label in its first ten value columns, then the pixels.
@@ -44,8 +45,11 @@ SCHEMAS = {
 # Pixels compress about 25-fold, so Spark's smallest file split of 4 MB would leave cores idle.
 SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": str(512 << 10)}
 
-# By default Spark would ignore a file that is dated a week before the newest one that it has seen.
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
+# A stream works off a backlog in micro-batches of this size, so that a stop costs little.
+BATCH_BYTES_PER_CORE = 256 << 20
+
+# The stream options that take a backlog of any size as one micro-batch instead.
+WHOLE_BACKLOG = {"maxBytesPerTrigger": str(1 << 60)}
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -59,18 +63,28 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def file_stream_reader(spark: SparkSession, schema: str, **options: str) -> DataStreamReader:
+    """A reader for files that keep arriving; `options` take precedence over its own."""
+    set_defaults(spark, SCAN_DEFAULTS)
+    defaults = {
+        "maxBytesPerTrigger": str(parallelism(spark) * BATCH_BYTES_PER_CORE),
+        # Spark would otherwise ignore a file that is dated a week before the newest one seen.
+        "maxFileAge": "36500d",
+    }
+    return spark.readStream.schema(schema).options(**defaults | options)
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, landing: str | None = None, **options: str
 ) -> DataFrame:
     """The Parquet files of an input table, or of a `landing` folder for it, as a stream."""
-    set_defaults(spark, SCAN_DEFAULTS)
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS | options)
     # Only a glob pattern may name a single file as well as a folder.
-    return reader.parquet(landing or input_path(data_dir, "{" + name + "}"))
+    table = input_path(data_dir, "{" + name + "}")
+    return file_stream_reader(spark, SCHEMAS[name], **options).parquet(landing or table)
 
 
 def require_declared_schema(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Fail if a declared column is missing, which Spark would read as nulls, or has another type."""
+    """Fail if a declared column has another type, or is missing, which Spark reads as nulls."""
     stored = dict(spark.read.parquet(input_path(data_dir, name)).dtypes)
     declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
     faults = [

@@ -5,6 +5,7 @@ and readers take the newest version that was finished. A job that dies while wri
 leaves the earlier content in force, and a reader in mid-scan is not disturbed.
 """
 
+import logging
 import re
 import tempfile
 import uuid
@@ -18,6 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
 VERSION_NAME = re.compile(r"v(\d+)(?:-(.+))?")
 
+logger = logging.getLogger(__name__)
+
 
 def join(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
@@ -39,7 +42,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
     """The folder that the caller chose or, failing that, a new one in the shared folder."""
-    return chosen or join(shared_folder(spark), "tablelearn", f"{name}-{uuid.uuid4().hex}")
+    folder = chosen or join(shared_folder(spark), "tablelearn", f"{name}-{uuid.uuid4().hex}")
+    logger.info("%s writes to %s", name, folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -51,6 +56,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def _locate(spark: SparkSession, path: str):
+    """A path and its Hadoop file system, so that any storage that Spark reads works here too."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 

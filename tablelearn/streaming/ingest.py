@@ -1,18 +1,22 @@
-"""Turning arriving records and archives into tables of training examples."""
+"""Turning arriving records and archives into tables of training examples.
+
+Both tables hold `pixels` as a binary of one byte per pixel, the form that trainers read.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.arrays import pixel_sum
+from tablelearn.functions.pixels import pixel_bytes, pixel_sum
 from tablelearn.session import cached
-from tablelearn.sources.archives import SOUND, check_archives, labelled_digits, unpack_archives
+from tablelearn.sources.archives import SOUND, labelled_digits, unpack_archives
 from tablelearn.sources.digits import is_usable_record
 from tablelearn.storage import join
 from tablelearn.streaming.sinks import AppendTable, UpsertTable, drain_batches
 
 
 def _usable_records(feed: DataFrame) -> DataFrame:
-    return feed.where(is_usable_record()).withColumn("pixel_sum", pixel_sum("pixels"))
+    usable = feed.where(is_usable_record())
+    return usable.withColumns({"pixel_sum": pixel_sum("pixels"), "pixels": pixel_bytes("pixels")})
 
 
 def upsert_feed(feed: DataFrame, folder: str) -> DataFrame:
@@ -35,13 +39,12 @@ def upsert_feed(feed: DataFrame, folder: str) -> DataFrame:
     return examples.read()
 
 
-def _training_examples(files: DataFrame) -> DataFrame:
-    unpacked = unpack_archives(files.select("archive_id", "content"), ["train"])
+def _training_examples(unpacked: DataFrame) -> DataFrame:
     return labelled_digits(unpacked).select("archive_id", "position", "label", "pixels")
 
 
-def _rejections(files: DataFrame) -> DataFrame:
-    return check_archives(files).where(F.col("status") != SOUND).drop("n_examples", "n_bad_labels")
+def _rejections(unpacked: DataFrame) -> DataFrame:
+    return unpacked.where(F.col("status") != SOUND).drop("split", "position", "label", "pixels")
 
 
 def ingest_archives(files: DataFrame, folder: str) -> DataFrame:
@@ -51,13 +54,14 @@ def ingest_archives(files: DataFrame, folder: str) -> DataFrame:
     pair of training arrays are listed in `rejected`, with the reason.
     """
     spark = files.sparkSession
-    examples = AppendTable(spark, join(folder, "examples"), _training_examples(files).schema)
-    rejected = AppendTable(spark, join(folder, "rejected"), _rejections(files).schema)
+    unpacked = unpack_archives(files.dropDuplicates(["archive_id"]), ["train"], as_bytes=True)
+    examples = AppendTable(spark, join(folder, "examples"), _training_examples(unpacked).schema)
+    rejected = AppendTable(spark, join(folder, "rejected"), _rejections(unpacked).schema)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             examples.write(_training_examples(batch), batch_id)
             rejected.write(_rejections(batch), batch_id)
 
-    drain_batches(files.dropDuplicates(["archive_id"]), absorb, folder)
+    drain_batches(unpacked, absorb, folder)
     return examples.read()

@@ -77,10 +77,12 @@ class _Ledger:
     finished_batch: int = -1
 
     def with_rows(self, day: date, tally: Tally, gradient: np.ndarray) -> "_Ledger":
+        """The ledger with more rows of the open day, given their tally and mean gradient."""
         gradient_sum = self.gradient_sum + tally.n_rows * gradient
         return replace(self, open_day=day, tally=self.tally.plus(tally), gradient_sum=gradient_sum)
 
     def closed(self, rate: float) -> "_Ledger":
+        """The ledger after the open day's update."""
         if self.open_day is None:
             return self
         n_rows, loss = self.tally.n_rows, self.tally.mean_loss
@@ -88,7 +90,9 @@ class _Ledger:
         norm = float(np.sqrt(np.square(state.network.parameters).sum()))
         updates = [*self.updates, DailyUpdate(self.open_day, state.adam.steps, n_rows, loss, norm)]
         zeros = np.zeros_like(self.gradient_sum)
-        return _Ledger(state, zeros, Tally(), None, updates, self.started_batch, self.finished_batch)
+        return replace(
+            self, state=state, gradient_sum=zeros, tally=Tally(), open_day=None, updates=updates
+        )
 
     def snapshot(self) -> Snapshot:
         notes = {
@@ -135,6 +139,7 @@ def update_daily(
         with held_by(batch, "day") as rows:
             days = sorted(row.day for row in rows.rows.select("day").distinct().collect())
             if batch_id == ledger.started_batch:
+                # The batch was cut off: skip the days whose updates it had already saved.
                 days = [day for day in days if day > ledger.updates[-1].day]
             elif days and ledger.open_day and days[0] < ledger.open_day:
                 raise ValueError(f"rows of {days[0]} came after those of {ledger.open_day}")

@@ -3,8 +3,10 @@
 No watermark is set anywhere: a row counts however late it comes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,21 @@ def track_daily_accuracy(feed: DataFrame, network: Network, folder: str) -> Data
     return _keep_current(days, ["sent_date"], folder)
 
 
+def _first_copies(entries: DataFrame) -> DataFrame:
+    """Each `entry_id` of a stream once.
+
+    Unlike a batch `distinct`, Spark's streaming one shuffles every row. Copies are therefore
+    thinned out beforehand, or a much-repeated entry would pile up in one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["entry_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return entries.mapInArrow(thin_out, entries.schema).dropDuplicates(["entry_id"])
+
+
 def track_epoch_metrics(log: DataFrame, folder: str) -> DataFrame:
     """Keep accuracy and loss per run, epoch and phase in `metrics`, counting each entry once.
 
@@ -60,7 +77,7 @@ def track_epoch_metrics(log: DataFrame, folder: str) -> DataFrame:
     keys = ["run_id", "epoch", "phase"]
     entries = usable_entries(log).select("entry_id", *keys, entry_hit(), entry_loss())
     totals = (
-        entries.dropDuplicates(["entry_id"])
+        _first_copies(entries)
         .groupBy(*keys)
         .agg(*hit_counts("hit"), F.avg("loss").alias("mean_loss"))
     )

@@ -80,7 +80,12 @@ class UpsertTable(AppendTable):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], rank: Column
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        rank: Column,
     ):
         super().__init__(spark, folder, schema)
         self._keys, self._rank = keys, rank

@@ -8,7 +8,6 @@ however many updates it holds.
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +25,20 @@ from tablelearn.session import parallelism
 from tablelearn.training.examples import Batch, HeldExamples
 from tablelearn.training.passes import Tally, run_pass
 
-# A task holds one shard in memory at a time.
+# A task works through the shards of its partition, and holds one in memory at a time.
 MAX_SHARD_BYTES = 64 << 20
-ROWS_PER_PARTITION = 1 << 17
+PARTITION_BYTES = 512 << 20
+PARTITION_ROWS = 1 << 19
 
+# An open batch size aims at this many updates per shard and epoch, within these limits.
+UPDATES_PER_EPOCH = 16
+MIN_BATCH_SIZE, MAX_BATCH_SIZE = 32, 256
 
-class Sharded(NamedTuple):
-    """Examples with a `shard` number, each shard in one partition and in id order."""
-
-    rows: DataFrame
-    rows_per_shard: int
 
-
-def _arranged(examples: DataFrame, shard: Column, partitions: int) -> DataFrame:
+def _arranged(examples: DataFrame, shard: Column, shards: int, min_partitions: int) -> DataFrame:
+    """Examples with a `shard` number, each shard in one partition and in id order."""
+    wanted = max(parallelism(examples.sparkSession), min_partitions)
+    partitions = max(1, min(shards, wanted))
     return (
         examples.select("id", "features", "label", shard.alias("shard"))
         .repartitionById(partitions, (F.col("shard") % partitions).cast("int"))
@@ -56,26 +56,31 @@ def shard_count(n_rows: int, n_bytes: int, base_rows: int) -> int:
     return max(balanced, math.ceil(n_bytes / MAX_SHARD_BYTES))
 
 
-def random_shards(examples: DataFrame, base_rows: int, seed: int) -> Sharded:
+def random_shards(examples: DataFrame, base_rows: int, seed: int) -> DataFrame:
     """Deal the examples into `shard_count` shards at random. They are read twice."""
     packed = isinstance(examples.schema["features"].dataType, BinaryType)
     row_bytes = F.length("features") if packed else F.size("features") * 8
     n_rows, n_bytes = examples.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
     shards = shard_count(n_rows, n_bytes, base_rows)
     shard = uniform_index(shards, seed, "shard", "id")
-    return Sharded(_arranged(examples, shard, shards), math.ceil(n_rows / shards))
+    return _arranged(examples, shard, shards, n_bytes // PARTITION_BYTES)
 
 
-def ordered_shards(examples: DataFrame, rows_per_shard: int) -> Sharded:
+def ordered_shards(examples: DataFrame, rows_per_shard: int) -> DataFrame:
     """Cut the examples, in id order, into shards of a given size. They are read three times."""
     ranking = rank_by(examples, "id")
-    wanted = max(parallelism(examples.sparkSession), ranking.total // ROWS_PER_PARTITION)
-    partitions = max(1, min(wanted, math.ceil(ranking.total / rows_per_shard)))
+    shards = math.ceil(ranking.total / rows_per_shard)
     shard = F.expr(f"position div {rows_per_shard:d}")
-    return Sharded(_arranged(ranking.numbered(), shard, partitions), rows_per_shard)
+    return _arranged(ranking.numbered(), shard, shards, ranking.total // PARTITION_ROWS)
+
+
+def _fitting_batch_size(shard_rows: int) -> int:
+    return min(MAX_BATCH_SIZE, max(MIN_BATCH_SIZE, math.ceil(shard_rows / UPDATES_PER_EPOCH)))
 
 
 def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Batch]:
+    """Regroup a partition's Arrow batches, which may end anywhere, into its shards."""
+
     def pieces() -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             changes = np.flatnonzero(np.diff(batch["shard"].to_numpy())) + 1
@@ -89,7 +94,7 @@ def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Batch]:
 def average_shards(
     network: Network,
     shards: HeldExamples,
-    batch_size: int,
+    batch_size: int | None,
     epochs: Sequence[int] = (1,),
     loss: Loss = softmax_cross_entropy,
     rate: float = DEFAULT_RATE,
@@ -98,17 +103,19 @@ def average_shards(
 ) -> tuple[Network, Tally]:
     """Let every shard train through the numbered `epochs`, and average the resulting networks.
 
-    The tally is that of the last of these epochs, and its loss is the mean of batch means.
+    Without a `batch_size`, each shard picks one to suit its length. The tally is that of the last
+    epoch, and its loss is the mean of batch means.
     """
 
     def train_shard(start: Network, shard: Batch) -> tuple[Tally, np.ndarray]:
         local = start.with_parameters(start.parameters.copy())
         adam = Adam.fresh(local.parameters)
+        size = batch_size or _fitting_batch_size(len(shard.ids))
         for epoch in epochs:
             keys = example_keys(shard.ids, seed, epoch)
             order = np.argsort(keys) if shuffle else np.arange(len(keys))
             met = Tally()
-            for rows in np.split(order, range(batch_size, len(order), batch_size)):
+            for rows in np.split(order, range(size, len(order), size)):
                 features, labels = shard.features[rows], shard.labels[rows]
                 gradient, result = local.backpropagate(features, labels, loss, keys[rows])
                 adam.update(local.parameters, gradient, rate)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
@@ -13,7 +14,7 @@ from pyspark.ml.util import (
     MLReadable,
     MLWritable,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.scores import argmax, softmax
@@ -21,7 +22,6 @@ from tablelearn.networks.losses import squared_error
 from tablelearn.networks.network import Network, dense_network
 from tablelearn.operators.features import MAX_CLASSES, feature_array
 from tablelearn.operators.scoring import network_outputs
-from tablelearn.session import cached
 from tablelearn.sources.models import fetch_layers, unit_table, write_small_table
 from tablelearn.storage import join
 from tablelearn.training.examples import example_table
@@ -43,8 +43,15 @@ def _param(name: str, doc: str, converter) -> Param:
     return Param(Params._dummy(), name, doc, converter)
 
 
-def _highest(examples: DataFrame, value: Column) -> int:
-    highest = examples.agg(F.max(value)).first()[0]
+def _width(examples: DataFrame) -> int:
+    first = examples.select("features").dropna().first()
+    if first is None:
+        raise ValueError("there are no examples to train on")
+    return len(first.features)
+
+
+def _highest_label(examples: DataFrame) -> int:
+    highest = examples.agg(F.max("label")).first()[0]
     if highest is None:
         raise ValueError("there are no labelled examples to train on")
     return int(highest)
@@ -132,10 +139,12 @@ class _NetworkEstimator(
         recipe = replace(self._default_recipe, **chosen)
         identity = F.xxhash64(*self.getOrDefault(self.idCols))
         features = feature_array(dataset, self.getFeaturesCol())
-        with cached(example_table(dataset, identity, features, self.getLabelCol())) as examples:
-            width = self.getOrDefault(self.numFeatures) or _highest(examples, F.size("features"))
-            start = recipe.new_network(width, self._n_outputs(examples))
-            network = train_network(start, examples, recipe)
+        if recipe.precision is np.float32:
+            features = features.cast("array<float>")
+        examples = example_table(dataset, identity, features, self.getLabelCol())
+        width = self.getOrDefault(self.numFeatures) or _width(examples)
+        start = recipe.new_network(width, self._n_outputs(examples))
+        network = train_network(start, examples, recipe)
         return self._copyValues(NetworkModel(network, classifies=recipe.loss is not squared_error))
 
 
@@ -151,7 +160,7 @@ class NetworkClassifier(_NetworkEstimator):
         self._setDefault(numClasses=0)
 
     def _n_outputs(self, examples: DataFrame) -> int:
-        classes = self.getOrDefault(self.numClasses) or _highest(examples, F.col("label")) + 1
+        classes = self.getOrDefault(self.numClasses) or _highest_label(examples) + 1
         if classes > MAX_CLASSES:
             raise ValueError(f"labels must lie below {MAX_CLASSES}")
         return classes

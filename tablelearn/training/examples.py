@@ -4,31 +4,19 @@ Features are an array of numbers, or a binary with one unsigned byte per feature
 as bytes, an eighth of their size as doubles, and are scaled by the network's first layer.
 """
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from tablelearn.arrow import to_binaries, to_matrix
+from tablelearn.arrow import to_matrix
 from tablelearn.functions.columns import ColumnOrName, as_column
 from tablelearn.session import cached
 
 
-def pixel_bytes(pixels: ColumnOrName) -> Column:
-    """An array of valid 0..255 pixels as a binary."""
-
-    @F.arrow_udf(BinaryType())
-    def packed(column: pa.Array) -> pa.Array:
-        return to_binaries(to_matrix(column).astype(np.uint8))
-
-    return packed(pixels)
-
-
 def example_table(
     df: DataFrame,
     id_col: ColumnOrName,
@@ -81,6 +69,21 @@ def held_by(examples: DataFrame, column: str) -> AbstractContextManager[HeldExam
     return held(examples.sortWithinPartitions(column))
 
 
+@contextmanager
+def held_arranged(
+    examples: DataFrame, arrange: Callable[[DataFrame], DataFrame]
+) -> Iterator[HeldExamples]:
+    """Like `held` for `arrange(examples)`, where arranging reads the examples several times.
+
+    They are computed once, and their own copy is released as soon as the arranged one exists.
+    """
+    with ExitStack() as stack:
+        with cached(examples):
+            arranged = stack.enter_context(held(arrange(examples)))
+            arranged.rows.count()
+        yield arranged
+
+
 def single_pass(examples: DataFrame) -> HeldExamples:
     """Examples that will be read once, and so are not worth caching."""
     return HeldExamples(examples, examples.rdd.getNumPartitions())

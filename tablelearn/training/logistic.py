@@ -2,12 +2,14 @@
 
 from typing import NamedTuple
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tablelearn.functions.arrays import to_vector
+from tablelearn.session import cached
 
 
 class LogisticSettings(NamedTuple):
@@ -44,10 +46,13 @@ def with_vectors(df: DataFrame) -> DataFrame:
 
 
 def fit_logistic(
-    df: DataFrame, settings: LogisticSettings = LogisticSettings(), n_features: int | None = None
+    df: DataFrame,
+    settings: LogisticSettings = LOGISTIC_PRESETS["logistic_quick"],
+    n_features: int | None = None,
 ) -> LogisticRegressionModel:
     """Fit on `features` (arrays or vectors) and `label` (0..k-1).
 
+    MLlib reads the table twice before it caches it, so cache one that is costly to compute.
     An empty table is an error, unless `n_features` is given: the model then predicts class 0.
     """
     if df.isEmpty():
@@ -56,3 +61,16 @@ def fit_logistic(
         blank = F.array_repeat(F.lit(0.0), n_features).alias("features")
         df = df.sparkSession.range(1).select(blank, F.lit(0).alias("label"))
     return settings.estimator().fit(with_vectors(df.select("features", "label")))
+
+
+class LogisticStage(Estimator):
+    """`fit_logistic` at the end of a chain of stages, which it makes compute their output once."""
+
+    def __init__(self, settings: LogisticSettings, n_features: int | None = None):
+        super().__init__()
+        self.settings = settings
+        self.n_features = n_features
+
+    def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
+        with cached(dataset.select("features", "label")) as examples:
+            return fit_logistic(examples, self.settings, self.n_features)

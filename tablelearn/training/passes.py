@@ -104,7 +104,8 @@ def run_pass(
     total = np.zeros(len(Tally()) + size)
     fan_in = max(2, min(MAX_MERGED_SUMS, MAX_MERGED_BYTES // total.nbytes))
     try:
-        sums = _merge_in_tree(examples.rows.mapInArrow(run, SUM_SCHEMA), examples.partitions, fan_in)
+        partial_sums = examples.rows.mapInArrow(run, SUM_SCHEMA)
+        sums = _merge_in_tree(partial_sums, examples.partitions, fan_in)
         total = sum(_vectors(sums.toArrow().to_batches()), total)
     finally:
         parameters.destroy()

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -11,15 +12,12 @@ from pyspark.sql import DataFrame
 from tablelearn.networks.adam import DEFAULT_RATE
 from tablelearn.networks.losses import Loss, softmax_cross_entropy, squared_error
 from tablelearn.networks.network import Network, random_network
+from tablelearn.operators.batches import shuffled_equal_batches
 from tablelearn.session import cached
 from tablelearn.training.averaging import average_shards, random_shards
-from tablelearn.training.examples import held, held_by
+from tablelearn.training.examples import held, held_arranged, held_by
 from tablelearn.training.passes import Tally, evaluate
-from tablelearn.training.synchronous import TrainingState, train_on_batches, with_random_batches
-
-# An open batch size aims at this many updates per shard and epoch, within these limits.
-UPDATES_PER_EPOCH = 16
-MIN_BATCH_SIZE, MAX_BATCH_SIZE = 32, 256
+from tablelearn.training.synchronous import TrainingState, train_on_batches
 
 
 @dataclass(frozen=True)
@@ -56,6 +54,9 @@ NETWORK_PRESETS = {
     "mlp_regression": Recipe(
         hidden=(10,), epochs=5, steps_per_epoch=5, loss=squared_error, precision=np.float64
     ),
+    "mlp_line": Recipe(
+        hidden=(10,), rate=0.01, epochs=40, epochs_per_merge=20, loss=squared_error
+    ),
     "transfer_head": Recipe(hidden=(), epochs=10, batch_size=32),
     "transfer_full": Recipe(hidden=(), epochs=10, batch_size=32, base_shard_rows=16),
 }
@@ -73,23 +74,23 @@ class Progress(NamedTuple):
 def _synchronous_epochs(
     network: Network, examples: DataFrame, recipe: Recipe, epochs: range
 ) -> Iterator[Progress]:
-    state, steps = TrainingState.start(network), recipe.steps_per_epoch
-    for epoch in epochs:
-        with held_by(with_random_batches(examples, steps, recipe.seed, epoch), "batch") as dealt:
-            state, met = train_on_batches(state, dealt, steps, recipe.loss, recipe.rate, recipe.seed)
-        yield Progress(epoch, state.network, met)
+    state, steps, seed = TrainingState.start(network), recipe.steps_per_epoch, recipe.seed
+    with cached(examples):
+        batches = shuffled_equal_batches(examples, steps, recipe.epochs, seed)
+        for epoch in epochs:
+            with held_by(examples.withColumn("batch", batches[epoch]), "batch") as dealt:
+                state, met = train_on_batches(state, dealt, steps, recipe.loss, recipe.rate, seed)
+            yield Progress(epoch, state.network, met)
 
 
 def _averaged_epochs(
     network: Network, examples: DataFrame, recipe: Recipe, epochs: range
 ) -> Iterator[Progress]:
-    rows, rows_per_shard = random_shards(examples, recipe.base_shard_rows, recipe.seed)
-    fitting = min(MAX_BATCH_SIZE, max(MIN_BATCH_SIZE, rows_per_shard // UPDATES_PER_EPOCH))
-    batch_size = recipe.batch_size or fitting
-    with held(rows) as shards:
+    deal = partial(random_shards, base_rows=recipe.base_shard_rows, seed=recipe.seed)
+    with held_arranged(examples, deal) as shards:
         for span in batched(epochs, recipe.epochs_per_merge):
             network, met = average_shards(
-                network, shards, batch_size, span, recipe.loss, recipe.rate, recipe.seed
+                network, shards, recipe.batch_size, span, recipe.loss, recipe.rate, recipe.seed
             )
             yield Progress(span[-1], network, met)
 
@@ -99,8 +100,7 @@ def train_epochs(
 ) -> Iterator[Progress]:
     """Train on a table of examples, yielding whenever all executors agree on one network."""
     loop = _synchronous_epochs if recipe.steps_per_epoch else _averaged_epochs
-    epochs = range(first_epoch, recipe.epochs + 1)
-    with cached(examples):
+    if epochs := range(first_epoch, recipe.epochs + 1):
         yield from loop(network.astype(recipe.precision), examples, recipe, epochs)
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
-from tablelearn.functions.arrays import from_one_hot, gather, rescale
+from tablelearn.functions.arrays import from_one_hot, gather, rescale, to_vector
 from tablelearn.operators.features import assemble_features
 
 
@@ -24,6 +24,16 @@ class ArrayAssembler(_Stage, HasInputCols):
         return assemble_features(dataset, self.getInputCols(), self.getOutputCol())
 
 
+class DenseVectorAssembler(_Stage, HasInputCols):
+    """Gathers scalar columns into an MLlib vector.
+
+    With hundreds of columns this runs, saves and loads much faster than MLlib's `VectorAssembler`.
+    """
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOutputCol(), to_vector(gather(self.getInputCols())))
+
+
 class PixelScaler(_Stage, HasInputCol):
     """Maps an array of 0..255 pixels onto features in [0, 1]."""
 

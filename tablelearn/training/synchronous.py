@@ -9,15 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.draws import uniform_index
 from tablelearn.networks.adam import DEFAULT_RATE, Adam
 from tablelearn.networks.layers import example_keys
 from tablelearn.networks.losses import Loss, softmax_cross_entropy
 from tablelearn.networks.network import Network
-from tablelearn.operators.ranking import rank_by
 from tablelearn.training.examples import Batch, HeldExamples
 from tablelearn.training.passes import Tally, chunks, run_pass
 
@@ -33,6 +30,7 @@ class TrainingState(NamedTuple):
         return cls(network, Adam.fresh(network.parameters))
 
     def updated(self, gradient: np.ndarray, rate: float = DEFAULT_RATE) -> "TrainingState":
+        """The state after one Adam update; this one stays as it is."""
         parameters, adam = self.network.parameters.copy(), self.adam.copy()
         adam.update(parameters, gradient.astype(parameters.dtype), rate)
         return TrainingState(self.network.with_parameters(parameters), adam)
@@ -65,7 +63,9 @@ def train_step(
 ) -> tuple[TrainingState, Tally]:
     """One update from all the examples, or none if there are none. The tally precedes it."""
     tally, gradient = mean_gradient(state.network, examples, loss, seed, state.adam.steps)
-    return state.updated(gradient, rate) if tally.n_rows else state, tally
+    if tally.n_rows:
+        state = state.updated(gradient, rate)
+    return state, tally
 
 
 def train_on_batches(
@@ -76,28 +76,12 @@ def train_on_batches(
     rate: float = DEFAULT_RATE,
     seed: int = 0,
 ) -> tuple[TrainingState, Tally]:
-    """One epoch: an update for each value 0..batches-1 of the examples' `batch` column."""
+    """One epoch: an update for each value 0..batches-1 of the examples' `batch` column.
+
+    A batch's gradient is a sum over its rows wherever they lie, so none has to be moved.
+    """
     met = Tally()
     for batch in range(batches):
         state, tally = train_step(state, examples.where(F.col("batch") == batch), loss, rate, seed)
         met = met.plus(tally)
     return state, met
-
-
-def with_random_batches(examples: DataFrame, batches: int, seed: int, epoch: int) -> DataFrame:
-    """Deal each example to a random `batch`, anew for every epoch.
-
-    A batch's gradient is a sum over its rows wherever they lie, so none has to be moved.
-    """
-    return examples.withColumn("batch", uniform_index(batches, seed, f"epoch {epoch}", "id"))
-
-
-def with_ordered_batches(examples: DataFrame, batches: int) -> DataFrame:
-    """Give the example of rank r by id, out of n, the `batch` floor(batches * r / n).
-
-    Only ids are ranked, to find the one that opens each batch; no example is moved.
-    """
-    ranking = rank_by(examples.select("id"), "id")
-    firsts = ranking.keys_at([-(-batch * ranking.total // batches) for batch in range(1, batches)])
-    reached = [(F.col("id") >= first).cast("int") for first in firsts if first is not None]
-    return examples.withColumn("batch", sum(reached, F.lit(0)))

@@ -3,12 +3,14 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tablelearn.networks.network import Network
+from tablelearn.networks.network import Network, dense_network, patch_backbone
+from tablelearn.networks.residual import STORED_LAYERS, residual_network
 from tablelearn.operators.batches import with_batch_weights
 from tablelearn.operators.features import Classes
 from tablelearn.operators.scoring import score_network
+from tablelearn.sources.models import load_labels, load_weights
 from tablelearn.training.recipes import (
     NETWORK_PRESETS,
     Progress,
@@ -64,3 +66,13 @@ def fine_tune(
     network = backbone.then(head).on_pixels(-1.0, 1.0)
     held_out = with_batch_weights(_numbered(validation, classes), recipe.batch_size)
     return training_history(network, _numbered(train, classes), held_out, recipe)
+
+
+def load_fine_tuned(spark: SparkSession, folder: str, side: int) -> tuple[Network, list[int]]:
+    """A saved patch or residual backbone with its head, and the labels of the head's outputs."""
+    stored = load_weights(spark, folder)
+    if len(stored) > STORED_LAYERS:
+        network = residual_network(stored, side)
+    else:
+        network = patch_backbone(dense_network(stored[:-1]), side).then(dense_network(stored[-1:]))
+    return network, load_labels(spark, folder)

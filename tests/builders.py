@@ -181,7 +181,8 @@ def _score_log(image_ids: list[int]) -> list[tuple]:
     rows += [(4, 1, "validation", 0, None, label, [0.0, -0.0] * 5) for label in (0, 1, 1)]
     rows += [(5, 1, "validation", 0, 1, 0, [1000 * z for z in ten])]
     rows += [(5, 2, "validation", 0, 1, 9, [1000 * z for z in ten]), (6, 1, "Train", 0, 1, 9, ten)]
-    rows += [(7, epoch, "validation", 0, 1, 9 * (i == 0), ten) for i in range(32) for epoch in (1, 2)]
+    for i in range(32):
+        rows += [(7, epoch, "validation", 0, 1, 9 * (i == 0), ten) for epoch in (1, 2)]
     entries = [(HUGE + i, *row, MIDNIGHT + timedelta(hours=i)) for i, row in enumerate(rows)]
     return entries + entries[::9] + [entries[1]] * 150
 

@@ -20,7 +20,8 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 def _exact_part(row: tuple) -> list:
     """The values that can be sorted on: all but floating-point numbers and arrays."""
-    return [(1, value) if isinstance(value, (int, str, date, np.integer)) else (0,) for value in row]
+    exact = int, str, date, np.integer
+    return [(1, value) if isinstance(value, exact) else (0,) for value in row]
 
 
 def _sort_key(row: tuple) -> tuple:

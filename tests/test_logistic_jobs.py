@@ -140,7 +140,9 @@ def test_only_the_derived_embedding_target_is_learned(spark, tables):
         "stored": {row["vec_id"]: row["label"] for row in rows},
         "derived": {row["vec_id"]: np.argmax(row["embedding"][:10]) for row in rows},
     }
-    stored, derived = (held_out_accuracy(frame[frame.target == t], "vec_id", labels[t]) for t in labels)
+    stored, derived = (
+        held_out_accuracy(frame[frame.target == name], "vec_id", labels[name]) for name in labels
+    )
     assert (frame.groupby("vec_id").side.nunique() == 1).all()
     if len(rows) >= 400:
         assert derived >= 0.65 and stored <= 0.25
@@ -155,7 +157,8 @@ def test_saved_chain_scores_images_of_another_table(spark, tables):
 
 
 def test_chain_takes_a_callers_stages(spark, odd_dir, tmp_path):
-    stages = [VectorAssembler(inputCols=WIDE_PIXEL_COLUMNS[::7], outputCol="features"), NaiveBayes()]
+    assembler = VectorAssembler(inputCols=WIDE_PIXEL_COLUMNS[::7], outputCol="features")
+    stages = [assembler, NaiveBayes()]
     rows = logistic.fitted_stage_chain(spark, odd_dir, str(tmp_path), stages).collect()
     assert np.mean([row.prediction == row.label for row in rows]) >= 0.8
     assert load_model(spark, str(tmp_path)).stages[1].numFeatures == 112

@@ -19,7 +19,8 @@ def test_deep_network_learns_without_seeing_the_label_columns(spark, tables, tmp
     assert [row[:2] for row in rows] == sorted(brute_force.wide_labels(tables).items())
     assert np.mean([row.prediction == row.label for row in rows]) >= 0.85
 
-    unlabelled = usable_wide_digits(read_input(spark, tables, "digit_wide")).drop(*WIDE_LABEL_COLUMNS)
+    wide = usable_wide_digits(read_input(spark, tables, "digit_wide"))
+    unlabelled = wide.drop(*WIDE_LABEL_COLUMNS)
     again = load_model(spark, str(tmp_path)).transform(unlabelled).select("row_id", "prediction")
     assert sorted(again.collect()) == [(row.row_id, row.prediction) for row in rows]
 
