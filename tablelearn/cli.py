@@ -86,7 +86,7 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def _help(option: inspect.Parameter) -> str:
-    text = OPTION_HELP[option.name]
+    text = OPTION_HELP.get(option.name, "")
     has_default = option.default not in (None, inspect.Parameter.empty)
     return f"{text} (default: {option.default})" if has_default else text
 

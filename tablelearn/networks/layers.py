@@ -39,6 +39,10 @@ class Layer:
         """The basic layers that this one consists of, in the order of their parameters."""
         return [self]
 
+    def statistics(self) -> np.ndarray:
+        """Which of a basic layer's parameters are measured on the data, rather than learned."""
+        return np.zeros(self.size, bool)
+
 
 @dataclass(frozen=True)
 class WeightedLayer(Layer):

@@ -78,6 +78,17 @@ class Network:
         """The outputs for a batch of examples, with dropout off."""
         return self._forward(x, None)[0]
 
+    def statistics(self) -> np.ndarray:
+        """The positions of the parameters that are measured on the data, rather than learned."""
+        marks = [leaf.statistics() for leaf in Chain(self.layers).leaves()]
+        return np.flatnonzero(np.concatenate(marks))
+
+    def measure(self, x: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The values that those parameters take on a batch of examples."""
+        scratch = self.with_parameters(self.parameters.copy())
+        scratch._forward(x, keys)
+        return scratch.parameters[self.statistics()]
+
     def backpropagate(
         self, x: np.ndarray, labels: np.ndarray, loss: Loss, keys: np.ndarray | None
     ) -> tuple[np.ndarray, BatchLoss]:

@@ -18,7 +18,6 @@ from tablelearn.networks.network import LayerWeights, Network
 STAGES = 4
 BLOCKS_PER_STAGE = 2
 NORM_EPSILON = 1e-5
-NORM_MOMENTUM = 0.1
 
 # The backbone is stored as 20 convolutions, each followed by its batch normalization.
 STORED_LAYERS = 40
@@ -83,10 +82,15 @@ class Convolution(Dense):
 class BatchNorm(WeightedLayer):
     """Batch normalization. A channel's three weights are its scale, mean and variance.
 
-    Training uses each batch's own statistics and moves the stored ones towards them in place, so
-    they are learned by shard averaging, but not by synchronous training.
+    Scoring uses the stored mean and variance. Training uses the batch's own, and writes them over
+    the stored ones, from where `Network.measure` picks them up.
     """
 
+    def statistics(self) -> np.ndarray:
+        marks = np.zeros(self.size, bool)
+        self.split(marks)[0][:, 1:] = True
+        return marks
+
     def forward(self, values, x, keys):
         weights, shift = self.split(values)
         scale, mean, variance = weights.T
@@ -101,8 +105,7 @@ class BatchNorm(WeightedLayer):
         batch_variance = average @ np.square(standard)
         deviation = np.sqrt(batch_variance + NORM_EPSILON)
         standard /= deviation
-        mean += NORM_MOMENTUM * (batch_mean - mean)
-        variance += NORM_MOMENTUM * (batch_variance * len(flat) / max(1, len(flat) - 1) - variance)
+        mean[:], variance[:] = batch_mean, batch_variance * len(flat) / max(1, len(flat) - 1)
         y = self.activate(standard * scale.copy() + shift)
 
         def backward(dy, gradient, propagate):

@@ -38,7 +38,7 @@ from tablelearn.sources.tables import (
     read_input,
     replace_table,
 )
-from tablelearn.storage import output_folder
+from tablelearn.storage import materialize, output_folder
 
 
 def _digit_networks(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, Network]:
@@ -78,7 +78,9 @@ def prediction_preview(
     spark: SparkSession, data_dir: str, model: str = "digit_linear", rows: int = 10
 ) -> DataFrame:
     """Show features, label and prediction of the first usable test images; only they are scored."""
-    first = preview(usable_digits(read_digits(spark, data_dir, "test")), rows, "image_id")
+    test = usable_digits(read_digits(spark, data_dir, "test"))
+    # With a UDF right above the limit, Spark would sort the table instead of taking its top rows.
+    first = materialize(preview(test, rows, "image_id"))
     scored = score_network(digit_network(spark, data_dir, model), first, "pixels")
     return scored.select("image_id", rescale("pixels").alias("features"), "label", "prediction")
 

@@ -42,8 +42,15 @@ SCHEMAS = {
     "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
-# Pixels compress about 25-fold, so Spark's smallest file split of 4 MB would leave cores idle.
-SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": str(512 << 10)}
+# Spark's own defaults suit narrow rows. These apply wherever the session leaves them unset.
+SCAN_DEFAULTS = {
+    # Pixels compress about 25-fold, so the smallest file split of 4 MB would leave cores idle.
+    "spark.sql.files.openCostInBytes": str(512 << 10),
+    # A batch of this many images still fits a core's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # A batch that fits the socket's buffers lets the JVM and Python work at the same time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+}
 
 # A stream works off a backlog in micro-batches of this size, so that a stop costs little.
 BATCH_BYTES_PER_CORE = 256 << 20
@@ -65,7 +72,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def file_stream_reader(spark: SparkSession, schema: str, **options: str) -> DataStreamReader:
     """A reader for files that keep arriving; `options` take precedence over its own."""
-    set_defaults(spark, SCAN_DEFAULTS)
+    # Spark would otherwise start a task for every new file, just to look up its size.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    set_defaults(spark, SCAN_DEFAULTS | listing)
     defaults = {
         "maxBytesPerTrigger": str(parallelism(spark) * BATCH_BYTES_PER_CORE),
         # Spark would otherwise ignore a file that is dated a week before the newest one seen.

@@ -71,6 +71,12 @@ class AppendTable:
         return self._scan(self._spark, list(self._versions.newest_first()))
 
 
+def read_appended(spark: SparkSession, folder: str) -> DataFrame:
+    """All that a stream has appended to the `AppendTable` in a folder, once it has had a batch."""
+    parts = VersionedFolder(spark, folder).newest_first()
+    return spark.read.parquet(*(part.path for part in parts))
+
+
 class UpsertTable(AppendTable):
     """A table with one row per key: of all rows ever written, the one that ranks highest.
 

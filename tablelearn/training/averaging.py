@@ -91,6 +91,27 @@ def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Batch]:
         yield Batch.of(pa.concat_batches(list(parts)))
 
 
+def _with_fresh_statistics(network: Network, shards: HeldExamples) -> Network:
+    """Measure the means and variances of batch normalization anew, over all examples.
+
+    Those that the shards met belong to their own weights, and can fit the averaged ones so badly
+    that scoring falls to chance. Izmailov et al. (2018) take the same step after averaging.
+    """
+    positions = network.statistics()
+    if not positions.size:
+        return network
+
+    def task(local: Network, batches: Iterator[pa.RecordBatch]):
+        for ids, features, _ in _whole_shards(batches):
+            keys = example_keys(ids, seed=0, counter=0)
+            for rows in np.array_split(np.argsort(keys), max(1, len(ids) // MIN_BATCH_SIZE)):
+                yield Tally(n_rows=len(rows)), local.measure(features[rows], keys[rows])
+
+    parameters = network.parameters.copy()
+    _, parameters[positions] = run_pass(network, shards, task, positions.size)
+    return network.with_parameters(parameters)
+
+
 def average_shards(
     network: Network,
     shards: HeldExamples,
@@ -128,4 +149,5 @@ def average_shards(
     tally, average = run_pass(network, shards, task, network.parameters.size)
     if not tally.n_rows:
         return network, tally
-    return network.with_parameters(average.astype(network.parameters.dtype)), tally
+    averaged = network.with_parameters(average.astype(network.parameters.dtype))
+    return _with_fresh_statistics(averaged, shards), tally

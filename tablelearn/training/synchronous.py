@@ -44,6 +44,8 @@ def mean_gradient(
     step: int = 0,
 ) -> tuple[Tally, np.ndarray]:
     """The losses met and the gradient of their mean. `seed` and `step` decide the dropout masks."""
+    if network.statistics().size:
+        raise ValueError("batch normalization needs whole batches in a task; train in shards")
 
     def task(local: Network, batches: Iterator[pa.RecordBatch]):
         for ids, features, labels in map(Batch.of, chunks(batches)):

@@ -73,6 +73,23 @@ def archive_examples(folder: str, split: str) -> list[tuple[int, int, int, np.nd
     return examples
 
 
+def unpacked_archives(folder: str) -> list[tuple]:
+    return [
+        (archive, split, *example)
+        for split in ("train", "test")
+        for archive, *example in archive_examples(folder, split)
+    ]
+
+
+def archive_summary(folder: str) -> list[tuple]:
+    """The number of training examples and the sum of their pixels, per archive and digit."""
+    sums = {}
+    for archive, _, label, pixels in archive_examples(folder, "train"):
+        if label in range(10):
+            sums.setdefault((archive, label), []).append(int(pixels.sum()))
+    return [(*key, len(each), sum(each)) for key, each in sums.items()]
+
+
 def decode(content: bytes | None) -> np.ndarray | None:
     if not content or not content.startswith(b"\x89PNG") or content[-8:-4] != b"IEND":
         return None
@@ -102,6 +119,21 @@ def photos(folder: str) -> list[dict]:
     return [row for row in decoded if row["rgb"] is not None]
 
 
+def photo_descriptions(folder: str) -> list[tuple]:
+    """Every photo's id, class, readability, size and channel sums."""
+    parents = {
+        row["photo_id"]: row["path"].split("/")[-2] if "/" in row["path"] else None
+        for row in rows(folder, "plant_photos")
+    }
+    ranks = {name: rank for rank, name in enumerate(sorted(set(parents.values()) - {None}))}
+    findings = {
+        photo["photo_id"]: (True, *photo["rgb"].shape[:2], *photo["rgb"].sum(axis=(0, 1)))
+        for photo in photos(folder)
+    }
+    nothing = (False, *[None] * 5)
+    return [(i, name, ranks.get(name), *findings.get(i, nothing)) for i, name in parents.items()]
+
+
 def resize(rgb: np.ndarray) -> np.ndarray:
     for axis in (0, 1):
         n, lines = rgb.shape[axis], []
@@ -142,10 +174,43 @@ def outputs(parts: list[np.ndarray], x: np.ndarray) -> np.ndarray:
     return activations(parts, x)[-1]
 
 
-def embedding(folder: str, rgb: np.ndarray) -> np.ndarray:
+def patch_embedding(parts: list[np.ndarray], rgb: np.ndarray) -> np.ndarray:
     whole, starts = tensor(resize(rgb)), range(0, 128, 16)
     patches = np.array([whole[:, r : r + 16, c : c + 16].flatten() for r in starts for c in starts])
-    return np.maximum(outputs(network(folder, "photo_backbone"), patches), 0).mean(axis=0)
+    return np.maximum(outputs(parts, patches), 0).mean(axis=0)
+
+
+def embedding(folder: str, rgb: np.ndarray) -> np.ndarray:
+    return patch_embedding(network(folder, "photo_backbone"), rgb)
+
+
+def _shifted(x: np.ndarray, kernel: int, stride: int) -> dict[tuple[int, int], np.ndarray]:
+    """What each position of a kernel sees of a zero-padded, channels-first image."""
+    side, padded = x.shape[1], np.pad(x, [(0, 0)] + [(kernel // 2, kernel // 2)] * 2)
+    return {
+        (r, c): padded[:, r : r + side : stride, c : c + side : stride]
+        for r in range(kernel)
+        for c in range(kernel)
+    }
+
+
+def residual_outputs(state: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    def normed(x: np.ndarray, convolution: str, norm: str, stride: int = 1) -> np.ndarray:
+        kernels = state[f"{convolution}.weight"]
+        seen = _shifted(x, kernels.shape[2], stride)
+        y = sum(np.tensordot(kernels[:, :, r, c], part, 1) for (r, c), part in seen.items())
+        names = "weight", "bias", "running_mean", "running_var"
+        scale, shift, mean, variance = (state[f"{norm}.{name}"][:, None, None] for name in names)
+        return (y - mean) / np.sqrt(variance + 1e-5) * scale + shift
+
+    x = np.max(list(_shifted(normed(x, "conv1", "bn1", 2).clip(0), 3, 2).values()), axis=0)
+    for block in [f"layer{stage}.{i}" for stage in range(1, 5) for i in range(2)]:
+        shrinks = f"{block}.downsample.0.weight" in state
+        y = normed(x, f"{block}.conv1", f"{block}.bn1", 2 if shrinks else 1).clip(0)
+        if shrinks:
+            x = normed(x, f"{block}.downsample.0", f"{block}.downsample.1", 2)
+        x = (x + normed(y, f"{block}.conv2", f"{block}.bn2")).clip(0)
+    return x.mean(axis=(1, 2))
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:
@@ -187,6 +252,20 @@ def adam_path(parts: list[np.ndarray], batches) -> list[list[np.ndarray]]:
     return path
 
 
+def daily_updates(folder: str) -> tuple[list[tuple], list[np.ndarray]]:
+    """The figures of one update per day of the feed, and the final network."""
+    by_day = {}
+    for row in usable_feed(folder):
+        by_day.setdefault(row["arrived_at"].date(), []).append([row["label"], *row["pixels"]])
+    days = sorted(by_day)
+    batches = [(np.array(by_day[day])[:, 1:] / 255, np.array(by_day[day])[:, 0]) for day in days]
+    path, figures = adam_path(network(folder, "digit_small"), batches), []
+    for step, (day, (x, y)) in enumerate(zip(days, batches), start=1):
+        loss, _ = loss_and_accuracy(path[step - 1], x, y)
+        figures.append((day, step, len(y), loss, np.linalg.norm(np.concatenate(path[step], None))))
+    return figures, path[-1]
+
+
 def unit_rows(parts: list[np.ndarray]) -> list[tuple]:
     """The layer, unit, bias and weights of every unit."""
     return [
