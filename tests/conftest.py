@@ -1,3 +1,5 @@
+"""The Spark session and the input tables that tests share."""
+
 import os
 from pathlib import Path
 
@@ -15,7 +17,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     session = (
         session_builder("tests")
-        .master("local[*]")
+        # Every task gets a second attempt, as it would on a cluster.
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.showConsoleProgress", "false")

@@ -70,6 +70,13 @@ def test_regression_history_matches_its_parameters(spark, tables, tmp_path, caps
     assert np.concatenate(saved(spark, tmp_path), axis=None).tolist() == rows[-1].parameters
 
 
+def test_the_known_line_is_learned(spark, tables):
+    sides = {row.side: row for row in network_training.known_line_holdout(spark, tables).collect()}
+    n_points = len(brute_force.rows(tables, "line_points"))
+    assert sides["train"].n_scored + sides["test"].n_scored == n_points
+    assert sides["test"].relative_error < (0.01 if n_points >= 1000 else 0.25)
+
+
 def test_preset_comparison(spark, data_dir):
     frame = network_training.network_preset_comparison(spark, data_dir).toArrow().to_pandas()
     ids, _, labels = brute_force.digits(data_dir, "test")
