@@ -7,7 +7,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablelearn.functions.columns import ColumnOrName, array_literal, as_column, let, quoted
+from tablelearn.functions.columns import (
+    ColumnOrName,
+    array_literal,
+    as_column,
+    let,
+    quoted,
+    require_length,
+)
 
 FULL_INK = 255.0
 
@@ -31,14 +38,10 @@ def flatten_image(image: ColumnOrName) -> Column:
 
 def reshape_image(pixels: ColumnOrName, height: int, width: int, dtype: str = "float") -> Column:
     """A flat array as `height` rows of `width` values. Another length is an error."""
-
-    def rows(flat: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.lit(height * width), F.lit(width))
-        error = F.raise_error(f"expected {height * width} pixels")
-        cut = F.transform(starts, lambda start: F.slice(flat, start, width))
-        return F.when(F.size(flat) == height * width, cut).when(flat.isNotNull(), error)
-
-    return let(as_column(pixels).cast(f"array<{dtype}>"), rows)
+    area = height * width
+    checked = require_length(pixels, area, f"expected {area} pixels").cast(f"array<{dtype}>")
+    starts = F.sequence(F.lit(1), F.lit(area), F.lit(width))
+    return let(checked, lambda flat: F.transform(starts, lambda start: F.slice(flat, start, width)))
 
 
 def rescale(values: ColumnOrName, divisor: float = FULL_INK) -> Column:

@@ -23,6 +23,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def require_length(values: ColumnOrName, length: int, complaint: str) -> Column:
+    """An array as it is. One of another length fails the query with the complaint."""
+    values = as_column(values)
+    error = F.raise_error(complaint)
+    return F.when(F.size(values) == length, values).when(values.isNotNull(), error)
+
+
 def array_literal(values: list, element_type: str) -> Column:
     """A constant array that reaches the JVM in one call instead of one call per element."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

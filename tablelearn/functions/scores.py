@@ -8,7 +8,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablelearn.functions.columns import ColumnOrName, array_literal, as_column, let
+from tablelearn.functions.columns import ColumnOrName, array_literal, as_column, let, require_length
 
 # Probabilities are raised to this before their log is taken, as in MLlib's evaluator.
 MIN_PROBABILITY = 1e-15
@@ -41,11 +41,10 @@ def dense(
                 return value
             return let(value, lambda bound: F.when(bound < 0, 0.0).otherwise(bound))
 
-        error = F.raise_error(f"the layer takes {len(weights[0])} features")
-        fits = F.size(inputs) == len(weights[0])
-        return F.when(fits, F.zip_with(rows, biases, unit)).when(inputs.isNotNull(), error)
+        return F.when(inputs.isNotNull(), F.zip_with(rows, biases, unit))
 
-    return let(as_column(features), layer)
+    width = len(weights[0])
+    return let(require_length(features, width, f"the layer takes {width} features"), layer)
 
 
 def argmax(scores: ColumnOrName) -> Column:

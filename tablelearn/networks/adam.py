@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The customary decay rates of the two moments, guard against division by zero, and step size.
 FIRST_DECAY = 0.9
 SECOND_DECAY = 0.999
 EPSILON = 1e-8

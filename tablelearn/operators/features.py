@@ -31,10 +31,13 @@ def labeled_vectors(df: DataFrame, id_col: str, features_col: str, label_col: st
 
 
 def to_wide(df: DataFrame, layout: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Replace each array column in `layout` by scalar columns with the names listed for it."""
+    """Replace each array column in `layout` by scalar columns with the names listed for it.
+
+    A cell beyond the end of its array is null.
+    """
     kept = [quoted(name) for name in df.columns if name not in layout]
     cells = [
-        f"{quoted(array)}[{position}] AS {quoted(name)}"
+        f"get({quoted(array)}, {position}) AS {quoted(name)}"
         for array, names in layout.items()
         for position, name in enumerate(names)
     ]
@@ -53,7 +56,10 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Unpivoting first needs three aggregates, where a wide table would need three per column.
     """
-    cells = df.select(F.posexplode(gather(columns)).alias("index", "value"), F.lit(1).alias("rows"))
+    # Spark compiles the unpivoting only over a narrow input. The outer form spares it a check for
+    # empty arrays, which would gather the columns a second time.
+    narrow = df.select(gather(columns).alias("row"))
+    cells = narrow.select(F.posexplode_outer("row").alias("index", "value"), F.lit(1).alias("rows"))
     # One blank cell per column keeps the columns of an empty table in the result.
     positions = df.sparkSession.range(0, len(columns), numPartitions=1)
     by_column = cells.union(positions.selectExpr("int(id)", "0d", "0")).groupBy("index")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tablelearn.arrow import restore_nulls, to_lists, to_matrix
-from tablelearn.functions.columns import ColumnOrName
+from tablelearn.functions.columns import ColumnOrName, require_length
 from tablelearn.functions.scores import argmax, confidence, softmax
 from tablelearn.networks.network import Network
 
@@ -52,6 +52,16 @@ def network_outputs(spark: SparkSession, network: Network, features: ColumnOrNam
     return outputs(features)
 
 
+def checked_features(network: Network, features: ColumnOrName) -> Column:
+    """An array of features, checked to be as long as a fully connected network expects.
+
+    The check also keeps Spark from assembling the array inside the Python step, where it would
+    buffer every column of a wide table along with it.
+    """
+    width = network.n_inputs
+    return require_length(features, width, f"the network takes {width} features")
+
+
 def with_prediction(df: DataFrame) -> DataFrame:
     """Add as `prediction` the position of the highest of the `logits`, the lowest on ties."""
     return df.withColumn("prediction", argmax("logits"))

@@ -13,6 +13,7 @@ from tablelearn.functions.columns import array_literal
 from tablelearn.functions.draws import keyed_hash, uniform
 from tablelearn.operators.ranking import rank_by, rank_by_hash, up_to
 
+# The seed of the hold-out split, and the chances of its training and test side.
 HOLDOUT_SEED = 12345
 HOLDOUT_WEIGHTS = (0.8, 0.2)
 

@@ -14,13 +14,13 @@ from tablelearn.operators.features import assemble_features, column_profile, enc
 from tablelearn.operators.mapping import Record, map_column, map_partitions
 from tablelearn.operators.scoring import network_outputs
 from tablelearn.plans.inputs import saved_network
-from tablelearn.session import spread
 from tablelearn.sources.digits import (
     DIGITS,
     PARSED_DIGIT_SCHEMA,
     PIXELS,
     parse_digit_records,
     read_digits,
+    spread_digits,
     usable_digits,
     well_formed_digits,
     wide_label,
@@ -40,7 +40,7 @@ def digits_to_wide(spark: SparkSession, data_dir: str, output: str | None = None
     This is the layout for tools that take no arrays: c0..c9 hold the one-hot label, and c10..c793
     the scaled pixels. The profile gives each column's total and its count of non-zero values.
     """
-    examples = usable_digits(spread(read_digits(spark, data_dir, "train"), "image_id")).select(
+    examples = usable_digits(spread_digits(read_digits(spark, data_dir, "train"))).select(
         "image_id", one_hot("label", DIGITS).alias("label"), rescale("pixels").alias("pixels")
     )
     wide = to_wide(examples, {"label": WIDE_LABEL_COLUMNS, "pixels": WIDE_PIXEL_COLUMNS})
@@ -110,11 +110,11 @@ def feature_dropout(
     The draws depend on the seed, the epoch and the image's id alone. `n_nonzero` and `n_kept` count
     the inked pixels before and after.
     """
-    images = well_formed_digits(spread(read_digits(spark, data_dir, "train"), "image_id"))
-    dropped = dropout(rescale("pixels"), "image_id", rate, seed, F.col("epoch"))
+    images = well_formed_digits(spread_digits(read_digits(spark, data_dir, "train")))
+    scaled = images.withColumns({"features": rescale("pixels"), "n_nonzero": _n_nonzero("pixels")})
     return (
-        with_epochs(images, epochs)
-        .withColumns({"n_nonzero": _n_nonzero("pixels"), "dropped": dropped})
+        with_epochs(scaled, epochs)
+        .withColumn("dropped", dropout("features", "image_id", rate, seed, F.col("epoch")))
         .select("epoch", "image_id", "n_nonzero", _n_nonzero("dropped").alias("n_kept"), "dropped")
     )
 

@@ -17,11 +17,12 @@ from tablelearn.operators.metrics import accuracy
 from tablelearn.operators.splits import head_conditions, head_fraction, random_split
 from tablelearn.plans.datasets import random_examples
 from tablelearn.plans.reports import report_accuracy, show_predictions
-from tablelearn.session import cached, map_concurrently, spread
+from tablelearn.session import cached, map_concurrently
 from tablelearn.sources.digits import (
     DIGITS,
     PIXELS,
     read_digits,
+    spread_digits,
     usable_digits,
     usable_wide_digits,
     well_formed_digits,
@@ -39,6 +40,7 @@ from tablelearn.training.logistic import (
 )
 from tablelearn.training.stages import DenseVectorAssembler, fit_stages
 
+# The leading share of the training split that the quick jobs train on.
 QUICK_FRACTION = 0.1
 
 # MLlib stops once twenty iterations together have gained less than this share of the first loss.
@@ -47,7 +49,7 @@ CONVERGED = LogisticSettings(max_iter=1000, reg=0.01, l1_ratio=0.5, tolerance=1e
 
 def _digit_vectors(images: DataFrame, *columns: str) -> DataFrame:
     features = pixel_vector("pixels").alias("features")
-    return usable_digits(spread(images, "image_id")).select("image_id", "label", *columns, features)
+    return usable_digits(spread_digits(images)).select("image_id", "label", *columns, features)
 
 
 def _quick_slice(spark: SparkSession, data_dir: str) -> DataFrame:

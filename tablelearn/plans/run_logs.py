@@ -11,10 +11,10 @@ from tablelearn.functions.scores import argmax, clipped, margin, softmax
 from tablelearn.functions.validity import all_finite
 from tablelearn.operators.metrics import epoch_loss, hit_counts, metrics_report
 from tablelearn.sources.score_log import (
+    blank_unusable,
     each_entry_once,
     entry_hit,
     entry_loss,
-    is_usable_entry,
     usable_entries,
 )
 from tablelearn.sources.tables import read_input
@@ -42,10 +42,9 @@ def logit_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure accuracy per run, epoch and phase, and count the entries that had to be skipped."""
-    hit = F.when(is_usable_entry(), entry_hit()).alias("hit")
     n_scored, n_correct, accuracy = hit_counts("hit")
     return (
-        each_entry_once(_log(spark, data_dir), *EPOCH_KEYS, hit)
+        each_entry_once(blank_unusable(_log(spark, data_dir)), *EPOCH_KEYS, entry_hit())
         .groupBy(*EPOCH_KEYS)
         .agg(n_scored, F.count_if(F.isnull("hit")).alias("n_skipped"), n_correct, accuracy)
     )
@@ -81,9 +80,8 @@ def epoch_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every logged epoch gets a row, headed like 'Epoch 3/10'. A figure without entries is null.
     """
-    usable = is_usable_entry()
-    loss, hit = F.when(usable, entry_loss()).alias("loss"), F.when(usable, entry_hit()).alias("hit")
-    entries = each_entry_once(_log(spark, data_dir), *EPOCH_KEYS, "batch_no", loss, hit)
+    log = blank_unusable(_log(spark, data_dir))
+    entries = each_entry_once(log, *EPOCH_KEYS, "batch_no", entry_loss(), entry_hit())
     return metrics_report(entries, by=["run_id"])
 
 

@@ -13,6 +13,7 @@ from tablelearn.networks.network import Network
 from tablelearn.operators.features import preview
 from tablelearn.operators.metrics import accuracy, confusion_matrix, hit_counts, mean_squared_error
 from tablelearn.operators.scoring import (
+    checked_features,
     class_probabilities,
     network_outputs,
     prediction_confidence,
@@ -140,8 +141,9 @@ def one_hot_cross_entropy(
         gather(WIDE_LABEL_COLUMNS).alias("one_hot"),
         wide_label().alias("label"),
     )
+    network = saved_network(spark, data_dir, model, PIXELS)
     return (
-        score_network(saved_network(spark, data_dir, model, PIXELS), examples)
+        score_network(network, examples, checked_features(network, "features"))
         .withColumn("loss", one_hot_loss("logits", "one_hot", from_logits=True))
         .groupBy("label")
         .agg(

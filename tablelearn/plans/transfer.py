@@ -29,6 +29,7 @@ from tablelearn.training.recipes import NETWORK_PRESETS
 from tablelearn.training.synchronous import TrainingState, train_step
 from tablelearn.training.transfer import fine_tune, fit_head, load_fine_tuned
 
+# The share of the labelled training photos that trains; the others validate.
 TRAIN_FRACTION = 0.8
 
 

@@ -1,5 +1,6 @@
 """Session settings, and helpers that fit work to the size of the cluster."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -45,15 +46,22 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(df: DataFrame, *unique_cols: str) -> DataFrame:
-    """Deal a small input out to every core ahead of costly work per row.
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
-    Compressed images are tiny next to the work they cause, so a table that fits one file split
-    can keep a cluster busy. A large input is returned as it is: its splits already give every
-    core work, and shuffling it would only cost time.
+
+def spread(df: DataFrame, unique_col: str, splits_per_core: int = 2) -> DataFrame:
+    """Deal a small input out evenly to all cores, ahead of costly work per row.
+
+    Compressed images are tiny next to the work they cause, so a table of a few uneven file splits
+    can keep a cluster busy. An input with `splits_per_core` or more is returned as it is: it gives
+    every core work already, and shuffling it would only cost time.
     """
     cores = parallelism(df.sparkSession)
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, *unique_cols)
+    if df.rdd.getNumPartitions() >= cores * splits_per_core:
+        return df
+    return df.repartition(cores, unique_col)
 
 
 @contextmanager

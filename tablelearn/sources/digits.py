@@ -17,6 +17,7 @@ from tablelearn.functions.validity import (
     is_pixel_vector,
 )
 from tablelearn.operators.mapping import Record
+from tablelearn.session import spread
 from tablelearn.sources.tables import (
     SCHEMAS,
     WIDE_LABEL_COLUMNS,
@@ -42,6 +43,11 @@ def read_digits(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
     return images.where(F.col("split").isin(*splits)) if splits else images
 
 
+def spread_digits(images: DataFrame) -> DataFrame:
+    """`spread` for digits, whose work per row repays a shuffle only if cores would stand idle."""
+    return spread(images, "image_id", splits_per_core=1)
+
+
 def image_pixels() -> Column:
     """The 784 pixels of a well-formed `image`, row by row; null for any other."""
     return F.when(is_image("image", SIDE, SIDE), flatten_image("image"))

@@ -20,6 +20,11 @@ def usable_entries(log: DataFrame, phase: str | None = None) -> DataFrame:
     return chosen.where(is_usable_entry())
 
 
+def blank_unusable(log: DataFrame) -> DataFrame:
+    """All entries, with null `logits` for the unusable ones, whose hit and loss are then null."""
+    return log.withColumn("logits", F.when(is_usable_entry(), F.col("logits")))
+
+
 def entry_hit() -> Column:
     """`hit`: whether a usable entry's highest logit is its label's."""
     return (argmax("logits") == F.col("label")).alias("hit")

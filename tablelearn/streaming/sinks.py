@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tablelearn.session import parallelism, temporary_defaults
+from tablelearn.session import is_local, parallelism, temporary_defaults
 from tablelearn.storage import Version, VersionedFolder, join, stored_bytes
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -16,13 +16,16 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 def drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process all that has arrived since the last run in `folder`, then stop.
 
-    Unless the session says otherwise, keyed state lives off the heap, in one store per core.
+    Unless the session says otherwise, keyed state lives off the heap.
     """
     defaults = {
-        "spark.sql.shuffle.partitions": str(parallelism(spark)),
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
+    if is_local(spark):
+        # Streams do not merge small partitions, and 200 state stores would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(parallelism(spark))
     writer = writer.option("checkpointLocation", join(folder, "checkpoint"))
     with temporary_defaults(spark, defaults):
         query = writer.trigger(availableNow=True).start()

@@ -21,7 +21,7 @@ from tablelearn.functions.scores import argmax, softmax
 from tablelearn.networks.losses import squared_error
 from tablelearn.networks.network import Network, dense_network
 from tablelearn.operators.features import MAX_CLASSES, feature_array
-from tablelearn.operators.scoring import network_outputs
+from tablelearn.operators.scoring import checked_features, network_outputs
 from tablelearn.sources.models import fetch_layers, unit_table, write_small_table
 from tablelearn.storage import join
 from tablelearn.training.examples import example_table
@@ -69,7 +69,7 @@ class NetworkModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLWritab
         self._set(**params)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        features = feature_array(dataset, self.getFeaturesCol())
+        features = checked_features(self.network, feature_array(dataset, self.getFeaturesCol()))
         outputs = network_outputs(dataset.sparkSession, self.network, features)
         if not self.getOrDefault(self.classifies):
             return dataset.withColumn(self.getPredictionCol(), outputs[0])

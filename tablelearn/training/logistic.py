@@ -1,5 +1,6 @@
 """Multinomial elastic-net logistic regression, which MLlib fits."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
@@ -11,6 +12,11 @@ from pyspark.sql.types import ArrayType
 from tablelearn.functions.arrays import to_vector
 from tablelearn.session import cached
 
+logger = logging.getLogger(__name__)
+
+# Every iteration is a Spark job, in which a task with fewer rows costs more than it computes.
+MIN_ROWS_PER_TASK = 4096
+
 
 class LogisticSettings(NamedTuple):
     """The most iterations, the elastic-net strength, its L1 share, and when to stop early."""
@@ -31,6 +37,7 @@ class LogisticSettings(NamedTuple):
         )
 
 
+# The settings for a quick trial, for a full fit, and for a model with very few coefficients.
 LOGISTIC_PRESETS = {
     "logistic_quick": LogisticSettings(max_iter=10, reg=0.01, l1_ratio=0.5),
     "logistic_full": LogisticSettings(max_iter=20, reg=0.01, l1_ratio=0.5),
@@ -52,15 +59,18 @@ def fit_logistic(
 ) -> LogisticRegressionModel:
     """Fit on `features` (arrays or vectors) and `label` (0..k-1).
 
-    MLlib reads the table twice before it caches it, so cache one that is costly to compute.
+    The table is read three times before MLlib caches it, so cache one that is costly to compute.
     An empty table is an error, unless `n_features` is given: the model then predicts class 0.
     """
-    if df.isEmpty():
+    n_rows = df.count()
+    if not n_rows:
         if n_features is None:
             raise ValueError("there are no examples to train on")
+        logger.warning("there are no examples to train on; the model will predict class 0")
         blank = F.array_repeat(F.lit(0.0), n_features).alias("features")
         df = df.sparkSession.range(1).select(blank, F.lit(0).alias("label"))
-    return settings.estimator().fit(with_vectors(df.select("features", "label")))
+    examples = df.select("features", "label").coalesce(1 + n_rows // MIN_ROWS_PER_TASK)
+    return settings.estimator().fit(with_vectors(examples))
 
 
 class LogisticStage(Estimator):

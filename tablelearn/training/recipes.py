@@ -1,5 +1,6 @@
 """Named training settings, and the loop that trains a network by them."""
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,8 @@ from tablelearn.training.examples import held, held_arranged, held_by
 from tablelearn.training.passes import Tally, evaluate
 from tablelearn.training.synchronous import TrainingState, train_on_batches
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -46,6 +49,7 @@ class Recipe:
         return random_network((n_inputs, *self.hidden, n_outputs), self.dropout, self.seed)
 
 
+# Layer sizes and training settings of the digit, regression and transfer-learning jobs.
 NETWORK_PRESETS = {
     "mlp_deep": Recipe(hidden=(256, 256), epochs=20, epochs_per_merge=4),
     "mlp_dropout": Recipe(dropout=0.5, rate=0.0001, epochs=100, epochs_per_merge=20),
@@ -100,8 +104,13 @@ def train_epochs(
 ) -> Iterator[Progress]:
     """Train on a table of examples, yielding whenever all executors agree on one network."""
     loop = _synchronous_epochs if recipe.steps_per_epoch else _averaged_epochs
-    if epochs := range(first_epoch, recipe.epochs + 1):
-        yield from loop(network.astype(recipe.precision), examples, recipe, epochs)
+    epochs = range(first_epoch, recipe.epochs + 1)
+    if not epochs:
+        return
+    for progress in loop(network.astype(recipe.precision), examples, recipe, epochs):
+        if not progress.train.n_rows:
+            logger.warning("epoch %d had no examples to train on", progress.epoch)
+        yield progress
 
 
 def train_network(network: Network, examples: DataFrame, recipe: Recipe) -> Network:
