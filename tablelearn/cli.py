@@ -47,12 +47,13 @@ OPTION_HELP = {
     "archives": "a folder of NPZ files",
     "batch_size": "examples per batch",
     "epochs": "passes over the examples",
-    "folder": "the folder that holds the files",
     "fraction": "the share of the rows to take",
     "landing": "the folder in which new files arrive",
     "model": "a saved network: the folder that a job saved it in, or its name in net_weights",
+    "onnx": "a pretrained network as an ONNX file",
     "output": "the folder for the model and tables that the job writes; by default a new one",
     "pause_after": "the epoch after which training goes on from the saved state",
+    "photos": "a folder of photo files, laid out as SPLIT/CLASS/FILE",
     "rate": "the chance that a feature is dropped",
     "replaced": "the network whose folder is saved over",
     "replacement": "the network that is saved in its place",

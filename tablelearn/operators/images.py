@@ -1,23 +1,19 @@
-"""Preparing photos for a network, and running one over them.
+"""Preparing photos for a network.
 
-A photo column holds either PNG files or the structs of Spark's image source. Decoding, resizing and
-the network run in the same task, so that the large intermediate tensors never cross into the JVM.
-Every operator replaces the photo column and keeps all rows: an unreadable photo gets nulls.
+A photo column holds either PNG files or the structs of Spark's image source. Every operator
+replaces that column and keeps all rows: an unreadable photo gets nulls.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType
 
-from tablelearn.arrow import restore_nulls, slices, to_lists
-from tablelearn.networks.network import Network
 from tablelearn.operators.mapping import expand_column
-from tablelearn.operators.scoring import broadcast_parameters
 from tablelearn.sources.png import decode_png
 
+# Networks take square photos with this many pixels on a side.
 PHOTO_SIDE = 128
 
 # Samples on a 0..1 scale are centred and divided by these, which maps them onto [-1, 1].
@@ -28,7 +24,6 @@ SAMPLE_STD = 0.5
 PACKED_VALUE = np.dtype("<f4")
 
 Photo = bytes | dict | None
-PredictFn = Callable[[np.ndarray], np.ndarray]
 
 
 def _rgb(photo: Photo) -> np.ndarray | None:
@@ -69,6 +64,12 @@ def _rounded(planes: np.ndarray) -> np.ndarray:
     return np.rint(planes, out=planes).astype(np.uint8)
 
 
+def photo_tensor(photo: Photo, side: int) -> np.ndarray | None:
+    """Inside a task, one photo as a (3, side, side) tensor in [-1, 1]; None if it is unreadable."""
+    rgb = _rgb(photo)
+    return None if rgb is None else _tensor(rgb, (side, side))
+
+
 def map_images(
     df: DataFrame, column: str, fn: Callable[[np.ndarray], tuple], schema: str
 ) -> DataFrame:
@@ -163,44 +164,3 @@ def image_bytes(df: DataFrame, column: str = "content", side: int = PHOTO_SIDE)
         return (_rounded(_planes(rgb, (side, side))).tobytes(),)
 
     return map_images(df, column, packed, "features binary")
-
-
-def embed_images(
-    df: DataFrame,
-    make_predict_fn: Callable[[], PredictFn],
-    column: str = "content",
-    side: int = PHOTO_SIDE,
-    batch_size: int = 8,
-) -> DataFrame:
-    """The `embedding` that a caller's pretrained network gives each photo.
-
-    `make_predict_fn` is called once per task, and may load a model of any framework. The function
-    that it returns maps (n, 3, side, side) tensors in [-1, 1] to n rows of outputs.
-    """
-    kept = StructType([field for field in df.schema if field.name != column])
-
-    def embed(predict: PredictFn, photos: pa.Array) -> pa.Array:
-        decoded = map(_rgb, photos.to_pylist())
-        prepared = [None if rgb is None else _tensor(rgb, (side, side)) for rgb in decoded]
-        tensors = [tensor for tensor in prepared if tensor is not None]
-        outputs = predict(np.stack(tensors)) if tensors else np.empty((0, 1))
-        readable = pa.array([None if tensor is None else True for tensor in prepared], pa.bool_())
-        return restore_nulls(to_lists(np.asarray(outputs, np.float64)), readable)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predict = make_predict_fn()
-        for batch in slices(batches, 64 * batch_size):
-            parts = [embed(predict, part[column]) for part in slices([batch], batch_size)]
-            yield batch.append_column("embedding", pa.concat_arrays(parts)).drop_columns([column])
-
-    return df.mapInArrow(run, kept.add("embedding", ArrayType(DoubleType())))
-
-
-def network_predictor(spark: SparkSession, network: Network) -> Callable[[], PredictFn]:
-    """One of this library's networks in the form that `embed_images` takes."""
-    layers, parameters = network.layers, broadcast_parameters(spark, network)
-
-    def predict(tensors: np.ndarray) -> np.ndarray:
-        return Network(layers, parameters.value).outputs(tensors.reshape(len(tensors), -1))
-
-    return lambda: predict

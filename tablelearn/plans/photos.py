@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.networks.network import patch_backbone
-from tablelearn.operators.images import (
-    PHOTO_SIDE,
+from tablelearn.operators.embedding import (
     PredictFn,
     embed_images,
-    image_tensors,
     network_predictor,
+    onnx_predictor,
+)
+from tablelearn.operators.images import (
+    PHOTO_SIDE,
+    image_tensors,
     packed_tensors,
     resize_images,
     tensor_means,
@@ -41,7 +44,7 @@ def _photo_files(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 
 def photo_folder_read(
-    spark: SparkSession, data_dir: str, folder: str | None = None, catalog: DataFrame | None = None
+    spark: SparkSession, data_dir: str, photos: str | None = None, catalog: DataFrame | None = None
 ) -> DataFrame:
     """Read the photo files in class folders, by default below `photos`, and describe each one.
 
@@ -51,7 +54,7 @@ def photo_folder_read(
     """
     if catalog is None:
         catalog = read_input(spark, data_dir, "plant_photos").withColumn("file", F.col("path"))
-    audited = audit_photos(catalog, folder or join(data_dir, "photos"), "file")
+    audited = audit_photos(catalog, photos or join(data_dir, "photos"), "file")
     identity = ["photo_id", "class_name", "class_index"]
     findings = ["readable", "height", "width", "red_sum", "green_sum", "blue_sum"]
     return audited.select(*identity, *findings)
@@ -88,13 +91,17 @@ def photo_embeddings(
     output: str | None = None,
     make_predict_fn: Callable[[], PredictFn] | None = None,
     batch_size: int = 1,
+    onnx: str | None = None,
 ) -> DataFrame:
     """Store every readable photo's embedding by a caller's network, or else by the stored one.
 
-    New heads can then be trained without running the network again. `make_predict_fn` is explained
-    at `operators.images.embed_images`; it is given `batch_size` photos at a time.
+    New heads can then be trained without running the network again. Give it as an `onnx` file, or
+    as the `make_predict_fn` of `operators.embedding`. It gets `batch_size` photos at a time.
     """
-    make_predict_fn = make_predict_fn or network_predictor(spark, stored_backbone(spark, data_dir))
+    if onnx:
+        make_predict_fn = onnx_predictor(spark, onnx)
+    elif make_predict_fn is None:
+        make_predict_fn = network_predictor(spark, stored_backbone(spark, data_dir))
     files = _photo_files(spark, data_dir, "label")
     embedded = embed_images(files, make_predict_fn, batch_size=batch_size)
     readable = embedded.where(F.col("embedding").isNotNull())

@@ -1,4 +1,8 @@
-"""Transfer learning on the plant photos, and on embeddings that already exist."""
+"""Transfer learning on the plant photos, and on embeddings that already exist.
+
+Photos come from the `plant_photos` table or, if a job is given `photos`, from that folder. There
+they lie as `<split>/<class>/<file>`, may also be JPEG, and take their class's number as the label.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,8 +17,9 @@ from tablelearn.functions.scores import argmax
 from tablelearn.functions.validity import is_vector
 from tablelearn.networks.network import LayerWeights, Network, dense_network
 from tablelearn.networks.residual import residual_network
+from tablelearn.operators.embedding import embed_images, network_predictor
 from tablelearn.operators.features import Classes
-from tablelearn.operators.images import PHOTO_SIDE, embed_images, image_bytes, network_predictor
+from tablelearn.operators.images import PHOTO_SIDE, image_bytes
 from tablelearn.operators.metrics import accuracy
 from tablelearn.operators.splits import ExactSplit, exact_split
 from tablelearn.plans.inputs import stored_backbone
@@ -22,6 +27,7 @@ from tablelearn.plans.photos import photo_embeddings
 from tablelearn.plans.reports import report_epoch
 from tablelearn.session import cached, spread
 from tablelearn.sources.models import fetch_layers, save_weights
+from tablelearn.sources.photos import read_images
 from tablelearn.sources.tables import EMBEDDING_SIZE, read_input, replace_table, small_table
 from tablelearn.storage import join, materialize, output_folder
 from tablelearn.training.examples import example_table, held
@@ -33,7 +39,15 @@ from tablelearn.training.transfer import fine_tune, fit_head, load_fine_tuned
 TRAIN_FRACTION = 0.8
 
 
-def _labelled_files(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+def _labelled_files(
+    spark: SparkSession, data_dir: str, folder: str | None, split: str
+) -> DataFrame:
+    """`id`, `path`, `label` and `content` of one split's photos of known species."""
+    if folder:
+        in_class_folder = F.col("file").like(f"{split}/%/%")
+        images = read_images(spark, folder).where(in_class_folder)
+        columns = F.xxhash64("file"), "file", "class_index", "image"
+        return images.select(*columns).toDF("id", "path", "label", "content")
     photos = read_input(spark, data_dir, "plant_photos")
     labelled = spread(photos.where((F.col("split") == split) & (F.col("label") >= 0)), "photo_id")
     return labelled.select(F.col("photo_id").alias("id"), "path", "label", "content")
@@ -54,6 +68,7 @@ def plant_finetuning(
     data_dir: str,
     output: str | None = None,
     epochs: int = 10,
+    photos: str | None = None,
     backbone: Network | None = None,
 ) -> DataFrame:
     """Fine-tune every layer of a pretrained network under a new head, validating each epoch.
@@ -66,7 +81,7 @@ def plant_finetuning(
     network = backbone or stored_backbone(spark, data_dir)
     recipe = replace(NETWORK_PRESETS["transfer_full"], epochs=epochs)
     history = []
-    prepared = image_bytes(_labelled_files(spark, data_dir, "train"))
+    prepared = image_bytes(_labelled_files(spark, data_dir, photos, "train"))
     with _split_readable(prepared, folder) as (split, classes):
         sizes = split.n_train, split.n_validation, len(classes)
         train, validation = split.side("train"), split.side("validation")
@@ -85,7 +100,7 @@ def plant_finetuning(
 
 
 def finetuned_species_accuracy(
-    spark: SparkSession, data_dir: str, model: str | None = None
+    spark: SparkSession, data_dir: str, model: str | None = None, photos: str | None = None
 ) -> DataFrame:
     """Measure a fine-tuned model per species on the test photos, which fine-tuning never sees.
 
@@ -94,16 +109,18 @@ def finetuned_species_accuracy(
     """
     if model is None:
         output = output_folder(spark, None, "plant_finetuning")
-        plant_finetuning(spark, data_dir, output)
+        plant_finetuning(spark, data_dir, output, photos=photos)
         model = join(output, "model")
     network, labels = load_fine_tuned(spark, model, PHOTO_SIDE)
-    files = _labelled_files(spark, data_dir, "test").select("label", "content")
+    files = _labelled_files(spark, data_dir, photos, "test").select("label", "content")
     scored = embed_images(files, network_predictor(spark, network))
     species = F.get(array_literal(labels, "int"), argmax("embedding"))
     return accuracy(scored.withColumn("prediction", species), by=["label"])
 
 
-def plant_head_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def plant_head_training(
+    spark: SparkSession, data_dir: str, output: str | None = None, photos: str | None = None
+) -> DataFrame:
     """Train only a new last layer on the frozen backbone's embeddings, and save it in `model`.
 
     The backbone runs once per photo, which makes this far cheaper than fine-tuning. Photos are
@@ -111,7 +128,7 @@ def plant_head_training(spark: SparkSession, data_dir: str, output: str | None =
     """
     folder = output_folder(spark, output, "plant_head_training")
     backbone = stored_backbone(spark, data_dir)
-    files = _labelled_files(spark, data_dir, "train")
+    files = _labelled_files(spark, data_dir, photos, "train")
     embedded = embed_images(files, network_predictor(spark, backbone), batch_size=1)
     prepared = embedded.withColumnRenamed("embedding", "features")
     with _split_readable(prepared, folder) as (split, classes):
@@ -129,7 +146,8 @@ def residual_network_embeddings(
     `weights` is the network's table of units, as `save_weights` writes it.
     """
     network = residual_network(fetch_layers(weights), PHOTO_SIDE).astype(np.float32)
-    return photo_embeddings(spark, data_dir, output, network_predictor(spark, network), 8)
+    predictor = network_predictor(spark, network)
+    return photo_embeddings(spark, data_dir, output, predictor, batch_size=8)
 
 
 def residual_network_finetuning(
@@ -138,13 +156,14 @@ def residual_network_finetuning(
     weights: DataFrame,
     output: str | None = None,
     epochs: int = 10,
+    photos: str | None = None,
 ) -> DataFrame:
     """Fine-tune a caller's 18-layer residual network on the plant photos, as `plant_finetuning`.
 
     `weights` is the network's table of units, as `save_weights` writes it.
     """
     backbone = residual_network(fetch_layers(weights), PHOTO_SIDE)
-    return plant_finetuning(spark, data_dir, output, epochs, backbone)
+    return plant_finetuning(spark, data_dir, output, epochs, photos, backbone)
 
 
 def embedding_head_steps(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:

@@ -83,6 +83,25 @@ def residual_state(width: int) -> dict[str, np.ndarray]:
     return state
 
 
+def _message(fields: dict[int, int | bytes]) -> bytes:
+    """A protocol buffer whose numbers and lengths all lie below 128."""
+    return b"".join(
+        bytes([number << 3, value])
+        if isinstance(value, int)
+        else bytes([number << 3 | 2, len(value)]) + value
+        for number, value in fields.items()
+    )
+
+
+def channel_mean_onnx() -> bytes:
+    """An ONNX model with a single node, which averages each channel of a photo."""
+    floats = _message({1: _message({1: 1})})
+    node = _message({1: b"x", 2: b"y", 4: b"GlobalAveragePool"})
+    source, result = (_message({1: name, 2: floats}) for name in (b"x", b"y"))
+    graph = _message({1: node, 2: b"means", 11: source, 12: result})
+    return _message({1: 8, 7: graph, 8: _message({2: 13})})
+
+
 def write_files(folder: Path, files: dict[str, bytes | None]) -> None:
     """Write files by their relative names; one without content is left missing."""
     for name, content in files.items():

@@ -5,7 +5,7 @@ import numpy as np
 from tablelearn.plans import datasets, photos, scoring
 from tablelearn.sources.tables import read_table
 from tests import brute_force
-from tests.builders import odd_archives
+from tests.builders import channel_mean_onnx, odd_archives
 from tests.comparing import assert_rows, records
 
 
@@ -83,6 +83,16 @@ def test_photo_embeddings_take_a_callers_network_and_replace_the_table(spark, od
     assert_rows(read_table(spark, str(tmp_path)), expected)
 
 
+def test_photo_embeddings_run_an_onnx_file(spark, odd_dir, tmp_path):
+    (tmp_path / "model.onnx").write_bytes(channel_mean_onnx())
+    found = photos.photo_embeddings(spark, odd_dir, batch_size=4, onnx=f"{tmp_path}/model.onnx")
+    expected = [
+        (p["photo_id"], p["label"], brute_force.tensor(brute_force.resize(p["rgb"])).mean((1, 2)))
+        for p in brute_force.photos(odd_dir)
+    ]
+    assert_rows(found, expected, atol=1e-4)
+
+
 def test_photo_species_scoring(spark, tables):
     verdicts = {}
     for photo in brute_force.photos(tables):
