@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 
 
 def is_binary(kind: pa.DataType) -> bool:
+    """Whether a type is one of the two in which Spark may send a binary column."""
     return pa.types.is_binary(kind) or pa.types.is_large_binary(kind)
 
 

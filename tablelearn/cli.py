@@ -93,6 +93,7 @@ def _help(option: inspect.Parameter) -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="tablelearn", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -126,6 +127,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job in a session of its own."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tablelearn").setLevel(logging.INFO)

@@ -10,6 +10,7 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """A column, given either itself or its name."""
     return F.col(value) if isinstance(value, str) else value
 
 

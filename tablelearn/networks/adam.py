@@ -21,6 +21,7 @@ class Adam:
 
     @classmethod
     def fresh(cls, parameters: np.ndarray) -> "Adam":
+        """Zero moments in the shape and precision of the parameters."""
         return cls(np.zeros_like(parameters), np.zeros_like(parameters))
 
     def copy(self) -> "Adam":

@@ -1,10 +1,6 @@
-"""Layers of a network. A layer holds shapes only; its parameters are a slice of one flat vector.
-
-`forward(values, x, keys)` returns the outputs and a function `backward(dy, gradient, propagate)`,
-which fills the layer's slice of the gradient and, if asked to propagate, returns the gradient of
-the inputs. `keys` holds one random key per example while training, and is None while scoring.
-"""
+"""Layers of a network. A layer holds shapes only; its parameters are a slice of one vector."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +11,10 @@ ACTIVATIONS = ("linear", "relu")
 SPLITMIX_INCREMENT = 0x9E3779B97F4A7C15
 SPLITMIX_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+# `backward(dy, gradient, propagate)` takes the gradient of a layer's outputs and fills in that of
+# its parameters. If asked to propagate, it returns the gradient of the layer's inputs.
+Backward = Callable[[np.ndarray, np.ndarray, bool], np.ndarray | None]
+
 
 def scramble(keys: np.ndarray, counter: np.ndarray | int) -> np.ndarray:
     """Output number `counter` of the SplitMix64 stream that each key starts."""
@@ -35,6 +35,16 @@ class Layer:
 
     size = 0
 
+    def forward(
+        self, values: np.ndarray, x: np.ndarray, keys: np.ndarray | None
+    ) -> tuple[np.ndarray, Backward | None]:
+        """The outputs for a batch `x` under the parameter `values`, and the way back.
+
+        `keys` holds one random key per example while training, and is None while scoring. A layer
+        that only ever comes before all parameters needs no way back.
+        """
+        raise NotImplementedError
+
     def leaves(self) -> list["Layer"]:
         """The basic layers that this one consists of, in the order of their parameters."""
         return [self]
@@ -65,9 +75,11 @@ class WeightedLayer(Layer):
         return values[: -self.units].reshape(self.units, self.inputs), values[-self.units :]
 
     def activate(self, y: np.ndarray) -> np.ndarray:
+        """Apply the activation, in place."""
         return np.maximum(y, 0, out=y) if self.activation == "relu" else y
 
     def through_activation(self, dy: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Carry a gradient back through the activation. The slope of ReLU at 0 is 0."""
         return dy * (y > 0) if self.activation == "relu" else dy
 
 

@@ -49,16 +49,20 @@ class Network:
 
     @property
     def n_inputs(self) -> int:
+        """The number of weights per unit of the first layer."""
         return self.weights()[0].weights.shape[1]
 
     @property
     def n_outputs(self) -> int:
+        """The number of units of the last layer."""
         return len(self.weights()[-1].bias)
 
     def with_parameters(self, parameters: np.ndarray) -> "Network":
+        """The same layers around another vector, which is not copied."""
         return Network(self.layers, parameters)
 
     def astype(self, dtype: type) -> "Network":
+        """A copy that computes in another precision."""
         return self.with_parameters(self.parameters.astype(dtype))
 
     def then(self, other: "Network") -> "Network":

@@ -36,6 +36,7 @@ class Ranking:
 
     @property
     def total(self) -> int:
+        """The number of rows."""
         return self.starts[-1]
 
     def _bucket_of(self, position: int) -> int:

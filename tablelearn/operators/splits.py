@@ -56,6 +56,7 @@ class ExactSplit(NamedTuple):
     n_validation: int
 
     def side(self, name: str) -> DataFrame:
+        """The rows of one side."""
         return self.rows.where(F.col("side") == name)
 
 

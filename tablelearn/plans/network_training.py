@@ -5,10 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators.metrics import mean_squared_error, row_count
+from tablelearn.operators.metrics import row_count
 from tablelearn.operators.scoring import score_network
 from tablelearn.operators.splits import random_split
-from tablelearn.plans.datasets import linear_examples
 from tablelearn.plans.inputs import archive_files, digit_examples, line_examples
 from tablelearn.plans.reports import report_epoch, show_predictions
 from tablelearn.session import cached, map_concurrently, spread
@@ -22,7 +21,7 @@ from tablelearn.sources.tables import (
     small_table,
 )
 from tablelearn.storage import output_folder
-from tablelearn.training.estimators import NetworkClassifier, NetworkRegressor
+from tablelearn.training.estimators import NetworkClassifier, fit_mlp_regressor
 from tablelearn.training.holdout import on_side, with_test_accuracy
 from tablelearn.training.recipes import NETWORK_PRESETS, train_network, training_history
 from tablelearn.training.stages import ArrayAssembler, OneHotLabel, PixelScaler, fit_stages
@@ -85,9 +84,9 @@ def digits_validated_network(
     history = []
     for progress in training_history(network, train, test, recipe):
         report_epoch(progress, recipe.epochs)
-        epoch, network, met, found = progress
-        figures = met.mean_loss, met.accuracy, found.mean_loss, found.accuracy
-        history.append((epoch, met.n_rows, found.n_rows, *figures))
+        epoch, network, trained, validated = progress
+        figures = trained.mean_loss, trained.accuracy, validated.mean_loss, validated.accuracy
+        history.append((epoch, trained.n_rows, validated.n_rows, *figures))
     save_weights(spark, network, output_folder(spark, output, "digits_validated_network"))
     return small_table(
         spark,
@@ -109,29 +108,32 @@ def line_regression_network(
     recipe = NETWORK_PRESETS["mlp_regression"]
     network, points = recipe.new_network(1, 1), line_examples(spark, data_dir)
     history = []
-    for epoch, network, _, found in training_history(network, points, points, recipe):
-        history.append((epoch, found.n_rows, network.parameters, found.mean_loss))
+    for progress in training_history(network, points, points, recipe):
+        epoch, network, _, measured = progress
+        history.append((epoch, measured.n_rows, network.parameters, measured.mean_loss))
     save_weights(spark, network, output_folder(spark, output, "line_regression_network"))
     schema = "epoch int, n_points long, parameters array<double>, mse double"
     return small_table(spark, history, schema)
 
 
-def known_line_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a regression network to the generated table y = 2x, as a check that training works.
+def line_regression_holdout(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train the regression network in small batches until it fits, holding out 20%, and save it.
 
-    It is the positive counterpart of the run on noise. Each side of the hold-out split gets its
-    `mse`, and `relative_error`: the root of that over the mean square of the targets, near 0 if
-    all is well.
+    Each side gets the network's `mse` next to `line_mse`, that of the best straight line through
+    the side's points. Noise and outliers raise both, so only a gap between them shows a poor fit.
     """
-    sided = random_split(linear_examples(spark, data_dir), id_col="example_id")
-    regressor = NetworkRegressor(
-        "mlp_line", idCols=["example_id"], labelCol="target", numFeatures=1
+    sided = random_split(line_examples(spark, data_dir))
+    model = fit_mlp_regressor(on_side(sided, "train"), "label", preset="mlp_line", numFeatures=1)
+    save_weights(spark, model.network, output_folder(spark, output, "line_regression_holdout"))
+    x, y = F.col("features")[0], F.col("label")
+    by_side = model.transform(sided).groupBy("side")
+    return by_side.agg(
+        F.count("*").alias("n_points"),
+        F.avg((y - F.col("prediction")) ** 2).alias("mse"),
+        (F.var_pop(y) * (1 - F.regr_r2(y, x))).alias("line_mse"),
     )
-    scored = regressor.fit(on_side(sided, "train")).transform(sided)
-    scales = sided.groupBy("side").agg(F.avg(F.pow("target", 2)).alias("mean_square"))
-    relative_error = F.sqrt(F.try_divide("mse", "mean_square")).alias("relative_error")
-    errors = mean_squared_error(scored, by=["side"]).join(scales, "side")
-    return errors.select("side", "n_scored", "mse", relative_error)
 
 
 def network_preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

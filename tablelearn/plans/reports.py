@@ -16,10 +16,12 @@ def show_predictions(scored: DataFrame, rows: int = 10) -> None:
 
 
 def report_accuracy(accuracy: float | None) -> None:
+    """Print an accuracy as a percentage with two decimals."""
     print(f"Test accuracy: {_figure(accuracy, '.2%')}")
 
 
 def report_epoch(progress: Progress, epochs: int) -> None:
+    """Print an epoch's losses to four decimals, and its validation accuracy to two."""
     print(
         f"Epoch {progress.epoch}/{epochs}: "
         f"train loss {_figure(progress.train.mean_loss, '.4f')}, "

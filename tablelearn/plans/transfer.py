@@ -87,9 +87,9 @@ def plant_finetuning(
         train, validation = split.side("train"), split.side("validation")
         for progress in fine_tune(network, train, validation, classes, recipe):
             report_epoch(progress, epochs)
-            epoch, network, met, found = progress
-            percent = None if found.accuracy is None else 100 * found.n_correct / found.n_rows
-            history.append((epoch, *sizes, met.mean_loss, found.mean_loss, percent))
+            epoch, network, trained, validated = progress
+            percent = 100 * validated.n_correct / validated.n_rows if validated.n_rows else None
+            history.append((epoch, *sizes, trained.mean_loss, validated.mean_loss, percent))
     save_weights(spark, network, join(folder, "model"), classes.labels)
     return small_table(
         spark,

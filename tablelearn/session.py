@@ -46,6 +46,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def partition_count(df: DataFrame) -> int:
+    """The number of tasks that it takes to read a table."""
+    return df.rdd.getNumPartitions()
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -59,7 +64,7 @@ def spread(df: DataFrame, unique_col: str, splits_per_core: int = 2) -> DataFram
     every core work already, and shuffling it would only cost time.
     """
     cores = parallelism(df.sparkSession)
-    if df.rdd.getNumPartitions() >= cores * splits_per_core:
+    if partition_count(df) >= cores * splits_per_core:
         return df
     return df.repartition(cores, unique_col)
 

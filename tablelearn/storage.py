@@ -76,6 +76,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 

@@ -11,7 +11,13 @@ from tablelearn.session import cached
 from tablelearn.sources.archives import SOUND, labelled_digits, unpack_archives
 from tablelearn.sources.digits import is_usable_record
 from tablelearn.storage import join
-from tablelearn.streaming.sinks import AppendTable, UpsertTable, drain_batches
+from tablelearn.streaming.sinks import Upsert, append_batch, drain_batches, read_appended
+
+# The version sent last wins, where no time of sending counts as earliest. Ties go to the earliest
+# arrival, the lowest label and the lowest pixel sum, so the order of reading does not matter.
+CURRENT_RECORDS = Upsert(
+    keys=["record_id"], rank_sql="struct(sent_at, -unix_micros(arrived_at), -label, -pixel_sum)"
+)
 
 
 def _usable_records(feed: DataFrame) -> DataFrame:
@@ -20,23 +26,15 @@ def _usable_records(feed: DataFrame) -> DataFrame:
 
 
 def upsert_feed(feed: DataFrame, folder: str) -> DataFrame:
-    """Keep the current version of every record in `examples`, and unusable rows in `rejected`.
-
-    The version sent last wins, where no `sent_at` counts as earliest. Ties go to the earliest
-    arrival, the lowest label and the lowest pixel sum, so the order of reading does not matter.
-    """
-    spark = feed.sparkSession
-    rank = F.struct("sent_at", -F.unix_micros("arrived_at"), -F.col("label"), -F.col("pixel_sum"))
-    schema = _usable_records(feed).schema
-    examples = UpsertTable(spark, join(folder, "examples"), schema, ["record_id"], rank)
-    rejected = AppendTable(spark, join(folder, "rejected"), feed.schema)
+    """Keep the current version of every record in `examples`, and unusable rows in `rejected`."""
+    examples, rejected = join(folder, "examples"), join(folder, "rejected")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        rejected.write(batch.where(~is_usable_record()), batch_id)
-        examples.write(_usable_records(batch), batch_id)
+        append_batch(batch.where(~is_usable_record()), batch_id, rejected)
+        CURRENT_RECORDS.write(_usable_records(batch), batch_id, examples)
 
     drain_batches(feed, absorb, folder)
-    return examples.read()
+    return CURRENT_RECORDS.read(feed.sparkSession, examples, _usable_records(feed).schema)
 
 
 def _training_examples(unpacked: DataFrame) -> DataFrame:
@@ -53,15 +51,13 @@ def ingest_archives(files: DataFrame, folder: str) -> DataFrame:
     Each id is taken once, even if its file comes again under another name. Files without a sound
     pair of training arrays are listed in `rejected`, with the reason.
     """
-    spark = files.sparkSession
-    unpacked = unpack_archives(files.dropDuplicates(["archive_id"]), ["train"], as_bytes=True)
-    examples = AppendTable(spark, join(folder, "examples"), _training_examples(unpacked).schema)
-    rejected = AppendTable(spark, join(folder, "rejected"), _rejections(unpacked).schema)
+    examples, rejected = join(folder, "examples"), join(folder, "rejected")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            examples.write(_training_examples(batch), batch_id)
-            rejected.write(_rejections(batch), batch_id)
+            append_batch(_training_examples(batch), batch_id, examples)
+            append_batch(_rejections(batch), batch_id, rejected)
 
+    unpacked = unpack_archives(files.dropDuplicates(["archive_id"]), ["train"], as_bytes=True)
     drain_batches(unpacked, absorb, folder)
-    return examples.read()
+    return read_appended(files.sparkSession, examples, _training_examples(unpacked).schema)

@@ -3,7 +3,8 @@
 No watermark is set anywhere: a row counts however late it comes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,15 @@ from tablelearn.operators.scoring import prediction_confidence, score_network
 from tablelearn.sources.digits import PIXELS, is_usable_record
 from tablelearn.sources.score_log import entry_hit, entry_loss, usable_entries
 from tablelearn.storage import join
-from tablelearn.streaming.sinks import UpsertTable, drain, drain_batches
+from tablelearn.streaming.sinks import Upsert, drain, drain_batches
 
+# A record is late if it arrives more than an hour after it was sent.
 LATE_AFTER_MICROS = 3600 * 10**6
 
+# A group's totals only grow, so the row with the highest count is the latest.
+DAILY_ACCURACY = Upsert(keys=["sent_date"], rank_sql="n_scored")
+EPOCH_METRICS = Upsert(keys=["run_id", "epoch", "phase"], rank_sql="n_scored")
+
 
 def score_feed(feed: DataFrame, network: Network, folder: str) -> DataFrame:
     """Append one prediction per delivery to `predictions`; malformed pixels get nulls."""
@@ -34,13 +40,11 @@ def score_feed(feed: DataFrame, network: Network, folder: str) -> DataFrame:
     return spark.read.schema(scored.schema).parquet(table)
 
 
-def _keep_current(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Store the groups that each batch changes. Totals only grow, so the largest is the latest."""
-    table = UpsertTable(
-        totals.sparkSession, join(folder, "metrics"), totals.schema, keys, F.col("n_scored")
-    )
-    drain_batches(totals, table.write, folder, "update")
-    return table.read()
+def _keep_current(totals: DataFrame, upsert: Upsert, folder: str) -> DataFrame:
+    """Store the groups that each batch changes in `metrics`, and return that table."""
+    table = join(folder, "metrics")
+    drain_batches(totals, partial(upsert.write, folder=table), folder, "update")
+    return upsert.read(totals.sparkSession, table, totals.schema)
 
 
 def track_daily_accuracy(feed: DataFrame, network: Network, folder: str) -> DataFrame:
@@ -51,7 +55,7 @@ def track_daily_accuracy(feed: DataFrame, network: Network, folder: str) -> Data
     days = scored.groupBy(utc_date(F.coalesce("sent_at", "arrived_at")).alias("sent_date")).agg(
         n_scored, F.count_if(delay > LATE_AFTER_MICROS).alias("n_late"), n_correct, accuracy
     )
-    return _keep_current(days, ["sent_date"], folder)
+    return _keep_current(days, DAILY_ACCURACY, folder)
 
 
 def _first_copies(entries: DataFrame) -> DataFrame:
@@ -74,11 +78,11 @@ def track_epoch_metrics(log: DataFrame, folder: str) -> DataFrame:
 
     To know a repeat however late it comes, the state holds every entry id, and nothing else of it.
     """
-    keys = ["run_id", "epoch", "phase"]
+    keys = EPOCH_METRICS.keys
     entries = usable_entries(log).select("entry_id", *keys, entry_hit(), entry_loss())
     totals = (
         _first_copies(entries)
         .groupBy(*keys)
         .agg(*hit_counts("hit"), F.avg("loss").alias("mean_loss"))
     )
-    return _keep_current(totals, keys, folder)
+    return _keep_current(totals, EPOCH_METRICS, folder)

@@ -1,8 +1,9 @@
-"""Tables that take each micro-batch exactly once, and running a query until its source is dry."""
+"""Running a query until its source is dry, and writing each micro-batch exactly once."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -42,87 +43,79 @@ def drain_batches(
     drain(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), folder)
 
 
-class AppendTable:
-    """A table that grows by one Parquet folder per micro-batch; a replayed batch adds nothing."""
+def _is_stored(batch: DataFrame, batch_id: int, versions: VersionedFolder) -> bool:
+    """Whether a batch is the replay of one that the folder holds already."""
+    newest = versions.newest()
+    if newest is None or int(newest.tag.rpartition("batch")[2]) < batch_id:
+        return False
+    # Stateful operators upstream commit their state only if the batch is computed.
+    batch.write.format("noop").mode("append").save()
+    return True
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self._spark = spark
-        self._schema = schema
-        self._versions = VersionedFolder(spark, folder)
 
-    def _scan(self, spark: SparkSession, parts: Sequence[Version]) -> DataFrame:
-        if not parts:
-            return spark.createDataFrame([], self._schema)
-        return spark.read.schema(self._schema).parquet(*(part.path for part in parts))
+def _scan(spark: SparkSession, parts: Sequence[Version], schema: StructType | None) -> DataFrame:
+    if parts:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(*(part.path for part in parts))
+    if schema is None:
+        raise FileNotFoundError("no batch is stored yet; give a schema to get an empty table")
+    return spark.createDataFrame([], schema)
 
-    def _store(self, rows: DataFrame, tag: str) -> None:
-        with self._versions.new_version(tag) as path:
-            rows.write.parquet(path)
 
-    def _absorb(self, batch: DataFrame, tag: str) -> None:
-        self._store(batch, tag)
+def append_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Add a micro-batch to a table as one more Parquet folder; a replayed batch adds nothing."""
+    versions = VersionedFolder(batch.sparkSession, folder)
+    if not _is_stored(batch, batch_id, versions):
+        with versions.new_version(f"batch{batch_id}") as path:
+            batch.write.parquet(path)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        newest = self._versions.newest()
-        if newest is None or int(newest.tag.rpartition("batch")[2]) < batch_id:
-            self._absorb(batch, f"batch{batch_id}")
-        else:
-            # Stateful operators upstream commit their state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
 
-    def read(self) -> DataFrame:
-        return self._scan(self._spark, list(self._versions.newest_first()))
+def read_appended(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """All rows that `append_batch` has added to a folder."""
+    return _scan(spark, list(VersionedFolder(spark, folder).newest_first()), schema)
 
 
-def read_appended(spark: SparkSession, folder: str) -> DataFrame:
-    """All that a stream has appended to the `AppendTable` in a folder, once it has had a batch."""
-    parts = VersionedFolder(spark, folder).newest_first()
-    return spark.read.parquet(*(part.path for part in parts))
-
-
-class UpsertTable(AppendTable):
-    """A table with one row per key: of all rows ever written, the one that ranks highest.
+class Upsert(NamedTuple):
+    """How a table keeps one row per key: of all rows ever written, the one that ranks highest.
 
     A batch is normally stored as changes, which readers merge with the last full copy. A new full
     copy is written once the changes outweigh it, so that the cost of a batch follows the size of
     the batch and not that of the table.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        keys: Sequence[str],
-        rank: Column,
-    ):
-        super().__init__(spark, folder, schema)
-        self._keys, self._rank = keys, rank
+    keys: Sequence[str]
+    rank_sql: str
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self._schema.names if name not in self._keys))
-        best = rows.groupBy(*self._keys).agg(F.max_by(values, self._rank).alias("best"))
-        return best.select(*self._keys, "best.*").select(*self._schema.names)
+        values = F.struct(*(name for name in rows.columns if name not in self.keys))
+        best = rows.groupBy(*self.keys).agg(F.max_by(values, F.expr(self.rank_sql)).alias("best"))
+        return best.select(*self.keys, "best.*").select(*rows.columns)
 
-    def _live_parts(self) -> list[Version]:
+    @staticmethod
+    def _live_parts(versions: VersionedFolder) -> list[Version]:
         """The changes, newest first, and then the full copy that they apply to."""
         parts = []
-        for part in self._versions.newest_first():
+        for part in versions.newest_first():
             parts.append(part)
             if part.tag.startswith("full"):
                 break
         return parts
 
-    def _absorb(self, batch: DataFrame, tag: str) -> None:
-        parts = self._live_parts()
-        sizes = [stored_bytes(self._spark, part.path) for part in parts]
-        if parts and sum(sizes[:-1]) < sizes[-1]:
-            self._store(self._winners(batch), f"changes-{tag}")
+    def write(self, batch: DataFrame, batch_id: int, folder: str) -> None:
+        """Merge a micro-batch into the table in a folder; a replayed batch changes nothing."""
+        spark, versions = batch.sparkSession, VersionedFolder(batch.sparkSession, folder)
+        if _is_stored(batch, batch_id, versions):
             return
-        rows = batch.unionByName(self._scan(batch.sparkSession, parts)) if parts else batch
-        self._store(self._winners(rows), f"full-{tag}")
-
-    def read(self) -> DataFrame:
-        parts = self._live_parts()
-        rows = self._scan(self._spark, parts)
+        parts = self._live_parts(versions)
+        sizes = [stored_bytes(spark, part.path) for part in parts]
+        kind = "changes" if parts and sum(sizes[:-1]) < sizes[-1] else "full"
+        if parts and kind == "full":
+            batch = batch.unionByName(_scan(spark, parts, batch.schema))
+        with versions.new_version(f"{kind}-batch{batch_id}") as path:
+            self._winners(batch).write.parquet(path)
+
+    def read(self, spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+        """The current rows of the table in a folder."""
+        parts = self._live_parts(VersionedFolder(spark, folder))
+        rows = _scan(spark, parts, schema)
         return self._winners(rows) if len(parts) > 1 else rows

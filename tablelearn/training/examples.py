@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 
 from tablelearn.arrow import to_matrix
 from tablelearn.functions.columns import ColumnOrName, as_column
-from tablelearn.session import cached
+from tablelearn.session import cached, partition_count
 
 
 def example_table(
@@ -42,6 +42,7 @@ class Batch(NamedTuple):
 
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> "Batch":
+        """The examples in an Arrow batch. Nulls, NaNs and unequal lengths are errors."""
         if batch["id"].null_count or batch["label"].null_count:
             raise ValueError("an example has a null id or label")
         return cls(batch["id"].to_numpy(), to_matrix(batch["features"]), batch["label"].to_numpy())
@@ -54,6 +55,7 @@ class HeldExamples(NamedTuple):
     partitions: int
 
     def where(self, condition: Column) -> "HeldExamples":
+        """Some of the examples, read from the same cache."""
         return HeldExamples(self.rows.where(condition), self.partitions)
 
 
@@ -61,7 +63,7 @@ class HeldExamples(NamedTuple):
 def held(examples: DataFrame) -> Iterator[HeldExamples]:
     """Cache examples for the length of a `with` block."""
     with cached(examples) as rows:
-        yield HeldExamples(rows, rows.rdd.getNumPartitions())
+        yield HeldExamples(rows, partition_count(rows))
 
 
 def held_by(examples: DataFrame, column: str) -> AbstractContextManager[HeldExamples]:
@@ -86,4 +88,4 @@ def held_arranged(
 
 def single_pass(examples: DataFrame) -> HeldExamples:
     """Examples that will be read once, and so are not worth caching."""
-    return HeldExamples(examples, examples.rdd.getNumPartitions())
+    return HeldExamples(examples, partition_count(examples))

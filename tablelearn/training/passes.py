@@ -38,21 +38,26 @@ class Tally(NamedTuple):
 
     @classmethod
     def of(cls, result: BatchLoss, weights: np.ndarray | float = 1.0) -> "Tally":
+        """The tally of one batch, with a weight per example or one for all."""
         weights = np.broadcast_to(weights, result.losses.shape)
         return cls(len(weights), result.hits.sum(), (result.losses * weights).sum(), weights.sum())
 
     def plus(self, other: "Tally") -> "Tally":
+        """The tally of both sets of examples."""
         return Tally(*(mine + theirs for mine, theirs in zip(self, other)))
 
     @property
     def mean_loss(self) -> float | None:
+        """The weighted mean loss; None without examples."""
         return self.loss_sum / self.weight if self.n_rows else None
 
     @property
     def accuracy(self) -> float | None:
+        """The share of examples that were classified right; None without examples."""
         return self.n_correct / self.n_rows if self.n_rows else None
 
 
+# The work of a pass on one partition: it yields tallies, each with a vector for its examples.
 Task = Callable[[Network, Iterator[pa.RecordBatch]], Iterable[tuple[Tally, np.ndarray]]]
 
 
@@ -101,6 +106,7 @@ def run_pass(
         results = task(Network(layers, parameters.value), batches)
         return _summed(np.concatenate([tally, tally.n_rows * vector]) for tally, vector in results)
 
+    # A tally and its vector travel as one array of doubles, so that merging is a plain sum.
     total = np.zeros(len(Tally()) + size)
     fan_in = max(2, min(MAX_MERGED_SUMS, MAX_MERGED_BYTES // total.nbytes))
     try:

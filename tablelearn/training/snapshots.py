@@ -30,10 +30,12 @@ class Snapshot(NamedTuple):
 
     @classmethod
     def of(cls, state: TrainingState, notes: dict[str, Any], **vectors: np.ndarray) -> "Snapshot":
+        """A snapshot that includes the optimizer's moments and step count."""
         moments = {"first_moment": state.adam.first, "second_moment": state.adam.second}
         return cls(state.network, moments | vectors, notes | {"steps": state.adam.steps})
 
     def training_state(self) -> TrainingState:
+        """The state that `of` was given."""
         moments = self.vectors["first_moment"], self.vectors["second_moment"]
         return TrainingState(self.network, Adam(*moments, self.notes["steps"]))
 
@@ -46,6 +48,7 @@ class SnapshotStore:
         self._versions = VersionedFolder(spark, folder)
 
     def save(self, snapshot: Snapshot, tag: str) -> None:
+        """Add a snapshot. The tag becomes part of its folder's name, for people to read."""
         network, vectors, notes = snapshot
         layers = [[type(layer).__name__, dataclasses.asdict(layer)] for layer in network.layers]
         if unknown := {name for name, _ in layers} - set(LAYER_TYPES):
@@ -57,6 +60,7 @@ class SnapshotStore:
             write_small_table(self._spark, table, path)
 
     def latest(self) -> Snapshot | None:
+        """The last complete snapshot, if any."""
         version = self._versions.newest()
         if version is None:
             return None

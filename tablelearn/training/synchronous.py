@@ -27,6 +27,7 @@ class TrainingState(NamedTuple):
 
     @classmethod
     def start(cls, network: Network) -> "TrainingState":
+        """A network with an optimizer that has seen no gradient yet."""
         return cls(network, Adam.fresh(network.parameters))
 
     def updated(self, gradient: np.ndarray, rate: float = DEFAULT_RATE) -> "TrainingState":

@@ -53,6 +53,12 @@ def wide_labels(folder: str) -> dict[int, int]:
     return labels
 
 
+def finite_points(folder: str) -> tuple[np.ndarray, np.ndarray]:
+    points = np.array([(row["x"], row["y"]) for row in rows(folder, "line_points")], float)
+    x, y = points[np.isfinite(points).all(axis=1)].T
+    return x, y
+
+
 def usable_embeddings(folder: str) -> list[dict]:
     vectors = [row for row in rows(folder, "embeddings") if len(row["embedding"] or []) == 64]
     finite = [row for row in vectors if np.isfinite(np.array(row["embedding"], float)).all()]

@@ -37,9 +37,8 @@ def test_without_rows_the_gradient_is_zero_and_the_weights_stay(spark, empty_dir
 
 
 def test_line_adam_steps(spark, tables):
-    points = np.array([(r["x"], r["y"]) for r in brute_force.rows(tables, "line_points")], float)
-    points = points[np.isfinite(points).all(axis=1)]
-    x, y = points[:, :1], points[:, 1]
+    x, y = brute_force.finite_points(tables)
+    x = x[:, None]
     path = brute_force.adam_path(brute_force.network(tables, "line_net"), [(x, y)] * 25)
     expected = [
         (step, ((brute_force.outputs(parts, x)[:, 0] - y) ** 2).mean(), parts[-1][0])

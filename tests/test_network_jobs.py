@@ -57,9 +57,8 @@ def test_saved_network_reproduces_the_last_validation_figures(spark, tables, tmp
 
 def test_regression_history_matches_its_parameters(spark, tables, tmp_path, capsys):
     rows = sorted(network_training.line_regression_network(spark, tables, str(tmp_path)).collect())
-    points = np.array([(r["x"], r["y"]) for r in brute_force.rows(tables, "line_points")], float)
-    assert f"Input rows: {len(points)}" in capsys.readouterr().out
-    x, y = points[np.isfinite(points).all(axis=1)].T
+    assert f"Input rows: {len(brute_force.rows(tables, 'line_points'))}" in capsys.readouterr().out
+    x, y = brute_force.finite_points(tables)
     assert [row[:2] for row in rows] == [(epoch, len(x)) for epoch in range(1, 6)]
     for row in rows:
         hidden, hidden_bias, output, output_bias = np.split(np.array(row.parameters), [10, 20, 30])
@@ -70,11 +69,15 @@ def test_regression_history_matches_its_parameters(spark, tables, tmp_path, caps
     assert np.concatenate(saved(spark, tmp_path), axis=None).tolist() == rows[-1].parameters
 
 
-def test_the_known_line_is_learned(spark, tables):
-    sides = {row.side: row for row in network_training.known_line_holdout(spark, tables).collect()}
-    n_points = len(brute_force.rows(tables, "line_points"))
-    assert sides["train"].n_scored + sides["test"].n_scored == n_points
-    assert sides["test"].relative_error < (0.01 if n_points >= 1000 else 0.25)
+def test_small_batches_fit_the_line_about_as_well_as_least_squares(spark, tables, tmp_path):
+    sides = network_training.line_regression_holdout(spark, tables, str(tmp_path))
+    test, train = sorted(sides.collect())
+    x, y = brute_force.finite_points(tables)
+    errors = brute_force.outputs(saved(spark, tmp_path), x[:, None])[:, 0] - y
+    assert test.n_points + train.n_points == len(x)
+    assert test.n_points * test.mse + train.n_points * train.mse == pytest.approx(errors @ errors)
+    if len(x) >= 1000:
+        assert test.mse <= 1.1 * test.line_mse < y.var() / 4
 
 
 def test_preset_comparison(spark, data_dir):

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tablelearn import storage
 from tablelearn.plans import streams, streams_sql
@@ -17,8 +16,9 @@ from tablelearn.sources import tables as input_tables
 from tablelearn.sources.models import load_weights
 from tablelearn.sources.synthetic import random_examples
 from tablelearn.sources.tables import input_path, small_table
+from tablelearn.streaming.ingest import CURRENT_RECORDS
 from tablelearn.streaming.learning import fit_stream
-from tablelearn.streaming.sinks import UpsertTable, read_appended
+from tablelearn.streaming.sinks import Upsert, read_appended
 from tablelearn.training.recipes import NETWORK_PRESETS
 from tests import brute_force
 from tests.builders import odd_archives, write_files
@@ -93,16 +93,27 @@ def test_each_delivery_is_scored_once_across_batches(spark, odd_dir, tmp_path, m
 def test_an_upsert_table_keeps_the_best_row_per_key(spark, tmp_path):
     batches = [[(1, 5), (2, 5)], [(1, 4)], [(2, 6), (3, 1)], [], [(3, 2), (3, 0)]]
     frames = [small_table(spark, rows, "key int, version int") for rows in batches]
-    table = UpsertTable(spark, str(tmp_path), frames[0].schema, ["key"], F.col("version"))
-    assert table.read().collect() == []
+    upsert, folder = Upsert(["key"], "version"), str(tmp_path)
+    assert upsert.read(spark, folder, frames[0].schema).collect() == []
     for batch_id, frame in enumerate(frames):
-        table.write(frame, batch_id)
-    table.write(frames[-1], len(frames) - 1)
-    assert sorted(table.read().collect()) == [(1, 5), (2, 6), (3, 2)]
+        upsert.write(frame, batch_id, folder)
+    upsert.write(frames[-1], len(frames) - 1, folder)
+    assert sorted(upsert.read(spark, folder).collect()) == [(1, 5), (2, 6), (3, 2)]
     kinds = Counter(part.name.split("-")[1] for part in tmp_path.iterdir())
     assert kinds.total() == len(frames) and kinds["changes"] and kinds["full"] > 1
 
 
+def test_the_upserted_feed_keeps_pixels_and_sets_unusable_rows_aside(spark, odd_dir, tmp_path):
+    n_records = streams.stream_feed_upsert(spark, odd_dir, str(tmp_path)).count()
+    usable = brute_force.usable_feed(odd_dir)
+    sent = {(row["record_id"], row["label"], bytes(row["pixels"])) for row in usable}
+    stored = CURRENT_RECORDS.read(spark, f"{tmp_path}/examples").collect()
+    assert len(stored) == n_records
+    assert all((row.record_id, row.label, bytes(row.pixels)) in sent for row in stored)
+    n_rejected = read_appended(spark, f"{tmp_path}/rejected").count()
+    assert n_rejected == len(brute_force.rows(odd_dir, "digit_feed")) - len(usable)
+
+
 def test_daily_updates_match_a_single_machine_loop(spark, tables, tmp_path):
     expected, weights = brute_force.daily_updates(tables)
     assert_rows(streams.stream_model_updates(spark, tables, str(tmp_path)), expected)
