@@ -39,9 +39,13 @@ def flatten_image(image: ColumnOrName) -> Column:
 def reshape_image(pixels: ColumnOrName, height: int, width: int, dtype: str = "float") -> Column:
     """A flat array as `height` rows of `width` values. Another length is an error."""
     area = height * width
-    checked = require_length(pixels, area, f"expected {area} pixels").cast(f"array<{dtype}>")
-    starts = F.sequence(F.lit(1), F.lit(area), F.lit(width))
-    return let(checked, lambda flat: F.transform(starts, lambda start: F.slice(flat, start, width)))
+
+    def rows(flat: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.lit(area), F.lit(width))
+        return F.when(flat.isNotNull(), F.transform(starts, lambda at: F.slice(flat, at, width)))
+
+    checked = require_length(pixels, area, f"expected {area} pixels")
+    return let(checked.cast(f"array<{dtype}>"), rows)
 
 
 def rescale(values: ColumnOrName, divisor: float = FULL_INK) -> Column:

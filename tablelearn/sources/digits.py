@@ -17,7 +17,7 @@ from tablelearn.functions.validity import (
     is_pixel_vector,
 )
 from tablelearn.operators.mapping import Record
-from tablelearn.session import spread
+from tablelearn.session import spread, temporary_defaults
 from tablelearn.sources.tables import (
     SCHEMAS,
     WIDE_LABEL_COLUMNS,
@@ -36,6 +36,9 @@ PARSED_DIGIT_SCHEMA = "record_id long, image array<array<float>>, one_hot array<
 # Split names that make a safe folder name on every file system. Others are stored under a digest.
 PLAIN_SPLIT_NAME = "[a-z][a-z0-9_]{0,39}"
 
+# With one open file per split, a task need not sort its images before writing them.
+SPLIT_WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def read_digits(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
     """The digit images of the named splits, or all of them. Names match exactly."""
@@ -104,7 +107,8 @@ def write_split_store(images: DataFrame, folder: str) -> None:
     """
     split = F.col("split")
     name = F.when(split.rlike(rf"\A{PLAIN_SPLIT_NAME}\z"), split).otherwise(F.sha2(split, 256))
-    replace_table(images.withColumn("split_folder", name), folder, ["split_folder"])
+    with temporary_defaults(images.sparkSession, SPLIT_WRITE_DEFAULTS):
+        replace_table(images.withColumn("split_folder", name), folder, ["split_folder"])
 
 
 def read_split(

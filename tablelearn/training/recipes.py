@@ -59,7 +59,12 @@ NETWORK_PRESETS = {
         hidden=(10,), epochs=5, steps_per_epoch=5, loss=squared_error, precision=np.float64
     ),
     "mlp_line": Recipe(
-        hidden=(10,), rate=0.01, epochs=40, epochs_per_merge=20, loss=squared_error
+        hidden=(10,),
+        rate=0.01,
+        epochs=40,
+        epochs_per_merge=20,
+        loss=squared_error,
+        precision=np.float64,
     ),
     "transfer_head": Recipe(hidden=(), epochs=10, batch_size=32),
     "transfer_full": Recipe(hidden=(), epochs=10, batch_size=32, base_shard_rows=16),

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablelearn.plans import datasets, features, photos, run_logs, sampling, scoring
-from tablelearn.session import parallelism, set_defaults, spread
+from tablelearn.session import parallelism, partition_count, set_defaults, spread
 from tests.builders import noise, png, write_table
 
 
@@ -65,11 +65,12 @@ def test_top_rows_are_chosen_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(run_logs.worst_prediction_preview))
 
 
-def test_only_an_input_too_small_for_the_cluster_is_spread(spark):
-    cores = parallelism(spark)
-    wide = spark.range(0, 100, 1, cores)
-    assert spread(wide, "id") is wide
-    assert spread(wide.coalesce(1), "id").rdd.getNumPartitions() == cores
+@pytest.mark.parametrize("splits_per_core", [1, 2])
+def test_only_an_input_too_small_for_the_cluster_is_spread(spark, splits_per_core):
+    enough = splits_per_core * parallelism(spark)
+    large, small = spark.range(0, 100, 1, enough), spark.range(0, 100, 1, enough - 1)
+    assert spread(large, "id", splits_per_core) is large
+    assert partition_count(spread(small, "id", splits_per_core)) == parallelism(spark)
 
 
 def test_defaults_never_override_the_sessions_settings(spark):
