@@ -25,26 +25,32 @@ def _parsed(kind: DataType | str) -> DataType:
 def map_column(
     df: DataFrame,
     column: str,
-    fn: Callable[[np.ndarray], Any],
+    fn: Callable[[Any], Any],
     return_type: DataType | str,
     output_col: str = "result",
+    vectorized: bool = True,
 ) -> DataFrame:
-    """Add the result of a function that maps a NumPy array of values to as many results.
+    """Add the result of a function of each value.
 
-    Nulls give null without reaching the function, so 64-bit integers never turn into floats.
-    Wrap a function of a single value in `numpy.vectorize`.
+    A `vectorized` function maps a NumPy array of values to as many results, which is much faster.
+    Any other is called with one value at a time. Nulls give null without reaching the function, so
+    64-bit integers never turn into floats.
     """
     spark_type = _parsed(return_type)
     arrow_type = to_arrow_type(spark_type)
 
+    def apply(values: pa.Array) -> pa.Array:
+        if not vectorized:
+            return pa.array([fn(value) for value in values.to_pylist()], arrow_type)
+        results = fn(values.to_numpy(zero_copy_only=False, writable=True))
+        nested = isinstance(results, np.ndarray) and results.ndim > 1
+        return (to_lists(results) if nested else pa.array(results)).cast(arrow_type)
+
     @F.arrow_udf(spark_type)
     def mapped(values: pa.Array) -> pa.Array:
         if values.null_count == len(values):
             return pa.nulls(len(values), arrow_type)
-        results = fn(values.drop_null().to_numpy(zero_copy_only=False, writable=True))
-        nested = isinstance(results, np.ndarray) and results.ndim > 1
-        converted = to_lists(results) if nested else pa.array(results)
-        return restore_nulls(converted.cast(arrow_type), values)
+        return restore_nulls(apply(values.drop_null()), values)
 
     return df.withColumn(output_col, mapped(column))
 

@@ -126,12 +126,13 @@ def _remainder_by_two(values: np.ndarray) -> np.ndarray:
 def user_function_map(
     spark: SparkSession,
     data_dir: str,
-    fn: Callable[[np.ndarray], np.ndarray] = _remainder_by_two,
+    fn: Callable = _remainder_by_two,
     return_type: str = "long",
+    vectorized: bool = True,
 ) -> DataFrame:
-    """Apply a caller's NumPy function to every logged image id; by default the remainder by two.
+    """Apply a caller's function to every logged image id; by default the remainder by two.
 
-    The function is given arrays of the non-null ids, and a null id gives a null result.
+    It is given NumPy arrays of ids or, unless `vectorized`, single ids. A null id gives null.
     """
     entries = read_input(spark, data_dir, "score_log").select("entry_id", "image_id")
-    return map_column(entries, "image_id", fn, return_type, "remainder")
+    return map_column(entries, "image_id", fn, return_type, "remainder", vectorized)

@@ -30,6 +30,7 @@ from tablelearn.storage import join, output_folder
 # Spark reads up to 4,096 rows of a row group at once, and a tensor takes 192 KB. Small row groups
 # keep every reader's memory low. Tensors rarely repeat, so dictionaries would only cost time.
 TENSOR_WRITE_OPTIONS = {
+    "compression": "zstd",
     "parquet.block.size": str(8 << 20),
     "parquet.block.row.count.limit": "64",
     "parquet.page.size.row.check.min": "4",

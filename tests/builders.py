@@ -121,6 +121,7 @@ def odd_archives() -> dict[str, bytes | None]:
     """Archives by the status of their training arrays and what is odd about them."""
     x, y = np.stack([digit(i, i) for i in range(4)]), np.arange(4, dtype=np.uint8)
     sound = npz(x_train=x, y_train=y, x_test=x[:2], y_test=y[:2])
+    # Made up for the test: deliberately damaged files.
     flipped = bytearray(sound)
     flipped[400] ^= 1
     not_an_array = io.BytesIO()
@@ -203,6 +204,7 @@ def _plant_photos() -> list[tuple]:
         ("train", f"train/{names[i % 8]}/{i}.png", content, [0, 2, 1000][i % 3])
         for i, content in enumerate(files)
     ]
+    # Made up for the test: missing and cut files, and a web page in place of a picture.
     unreadable = [None, b"", b"<html>moved</html>", files[5][:-1], files[5][:-12], files[5][:60]]
     rows += [("train", "train/broken/same.png", content, 5) for content in unreadable]
     paths = ["no_folder.png", "/root.png", "a/../b.png", "x/" + "y" * 300 + "/z.png"]

@@ -143,8 +143,11 @@ def test_a_column_of_ids_is_not_taken_for_classes(spark):
 
 
 def test_a_preview_of_a_huge_range_computes_only_its_rows(spark):
-    parities = range_table(spark, 10**11).select("id", modulo("id"))
-    assert features.preview(parities).collect() == [(i, i % 2) for i in range(10)]
+    numbers = range_table(spark, 10**11)
+    built_in = numbers.select("id", modulo("id"))
+    in_python = mapping.map_column(numbers, "id", lambda values: values % 2, "long")
+    for parities in (built_in, in_python):
+        assert features.preview(parities).collect() == [(i, i % 2) for i in range(10)]
 
 
 @pytest.mark.parametrize(
@@ -161,6 +164,16 @@ def test_a_callers_function_sees_exact_values_and_no_nulls(spark, fn, kind, expe
     assert [row.result for row in rows] == expected
 
 
+def test_a_function_of_single_values_may_return_any_type(spark):
+    def describe(value):
+        return {"bits": value.bit_length(), "digits": list(str(value)[:2])}
+
+    table = small_table(spark, [(HUGE,), (None,)], "x long").coalesce(1)
+    kind = "struct<bits: int, digits: array<string>>"
+    rows = mapping.map_column(table, "x", describe, kind, vectorized=False).collect()
+    assert [row.result for row in rows] == [(63, ["4", "6"]), None]
+
+
 def test_a_callers_generator_may_drop_and_add_records(spark):
     def repeat(records):
         for record in records:

@@ -45,7 +45,8 @@ def test_no_cut_or_damaged_png_is_accepted():
 def test_class_folders_are_read_as_rgb(spark, tmp_path):
     colour, gray, with_alpha = noise(2, 3, 3), noise(4, 1, 1), noise(2, 2, 4)
     files = {"b c/1.png": png(colour), "Z+%20/1.png": png(gray), "b c/2.png": png(with_alpha)}
-    write_files(tmp_path, files | {"a/1.png": b"made-up text in place of a picture"})
+    # Made up for the test: text in place of a picture.
+    write_files(tmp_path, files | {"a/1.png": b"not a picture"})
     assert sorted(decode_images(read_images(spark, str(tmp_path)), "image").collect()) == [
         ("Z+%20/1.png", "Z+%20", 0, 4, 1, gray.repeat(3).tobytes()),
         ("a/1.png", "a", 1, None, None, None),
@@ -87,8 +88,9 @@ def test_a_split_is_read_without_opening_the_others(spark, odd_dir, tmp_path):
     write_split_store(read_digits(spark, odd_dir), str(tmp_path))
     n_stored = read_table(spark, str(tmp_path)).count()
     assert n_stored == len(brute_force.rows(odd_dir, "digit_images"))
+    # Made up for the test: damage that would fail any read of the test split.
     for file in tmp_path.glob("*/split_folder=test/*.parquet"):
-        file.write_bytes(b"made-up damage")
+        file.write_bytes(b"damaged")
     for split in ("train", "Train", "test ", "", "a/b=c", "absent"):
         found = read_split(spark, str(tmp_path), split).select("image_id", "split").collect()
         assert sorted(found) == [(i, split) for i in brute_force.split_ids(odd_dir, split)]

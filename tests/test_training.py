@@ -24,7 +24,7 @@ from tablelearn.training.estimators import (
 from tablelearn.training.examples import single_pass
 from tablelearn.training.holdout import holdout_evaluation
 from tablelearn.training.logistic import fit_logistic
-from tablelearn.training.recipes import Recipe, train_network
+from tablelearn.training.recipes import Recipe, train_epochs, train_network
 from tablelearn.training.synchronous import mean_gradient
 
 START = random_network((6, 8, 3), dropout=0.2)
@@ -69,6 +69,17 @@ def test_training_ignores_the_layout_and_releases_its_caches(spark, examples, st
     assert not any(rows.storageLevel.useMemory for rows in layouts)
 
 
+@pytest.mark.parametrize("steps_per_epoch", [None, 2], ids=["averaged", "synchronous"])
+def test_losing_every_cached_partition_changes_nothing(spark, examples, steps_per_epoch):
+    recipe = Recipe(epochs=2, steps_per_epoch=steps_per_epoch, precision=np.float64)
+    epochs = train_epochs(START, examples, recipe)
+    next(epochs)
+    spark.catalog.clearCache()
+    [last] = epochs
+    undisturbed = train_network(START, examples, recipe)
+    assert last.network.parameters == pytest.approx(undisturbed.parameters, abs=1e-10)
+
+
 def test_shards_stay_bounded_however_large_the_table():
     shards = averaging.shard_count(10**11, 10**14, base_rows=128)
     assert 10**14 / shards <= averaging.MAX_SHARD_BYTES
