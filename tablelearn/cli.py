@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,11 +72,11 @@ OPTION_HELP = {
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules, by name."""
     return {
         name: value
-        for module in JOB_MODULES
+        for module in modules
         for name, value in vars(module).items()
         if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }
@@ -92,14 +93,15 @@ def _help(option: inspect.Parameter) -> str:
     return f"{text} (default: {option.default})" if has_default else text
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="tablelearn", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(function=job)
         command.add_argument("--data", required=True, help="the folder of the input tables")
         command.add_argument("--result", help="a folder to store the result in; else it is shown")
         for option in _options(job):
@@ -115,7 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that the parsed arguments name, and show or store its result."""
-    job, options = all_jobs()[arguments.job], {}
+    job, options = arguments.function, {}
     for option in _options(job):
         value = getattr(arguments, option.name)
         options[option.name] = read_table(spark, value) if option.annotation is DataFrame else value
@@ -126,9 +128,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run one job of the `modules` in a session of its own."""
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tablelearn").setLevel(logging.INFO)
     with session_builder(f"tablelearn {arguments.job}").getOrCreate() as spark:

@@ -12,7 +12,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.session import is_local
@@ -68,6 +70,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def task_filesystem(path: str) -> tuple[FileSystem, str]:
+    """The file system and the path by which a Python task reaches a `qualified` path."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), "/" + rest.lstrip("/")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, sorted; none if the folder does not exist."""
     filesystem, location = _locate(spark, folder)

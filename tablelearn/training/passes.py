@@ -8,21 +8,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tablelearn.arrow import slices, to_binaries
+from tablelearn.arrow import slices
 from tablelearn.networks.losses import BatchLoss, Loss, softmax_cross_entropy
 from tablelearn.networks.network import Network
 from tablelearn.operators.scoring import broadcast_parameters
 from tablelearn.training.examples import Batch, HeldExamples
-
-SUM_SCHEMA = StructType([StructField("sum", BinaryType())])
-
-# No task, and not the application either, receives more partial sums than this at once.
-MAX_MERGED_SUMS = 64
-MAX_MERGED_BYTES = 256 << 20
+from tablelearn.training.sums import sum_over
 
 # Tasks feed a network about this many bytes of examples at a time.
 CHUNK_BYTES = 1 << 20
@@ -67,31 +59,6 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from slices([batch], max(1, batch.num_rows * CHUNK_BYTES // max(1, batch.nbytes)))
 
 
-def _summed(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    total = None
-    for vector in vectors:
-        total = vector.copy() if total is None else np.add(total, vector, out=total)
-    if total is not None:
-        yield pa.record_batch({"sum": to_binaries(total[None])})
-
-
-def _vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["sum"])
-
-
-def _merge_in_tree(sums: DataFrame, count: int, fan_in: int) -> DataFrame:
-    """Add up `count` partial sums in stages until at most `fan_in` are left."""
-    while count > fan_in:
-        count = -(-count // fan_in)
-        sums = (
-            sums.withColumn("origin", F.spark_partition_id())
-            .repartitionById(count, "origin")
-            .sortWithinPartitions("origin")
-            .mapInArrow(lambda batches: _summed(_vectors(batches)), SUM_SCHEMA)
-        )
-    return sums
-
-
 def run_pass(
     network: Network, examples: HeldExamples, task: Task, size: int
 ) -> tuple[Tally, np.ndarray]:
@@ -102,17 +69,13 @@ def run_pass(
     layers = network.layers
     parameters = broadcast_parameters(examples.rows.sparkSession, network)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        # A tally and its vector travel as one array of doubles, so that merging is a plain sum.
         results = task(Network(layers, parameters.value), batches)
-        return _summed(np.concatenate([tally, tally.n_rows * vector]) for tally, vector in results)
+        return (np.concatenate([tally, tally.n_rows * vector]) for tally, vector in results)
 
-    # A tally and its vector travel as one array of doubles, so that merging is a plain sum.
-    total = np.zeros(len(Tally()) + size)
-    fan_in = max(2, min(MAX_MERGED_SUMS, MAX_MERGED_BYTES // total.nbytes))
     try:
-        partial_sums = examples.rows.mapInArrow(run, SUM_SCHEMA)
-        sums = _merge_in_tree(partial_sums, examples.partitions, fan_in)
-        total = sum(_vectors(sums.toArrow().to_batches()), total)
+        total = sum_over(examples.rows, run, len(Tally()) + size, examples.partitions)
     finally:
         parameters.destroy()
     n_rows, n_correct, loss_sum, weight = total[: len(Tally())].tolist()

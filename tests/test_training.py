@@ -14,7 +14,7 @@ from tablelearn.operators import scoring
 from tablelearn.operators.metrics import mean_squared_error
 from tablelearn.sources.models import load_model, save_model
 from tablelearn.sources.synthetic import linear_examples, random_examples
-from tablelearn.training import averaging, passes
+from tablelearn.training import averaging, sums
 from tablelearn.training.estimators import (
     NetworkClassifier,
     NetworkModel,
@@ -44,7 +44,7 @@ def gradient_over(rows):
 
 
 def test_sums_merged_in_a_tree_equal_those_of_one_task(examples, monkeypatch):
-    monkeypatch.setattr(passes, "MAX_MERGED_SUMS", 2)
+    monkeypatch.setattr(sums, "MAX_MERGED_SUMS", 2)
     expected = gradient_over(examples.coalesce(1))
     assert gradient_over(examples.repartition(11, "id")) == pytest.approx(expected, abs=1e-12)
 
