@@ -46,14 +46,6 @@ def as_structs(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 
 
-def scramble(bits: np.ndarray, seed: int) -> np.ndarray:
-    """Another hash of unsigned 64-bit values for each seed. The constants are SplitMix64's."""
-    bits = bits + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
-    return bits ^ bits >> 31
-
-
 def to_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the bytes of a string or binary column without nulls."""
     column = column.cast(pa.large_binary())

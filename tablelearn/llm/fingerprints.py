@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tablelearn.arrow import to_binaries, to_matrix
 from tablelearn.functions.columns import ColumnOrName
-from tablelearn.llm.batches import as_lists, as_structs, owners, scramble
+from tablelearn.llm.batches import as_lists, as_structs, owners
 from tablelearn.llm.frames import unused_name, with_fields
 from tablelearn.llm.text import paragraphs
+from tablelearn.networks.layers import scramble
 
 # A table has this many sections of equal width, and a digest has one cell in each.
 SECTIONS = 3

@@ -47,6 +47,8 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     bounds, data = to_bytes(texts)
     solid, cut = SOLID[data], np.zeros(len(data) + 1, bool)
+    # The first word of a text does not follow the end of the text before it.
+    solid[bounds[bounds < len(data)]] = False
     ends_line = (data[:-1] == ord("\n")) & solid[1:]
     cut[:-2] = ends_line | (data[:-1] == ord(" ")) & solid[1:]
     cut[1:-1] |= ends_line

@@ -27,13 +27,13 @@ from tablelearn.llm.batches import (
     map_texts,
     owners,
     positions_in,
-    scramble,
     text_slices,
     to_bytes,
 )
 from tablelearn.llm.block_max import BlockMaxIndex, Neighbours, SparseVectors
 from tablelearn.llm.frames import bounded_sample, with_fields
 from tablelearn.llm.text import text_or_empty
+from tablelearn.networks.layers import scramble
 from tablelearn.session import cached
 from tablelearn.storage import materialize
 from tablelearn.training.sums import sum_over
