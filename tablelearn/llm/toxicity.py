@@ -41,7 +41,8 @@ from tablelearn.training.sums import sum_over
 # The score from which jobs treat a document as toxic.
 TOXIC_FROM = 0.3
 
-STEM_CHARS, STEM_MARK = 5, "*"
+# A word counts as itself, and as its beginnings of these lengths.
+STEM_CHARS, STEM_MARK = (4, 5), "*"
 BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 # An example is a copy if at least half of these many min-hashes were met in earlier examples.
@@ -76,16 +77,22 @@ def _words(texts: pa.Array) -> Words:
     return words._replace(vocabulary=pc.utf8_lower(words.vocabulary))
 
 
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """The marked beginning of each word; null for a shorter word."""
+    marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), STEM_MARK, "")
+    return pc.if_else(pc.less(pc.utf8_length(words), length), None, marked)
+
+
 def term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseVectors, pa.Array]:
     """How often each text uses each of the `terms`, by default of all that occur; and the terms."""
     lengths, codes, vocabulary = _words(texts)
-    stems = pc.utf8_slice_codeunits(vocabulary, 0, STEM_CHARS)
-    forms = pa.concat_arrays([vocabulary, pc.binary_join_element_wise(stems, STEM_MARK, "")])
-    terms = forms.unique() if terms is None else terms
-    term = positions_in(forms, terms).reshape(2, -1).take(codes, axis=1)
-    form, word = np.nonzero(term >= 0)
+    forms = pa.concat_arrays([vocabulary, *(_stems(vocabulary, length) for length in STEM_CHARS)])
+    terms = forms.unique().drop_null() if terms is None else terms
+    terms_of_word = positions_in(forms, terms).reshape(1 + len(STEM_CHARS), -1)
+    hits = np.flatnonzero((terms_of_word >= 0).any(axis=0)[codes])
+    text, term = np.searchsorted(np.cumsum(lengths), hits, "right"), terms_of_word[:, codes[hits]]
     stride = max(1, len(terms))
-    pairs, counts = np.unique(owners(lengths)[word] * stride + term[form, word], return_counts=True)
+    pairs, counts = np.unique((text * stride + term)[term >= 0], return_counts=True)
     text, term = np.divmod(pairs, stride)
     return SparseVectors(np.bincount(text, minlength=len(texts)), term, counts), terms
 
@@ -234,14 +241,17 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         strongest = totals.where(strength > threshold).orderBy(strength.desc(), "term")
         uses = {term: np.array(by_label) for term, *by_label in strongest.take(max_terms)}
 
-    def tells_more_than_its_stem(term: str) -> bool:
-        stem = uses.get(term[:STEM_CHARS] + STEM_MARK)
-        if stem is None or term.endswith(STEM_MARK):
-            return True
-        pairs = zip(uses[term], uses[term].sum() * stem / stem.sum())
+    def tells_more(term: str, stem: str) -> bool:
+        pairs = zip(uses[term], uses[term].sum() * uses[stem] / uses[stem].sum())
         return 2 * sum(seen * math.log(seen / due) for seen, due in pairs if seen) > threshold
 
-    return pa.array(list(filter(tells_more_than_its_stem, uses)), pa.string())
+    # A term is redundant if a stronger stem of it is used in the same proportions.
+    chosen = set()
+    for term in uses:
+        stems = {term.removesuffix(STEM_MARK)[:length] + STEM_MARK for length in STEM_CHARS}
+        if all(tells_more(term, stem) for stem in stems & chosen):
+            chosen.add(term)
+    return pa.array(sorted(chosen), pa.string())
 
 
 def _inverse_document_frequencies(texts: DataFrame, terms: pa.Array) -> np.ndarray:

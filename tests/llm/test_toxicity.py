@@ -56,7 +56,7 @@ def model(spark):
 
 
 def test_only_the_insults_are_learned(model):
-    assert sorted(model.terms.tolist()) == ["grobn*", "plonk*", "snarf*"]
+    assert sorted(model.terms.tolist()) == ["grob*", "plon*", "snar*"]
 
 
 def test_unseen_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
@@ -70,7 +70,7 @@ def test_unseen_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
 
 def test_the_evidence_has_the_highest_tf_idf_cosines(spark, model):
     def counts(text: str | None) -> Counter:
-        stems = (word[:5] + "*" for word in re.findall(r"\w+", (text or "").lower()))
+        stems = (word[:4] + "*" for word in re.findall(r"\w+", (text or "").lower()))
         return Counter(filter(set(model.terms.tolist()).__contains__, stems))
 
     users = Counter(term for _, text, _ in CORPUS for term in counts(text))
