@@ -62,10 +62,15 @@ RESULT_TYPE = (
 
 
 class ToxicitySettings(NamedTuple):
-    """The bounds of the model, which every executor holds, and the neighbours that vote."""
+    """The bounds of the model, which every executor holds, and the neighbours that vote.
+
+    Using a term must multiply or divide the odds of being toxic by `min_odds_ratio`. Among enough
+    examples, the common words of a slightly ruder language would otherwise count as significant.
+    """
 
     max_examples: int = 32768
     max_terms: int = 2048
+    min_odds_ratio: float = 4.0
     neighbours: int = 10
     seed: int = 0
 
@@ -220,7 +225,12 @@ def _g_statistic(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Co
     return 2 * sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in cells)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
+def _log_odds_ratio(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    """How far using a term shifts the odds of being toxic, with half a count added to each cell."""
+    return F.log((toxic + 0.5) * (n_clean - clean + 0.5) / (clean + 0.5) / (n_toxic - toxic + 0.5))
+
+
+def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     """The terms that depend on the label more strongly than chance lets any of so many terms."""
     sizes = dict(examples.groupBy("label").count().collect())
     if len(sizes) < 2:
@@ -235,11 +245,13 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
     partial = examples.mapInArrow(count, "term string, toxic long, clean long")
     totals = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
-    strength = _g_statistic(F.col("toxic"), F.col("clean"), sizes[1], sizes[0])
+    table = F.col("toxic"), F.col("clean"), sizes[1], sizes[0]
+    strength = _g_statistic(*table)
+    marked = F.abs(_log_odds_ratio(*table)) >= math.log(settings.min_odds_ratio)
     with cached(totals):
         threshold = 2 * math.log(1 + totals.count())
-        strongest = totals.where(strength > threshold).orderBy(strength.desc(), "term")
-        uses = {term: np.array(by_label) for term, *by_label in strongest.take(max_terms)}
+        strongest = totals.where(marked & (strength > threshold)).orderBy(strength.desc(), "term")
+        uses = {term: np.array(by_label) for term, *by_label in strongest.take(settings.max_terms)}
 
     def tells_more(term: str, stem: str) -> bool:
         pairs = zip(uses[term], uses[term].sum() * uses[stem] / uses[stem].sum())
@@ -309,7 +321,7 @@ def fit_toxicity(
     labelled = texts.join(F.broadcast(sample), "id").groupBy("id", "label")
     examples = _without_copies(materialize(labelled.agg(F.max("text").alias("text"))))
 
-    terms = _telling_terms(examples, settings.max_terms)
+    terms = _telling_terms(examples, settings)
     idf = _inverse_document_frequencies(texts.select("text"), terms)
     table, counts = _fetch_examples(examples, terms)
     ids, marked, vectors = table["id"].to_numpy(), table["label"].to_numpy(), tf_idf(counts, idf)

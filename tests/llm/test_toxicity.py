@@ -59,6 +59,14 @@ def test_only_the_insults_are_learned(model):
     assert sorted(model.terms.tolist()) == ["grob*", "plon*", "snar*"]
 
 
+def test_a_slight_leaning_is_not_learned_however_significant(spark):
+    # Of texts with "hello" 45% are toxic, and of the others 25%.
+    marks = [(i, int(i // 2 % 20 < (9 if i % 2 else 5))) for i in range(2400)]
+    rows = [(i, prose(i, 20) + " hello" * (i % 2) + " grobnik" * toxic, "aa") for i, toxic in marks]
+    fitted = fit_toxicity(documents(spark, rows), small_table(spark, marks, LABELS))
+    assert fitted.terms.tolist() == ["grob*"]
+
+
 def test_unseen_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
     long_text = prose(2, 30_000) + " Grobniks! Snarfle"
     toxic = [(1, insulting(1, "bb"), "toxic"), (2, long_text, "toxic")]
