@@ -15,6 +15,20 @@ SAMPLES = {0: 1, 2: 3, 4: 2, 6: 4}
 NO_FILTER, SUB, UP, AVERAGE, PAETH = range(5)
 
 
+def _guesses() -> np.ndarray:
+    """What Sub, Up, Average and Paeth predict, by the samples to the left and above.
+
+    All three are taken relative to the sample in the corner between them, so from -255 to 255.
+    """
+    left, up = np.mgrid[-255:256, -255:256].astype(np.int16)
+    neighbours = np.stack([left, up, np.zeros_like(up)])
+    nearest = np.choose(np.abs(left + up - neighbours).argmin(axis=0), neighbours)
+    return np.stack([left, up, (left + up) // 2, nearest]).astype(np.uint8)
+
+
+GUESSES = _guesses()
+
+
 def decode_png(content: bytes | None) -> np.ndarray | None:
     """The pixels as (height, width, 3) RGB bytes, with gray repeated and alpha dropped.
 
@@ -58,6 +72,12 @@ def _samples(content: bytes) -> np.ndarray:
 
 
 def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    if filters.max() > PAETH:
+        raise ValueError("unknown row filter")
+    return (_undo_by_diagonals if filters.max() > UP else _undo_by_rows)(filters, residuals)
+
+
+def _undo_by_rows(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     pixels = residuals.copy()
     above = np.zeros_like(pixels[0])
     for kind, row in zip(filters.tolist(), pixels):
@@ -65,27 +85,25 @@ def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
             np.add.accumulate(row, axis=0, out=row)
         elif kind == UP:
             row += above
-        elif kind in (AVERAGE, PAETH):
-            restore = _undo_average if kind == AVERAGE else _undo_paeth
-            row.T[:] = [restore(*pair) for pair in zip(row.T.tolist(), above.T.tolist())]
-        elif kind != NO_FILTER:
-            raise ValueError("unknown row filter")
         above = row
     return pixels
 
 
-def _undo_average(residuals: list[int], above: list[int]) -> list[int]:
-    left = 0
-    return [left := (value + (left + up) // 2) & 255 for value, up in zip(residuals, above)]
-
-
-def _undo_paeth(residuals: list[int], above: list[int]) -> list[int]:
-    samples, left, corner = [], 0, 0
-    for value, up in zip(residuals, above):
-        from_left, from_up = abs(up - corner), abs(left - corner)
-        from_corner = abs(left + up - 2 * corner)
-        if from_left > from_up or from_left > from_corner:
-            left = up if from_up <= from_corner else corner
-        left, corner = (value + left) & 255, up
-        samples.append(left)
-    return samples
+def _undo_by_diagonals(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """A pixel depends on those left of it and above it, so an anti-diagonal is restored at once."""
+    height, width, samples = residuals.shape
+    framed = np.zeros((samples, height + 1, width + 1), np.int32)
+    framed[:, 1:, 1:] = residuals.transpose(2, 0, 1)
+    # An unfiltered row becomes one of differences from the left.
+    unfiltered = 1 + np.flatnonzero(filters == NO_FILTER)
+    framed[:, unfiltered, 1:] = np.diff(framed[:, unfiltered])
+    centres = np.ravel_multi_index((np.maximum(filters, SUB) - SUB, 255, 255), GUESSES.shape)
+    flat, side = framed.reshape(samples, -1), GUESSES.shape[2]
+    neighbourhood = [flat[:, shift:] for shift in (0, 1, width + 1, width + 2)]
+    for diagonal in range(height + width - 1):
+        top, bottom = max(0, diagonal - width + 1), min(height - 1, diagonal)
+        cells = slice(diagonal + top * width, diagonal + bottom * width + 1, width)
+        corner, up, left, own = [shifted[:, cells] for shifted in neighbourhood]
+        guess = GUESSES.take((left - corner) * side + (up - corner) + centres[top : bottom + 1])
+        np.bitwise_and(own + corner + guess, 255, out=own)
+    return framed[:, 1:, 1:].transpose(1, 2, 0).astype(np.uint8)
