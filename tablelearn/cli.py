@@ -20,12 +20,13 @@ from tablelearn.plans import (
     photos,
     run_logs,
     sampling,
+    saved_models,
     scoring,
     streams,
     transfer,
 )
 from tablelearn.session import session_builder
-from tablelearn.sources.tables import read_table, replace_table
+from tablelearn.sources.tables import replace_table
 
 JOB_MODULES = (
     datasets,
@@ -37,20 +38,23 @@ JOB_MODULES = (
     continued_training,
     transfer,
     scoring,
+    saved_models,
     run_logs,
     streams,
 )
 
-# How a parameter of each type is read. A table is given as the folder that it was saved in.
-OPTION_TYPES = {int: int, float: float, str: str, str | None: str, DataFrame: str}
+# How a parameter of each type is read.
+OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
 
 OPTION_HELP = {
     "archives": "a folder of NPZ files",
     "batch_size": "examples per batch",
     "epochs": "passes over the examples",
     "fraction": "the share of the rows to take",
+    "id_pattern": "a regular expression whose first group finds an archive's id in its path",
     "landing": "the folder in which new files arrive",
-    "model": "a saved network: the folder that a job saved it in, or its name in net_weights",
+    "max_depth": "the lowest label that is taken for a mistake",
+    "model": "a saved model: the folder that a job saved it in, or its name in net_weights",
     "onnx": "a pretrained network as an ONNX file",
     "output": "the folder for the model and tables that the job writes; by default a new one",
     "pause_after": "the epoch after which training goes on from the saved state",
@@ -66,7 +70,6 @@ OPTION_HELP = {
     "share": "the chance that a row is scored",
     "steps": "updates to make",
     "steps_per_epoch": "batches to draw per epoch",
-    "weights": "the folder in which the pretrained network was saved",
 }
 
 Job = Callable[..., DataFrame]
@@ -117,10 +120,8 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that the parsed arguments name, and show or store its result."""
-    job, options = arguments.function, {}
-    for option in _options(job):
-        value = getattr(arguments, option.name)
-        options[option.name] = read_table(spark, value) if option.annotation is DataFrame else value
+    job = arguments.function
+    options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     result = job(spark, arguments.data, **options)
     if arguments.result:
         replace_table(result, arguments.result)

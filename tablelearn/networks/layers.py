@@ -45,14 +45,6 @@ class Layer:
         """
         raise NotImplementedError
 
-    def leaves(self) -> list["Layer"]:
-        """The basic layers that this one consists of, in the order of their parameters."""
-        return [self]
-
-    def statistics(self) -> np.ndarray:
-        """Which of a basic layer's parameters are measured on the data, rather than learned."""
-        return np.zeros(self.size, bool)
-
 
 @dataclass(frozen=True)
 class WeightedLayer(Layer):
@@ -175,9 +167,6 @@ class Chain(Layer):
     def size(self) -> int:
         return sum(layer.size for layer in self.layers)
 
-    def leaves(self) -> list[Layer]:
-        return [leaf for layer in self.layers for leaf in layer.leaves()]
-
     def forward(self, values, x, keys):
         trail, start = [], 0
         for layer in self.layers:

@@ -29,8 +29,7 @@ class Network:
     @classmethod
     def from_weights(cls, layers: Sequence[Layer], stored: Sequence[LayerWeights]) -> "Network":
         """Fill the given layers with stored weights, widened to double precision."""
-        weighted = [leaf for leaf in Chain(tuple(layers)).leaves() if leaf.size]
-        expected = [(leaf.units, leaf.inputs) for leaf in weighted]
+        expected = [(layer.units, layer.inputs) for layer in layers if layer.size]
         found = [layer.weights.shape for layer in stored]
         if found != expected:
             raise ValueError(f"expected layers of (units, inputs) {expected}, found {found}")
@@ -40,11 +39,11 @@ class Network:
     def weights(self) -> list[LayerWeights]:
         """The layers that have parameters, in order."""
         stored, start = [], 0
-        for leaf in Chain(self.layers).leaves():
-            if leaf.size:
-                values = self.parameters[start : start + leaf.size]
-                stored.append(LayerWeights(leaf.activation, *leaf.split(values)))
-                start += leaf.size
+        for layer in self.layers:
+            if layer.size:
+                values = self.parameters[start : start + layer.size]
+                stored.append(LayerWeights(layer.activation, *layer.split(values)))
+                start += layer.size
         return stored
 
     @property
@@ -82,17 +81,6 @@ class Network:
         """The outputs for a batch of examples, with dropout off."""
         return self._forward(x, None)[0]
 
-    def statistics(self) -> np.ndarray:
-        """The positions of the parameters that are measured on the data, rather than learned."""
-        marks = [leaf.statistics() for leaf in Chain(self.layers).leaves()]
-        return np.flatnonzero(np.concatenate(marks))
-
-    def measure(self, x: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The values that those parameters take on a batch of examples."""
-        scratch = self.with_parameters(self.parameters.copy())
-        scratch._forward(x, keys)
-        return scratch.parameters[self.statistics()]
-
     def backpropagate(
         self, x: np.ndarray, labels: np.ndarray, loss: Loss, keys: np.ndarray | None
     ) -> tuple[np.ndarray, BatchLoss]:

@@ -10,13 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tablelearn.arrow import restore_nulls, slices, to_lists
 from tablelearn.networks.network import Network
 from tablelearn.operators.images import PHOTO_SIDE, photo_tensor
 from tablelearn.operators.scoring import broadcast_parameters
-from tablelearn.storage import stored_bytes
 
 # The largest model file that is sent to every executor.
 MAX_MODEL_BYTES = 256 << 20
@@ -67,14 +67,21 @@ def network_predictor(spark: SparkSession, network: Network) -> Callable[[], Pre
     return lambda: predict
 
 
-def onnx_predictor(spark: SparkSession, path: str) -> Callable[[], PredictFn]:
-    """An ONNX file in the form that `embed_images` takes. Executors then need `onnxruntime`.
+def read_model_file(spark: SparkSession, path: str) -> DataFrame:
+    """A file as the table that `onnx_predictor` takes."""
+    return spark.read.format("binaryFile").load(path)
 
-    The model has one input of 32-bit floats, and its first output is the embedding.
+
+def onnx_predictor(file: DataFrame) -> Callable[[], PredictFn]:
+    """An ONNX model in the form that `embed_images` takes. Executors then need `onnxruntime`.
+
+    `file` has one row, with the model as its `content`. The model has one input of 32-bit floats,
+    and its first output is the embedding.
     """
-    if stored_bytes(spark, path) > MAX_MODEL_BYTES:
-        raise ValueError(f"a model file may have at most {MAX_MODEL_BYTES} bytes")
-    model = spark.sparkContext.broadcast(spark.read.format("binaryFile").load(path).first().content)
+    found = file.select(F.when(F.length("content") <= MAX_MODEL_BYTES, F.col("content"))).take(2)
+    if len(found) != 1 or found[0][0] is None:
+        raise ValueError(f"expected one model file of at most {MAX_MODEL_BYTES} bytes")
+    model = file.sparkSession.sparkContext.broadcast(found[0][0])
 
     def load() -> PredictFn:
         import onnxruntime

@@ -72,10 +72,15 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return profile.select(name.alias("column_name"), "n_rows", "n_nonzero", "total")
 
 
-def fit_label_depth(df: DataFrame, label_col: str = "label", max_depth: int = 1000) -> int:
-    """One more than the highest label in 0..max_depth-1, or 0 if there is none."""
-    plausible = df.where(F.col(label_col).between(0, max_depth - 1))
-    return plausible.agg(F.zeroifnull(F.max(label_col) + 1)).first()[0]
+def fit_label_depth(df: DataFrame, label_col: str = "label", max_depth: int = MAX_CLASSES) -> int:
+    """One more than the highest non-negative label, or 0 if there is none.
+
+    A depth beyond `max_depth` is an error; filter out labels that are known to be implausible.
+    """
+    depth = 1 + df.agg(F.greatest(F.max(label_col), F.lit(-1))).first()[0]
+    if depth > max_depth:
+        raise ValueError(f"{label_col} holds the label {depth - 1}, but max_depth is {max_depth}")
+    return depth
 
 
 def encode_labels(
@@ -83,12 +88,13 @@ def encode_labels(
     label_col: str = "label",
     fit_on: DataFrame | None = None,
     drop_last: bool = False,
+    max_depth: int = MAX_CLASSES,
 ) -> DataFrame:
     """Add the one-hot `encoded` label and its `depth`, learned from `fit_on` or else from `df`.
 
     A label that is null, negative or beyond the depth gives null.
     """
-    depth = fit_label_depth(df if fit_on is None else fit_on, label_col)
+    depth = fit_label_depth(df if fit_on is None else fit_on, label_col, max_depth)
     encoded = one_hot(label_col, depth, outside="null")
     if drop_last:
         encoded = F.slice(encoded, 1, max(0, depth - 1))
@@ -96,27 +102,31 @@ def encode_labels(
 
 
 class Classes:
-    """The labels that occur in a table, numbered from 0 in ascending order, with their counts."""
+    """The labels that occur in a table, numbered from 0 in ascending order, with their counts.
+
+    Labels are integers, or names in code point order.
+    """
 
     def __init__(self, df: DataFrame, label_col: str = "label"):
         labelled = df.where(F.col(label_col).isNotNull())
         counted = labelled.groupBy(label_col).count().take(MAX_CLASSES + 1)
         if len(counted) > MAX_CLASSES:
             raise ValueError(f"{label_col} holds more than {MAX_CLASSES} different labels")
-        self.counts: dict[int, int] = dict(sorted(counted))
-        self.labels: list[int] = list(self.counts)
+        self.counts: dict[int | str, int] = dict(sorted(counted))
+        self.labels = list(self.counts)
+        self._known = array_literal(self.labels, df.schema[label_col].dataType.simpleString())
 
     def __len__(self) -> int:
         return len(self.labels)
 
     def index_of(self, label: ColumnOrName) -> Column:
         """A label's number."""
-        position = F.array_position(array_literal(self.labels, "int"), as_column(label))
+        position = F.array_position(self._known, as_column(label))
         return (position - 1).cast("int")
 
     def label_at(self, index: ColumnOrName) -> Column:
         """The label that a number stands for."""
-        return array_literal(self.labels, "int")[as_column(index)]
+        return self._known[as_column(index)]
 
 
 def prediction_view(

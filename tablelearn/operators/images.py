@@ -1,7 +1,7 @@
 """Preparing photos for a network.
 
-A photo column holds either PNG files or the structs of Spark's image source. Every operator
-replaces that column and keeps all rows: an unreadable photo gets nulls.
+A photo column holds either PNG files or the structs of `read_images` or of Spark's image source.
+Every operator replaces that column and keeps all rows: an unreadable photo gets nulls.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,6 +29,8 @@ Photo = bytes | dict | None
 def _rgb(photo: Photo) -> np.ndarray | None:
     if not isinstance(photo, dict):
         return decode_png(photo)
+    if photo["nChannels"] == 0:
+        return decode_png(photo["data"])
     # Spark's image source marks a bad file by a negative size, and puts blue before red.
     if photo["height"] < 0:
         return None
@@ -92,6 +94,12 @@ def decode_images(df: DataFrame, column: str = "content") -> DataFrame:
     return map_images(df, column, decoded, "height int, width int, pixels binary")
 
 
+def readable_only(df: DataFrame, column: str = "content") -> DataFrame:
+    """The other columns of the rows whose photo can be decoded."""
+    marked = map_images(df, column, lambda rgb: (True,), "readable boolean")
+    return marked.where("readable").drop("readable")
+
+
 def channel_sums(df: DataFrame, column: str = "content") -> DataFrame:
     """Each photo's size and the sum of each channel's samples."""
 
@@ -146,9 +154,12 @@ def unpack_tensor(packed: bytes, side: int = PHOTO_SIDE) -> np.ndarray:
 
 
 def tensor_means(df: DataFrame, column: str = "tensor", side: int = PHOTO_SIDE) -> DataFrame:
-    """Replace non-null packed tensors by their means per channel, row and column."""
+    """Replace packed tensors by their means per channel, row and column; nulls for null."""
 
-    def means(packed: bytes) -> Iterator[list]:
+    def means(packed: bytes | None) -> Iterator[list]:
+        if packed is None:
+            yield [[None]] * 3
+            return
         tensor = unpack_tensor(packed, side).astype(np.float64)
         lines = tensor.mean(axis=2)
         yield [[lines.mean(axis=1)], [lines.mean(axis=0)], [tensor.mean(axis=(0, 1))]]

@@ -120,15 +120,17 @@ def averaged_shard_training(
 ) -> DataFrame:
     """Train the small digit network on id-ordered shards, averaging them after every epoch.
 
-    Shards make many small updates in parallel, at the price of one Spark job per epoch. The result
-    gives training loss and accuracy at the start and after each averaging. The weights are saved.
+    Shards make many small updates in parallel, at the price of one Spark job per epoch, and start
+    each epoch with a fresh optimizer. The result gives training loss and accuracy at the start and
+    after each averaging. The weights are saved.
     """
     network = digit_network(spark, data_dir, "digit_small")
     cut = partial(ordered_shards, rows_per_shard=shard_rows)
     with held_arranged(digit_examples(spark, data_dir, "train"), cut) as shards:
         history = [evaluate(network, shards)]
         for _ in range(epochs):
-            network, _ = average_shards(network, shards, batch_size, shuffle=False)
+            fresh = TrainingState.start(network)
+            (network, _), _ = average_shards(fresh, shards, batch_size, shuffle=False)
             history.append(evaluate(network, shards))
     save_weights(spark, network, output_folder(spark, output, "averaged_shard_training"))
     rows = [(done, found.mean_loss, found.accuracy) for done, found in enumerate(history)]

@@ -74,13 +74,15 @@ def feed_parse_records(
     return map_partitions(feed, parser, schema)
 
 
-def fitted_label_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def fitted_label_encoding(spark: SparkSession, data_dir: str, max_depth: int = 1000) -> DataFrame:
     """One-hot encode all photos' labels with a depth that is learned from the training split.
 
     Every class keeps a position. A label that training gives no position for is encoded as null.
+    Labels from `max_depth` up are taken for mistakes, and do not count.
     """
     photos = read_input(spark, data_dir, "plant_photos")
-    encoded = encode_labels(photos, fit_on=photos.where(F.col("split") == "train"))
+    plausible = photos.where((F.col("split") == "train") & (F.col("label") < max_depth))
+    encoded = encode_labels(photos, fit_on=plausible, max_depth=max_depth)
     return encoded.select("photo_id", "label", "depth", "encoded")
 
 

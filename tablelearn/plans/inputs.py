@@ -1,11 +1,14 @@
 """Inputs that several jobs read in the same form."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.pixels import pixel_bytes
 from tablelearn.functions.validity import is_finite
 from tablelearn.networks.network import Network, dense_network, patch_backbone
+from tablelearn.operators.embedding import PredictFn, onnx_predictor, read_model_file
 from tablelearn.operators.images import PHOTO_SIDE
 from tablelearn.sources.archives import read_archives
 from tablelearn.sources.digits import PIXELS, read_digits, usable_digits
@@ -31,10 +34,12 @@ def line_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return example_table(points, "point_id", F.array("x"), "y")
 
 
-def archive_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+def archive_files(
+    spark: SparkSession, data_dir: str, folder: str | None, id_pattern: str | None = None
+) -> DataFrame:
     """`archive_id`, `path` and `content` of the NPZ files in a folder, or else in the table."""
     if folder:
-        return read_archives(spark, folder)
+        return read_archives(spark, folder, id_pattern)
     return read_input(spark, data_dir, "digit_archives").select("archive_id", "path", "content")
 
 
@@ -62,3 +67,11 @@ def digit_network(spark: SparkSession, data_dir: str, model: str) -> Network:
 def stored_backbone(spark: SparkSession, data_dir: str) -> Network:
     """The pretrained patch network in `net_weights`, as a network over whole photos."""
     return patch_backbone(saved_network(spark, data_dir, "photo_backbone"), PHOTO_SIDE)
+
+
+def residual_network(
+    spark: SparkSession, data_dir: str, onnx: str | None = None
+) -> Callable[[], PredictFn]:
+    """A caller's pretrained network: an `onnx` file, or else that in the `residual_model` table."""
+    file = read_model_file(spark, onnx) if onnx else read_input(spark, data_dir, "residual_model")
+    return onnx_predictor(file)

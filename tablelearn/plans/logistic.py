@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +55,15 @@ def _quick_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return head_fraction(read_digits(spark, data_dir, "train"), QUICK_FRACTION, "image_id")
 
 
-def _reported_holdout(examples: DataFrame, preset: str, id_col: str) -> DataFrame:
+def _reported_holdout(
+    examples: DataFrame, preset: str, id_col: str, output: str | None = None
+) -> DataFrame:
     fit = partial(fit_logistic, settings=LOGISTIC_PRESETS[preset], n_features=PIXELS)
     with cached(examples):
-        _, test_rows, verdict = holdout_evaluation(examples, fit, id_col=id_col)
+        model, test_rows, verdict = holdout_evaluation(examples, fit, id_col=id_col)
         show_predictions(test_rows)
+    if output:
+        save_model(examples.sparkSession, model, output)
     report_accuracy(verdict.accuracy)
     return verdict.predictions
 
@@ -76,13 +79,16 @@ def digits_logistic_quick(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported_holdout(examples, "logistic_quick", "image_id")
 
 
-def digits_logistic_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def digits_logistic_full(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train a digit classifier on the whole training split, holding out 20%.
 
-    It reports like `digits_logistic_quick`, and allows the solver twice as many iterations.
+    It reports like `digits_logistic_quick`, and allows the solver twice as many iterations. The
+    model is saved only if an `output` is given.
     """
     examples = _digit_vectors(read_digits(spark, data_dir, "train"))
-    return _reported_holdout(examples, "logistic_full", "image_id")
+    return _reported_holdout(examples, "logistic_full", "image_id", output)
 
 
 def noise_logistic_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +114,7 @@ def digits_logistic_reload(
         fitted = fit_logistic(on_side(sided, "train"), LOGISTIC_PRESETS["logistic_quick"], PIXELS)
         save_model(spark, fitted, folder)
         before = F.col("prediction").alias("fitted_prediction")
-        loaded = load_model(spark, folder, LogisticRegressionModel)
+        loaded = load_model(spark, folder)
         scored = predict(loaded, predict(fitted, sided).select(*sided.columns, before))
         verdict = with_test_accuracy(scored)
         show_predictions(on_side(scored, "test"))

@@ -58,7 +58,7 @@ def archive_dropout_network(
     scores every training example with dropout off; five of them are printed.
     """
     files = spread(archive_files(spark, data_dir, archives).drop("path"), "archive_id")
-    examples = labelled_digits(unpack_archives(files, ["train"]))
+    examples = labelled_digits(unpack_archives(files, ["train"], as_bytes=True))
     stages = [
         PixelScaler(inputCol="pixels", outputCol="features"),
         _digit_classifier("mlp_dropout", ["archive_id", "position"]),

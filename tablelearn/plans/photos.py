@@ -11,19 +11,21 @@ from tablelearn.operators.embedding import (
     embed_images,
     network_predictor,
     onnx_predictor,
+    read_model_file,
 )
 from tablelearn.operators.images import (
     PHOTO_SIDE,
     image_tensors,
     packed_tensors,
+    readable_only,
     resize_images,
     tensor_means,
 )
 from tablelearn.operators.scoring import prediction_confidence, with_prediction
-from tablelearn.plans.inputs import stored_backbone
+from tablelearn.plans.inputs import residual_network, stored_backbone
 from tablelearn.session import spread
 from tablelearn.sources.models import stored_networks
-from tablelearn.sources.photos import audit_photos
+from tablelearn.sources.photos import audit_photos, read_images, with_folder_classes
 from tablelearn.sources.tables import read_input, replace_table
 from tablelearn.storage import join, output_folder
 
@@ -61,6 +63,32 @@ def photo_folder_read(
     return audited.select(*identity, *findings)
 
 
+def photo_folder_examples(
+    spark: SparkSession, data_dir: str, output: str | None = None, photos: str | None = None
+) -> DataFrame:
+    """Store a folder of PNG files, by default `photos`, as labelled `examples` and their `classes`.
+
+    Files lie as SPLIT/CLASS/FILE, and nothing but the folder is read. The classes that have a
+    readable training file are numbered in the order of their names, and every split gets those
+    labels. An example holds the tensor that `photo_tensor_table` stores, or null if its file is
+    not `readable`. The result lists every file, with the channel means of its stored tensor.
+    """
+    source, folder = photos or join(data_dir, "photos"), output_folder(spark, output, "examples")
+    train = readable_only(read_images(spark, source, "train", jvm_formats=()), "image")
+    prepared = packed_tensors(read_images(spark, source, jvm_formats=()), "image")
+    labelled = with_folder_classes(prepared, "file", fit_on=train).select(
+        F.col("file").alias("path"),
+        F.substring_index("file", "/", 1).alias("split"),
+        "class_name",
+        F.col("tensor").isNotNull().alias("readable"),
+        F.col("class_index").alias("label"),
+        "tensor",
+    )
+    stored = replace_table(labelled, join(folder, "examples"), **TENSOR_WRITE_OPTIONS)
+    replace_table(stored.select("class_name", "label").dropna().distinct(), join(folder, "classes"))
+    return tensor_means(stored).drop("row_means", "column_means")
+
+
 def photo_resize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample every readable photo to 128x128 RGB bytes, ignoring its aspect ratio."""
     return resize_images(_photo_files(spark, data_dir)).where(F.col("source_height").isNotNull())
@@ -100,7 +128,7 @@ def photo_embeddings(
     as the `make_predict_fn` of `operators.embedding`. It gets `batch_size` photos at a time.
     """
     if onnx:
-        make_predict_fn = onnx_predictor(spark, onnx)
+        make_predict_fn = onnx_predictor(read_model_file(spark, onnx))
     elif make_predict_fn is None:
         make_predict_fn = network_predictor(spark, stored_backbone(spark, data_dir))
     files = _photo_files(spark, data_dir, "label")
@@ -109,6 +137,16 @@ def photo_embeddings(
     return replace_table(readable, output_folder(spark, output, "photo_embeddings"))
 
 
+def residual_network_embeddings(
+    spark: SparkSession, data_dir: str, output: str | None = None, onnx: str | None = None
+) -> DataFrame:
+    """Store every readable photo's 512 outputs of a caller's pretrained residual network.
+
+    The network is the given `onnx` file, or else the one in the `residual_model` table.
+    """
+    return photo_embeddings(spark, data_dir, output, residual_network(spark, data_dir, onnx), 4)
+
+
 def photo_species_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -13,9 +13,8 @@ from tablelearn.functions.columns import utc_date
 from tablelearn.functions.pixels import pixel_bytes, pixel_sum
 from tablelearn.operators.scoring import score_network
 from tablelearn.plans.inputs import digit_network
-from tablelearn.sources.archives import stream_archives
 from tablelearn.sources.digits import DIGITS, PIXELS, is_usable_record
-from tablelearn.sources.tables import WHOLE_BACKLOG, read_input, small_table, stream_input
+from tablelearn.sources.tables import read_input, small_table, stream_input
 from tablelearn.storage import join, output_folder
 from tablelearn.streaming.ingest import ingest_archives, upsert_feed
 from tablelearn.streaming.learning import fit_stream, update_daily
@@ -23,13 +22,16 @@ from tablelearn.streaming.monitoring import score_feed, track_daily_accuracy, tr
 from tablelearn.training.examples import example_table
 from tablelearn.training.recipes import NETWORK_PRESETS
 
+# Online training merges its shards after this much of the feed, on a cluster of any size.
+ONLINE_BATCH_BYTES = 4 << 30
+
 
 def _feed_examples(feed: DataFrame) -> DataFrame:
     """Usable deliveries as examples. Record ids repeat, so a delivery's id is its place on disk."""
     delivery = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     usable = feed.withColumn("delivery", delivery).where(is_usable_record())
     day = utc_date("arrived_at").alias("day")
-    return example_table(usable, "delivery", pixel_bytes("pixels"), "label", day)
+    return example_table(usable, "delivery", pixel_bytes("pixels"), "label", "record_id", day)
 
 
 def feed_online_network(
@@ -37,13 +39,14 @@ def feed_online_network(
 ) -> DataFrame:
     """Train a new digit network from the feed until it runs dry, save it, and score the feed.
 
-    Every usable delivery is fed `epochs` times, repeats included. `n_fed` counts those feedings,
-    and comes out the same if the job is stopped and run again. The network is saved in `model`.
+    Every usable delivery is fed as it arrives, repeats included, and the whole feed is then
+    replayed for the other `epochs`. `n_fed` counts those feedings, and comes out the same if the
+    job is stopped and run again. The network is saved in `model`.
     """
     recipe = replace(NETWORK_PRESETS["mlp_online"], epochs=epochs)
     start = recipe.new_network(PIXELS, DIGITS).on_pixels()
     folder = output_folder(spark, output, "feed_online_network")
-    feed = stream_input(spark, data_dir, "digit_feed")
+    feed = stream_input(spark, data_dir, "digit_feed", maxBytesPerTrigger=str(ONLINE_BATCH_BYTES))
     network, n_fed = fit_stream(_feed_examples(feed), start, recipe, folder)
     usable = read_input(spark, data_dir, "digit_feed").where(is_usable_record())
     return score_network(network, usable, "pixels").select(
@@ -57,11 +60,12 @@ def stream_model_updates(
     """Keep the small digit network learning from the feed, with one update per day of arrival.
 
     The result has a row per day: the loss before its update and the norm of the weights after it.
-    The files that one run finds may be in any order, but a later run's must not go back in days.
+    The files that one run finds may be in any order. Rows that a later run brings for a day that is
+    closed by then are listed in `late`, and not learned from.
     """
     start = digit_network(spark, data_dir, "digit_small")
     folder = output_folder(spark, output, "stream_model_updates")
-    feed = stream_input(spark, data_dir, "digit_feed", landing, **WHOLE_BACKLOG)
+    feed = stream_input(spark, data_dir, "digit_feed", landing)
     updates = update_daily(_feed_examples(feed), start, folder)
     schema = "arrival_date date, step int, n_rows long, mean_loss double, weight_norm double"
     return small_table(spark, updates, schema)
@@ -117,15 +121,20 @@ def stream_feed_upsert(
 
 
 def stream_archive_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    landing: str | None = None,
+    id_pattern: str | None = None,
 ) -> DataFrame:
     """Ingest NPZ files as they land, by default in `archives`, and summarize the examples.
 
-    Each archive's training digits are appended once, and broken files are listed in `rejected`. The
-    result counts the stored examples and sums their pixels per archive and label.
+    Each archive's training digits are appended once, and all other files are listed in `rejected`.
+    A file's id is a hash of its path, unless an `id_pattern` finds one in the path. The result
+    counts the stored examples and sums their pixels per archive and label.
     """
-    files = stream_archives(spark, landing or join(data_dir, "archives"))
-    examples = ingest_archives(files, output_folder(spark, output, "stream_archive_ingest"))
+    folder = output_folder(spark, output, "stream_archive_ingest")
+    examples = ingest_archives(spark, landing or join(data_dir, "archives"), folder, id_pattern)
     return examples.groupBy("archive_id", "label").agg(
         F.count("*").alias("n_examples"), F.sum(pixel_sum("pixels")).alias("pixel_sum")
     )

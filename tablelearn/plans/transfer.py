@@ -1,10 +1,11 @@
 """Transfer learning on the plant photos, and on embeddings that already exist.
 
 Photos come from the `plant_photos` table or, if a job is given `photos`, from that folder. There
-they lie as `<split>/<class>/<file>`, may also be JPEG, and take their class's number as the label.
+they lie as `<split>/<class>/<file>`, may also be JPEG, and take their class's name as the label.
+Models are saved with those names, so it does not matter which folders are present later.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -13,21 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import array_literal
-from tablelearn.functions.scores import argmax
+from tablelearn.functions.scores import argmax, softmax
 from tablelearn.functions.validity import is_vector
-from tablelearn.networks.network import LayerWeights, Network, dense_network
-from tablelearn.networks.residual import residual_network
-from tablelearn.operators.embedding import embed_images, network_predictor
+from tablelearn.networks.network import LayerWeights, dense_network
+from tablelearn.operators.embedding import PredictFn, embed_images, network_predictor
 from tablelearn.operators.features import Classes
 from tablelearn.operators.images import PHOTO_SIDE, image_bytes
 from tablelearn.operators.metrics import accuracy
 from tablelearn.operators.splits import ExactSplit, exact_split
-from tablelearn.plans.inputs import stored_backbone
-from tablelearn.plans.photos import photo_embeddings
+from tablelearn.plans.inputs import residual_network, stored_backbone
 from tablelearn.plans.reports import report_epoch
 from tablelearn.session import cached, spread
-from tablelearn.sources.models import fetch_layers, save_weights
-from tablelearn.sources.photos import read_images
+from tablelearn.sources.models import save_weights
+from tablelearn.sources.photos import folder_class, read_images
 from tablelearn.sources.tables import EMBEDDING_SIZE, read_input, replace_table, small_table
 from tablelearn.storage import join, materialize, output_folder
 from tablelearn.training.examples import example_table, held
@@ -40,16 +39,19 @@ TRAIN_FRACTION = 0.8
 
 
 def _labelled_files(
-    spark: SparkSession, data_dir: str, folder: str | None, split: str
+    spark: SparkSession, data_dir: str, folder: str | None, split: str, by_name: bool = False
 ) -> DataFrame:
     """`id`, `path`, `label` and `content` of one split's photos of known species."""
     if folder:
-        in_class_folder = F.col("file").like(f"{split}/%/%")
-        images = read_images(spark, folder).where(in_class_folder)
-        columns = F.xxhash64("file"), "file", "class_index", "image"
+        images = read_images(spark, folder, split).where(F.col("file").like("%/%/%"))
+        columns = F.xxhash64("file"), "file", folder_class("file"), "image"
         return images.select(*columns).toDF("id", "path", "label", "content")
-    photos = read_input(spark, data_dir, "plant_photos")
-    labelled = spread(photos.where((F.col("split") == split) & (F.col("label") >= 0)), "photo_id")
+    photos = read_input(spark, data_dir, "plant_photos").where(F.col("split") == split)
+    if by_name:
+        photos = photos.withColumn("label", folder_class("path")).dropna(subset="label")
+    else:
+        photos = photos.where(F.col("label") >= 0)
+    labelled = spread(photos, "photo_id")
     return labelled.select(F.col("photo_id").alias("id"), "path", "label", "content")
 
 
@@ -63,25 +65,11 @@ def _split_readable(prepared: DataFrame, folder: str) -> Iterator[tuple[ExactSpl
         yield exact_split(readable, TRAIN_FRACTION), Classes(readable)
 
 
-def plant_finetuning(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    epochs: int = 10,
-    photos: str | None = None,
-    backbone: Network | None = None,
-) -> DataFrame:
-    """Fine-tune every layer of a pretrained network under a new head, validating each epoch.
-
-    Exactly 80% of the readable, labelled training photos train, and the others validate; files
-    that cannot be read are listed in `unreadable`. The backbone is by default the stored one. All
-    layers are saved, with the labels, in `model`. The result has a row of figures per epoch.
-    """
-    folder = output_folder(spark, output, "plant_finetuning")
-    network = backbone or stored_backbone(spark, data_dir)
+def _fine_tune_and_save(files: DataFrame, data_dir: str, folder: str, epochs: int) -> DataFrame:
+    spark = files.sparkSession
+    network = stored_backbone(spark, data_dir)
     recipe = replace(NETWORK_PRESETS["transfer_full"], epochs=epochs)
-    history = []
-    prepared = image_bytes(_labelled_files(spark, data_dir, photos, "train"))
+    history, prepared = [], image_bytes(files)
     with _split_readable(prepared, folder) as (split, classes):
         sizes = split.n_train, split.n_validation, len(classes)
         train, validation = split.side("train"), split.side("validation")
@@ -99,71 +87,130 @@ def plant_finetuning(
     )
 
 
+def plant_finetuning(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    epochs: int = 10,
+    photos: str | None = None,
+) -> DataFrame:
+    """Fine-tune every layer of the stored backbone under a new head, validating each epoch.
+
+    Exactly 80% of the readable, labelled training photos train, and the others validate; files
+    that cannot be read are listed in `unreadable`. All layers are saved, with the labels, in
+    `model`. The result has a row of figures per epoch.
+    """
+    folder = output_folder(spark, output, "plant_finetuning")
+    files = _labelled_files(spark, data_dir, photos, "train")
+    return _fine_tune_and_save(files, data_dir, folder, epochs)
+
+
+def _require_names(labels: list[int | str], model: str) -> None:
+    if not all(isinstance(label, str) for label in labels):
+        raise ValueError(f"{model} was trained on numbered labels, and knows no class names")
+
+
 def finetuned_species_accuracy(
     spark: SparkSession, data_dir: str, model: str | None = None, photos: str | None = None
 ) -> DataFrame:
     """Measure a fine-tuned model per species on the test photos, which fine-tuning never sees.
 
-    `model` is the folder in which either fine-tuning job saved it. Without one, the stored backbone
-    is fine-tuned first. Rare species can fail while the overall validation accuracy looks good.
+    `model` is the folder in which a fine-tuning job saved it. Without one, the stored backbone is
+    fine-tuned first. Rare species can fail while the overall validation accuracy looks good.
     """
     if model is None:
         output = output_folder(spark, None, "plant_finetuning")
         plant_finetuning(spark, data_dir, output, photos=photos)
         model = join(output, "model")
     network, labels = load_fine_tuned(spark, model, PHOTO_SIDE)
-    files = _labelled_files(spark, data_dir, photos, "test").select("label", "content")
+    if photos:
+        _require_names(labels, model)
+    by_name = any(isinstance(label, str) for label in labels)
+    files = _labelled_files(spark, data_dir, photos, "test", by_name).select("label", "content")
     scored = embed_images(files, network_predictor(spark, network))
-    species = F.get(array_literal(labels, "int"), argmax("embedding"))
+    species = F.get(array_literal(labels, dict(files.dtypes)["label"]), argmax("embedding"))
     return accuracy(scored.withColumn("prediction", species), by=["label"])
 
 
-def plant_head_training(
-    spark: SparkSession, data_dir: str, output: str | None = None, photos: str | None = None
+def finetuned_photo_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str | None = None,
+    photos: str | None = None,
+    epochs: int = 10,
 ) -> DataFrame:
-    """Train only a new last layer on the frozen backbone's embeddings, and save it in `model`.
+    """Write `predictions` that name the species in every photo, of whatever split or folder.
 
-    The backbone runs once per photo, which makes this far cheaper than fine-tuning. Photos are
-    chosen and split as in `plant_finetuning`, and each gets its `side` and a predicted species.
+    `model` is the folder of a model that was saved with class names. Without one, the stored
+    backbone is first fine-tuned on the names of the training photos' folders, and saved in `model`
+    below `output`. `probability` lists the classes in the order of their names. It depends on the
+    file's content alone, and is null if that is unreadable. Files of `photos` go by their `path`.
     """
-    folder = output_folder(spark, output, "plant_head_training")
-    backbone = stored_backbone(spark, data_dir)
-    files = _labelled_files(spark, data_dir, photos, "train")
-    embedded = embed_images(files, network_predictor(spark, backbone), batch_size=1)
+    folder = output_folder(spark, output, "finetuned_photo_predictions")
+    if model is None:
+        train = _labelled_files(spark, data_dir, photos, "train", by_name=True)
+        _fine_tune_and_save(train, data_dir, folder, epochs)
+        model = join(folder, "model")
+    network, names = load_fine_tuned(spark, model, PHOTO_SIDE)
+    _require_names(names, model)
+    if photos:
+        key, files = "path", read_images(spark, photos).toDF("path", "content")
+    else:
+        key, files = "photo_id", spread(read_input(spark, data_dir, "plant_photos"), "photo_id")
+    files = files.select(key, folder_class("path"), "content")
+    predictions = embed_images(files, network_predictor(spark, network), batch_size=1).select(
+        key,
+        "class_name",
+        F.col("embedding").isNotNull().alias("readable"),
+        softmax("embedding").alias("probability"),
+        F.get(array_literal(names, "string"), argmax("embedding")).alias("predicted_name"),
+    )
+    return replace_table(predictions, join(folder, "predictions"))
+
+
+def _train_head(
+    files: DataFrame, backbone: Callable[[], PredictFn], preset: str, folder: str
+) -> DataFrame:
+    embedded = embed_images(files, backbone, batch_size=1)
     prepared = embedded.withColumnRenamed("embedding", "features")
     with _split_readable(prepared, folder) as (split, classes):
-        head = fit_head(split.side("train"), backbone.n_outputs, classes)
-        save_weights(spark, head.network, join(folder, "model"), classes.labels)
+        width = split.rows.agg(F.max(F.size("features"))).first()[0]
+        head = fit_head(split.side("train"), width or 1, classes, NETWORK_PRESETS[preset])
+        save_weights(files.sparkSession, head.network, join(folder, "model"), classes.labels)
         predictions = materialize(head.predict(split.rows).drop("features"))
     return predictions.withColumnRenamed("id", "photo_id")
 
 
-def residual_network_embeddings(
-    spark: SparkSession, data_dir: str, weights: DataFrame, output: str | None = None
+def plant_head_training(
+    spark: SparkSession, data_dir: str, output: str | None = None, photos: str | None = None
 ) -> DataFrame:
-    """Store every readable photo's outputs from a caller's 18-layer residual network.
+    """Train only a new last layer on the frozen backbone's embeddings, and save it in `model`.
 
-    `weights` is the network's table of units, as `save_weights` writes it.
+    The backbone runs once per photo, which makes this far cheaper than fine-tuning. Photos are
+    chosen and split as in `plant_finetuning`, and each gets its `side` and a predicted species.
     """
-    network = residual_network(fetch_layers(weights), PHOTO_SIDE).astype(np.float32)
-    predictor = network_predictor(spark, network)
-    return photo_embeddings(spark, data_dir, output, predictor, batch_size=8)
+    backbone = network_predictor(spark, stored_backbone(spark, data_dir))
+    files = _labelled_files(spark, data_dir, photos, "train")
+    folder = output_folder(spark, output, "plant_head_training")
+    return _train_head(files, backbone, "transfer_head", folder)
 
 
-def residual_network_finetuning(
+def residual_head_training(
     spark: SparkSession,
     data_dir: str,
-    weights: DataFrame,
     output: str | None = None,
-    epochs: int = 10,
     photos: str | None = None,
+    onnx: str | None = None,
 ) -> DataFrame:
-    """Fine-tune a caller's 18-layer residual network on the plant photos, as `plant_finetuning`.
+    """Train a new last layer on a caller's frozen residual network, as `plant_head_training` does.
 
-    `weights` is the network's table of units, as `save_weights` writes it.
+    The network is the given `onnx` file, or else the one in the `residual_model` table.
     """
-    backbone = residual_network(fetch_layers(weights), PHOTO_SIDE)
-    return plant_finetuning(spark, data_dir, output, epochs, photos, backbone)
+    backbone = residual_network(spark, data_dir, onnx)
+    files = _labelled_files(spark, data_dir, photos, "train")
+    folder = output_folder(spark, output, "residual_head_training")
+    return _train_head(files, backbone, "residual_head", folder)
 
 
 def embedding_head_steps(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:

@@ -10,6 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+# Spark's own defaults suit narrow rows and long tasks. Give these to a session of your own, too.
+TUNING = {
+    # Pixels compress about 25-fold, so the smallest file split of 4 MB would leave cores idle.
+    "spark.sql.files.openCostInBytes": str(512 << 10),
+    # A batch of this many images still fits a core's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # A batch that fits the socket's buffers lets the JVM and Python work at the same time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+    # Training runs many short Python tasks, which TCP's delayed acknowledgements hold up.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder with the settings of the command line; master and memory come from outside."""
@@ -17,23 +29,16 @@ def session_builder(name: str) -> SparkSession.Builder:
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        # Training runs many short Python tasks, which TCP's delayed acknowledgements hold up.
-        .config("spark.python.unix.domain.socket.enabled", "true")
+        .config(map=TUNING)
     )
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those settings that the session leaves unset, and return their keys."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
-
-
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Like `set_defaults`, for the length of a `with` block."""
-    applied = set_defaults(spark, settings)
+    """Apply those settings that the session leaves unset, for the length of a `with` block."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tablelearn.arrow import to_binaries, to_lists
 from tablelearn.operators.mapping import expand_column
 from tablelearn.sources.digits import DIGITS, PIXELS, SIDE
-from tablelearn.sources.files import read_files, stream_files
+from tablelearn.sources.files import list_files, read_files, stream_files, why_passed_over
 
 SOUND = "ok"
+FILE_NAMES = "*.npz"
 ROWS_PER_PART = 2048
 
 
@@ -113,28 +114,44 @@ def labelled_digits(unpacked: DataFrame) -> DataFrame:
     return kept.withColumn("label", F.col("label").cast("int"))
 
 
-def _identified(files: DataFrame) -> DataFrame:
-    number = F.regexp_extract("file", r"(?:^|[/_ ])(-?\d+)\.npz$", 1).try_cast("long")
-    archive_id = F.coalesce(number, F.xxhash64("file"))
-    return files.select(archive_id.alias("archive_id"), F.col("file").alias("path"), "content")
+def _identified(files: DataFrame, id_pattern: str | None) -> DataFrame:
+    archive_id = F.xxhash64("file")
+    if id_pattern:
+        stated = F.regexp_extract("file", id_pattern, 1).try_cast("long")
+        archive_id = F.coalesce(stated, archive_id)
+    return files.select(archive_id.alias("archive_id"), "*").withColumnRenamed("file", "path")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, id_pattern: str | None = None) -> DataFrame:
     """The NPZ files below a folder as `archive_id`, `path` and `content`.
 
-    The id is the number that ends a file's name, as in `digits_17.npz`, or else the path's hash.
+    The id is a hash of the path below the folder. If paths hold unique ids of their own, give an
+    `id_pattern`: a regular expression whose first group finds that number.
     """
-    return _identified(read_files(spark, folder, "*.npz"))
+    return _identified(read_files(spark, folder, FILE_NAMES), id_pattern)
 
 
-def stream_archives(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """`read_archives` as a stream."""
-    return _identified(stream_files(spark, folder, "*.npz", **options))
+def stream_archives(
+    spark: SparkSession, folder: str, id_pattern: str | None = None, **options: str
+) -> DataFrame:
+    """`read_archives` as a stream, without the `unstreamed_archives`."""
+    return _identified(stream_files(spark, folder, FILE_NAMES, **options), id_pattern)
+
+
+def unstreamed_archives(
+    spark: SparkSession, folder: str, id_pattern: str | None = None
+) -> DataFrame:
+    """`archive_id`, `path` and `status` of the files that a stream takes to be unfinished."""
+    listed = list_files(spark, folder, FILE_NAMES).select("file", why_passed_over().alias("status"))
+    return _identified(listed.dropna(), id_pattern)
 
 
 def read_npz(
-    spark: SparkSession, folder: str, splits: Sequence[str] = ("train", "test")
+    spark: SparkSession,
+    folder: str,
+    splits: Sequence[str] = ("train", "test"),
+    id_pattern: str | None = None,
 ) -> DataFrame:
     """One row per image of every sound pair of arrays in a folder of NPZ files."""
-    unpacked = unpack_archives(read_archives(spark, folder).drop("path"), splits)
+    unpacked = unpack_archives(read_archives(spark, folder, id_pattern).drop("path"), splits)
     return unpacked.where(F.col("position").isNotNull()).drop("status")

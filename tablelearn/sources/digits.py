@@ -12,6 +12,7 @@ from tablelearn.functions.arrays import FULL_INK, flatten_image, from_one_hot, g
 from tablelearn.functions.validity import (
     all_between,
     example_fault,
+    has_shape,
     is_class,
     is_image,
     is_pixel_vector,
@@ -63,8 +64,10 @@ def digit_fault() -> Column:
 
 def well_formed_digits(images: DataFrame) -> DataFrame:
     """The rows with 28x28 pixels in 0..255, whose `image` becomes the flat array `pixels`."""
-    kept = images.where(is_image("image", SIDE, SIDE))
-    return kept.withColumn("pixels", flatten_image("image")).drop("image")
+    shaped = images.where(has_shape("image", SIDE, SIDE))
+    # Behind a generator, Spark flattens each image once and not anew for every test of its pixels.
+    flat = shaped.withColumn("pixels", F.explode(F.array(flatten_image("image"))))
+    return flat.drop("image").where(all_between("pixels", 0, 255))
 
 
 def usable_digits(images: DataFrame) -> DataFrame:

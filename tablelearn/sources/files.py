@@ -1,17 +1,32 @@
 """Folders of files as tables of `file` (the name below the folder) and `content`.
 
-Executors read the files. As always in Spark, empty files and names that start with a dot or an
-underscore are passed over.
+Spark's own sources pass over empty files, and over names that start with a dot or an underscore.
+Here tasks list and read the files themselves, so that every file is accounted for.
 """
 
+import posixpath
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
+from functools import reduce
+from itertools import batched
+
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.session import set_defaults
-from tablelearn.sources.tables import SCAN_DEFAULTS, file_stream_reader
-from tablelearn.storage import qualified
+from tablelearn.operators.mapping import expand_column
+from tablelearn.session import parallelism
+from tablelearn.sources.tables import file_stream_reader
+from tablelearn.storage import materialize, qualified, task_filesystem
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+ENTRY_SCHEMA = "file string, size long, is_folder boolean"
+
+ENTRIES_PER_PART = 4096
+
+# A task reads about this many bytes, where opening a file counts as some more.
+BYTES_PER_TASK = 128 << 20
+OPENING_BYTES = 16 << 10
 
 
 def file_below(spark: SparkSession, folder: str, uri_col: str) -> Column:
@@ -22,16 +37,61 @@ def file_below(spark: SparkSession, folder: str, uri_col: str) -> Column:
     return F.substr(path, F.lit(len(prefix) + 1)).alias("file")
 
 
+def why_passed_over() -> Column:
+    """Why Spark's own sources skip a row of `list_files`: 'hidden_name', 'empty' or null."""
+    hidden = F.col("file").rlike(r"(\A|/)(\.|_[^/=]*(/|\z))")
+    return F.when(hidden, "hidden_name").when(F.col("size") == 0, "empty")
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """`file` and `size` of all files below a folder that match a glob pattern.
+
+    The folders of one depth are listed in parallel, and no name passes through the application.
+    """
+    location = qualified(spark, folder)
+
+    def entries(subfolder: str) -> Iterator[Sequence]:
+        filesystem, root = task_filesystem(location)
+        listed = filesystem.get_file_info(FileSelector(posixpath.join(root, subfolder)))
+        rows = (
+            (posixpath.join(subfolder, entry.base_name), entry.size, not entry.is_file)
+            for entry in listed
+            if entry.type == FileType.Directory
+            or (entry.is_file and fnmatchcase(entry.base_name, pattern))
+        )
+        return (list(zip(*part)) for part in batched(rows, ENTRIES_PER_PART))
+
+    levels, folders = [], spark.range(0, 1, numPartitions=1).select(F.lit("").alias("file"))
+    while True:
+        levels.append(materialize(expand_column(folders, "file", entries, ENTRY_SCHEMA)))
+        folders = levels[-1].where("is_folder").select("file")
+        if not (n_folders := folders.count()):
+            return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+        folders = folders.repartition(min(n_folders, parallelism(spark)), "file")
+
+
+def with_contents(listed: DataFrame, folder: str) -> DataFrame:
+    """`file` and `content` for rows of `list_files`. Only the names are shuffled."""
+    spark = listed.sparkSession
+    filesystem, root = task_filesystem(qualified(spark, folder))
+
+    def content(file: str) -> Iterator[Sequence]:
+        with filesystem.open_input_stream(f"{root}/{file}", compression=None) as stream:
+            yield [[stream.read()]]
+
+    n_bytes = listed.agg(F.zeroifnull(F.sum(F.col("size") + OPENING_BYTES))).first()[0]
+    names = listed.select("file", F.col("file").alias("opened"))
+    dealt = names.repartition(max(parallelism(spark), n_bytes // BYTES_PER_TASK), "file")
+    return expand_column(dealt, "opened", content, "content binary")
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """All files below a folder whose names match a glob pattern."""
-    set_defaults(spark, SCAN_DEFAULTS)
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(file_below(spark, folder, "path"), "content")
+    return with_contents(list_files(spark, folder, pattern), folder)
 
 
 def stream_files(spark: SparkSession, folder: str, pattern: str = "*", **options: str) -> DataFrame:
-    """The same as a stream, which takes each file once, as it appears."""
+    """Files as a stream, which takes each once, as it appears; but see `why_passed_over`."""
     reader = file_stream_reader(spark, BINARY_FILE_SCHEMA, **options).format("binaryFile")
     files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
     return files.select(file_below(spark, folder, "path"), "content")

@@ -1,8 +1,8 @@
 """Saving and loading networks and fitted MLlib models.
 
 A network is stored as a Parquet table with one row per unit: `layer` (from 1), `unit` (from 0),
-`activation`, `bias` and `weights`. The units of a classifier's last layer may carry a `label`.
-Saving into a folder replaces the model that it held, as a whole.
+`activation`, `bias` and `weights`. The units of a classifier's last layer may carry a `label`,
+an integer or a name. Saving into a folder replaces the model that it held, as a whole.
 """
 
 from collections.abc import Sequence
@@ -11,28 +11,36 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.util import MLReadable
+from pyspark.ml import Transformer
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.arrow import to_lists, to_matrix
 from tablelearn.networks.network import LayerWeights, Network, dense_network
 from tablelearn.sources.tables import read_input, read_table
-from tablelearn.storage import VersionedFolder, join, write_bytes
+from tablelearn.storage import VersionedFolder, exists, join, write_bytes
 
 UNIT_COLUMNS = ("layer", "unit", "activation", "bias", "weights")
 
-# Bounds on what one load may fetch from the executors: at most 1 GB in double precision.
+# Bounds on any network that is trained, saved or loaded: at most 1 GB in double precision.
 MAX_UNITS = 16384
 MAX_INPUTS = 8192
+TOO_LARGE = f"a network may have {MAX_UNITS} units of {MAX_INPUTS} weights at most"
+
+
+def require_storable(network: Network) -> None:
+    """Fail if a network is too large to be loaded again."""
+    units, inputs = zip(*(layer.weights.shape for layer in network.weights()))
+    if sum(units) > MAX_UNITS or max(inputs) > MAX_INPUTS:
+        raise ValueError(TOO_LARGE)
 
 
 def _fetch_units(weights: DataFrame) -> pa.Table:
     narrow = F.when(F.size("weights") <= MAX_INPUTS, F.col("weights"))
     units = weights.withColumn("weights", narrow).limit(MAX_UNITS + 1).toArrow()
     if units.num_rows > MAX_UNITS or units["weights"].null_count:
-        raise ValueError(f"a network may have {MAX_UNITS} units of {MAX_INPUTS} weights at most")
+        raise ValueError(TOO_LARGE)
     return units
 
 
@@ -67,8 +75,9 @@ def stored_networks(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
     ]
 
 
-def unit_table(network: Network, labels: Sequence[int] | None = None) -> pa.Table:
+def unit_table(network: Network, labels: Sequence[int | str] | None = None) -> pa.Table:
     """A network as rows of units, in double precision."""
+    require_storable(network)
     layers = [
         pa.table(
             {
@@ -85,7 +94,8 @@ def unit_table(network: Network, labels: Sequence[int] | None = None) -> pa.Tabl
     if labels is None:
         return units
     unlabelled = [None] * (units.num_rows - len(labels))
-    return units.append_column("label", pa.array([*unlabelled, *labels], pa.int32()))
+    kind = pa.string() if any(isinstance(label, str) for label in labels) else pa.int32()
+    return units.append_column("label", pa.array([*unlabelled, *labels], kind))
 
 
 def write_small_table(spark: SparkSession, table: pa.Table, path: str) -> None:
@@ -96,7 +106,7 @@ def write_small_table(spark: SparkSession, table: pa.Table, path: str) -> None:
 
 
 def save_weights(
-    spark: SparkSession, network: Network, folder: str, labels: Sequence[int] | None = None
+    spark: SparkSession, network: Network, folder: str, labels: Sequence[int | str] | None = None
 ) -> None:
     """Save a network, optionally with the label that each of its outputs stands for."""
     with VersionedFolder(spark, folder).new_version() as path:
@@ -108,10 +118,12 @@ def load_weights(spark: SparkSession, folder: str) -> list[LayerWeights]:
     return fetch_layers(read_table(spark, folder))
 
 
-def load_labels(spark: SparkSession, folder: str) -> list[int]:
+def load_labels(spark: SparkSession, folder: str) -> list[int | str]:
     """The labels that were saved with a network, in the order of its outputs."""
-    outputs = read_table(spark, folder).where(F.col("label").isNotNull()).orderBy("unit")
-    return [row.label for row in outputs.select("label").take(MAX_UNITS)]
+    outputs = read_table(spark, folder).select("unit", "label").dropna().take(MAX_UNITS + 1)
+    if len(outputs) > MAX_UNITS:
+        raise ValueError(TOO_LARGE)
+    return [label for _, label in sorted(outputs)]
 
 
 def save_model(
@@ -125,8 +137,12 @@ def save_model(
         model.write().session(spark).save(path)
 
 
-def load_model(
-    spark: SparkSession, folder: str, kind: type[MLReadable] = PipelineModel
-) -> Transformer:
-    """Load the model of the given class that `save_model` last saved in a folder."""
-    return kind.read().session(spark).load(VersionedFolder(spark, folder).current_path())
+def holds_model(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder was last written by `save_model`, and not by `save_weights`."""
+    return exists(spark, join(VersionedFolder(spark, folder).current_path(), "metadata"))
+
+
+def load_model(spark: SparkSession, folder: str) -> Transformer:
+    """Load whatever kind of model or chain of stages `save_model` last saved in a folder."""
+    path = VersionedFolder(spark, folder).current_path()
+    return DefaultParamsReader.loadParamsInstance(path, spark)

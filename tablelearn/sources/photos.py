@@ -1,12 +1,18 @@
 """Photos kept as files, with one folder per class."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import array_literal
 from tablelearn.operators.images import channel_sums
 from tablelearn.operators.ranking import rank_by
-from tablelearn.sources.files import file_below, read_files
+from tablelearn.sources.files import (
+    file_below,
+    list_files,
+    read_files,
+    why_passed_over,
+    with_contents,
+)
 from tablelearn.storage import materialize
 
 # Up to this many class names are looked up in the plan itself; more are numbered by a join.
@@ -15,6 +21,9 @@ MAX_INLINE_CLASSES = 1024
 # That join spreads the photos of a class over up to this many tasks, as one class may hold most.
 CLASS_SALTS = 256
 
+# Files with these endings are decoded by Spark's image source.
+JVM_FORMATS = ("jpg", "jpeg", "bmp", "gif", "JPG", "JPEG", "BMP", "GIF")
+
 
 def _numbered_by_join(named: DataFrame, names: DataFrame, path_col: str) -> DataFrame:
     in_order = names.orderBy("class_name").withColumn("order", F.monotonically_increasing_id())
@@ -27,28 +36,53 @@ def _numbered_by_join(named: DataFrame, names: DataFrame, path_col: str) -> Data
     )
 
 
-def with_folder_classes(df: DataFrame, path_col: str) -> DataFrame:
-    """Add the parent folder as `class_name`, and its rank in code point order as `class_index`."""
-    named = df.withColumn("class_name", F.try_element_at(F.split(path_col, "/"), F.lit(-2)))
-    names = named.select("class_name").dropna().distinct()
+def folder_class(path_col: str) -> Column:
+    """`class_name`: the name of the folder that a file lies in; null if it lies in none."""
+    return F.try_element_at(F.split(path_col, "/"), F.lit(-2)).alias("class_name")
+
+
+def with_folder_classes(
+    df: DataFrame, path_col: str, fit_on: DataFrame | None = None
+) -> DataFrame:
+    """Add the `folder_class`, and as `class_index` its rank in code point order.
+
+    Ranks are among the classes in `fit_on`, or else in `df`. Any other class gets null.
+    """
+    named = df.withColumn("class_name", folder_class(path_col))
+    names = (df if fit_on is None else fit_on).select(folder_class(path_col)).dropna().distinct()
     few = names.take(MAX_INLINE_CLASSES + 1)
     if len(few) > MAX_INLINE_CLASSES:
         return _numbered_by_join(named, names, path_col)
     ordered = array_literal(sorted(row.class_name for row in few), "string")
-    index = F.array_position(ordered, F.col("class_name")) - 1
+    index = F.nullifzero(F.array_position(ordered, F.col("class_name"))) - 1
     return named.withColumn("class_index", index.cast("int"))
 
 
-def read_images(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below a folder: `file`, `image`, `class_name` and `class_index`.
+def read_images(
+    spark: SparkSession,
+    folder: str,
+    split: str | None = None,
+    jvm_formats: tuple[str, ...] = JVM_FORMATS,
+) -> DataFrame:
+    """One row per file below a folder, or below its subfolder `split`: `file` and `image`.
 
-    Spark's image source does the decoding, so files may be JPEG, PNG, BMP or GIF. The operators in
-    `operators.images` take the `image` column, and give nulls where a file could not be read.
+    The operators in `operators.images` take the `image` column, and give nulls where a file cannot
+    be read. PNG files are read whatever their names. Those that end in one of the `jvm_formats` are
+    decoded by Spark's image source, which cannot open names that start with a dot or an underscore.
     """
-    images = spark.read.format("image").load(folder, recursiveFileLookup=True)
-    # Names come from the file listing, so that numbering the classes decodes nothing.
-    files = images.select(file_below(spark, folder, "_metadata.file_path"), "image")
-    return with_folder_classes(files, "file")
+    chosen = F.col("file").startswith(f"{split}/" if split else "")
+    listed = list_files(spark, folder).where(chosen)
+    for_jvm = F.substring_index("file", ".", -1).isin(*jvm_formats) & why_passed_over().isNull()
+    sizes = "height", "width", "nChannels"
+    undecoded = F.struct(*(F.lit(0).alias(name) for name in sizes), F.col("content").alias("data"))
+    images = with_contents(listed.where(~for_jvm), folder).select("file", undecoded.alias("image"))
+    if listed.where(for_jvm).isEmpty():
+        return images
+    names = "*.{" + ",".join(jvm_formats) + "}"
+    others = spark.read.format("image").load(folder, recursiveFileLookup=True, pathGlobFilter=names)
+    decoded = F.col("image").dropFields("origin", "mode")
+    others = others.select(file_below(spark, folder, "_metadata.file_path"), decoded)
+    return images.union(others.where(chosen))
 
 
 def audit_photos(catalog: DataFrame, folder: str, file_col: str = "path") -> DataFrame:

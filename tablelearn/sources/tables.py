@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tablelearn.session import parallelism, set_defaults
+from tablelearn.session import parallelism
 from tablelearn.storage import VersionedFolder, join
 
 # The wide digit table holds a one-hot label in its first ten value columns, then the pixels.
@@ -39,25 +39,13 @@ SCHEMAS = {
         "model_name string, layer int, unit int, activation string, bias float, "
         "weights array<float>"
     ),
+    "residual_model": "path string, content binary",
     "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
-# Spark's own defaults suit narrow rows. These apply wherever the session leaves them unset.
-SCAN_DEFAULTS = {
-    # Pixels compress about 25-fold, so the smallest file split of 4 MB would leave cores idle.
-    "spark.sql.files.openCostInBytes": str(512 << 10),
-    # A batch of this many images still fits a core's cache.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # A batch that fits the socket's buffers lets the JVM and Python work at the same time.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
-}
-
 # A stream works off a backlog in micro-batches of this size, so that a stop costs little.
 BATCH_BYTES_PER_CORE = 256 << 20
 
-# The stream options that take a backlog of any size as one micro-batch instead.
-WHOLE_BACKLOG = {"maxBytesPerTrigger": str(1 << 60)}
-
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies: a Parquet file, or a folder of them."""
@@ -66,15 +54,11 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    set_defaults(spark, SCAN_DEFAULTS)
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def file_stream_reader(spark: SparkSession, schema: str, **options: str) -> DataStreamReader:
     """A reader for files that keep arriving; `options` take precedence over its own."""
-    # Spark would otherwise start a task for every new file, just to look up its size.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
-    set_defaults(spark, SCAN_DEFAULTS | listing)
     defaults = {
         "maxBytesPerTrigger": str(parallelism(spark) * BATCH_BYTES_PER_CORE),
         # Spark would otherwise ignore a file that is dated a week before the newest one seen.

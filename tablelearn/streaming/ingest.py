@@ -3,15 +3,27 @@
 Both tables hold `pixels` as a binary of one byte per pixel, the form that trainers read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.pixels import pixel_bytes, pixel_sum
 from tablelearn.session import cached
-from tablelearn.sources.archives import SOUND, labelled_digits, unpack_archives
+from tablelearn.sources.archives import (
+    SOUND,
+    labelled_digits,
+    stream_archives,
+    unpack_archives,
+    unstreamed_archives,
+)
 from tablelearn.sources.digits import is_usable_record
-from tablelearn.storage import join
-from tablelearn.streaming.sinks import Upsert, append_batch, drain_batches, read_appended
+from tablelearn.storage import join, materialize
+from tablelearn.streaming.sinks import (
+    Upsert,
+    append_batch,
+    append_missing,
+    drain_batches,
+    read_appended,
+)
 
 # The version sent last wins, where no time of sending counts as earliest. Ties go to the earliest
 # arrival, the lowest label and the lowest pixel sum, so the order of reading does not matter.
@@ -41,23 +53,41 @@ def _training_examples(unpacked: DataFrame) -> DataFrame:
     return labelled_digits(unpacked).select("archive_id", "position", "label", "pixels")
 
 
-def _rejections(unpacked: DataFrame) -> DataFrame:
-    return unpacked.where(F.col("status") != SOUND).drop("split", "position", "label", "pixels")
+def _repeats(sound: DataFrame, taken: DataFrame) -> DataFrame:
+    """The files whose `archive_id` is taken already, or is also that of an earlier `path`."""
+    firsts = sound.groupBy("archive_id").agg(F.min("path").alias("path"))
+    new = firsts.join(taken.select("archive_id").distinct(), "archive_id", "left_anti")
+    return sound.join(new, "path", "left_anti").withColumn("status", F.lit("repeated_id"))
 
 
-def ingest_archives(files: DataFrame, folder: str) -> DataFrame:
-    """Append the labelled training digits of a stream of `archive_id` and `content` to `examples`.
+def ingest_archives(
+    spark: SparkSession, landing: str, folder: str, id_pattern: str | None = None
+) -> DataFrame:
+    """Append the labelled training digits of the new NPZ files in `landing` to `examples`.
 
-    Each id is taken once, even if its file comes again under another name. Files without a sound
-    pair of training arrays are listed in `rejected`, with the reason.
+    Each path is taken once, and so is each id that an `id_pattern` finds. Every file that is not
+    taken is listed in `rejected`, with its `status`: a fault that `check_archives` names, 'empty',
+    'hidden_name' for a name that starts with a dot or an underscore, or 'repeated_id'.
     """
     examples, rejected = join(folder, "examples"), join(folder, "rejected")
+    files = stream_archives(spark, landing, id_pattern)
+    unpacked = unpack_archives(files, ["train"], as_bytes=True)
+    schema = _training_examples(unpacked).schema
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            append_batch(_training_examples(batch), batch_id, examples)
-            append_batch(_rejections(batch), batch_id, rejected)
+        with cached(batch) as accepted:
+            verdicts = batch.where(F.zeroifnull("position") == 0)
+            verdicts, sound = verdicts.select("archive_id", "path", "status"), batch.status == SOUND
+            refused = verdicts.where(~sound)
+            if id_pattern:
+                taken = read_appended(batch.sparkSession, examples, schema)
+                repeats = materialize(_repeats(verdicts.where(sound), taken))
+                accepted = batch.join(repeats.select("path"), "path", "left_anti")
+                refused = refused.unionByName(repeats)
+            # Examples come last, so that a replayed batch never finds its own ids taken.
+            append_batch(refused, batch_id, rejected)
+            append_batch(_training_examples(accepted), batch_id, examples)
 
-    unpacked = unpack_archives(files.dropDuplicates(["archive_id"]), ["train"], as_bytes=True)
     drain_batches(unpacked, absorb, folder)
-    return read_appended(files.sparkSession, examples, _training_examples(unpacked).schema)
+    append_missing(unstreamed_archives(spark, landing, id_pattern), rejected)
+    return read_appended(spark, examples, schema)

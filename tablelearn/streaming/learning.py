@@ -1,11 +1,13 @@
 """Training a network from a stream of examples.
 
-Spark hands a micro-batch over again if a stop interrupted it. Each snapshot therefore notes how far
-into which batch it reaches, and training carries on from exactly there.
+Arriving examples are stored in `examples`, a bounded micro-batch at a time. Each snapshot notes how
+far into which batch it reaches, so training carries on from exactly there after a stop.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass, field, replace
 from datetime import date
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -14,15 +16,18 @@ from pyspark.sql import functions as F
 
 from tablelearn.networks.adam import DEFAULT_RATE
 from tablelearn.networks.network import Network
+from tablelearn.session import cached
 from tablelearn.sources.models import save_weights
-from tablelearn.storage import join
-from tablelearn.streaming.sinks import drain_batches
-from tablelearn.training.examples import held_by
+from tablelearn.storage import VersionedFolder, join, names_in
+from tablelearn.streaming.sinks import append_batch, batch_of, drain_batches, read_appended
+from tablelearn.training.examples import HeldExamples, single_pass
 from tablelearn.training.passes import Tally
-from tablelearn.training.recipes import Recipe, train_epochs
+from tablelearn.training.recipes import Recipe
 from tablelearn.training.snapshots import Snapshot, SnapshotStore
 from tablelearn.training.synchronous import TrainingState, mean_gradient
 
+DAY_FOLDER = "of_day"
+
 
 class FedNetwork(NamedTuple):
     """A network, and how many examples it was trained on, repeats included."""
@@ -31,27 +36,69 @@ class FedNetwork(NamedTuple):
     n_fed: int
 
 
+class _Course(NamedTuple):
+    """Training that has come through `epoch` over all micro-batches up to `batch`."""
+
+    state: TrainingState
+    n_fed: int = 0
+    batch: int = -1
+    epoch: int = 1
+
+    def continued(self, shards: HeldExamples, recipe: Recipe, batch: int, epoch: int) -> "_Course":
+        state, met = recipe.train_shards(self.state, shards, [epoch])
+        return _Course(state, self.n_fed + met.n_rows, batch, epoch)
+
+    def save(self, store: SnapshotStore) -> None:
+        snapshot = Snapshot.of(self.state, {"course": self[1:]})
+        store.save(snapshot, f"batch{self.batch}-epoch{self.epoch}")
+
+    @classmethod
+    def latest(cls, store: SnapshotStore) -> "_Course | None":
+        snapshot = store.latest()
+        return snapshot and cls(snapshot.training_state(), *snapshot.notes["course"])
+
+
+def _replayed(online: _Course, feed: DataFrame, recipe: Recipe, store: SnapshotStore) -> _Course:
+    """Add the remaining epochs to the first one, each as a pass over the whole feed."""
+    saved = _Course.latest(store)
+    course = saved if saved and saved.batch == online.batch else online
+    if course.epoch >= recipe.epochs or not course.n_fed:
+        return course
+    with recipe.held_shards(feed) as shards:
+        for epoch in range(course.epoch + 1, recipe.epochs + 1):
+            course = course.continued(shards, recipe, online.batch, epoch)
+            course.save(store)
+    return course
+
+
 def fit_stream(examples: DataFrame, start: Network, recipe: Recipe, folder: str) -> FedNetwork:
-    """Train on whatever arrives, feeding it `recipe.epochs` times over, until the stream is dry.
+    """Train on examples as they arrive, and replay the whole feed once the stream is dry.
 
-    The state is saved in `state` after every epoch, and the final network in `model`.
+    Arrivals are the first of `recipe.epochs`, and one optimizer lasts through all of them. A later
+    run adds its arrivals to that first epoch and replays from there, so every example counts
+    equally often, whenever it came. Snapshots are in `state` and `replay`, the outcome in `model`.
     """
-    spark = examples.sparkSession
+    if recipe.epochs < 1:
+        raise ValueError("a stream is fed at least once")
+    spark, arrived = examples.sparkSession, join(folder, "examples")
     store = SnapshotStore(spark, join(folder, "state"))
-    latest = store.latest() or Snapshot(start, {}, {"batch": -1, "epoch": 0, "n_fed": 0})
+    online = _Course.latest(store) or _Course(TrainingState.start(start.astype(recipe.precision)))
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        nonlocal latest
-        first_epoch = latest.notes["epoch"] + 1 if batch_id == latest.notes["batch"] else 1
-        each_epoch = replace(recipe, epochs_per_merge=1)
-        for epoch, network, met, _ in train_epochs(latest.network, batch, each_epoch, first_epoch):
-            n_fed = latest.notes["n_fed"] + met.n_rows
-            latest = Snapshot(network, {}, {"batch": batch_id, "epoch": epoch, "n_fed": n_fed})
-            store.save(latest, f"batch{batch_id}-epoch{epoch}")
+        nonlocal online
+        if batch_id <= online.batch:
+            return
+        with cached(batch):
+            append_batch(batch, batch_id, arrived)
+            with recipe.held_shards(batch) as shards:
+                online = online.continued(shards, recipe, batch_id, 1)
+        online.save(store)
 
     drain_batches(examples, learn, folder)
-    save_weights(spark, latest.network, join(folder, "model"))
-    return FedNetwork(latest.network.astype(np.float64), latest.notes["n_fed"])
+    feed = read_appended(spark, arrived, examples.schema)
+    final = _replayed(online, feed, recipe, SnapshotStore(spark, join(folder, "replay")))
+    save_weights(spark, final.state.network, join(folder, "model"))
+    return FedNetwork(final.state.network.astype(np.float64), final.n_fed)
 
 
 class DailyUpdate(NamedTuple):
@@ -116,43 +163,66 @@ class _Ledger:
         )
 
 
+def _folders_by_day(arrived: VersionedFolder, after: int, until: int) -> dict[date, list[str]]:
+    """Where the examples of each day lie, for a range of micro-batches."""
+    folders = defaultdict(list)
+    for version in takewhile(lambda version: batch_of(version) > after, arrived.newest_first()):
+        for name in names_in(arrived.spark, version.path) if batch_of(version) <= until else []:
+            column, _, day = name.partition("=")
+            if column == DAY_FOLDER:
+                folders[date.fromisoformat(day)].append(join(version.path, name))
+    return folders
+
+
 def update_daily(
     examples: DataFrame, start: Network, folder: str, rate: float = DEFAULT_RATE
 ) -> list[DailyUpdate]:
-    """Make one synchronous update per `day` of a stream whose days never go back.
+    """Make one synchronous update per `day` of a stream. Days must not be null.
 
-    A day's gradient is summed over however many batches bring its rows, and is applied when a
-    later day shows up. When the stream is dry the open day is applied too, and the outcome is saved
-    in `final_state` and `model`. That day stays open in `state`, so a later run may add to it.
+    The stream is stored by day, in whatever order it comes, and each new day is then read once. A
+    day's update is made when a later day shows up. When the stream is dry the open day is applied
+    too, and the outcome is saved in `final_state` and `model`. That day stays open in `state`, so a
+    later run may add to it. Rows of a day that an earlier run has closed are set aside in `late`.
     """
     spark = examples.sparkSession
+    arrived = VersionedFolder(spark, join(folder, "examples"))
     store = SnapshotStore(spark, join(folder, "state"))
     if saved := store.latest():
         ledger = _Ledger.restore(saved)
     else:
         ledger = _Ledger(TrainingState.start(start), np.zeros_like(start.parameters))
 
-    def learn(batch: DataFrame, batch_id: int) -> None:
-        nonlocal ledger
-        if batch_id <= ledger.finished_batch:
-            return
-        with held_by(batch, "day") as rows:
-            days = sorted(row.day for row in rows.rows.select("day").distinct().collect())
-            if batch_id == ledger.started_batch:
-                # The batch was cut off: skip the days whose updates it had already saved.
-                days = [day for day in days if day > ledger.updates[-1].day]
-            elif days and ledger.open_day and days[0] < ledger.open_day:
-                raise ValueError(f"rows of {days[0]} came after those of {ledger.open_day}")
-            for day in days:
-                if ledger.open_day not in (None, day):
-                    ledger = replace(ledger, started_batch=batch_id).closed(rate)
-                    store.save(ledger.snapshot(), f"step{len(ledger.updates)}")
-                of_day = rows.where(F.col("day") == day)
-                ledger = ledger.with_rows(day, *mean_gradient(ledger.state.network, of_day))
+    def land(batch: DataFrame, batch_id: int) -> None:
+        by_day = batch.withColumn(DAY_FOLDER, F.col("day"))
+        append_batch(by_day, batch_id, arrived.path, [DAY_FOLDER])
+
+    def read(paths: list[str]) -> DataFrame:
+        return spark.read.schema(examples.schema).parquet(*paths)
+
+    def caught_up(ledger: _Ledger, batch_id: int) -> _Ledger:
+        folders = _folders_by_day(arrived, ledger.finished_batch, batch_id)
+        days = sorted(folders)
+        if batch_id == ledger.started_batch:
+            # The run was cut off: skip the days whose updates it had already saved.
+            days = [day for day in days if day > ledger.updates[-1].day]
+        elif late := [day for day in days if ledger.open_day and day < ledger.open_day]:
+            paths = [path for day in late for path in folders[day]]
+            append_batch(read(paths), batch_id, join(folder, "late"))
+            days = days[len(late) :]
+        for day in days:
+            if ledger.open_day not in (None, day):
+                ledger = replace(ledger, started_batch=batch_id).closed(rate)
+                store.save(ledger.snapshot(), f"step{len(ledger.updates)}")
+            of_day = single_pass(read(folders[day]))
+            ledger = ledger.with_rows(day, *mean_gradient(ledger.state.network, of_day))
         ledger = replace(ledger, finished_batch=batch_id)
         store.save(ledger.snapshot(), f"batch{batch_id}")
+        return ledger
 
-    drain_batches(examples, learn, folder)
+    drain_batches(examples, land, folder)
+    for batch_id in (ledger.started_batch, batch_of(arrived.newest())):
+        if batch_id > ledger.finished_batch:
+            ledger = caught_up(ledger, batch_id)
     final = ledger.closed(rate)
     SnapshotStore(spark, join(folder, "final_state")).save(final.snapshot(), "")
     save_weights(spark, final.state.network, join(folder, "model"))

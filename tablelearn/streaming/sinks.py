@@ -23,6 +23,8 @@ def drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # Spark would otherwise start a task for every new file, just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
     }
     if is_local(spark):
         # Streams do not merge small partitions, and 200 state stores would swamp one machine.
@@ -30,10 +32,10 @@ def drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     writer = writer.option("checkpointLocation", join(folder, "checkpoint"))
     with temporary_defaults(spark, defaults):
         query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def drain_batches(
@@ -43,10 +45,14 @@ def drain_batches(
     drain(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), folder)
 
 
+def batch_of(version: Version | None) -> int:
+    """The micro-batch up to which a stored version reaches; -1 without a version."""
+    return int(version.tag.rpartition("batch")[2]) if version else -1
+
+
 def _is_stored(batch: DataFrame, batch_id: int, versions: VersionedFolder) -> bool:
     """Whether a batch is the replay of one that the folder holds already."""
-    newest = versions.newest()
-    if newest is None or int(newest.tag.rpartition("batch")[2]) < batch_id:
+    if batch_of(versions.newest()) < batch_id:
         return False
     # Stateful operators upstream commit their state only if the batch is computed.
     batch.write.format("noop").mode("append").save()
@@ -62,12 +68,23 @@ def _scan(spark: SparkSession, parts: Sequence[Version], schema: StructType | No
     return spark.createDataFrame([], schema)
 
 
-def append_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
+def append_batch(
+    batch: DataFrame, batch_id: int, folder: str, partition_by: Sequence[str] = ()
+) -> None:
     """Add a micro-batch to a table as one more Parquet folder; a replayed batch adds nothing."""
     versions = VersionedFolder(batch.sparkSession, folder)
     if not _is_stored(batch, batch_id, versions):
         with versions.new_version(f"batch{batch_id}") as path:
-            batch.write.parquet(path)
+            batch.write.partitionBy(*partition_by).parquet(path)
+
+
+def append_missing(rows: DataFrame, folder: str) -> None:
+    """Between two micro-batches, add to an appended table those of the rows that it lacks."""
+    missing = rows.subtract(read_appended(rows.sparkSession, folder, rows.schema))
+    if not missing.isEmpty():
+        versions = VersionedFolder(rows.sparkSession, folder)
+        with versions.new_version(f"after-batch{batch_of(versions.newest())}") as path:
+            missing.write.parquet(path)
 
 
 def read_appended(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:

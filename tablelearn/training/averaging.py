@@ -1,8 +1,8 @@
 """Small-batch training at scale, by model averaging (Zinkevich et al., 2010).
 
-The examples are dealt into shards of bounded size, once. In a pass every shard trains its own copy
-of the network with a fresh Adam, and the copies are averaged by row count. A pass is one Spark job
-however many updates it holds.
+The examples are dealt into shards of a fixed size, once, so more data only means more shards. In a
+pass every shard trains its own copy of the network and of the optimizer, and both are then averaged
+by row count. A pass is one Spark job however many updates it holds.
 """
 
 import math
@@ -24,16 +24,12 @@ from tablelearn.operators.ranking import rank_by
 from tablelearn.session import parallelism
 from tablelearn.training.examples import Batch, HeldExamples
 from tablelearn.training.passes import Tally, run_pass
+from tablelearn.training.synchronous import TrainingState
 
 # A task works through the shards of its partition, and holds one in memory at a time.
-MAX_SHARD_BYTES = 64 << 20
 PARTITION_BYTES = 512 << 20
 PARTITION_ROWS = 1 << 19
 
-# An open batch size aims at this many updates per shard and epoch, within these limits.
-UPDATES_PER_EPOCH = 16
-MIN_BATCH_SIZE, MAX_BATCH_SIZE = 32, 256
-
 
 def _arranged(examples: DataFrame, shard: Column, shards: int, min_partitions: int) -> DataFrame:
     """Examples with a `shard` number, each shard in one partition and in id order."""
@@ -46,22 +42,12 @@ def _arranged(examples: DataFrame, shard: Column, shards: int, min_partitions: i
     )
 
 
-def shard_count(n_rows: int, n_bytes: int, base_rows: int) -> int:
-    """How many shards to train, whatever the size of the cluster.
-
-    More shards give more parallelism, and longer shards more updates in a row. Starting from one
-    shard of `base_rows`, both therefore grow with the root of the data until shards are full.
-    """
-    balanced = 2 ** round(math.log2(max(1, n_rows / base_rows)) / 2)
-    return max(balanced, math.ceil(n_bytes / MAX_SHARD_BYTES))
-
-
-def random_shards(examples: DataFrame, base_rows: int, seed: int) -> DataFrame:
-    """Deal the examples into `shard_count` shards at random. They are read twice."""
+def random_shards(examples: DataFrame, rows_per_shard: int, seed: int) -> DataFrame:
+    """Deal the examples at random into shards of up to about a given size. They are read twice."""
     packed = isinstance(examples.schema["features"].dataType, BinaryType)
     row_bytes = F.length("features") if packed else F.size("features") * 8
     n_rows, n_bytes = examples.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
-    shards = shard_count(n_rows, n_bytes, base_rows)
+    shards = math.ceil(n_rows / rows_per_shard)
     shard = uniform_index(shards, seed, "shard", "id")
     return _arranged(examples, shard, shards, n_bytes // PARTITION_BYTES)
 
@@ -74,10 +60,6 @@ def ordered_shards(examples: DataFrame, rows_per_shard: int) -> DataFrame:
     return _arranged(ranking.numbered(), shard, shards, ranking.total // PARTITION_ROWS)
 
 
-def _fitting_batch_size(shard_rows: int) -> int:
-    return min(MAX_BATCH_SIZE, max(MIN_BATCH_SIZE, math.ceil(shard_rows / UPDATES_PER_EPOCH)))
-
-
 def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Batch]:
     """Regroup a partition's Arrow batches, which may end anywhere, into its shards."""
 
@@ -91,63 +73,41 @@ def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Batch]:
         yield Batch.of(pa.concat_batches(list(parts)))
 
 
-def _with_fresh_statistics(network: Network, shards: HeldExamples) -> Network:
-    """Measure the means and variances of batch normalization anew, over all examples.
-
-    Those that the shards met belong to their own weights, and can fit the averaged ones so badly
-    that scoring falls to chance. Izmailov et al. (2018) take the same step after averaging.
-    """
-    positions = network.statistics()
-    if not positions.size:
-        return network
-
-    def task(local: Network, batches: Iterator[pa.RecordBatch]):
-        for ids, features, _ in _whole_shards(batches):
-            keys = example_keys(ids, seed=0, counter=0)
-            for rows in np.array_split(np.argsort(keys), max(1, len(ids) // MIN_BATCH_SIZE)):
-                yield Tally(n_rows=len(rows)), local.measure(features[rows], keys[rows])
-
-    parameters = network.parameters.copy()
-    _, parameters[positions] = run_pass(network, shards, task, positions.size)
-    return network.with_parameters(parameters)
-
-
 def average_shards(
-    network: Network,
+    state: TrainingState,
     shards: HeldExamples,
-    batch_size: int | None,
+    batch_size: int,
     epochs: Sequence[int] = (1,),
     loss: Loss = softmax_cross_entropy,
     rate: float = DEFAULT_RATE,
     seed: int = 0,
     shuffle: bool = True,
-) -> tuple[Network, Tally]:
-    """Let every shard train through the numbered `epochs`, and average the resulting networks.
+) -> tuple[TrainingState, Tally]:
+    """Let every shard train through the numbered `epochs`, and average the resulting states.
 
-    Without a `batch_size`, each shard picks one to suit its length. The tally is that of the last
-    epoch, and its loss is the mean of batch means.
+    The tally is that of the last epoch, and its loss is the mean of batch means.
     """
+    network, optimizer = state
 
     def train_shard(start: Network, shard: Batch) -> tuple[Tally, np.ndarray]:
-        local = start.with_parameters(start.parameters.copy())
-        adam = Adam.fresh(local.parameters)
-        size = batch_size or _fitting_batch_size(len(shard.ids))
+        local, adam = start.with_parameters(start.parameters.copy()), optimizer.copy()
         for epoch in epochs:
             keys = example_keys(shard.ids, seed, epoch)
             order = np.argsort(keys) if shuffle else np.arange(len(keys))
             met = Tally()
-            for rows in np.split(order, range(size, len(order), size)):
+            for rows in np.split(order, range(batch_size, len(order), batch_size)):
                 features, labels = shard.features[rows], shard.labels[rows]
                 gradient, result = local.backpropagate(features, labels, loss, keys[rows])
                 adam.update(local.parameters, gradient, rate)
                 met = met.plus(Tally.of(result, 1 / len(rows)))
-        return met, local.parameters
+        return met, np.concatenate([local.parameters, adam.first, adam.second, [adam.steps]])
 
     def task(start: Network, batches: Iterator[pa.RecordBatch]):
         return (train_shard(start, shard) for shard in _whole_shards(batches))
 
-    tally, average = run_pass(network, shards, task, network.parameters.size)
+    tally, average = run_pass(network, shards, task, 3 * network.parameters.size + 1)
     if not tally.n_rows:
-        return network, tally
-    averaged = network.with_parameters(average.astype(network.parameters.dtype))
-    return _with_fresh_statistics(averaged, shards), tally
+        return state, tally
+    parameters, *moments = average[:-1].astype(network.parameters.dtype).reshape(3, -1)
+    adam = Adam(*moments, round(average[-1]))
+    return TrainingState(network.with_parameters(parameters), adam), tally

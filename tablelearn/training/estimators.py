@@ -1,4 +1,7 @@
-"""Networks as `pyspark.ml` stages, to be chained, tuned and saved like any other estimator."""
+"""Networks as `pyspark.ml` stages, to be chained, tuned and saved like any other estimator.
+
+Features are arrays or vectors, or a binary of 0..255 pixels that stands for features in [0, 1].
+"""
 
 from dataclasses import replace
 
@@ -16,6 +19,7 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tablelearn.functions.scores import argmax, softmax
 from tablelearn.networks.losses import squared_error
@@ -34,6 +38,7 @@ RECIPE_FIELDS = {
     "epochs": "epochs",
     "stepsPerEpoch": "steps_per_epoch",
     "batchSize": "batch_size",
+    "rowsPerShard": "rows_per_shard",
     "epochsPerMerge": "epochs_per_merge",
     "seed": "seed",
 }
@@ -43,6 +48,10 @@ def _param(name: str, doc: str, converter) -> Param:
     return Param(Params._dummy(), name, doc, converter)
 
 
+def _holds_pixels(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, BinaryType)
+
+
 def _width(examples: DataFrame) -> int:
     first = examples.select("features").dropna().first()
     if first is None:
@@ -69,8 +78,12 @@ class NetworkModel(Model, HasFeaturesCol, HasPredictionCol, MLReadable, MLWritab
         self._set(**params)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        features = checked_features(self.network, feature_array(dataset, self.getFeaturesCol()))
-        outputs = network_outputs(dataset.sparkSession, self.network, features)
+        network, features = self.network, feature_array(dataset, self.getFeaturesCol())
+        if _holds_pixels(dataset, self.getFeaturesCol()):
+            network = network.on_pixels()
+        else:
+            features = checked_features(network, features)
+        outputs = network_outputs(dataset.sparkSession, network, features)
         if not self.getOrDefault(self.classifies):
             return dataset.withColumn(self.getPredictionCol(), outputs[0])
         prediction = argmax("_logits").cast("double")
@@ -117,6 +130,7 @@ class _NetworkEstimator(
     epochs = _param("epochs", "passes over the examples", TypeConverters.toInt)
     stepsPerEpoch = _param("stepsPerEpoch", "synchronous steps per epoch", TypeConverters.toInt)
     batchSize = _param("batchSize", "examples per update within a shard", TypeConverters.toInt)
+    rowsPerShard = _param("rowsPerShard", "examples per shard", TypeConverters.toInt)
     epochsPerMerge = _param("epochsPerMerge", "epochs between averagings", TypeConverters.toInt)
     seed = _param("seed", "seed of the weights, batches and dropout", TypeConverters.toInt)
 
@@ -139,12 +153,14 @@ class _NetworkEstimator(
         recipe = replace(self._default_recipe, **chosen)
         identity = F.xxhash64(*self.getOrDefault(self.idCols))
         features = feature_array(dataset, self.getFeaturesCol())
-        if recipe.precision is np.float32:
+        packed = _holds_pixels(dataset, self.getFeaturesCol())
+        if recipe.precision is np.float32 and not packed:
             features = features.cast("array<float>")
         examples = example_table(dataset, identity, features, self.getLabelCol())
         width = self.getOrDefault(self.numFeatures) or _width(examples)
         start = recipe.new_network(width, self._n_outputs(examples))
-        network = train_network(start, examples, recipe)
+        trained = train_network(start.on_pixels() if packed else start, examples, recipe)
+        network = dense_network(trained.weights())
         return self._copyValues(NetworkModel(network, classifies=recipe.loss is not squared_error))
 
 

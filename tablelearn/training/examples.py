@@ -5,7 +5,7 @@ as bytes, an eighth of their size as doubles, and are scaled by the network's fi
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -66,11 +66,6 @@ def held(examples: DataFrame) -> Iterator[HeldExamples]:
         yield HeldExamples(rows, partition_count(rows))
 
 
-def held_by(examples: DataFrame, column: str) -> AbstractContextManager[HeldExamples]:
-    """Like `held`, with each partition ordered so that a filter on `column` skips most of it."""
-    return held(examples.sortWithinPartitions(column))
-
-
 @contextmanager
 def held_arranged(
     examples: DataFrame, arrange: Callable[[DataFrame], DataFrame]

@@ -1,7 +1,8 @@
 """Named training settings, and the loop that trains a network by them."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -14,9 +15,8 @@ from tablelearn.networks.adam import DEFAULT_RATE
 from tablelearn.networks.losses import Loss, softmax_cross_entropy, squared_error
 from tablelearn.networks.network import Network, random_network
 from tablelearn.operators.batches import shuffled_equal_batches
-from tablelearn.session import cached
 from tablelearn.training.averaging import average_shards, random_shards
-from tablelearn.training.examples import held, held_arranged, held_by
+from tablelearn.training.examples import HeldExamples, held, held_arranged
 from tablelearn.training.passes import Tally, evaluate
 from tablelearn.training.synchronous import TrainingState, train_on_batches
 
@@ -28,8 +28,9 @@ class Recipe:
     """How to build and train a ReLU network with Adam.
 
     With `steps_per_epoch`, training is synchronous and each step takes that share of the rows.
-    Without it, shards train in batches of `batch_size` (None picks one) and are averaged after
-    every `epochs_per_merge` epochs; `base_shard_rows` is explained at `averaging.shard_count`.
+    Without it, shards of `rows_per_shard` examples train in batches of `batch_size`, and are
+    averaged after every `epochs_per_merge` epochs. Longer shards make more updates in a row, and
+    shorter ones give more tasks. No setting depends on the size of the data or of the cluster.
     """
 
     hidden: tuple[int, ...] = (128,)
@@ -37,9 +38,9 @@ class Recipe:
     rate: float = DEFAULT_RATE
     epochs: int = 10
     steps_per_epoch: int | None = None
-    batch_size: int | None = None
+    batch_size: int = 32
+    rows_per_shard: int = 512
     epochs_per_merge: int = 1
-    base_shard_rows: int = 128
     loss: Loss = softmax_cross_entropy
     precision: type = np.float32
     seed: int = 0
@@ -48,26 +49,46 @@ class Recipe:
         """A network of this recipe's shape with random weights."""
         return random_network((n_inputs, *self.hidden, n_outputs), self.dropout, self.seed)
 
+    def held_shards(self, examples: DataFrame) -> AbstractContextManager[HeldExamples]:
+        """The examples dealt into this recipe's shards, for the length of a `with` block."""
+        deal = partial(random_shards, rows_per_shard=self.rows_per_shard, seed=self.seed)
+        return held_arranged(examples, deal)
+
+    def train_shards(
+        self, state: TrainingState, shards: HeldExamples, epochs: Sequence[int]
+    ) -> tuple[TrainingState, Tally]:
+        """`average_shards` with this recipe's settings."""
+        settings = self.loss, self.rate, self.seed
+        return average_shards(state, shards, self.batch_size, epochs, *settings)
+
 
 # Layer sizes and training settings of the digit, regression and transfer-learning jobs.
 NETWORK_PRESETS = {
     "mlp_deep": Recipe(hidden=(256, 256), epochs=20, epochs_per_merge=4),
-    "mlp_dropout": Recipe(dropout=0.5, rate=0.0001, epochs=100, epochs_per_merge=20),
+    "mlp_dropout": Recipe(
+        dropout=0.5,
+        rate=0.0001,
+        epochs=100,
+        batch_size=64,
+        rows_per_shard=1024,
+        epochs_per_merge=20,
+    ),
     "mlp_validated": Recipe(dropout=0.2, epochs=5, steps_per_epoch=10),
-    "mlp_online": Recipe(dropout=0.2, epochs=10, batch_size=32),
+    "mlp_online": Recipe(dropout=0.2, epochs=10),
     "mlp_regression": Recipe(
         hidden=(10,), epochs=5, steps_per_epoch=5, loss=squared_error, precision=np.float64
     ),
     "mlp_line": Recipe(
         hidden=(10,),
         rate=0.01,
-        epochs=40,
+        epochs=80,
         epochs_per_merge=20,
         loss=squared_error,
         precision=np.float64,
     ),
-    "transfer_head": Recipe(hidden=(), epochs=10, batch_size=32),
-    "transfer_full": Recipe(hidden=(), epochs=10, batch_size=32, base_shard_rows=16),
+    "transfer_head": Recipe(hidden=(), epochs=10),
+    "residual_head": Recipe(hidden=(), rate=0.01, epochs=40, epochs_per_merge=10),
+    "transfer_full": Recipe(hidden=(), epochs=10, rows_per_shard=192),
 }
 
 
@@ -81,38 +102,31 @@ class Progress(NamedTuple):
 
 
 def _synchronous_epochs(
-    network: Network, examples: DataFrame, recipe: Recipe, epochs: range
+    state: TrainingState, examples: DataFrame, recipe: Recipe
 ) -> Iterator[Progress]:
-    state, steps, seed = TrainingState.start(network), recipe.steps_per_epoch, recipe.seed
-    with cached(examples):
-        batches = shuffled_equal_batches(examples, steps, recipe.epochs, seed)
-        for epoch in epochs:
-            with held_by(examples.withColumn("batch", batches[epoch]), "batch") as dealt:
-                state, met = train_on_batches(state, dealt, steps, recipe.loss, recipe.rate, seed)
+    steps, seed = recipe.steps_per_epoch, recipe.seed
+    with held(examples) as (rows, partitions):
+        for epoch, batch in shuffled_equal_batches(rows, steps, recipe.epochs, seed).items():
+            dealt = HeldExamples(rows.withColumn("batch", batch), partitions)
+            state, met = train_on_batches(state, dealt, steps, recipe.loss, recipe.rate, seed)
             yield Progress(epoch, state.network, met)
 
 
 def _averaged_epochs(
-    network: Network, examples: DataFrame, recipe: Recipe, epochs: range
+    state: TrainingState, examples: DataFrame, recipe: Recipe
 ) -> Iterator[Progress]:
-    deal = partial(random_shards, base_rows=recipe.base_shard_rows, seed=recipe.seed)
-    with held_arranged(examples, deal) as shards:
-        for span in batched(epochs, recipe.epochs_per_merge):
-            network, met = average_shards(
-                network, shards, recipe.batch_size, span, recipe.loss, recipe.rate, recipe.seed
-            )
-            yield Progress(span[-1], network, met)
+    with recipe.held_shards(examples) as shards:
+        for span in batched(range(1, recipe.epochs + 1), recipe.epochs_per_merge):
+            state, met = recipe.train_shards(state, shards, span)
+            yield Progress(span[-1], state.network, met)
 
 
-def train_epochs(
-    network: Network, examples: DataFrame, recipe: Recipe, first_epoch: int = 1
-) -> Iterator[Progress]:
+def train_epochs(network: Network, examples: DataFrame, recipe: Recipe) -> Iterator[Progress]:
     """Train on a table of examples, yielding whenever all executors agree on one network."""
-    loop = _synchronous_epochs if recipe.steps_per_epoch else _averaged_epochs
-    epochs = range(first_epoch, recipe.epochs + 1)
-    if not epochs:
+    if recipe.epochs < 1:
         return
-    for progress in loop(network.astype(recipe.precision), examples, recipe, epochs):
+    loop = _synchronous_epochs if recipe.steps_per_epoch else _averaged_epochs
+    for progress in loop(TrainingState.start(network.astype(recipe.precision)), examples, recipe):
         if not progress.train.n_rows:
             logger.warning("epoch %d had no examples to train on", progress.epoch)
         yield progress

@@ -6,6 +6,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType
 
 from tablelearn.functions.arrays import from_one_hot, gather, rescale, to_vector
 from tablelearn.operators.features import assemble_features
@@ -35,10 +36,15 @@ class DenseVectorAssembler(_Stage, HasInputCols):
 
 
 class PixelScaler(_Stage, HasInputCol):
-    """Maps an array of 0..255 pixels onto features in [0, 1]."""
+    """Maps an array of 0..255 pixels onto features in [0, 1].
+
+    A binary of pixels stays as it is, since networks scale those in their first layer.
+    """
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getOutputCol(), rescale(self.getInputCol()))
+        name = self.getInputCol()
+        packed = isinstance(dataset.schema[name].dataType, BinaryType)
+        return dataset.withColumn(self.getOutputCol(), dataset[name] if packed else rescale(name))
 
 
 class OneHotLabel(_Stage, HasInputCols):

@@ -15,6 +15,7 @@ from tablelearn.networks.adam import DEFAULT_RATE, Adam
 from tablelearn.networks.layers import example_keys
 from tablelearn.networks.losses import Loss, softmax_cross_entropy
 from tablelearn.networks.network import Network
+from tablelearn.sources.models import require_storable
 from tablelearn.training.examples import Batch, HeldExamples
 from tablelearn.training.passes import Tally, chunks, run_pass
 
@@ -28,6 +29,7 @@ class TrainingState(NamedTuple):
     @classmethod
     def start(cls, network: Network) -> "TrainingState":
         """A network with an optimizer that has seen no gradient yet."""
+        require_storable(network)
         return cls(network, Adam.fresh(network.parameters))
 
     def updated(self, gradient: np.ndarray, rate: float = DEFAULT_RATE) -> "TrainingState":
@@ -45,8 +47,6 @@ def mean_gradient(
     step: int = 0,
 ) -> tuple[Tally, np.ndarray]:
     """The losses met and the gradient of their mean. `seed` and `step` decide the dropout masks."""
-    if network.statistics().size:
-        raise ValueError("batch normalization needs whole batches in a task; train in shards")
 
     def task(local: Network, batches: Iterator[pa.RecordBatch]):
         for ids, features, labels in map(Batch.of, chunks(batches)):

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.networks.network import Network, dense_network, patch_backbone
-from tablelearn.networks.residual import STORED_LAYERS, residual_network
 from tablelearn.operators.batches import with_batch_weights
 from tablelearn.operators.features import Classes
 from tablelearn.operators.scoring import score_network
@@ -44,7 +43,7 @@ def fit_head(
 ) -> Head:
     """Train a new layer on embeddings of `width` values; the network that made them is frozen.
 
-    Labels may be any integers. Pass `classes` if some of them occur only outside the examples.
+    Labels may be any integers or names. Pass `classes` if some occur only outside the examples.
     """
     classes = Classes(examples) if classes is None else classes
     start = recipe.new_network(width, max(1, len(classes)))
@@ -68,11 +67,8 @@ def fine_tune(
     return training_history(network, _numbered(train, classes), held_out, recipe)
 
 
-def load_fine_tuned(spark: SparkSession, folder: str, side: int) -> tuple[Network, list[int]]:
-    """A saved patch or residual backbone with its head, and the labels of the head's outputs."""
-    stored = load_weights(spark, folder)
-    if len(stored) > STORED_LAYERS:
-        network = residual_network(stored, side)
-    else:
-        network = patch_backbone(dense_network(stored[:-1]), side).then(dense_network(stored[-1:]))
+def load_fine_tuned(spark: SparkSession, folder: str, side: int) -> tuple[Network, list[int | str]]:
+    """A saved backbone with its head, and the labels or class names of the head's outputs."""
+    *patches, head = load_weights(spark, folder)
+    network = patch_backbone(dense_network(patches), side).then(dense_network([head]))
     return network, load_labels(spark, folder)

@@ -200,22 +200,30 @@ def _shifted(x: np.ndarray, kernel: int, stride: int) -> dict[tuple[int, int], n
     }
 
 
-def residual_outputs(state: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
-    def normed(x: np.ndarray, convolution: str, norm: str, stride: int = 1) -> np.ndarray:
-        kernels = state[f"{convolution}.weight"]
-        seen = _shifted(x, kernels.shape[2], stride)
+@cache
+def _convolutions(folder: str) -> dict:
+    table = pq.read_table(f"{folder}/residual_weights.parquet").sort_by("channel").to_pandas()
+    return dict(iter(table.groupby(["block", "conv"])))
+
+
+def residual_outputs(folder: str, x: np.ndarray) -> np.ndarray:
+    """The embedding of a tensor by the network in `residual_weights`, by direct convolutions."""
+    layers = _convolutions(folder)
+
+    def normed(x: np.ndarray, block: int, conv: str) -> np.ndarray:
+        layer = layers[block, conv]
+        side, stride = layer["kernel"].iloc[0], layer["stride"].iloc[0]
+        kernels = np.stack(layer["weights"]).reshape(len(layer), -1, side, side)
+        seen = _shifted(x, side, stride)
         y = sum(np.tensordot(kernels[:, :, r, c], part, 1) for (r, c), part in seen.items())
-        names = "weight", "bias", "running_mean", "running_var"
-        scale, shift, mean, variance = (state[f"{norm}.{name}"][:, None, None] for name in names)
+        names = "scale", "shift", "mean", "variance"
+        scale, shift, mean, variance = (layer[name].to_numpy()[:, None, None] for name in names)
         return (y - mean) / np.sqrt(variance + 1e-5) * scale + shift
 
-    x = np.max(list(_shifted(normed(x, "conv1", "bn1", 2).clip(0), 3, 2).values()), axis=0)
-    for block in [f"layer{stage}.{i}" for stage in range(1, 5) for i in range(2)]:
-        shrinks = f"{block}.downsample.0.weight" in state
-        y = normed(x, f"{block}.conv1", f"{block}.bn1", 2 if shrinks else 1).clip(0)
-        if shrinks:
-            x = normed(x, f"{block}.downsample.0", f"{block}.downsample.1", 2)
-        x = (x + normed(y, f"{block}.conv2", f"{block}.bn2")).clip(0)
+    x = np.max(list(_shifted(normed(x, 0, "stem").clip(0), 3, 2).values()), axis=0)
+    for block in range(1, 9):
+        shortcut = normed(x, block, "shortcut") if (block, "shortcut") in layers else x
+        x = (shortcut + normed(normed(x, block, "first").clip(0), block, "second")).clip(0)
     return x.mean(axis=(1, 2))
 
 

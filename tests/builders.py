@@ -61,28 +61,6 @@ def digit(label: int, seed: int = 0) -> np.ndarray:
     return image
 
 
-def residual_state(width: int) -> dict[str, np.ndarray]:
-    """Random arrays of an 18-layer residual network, under their customary names."""
-    random, state = np.random.default_rng(0), {}
-
-    def add(convolution: str, norm: str, inputs: int, units: int, kernel: int) -> None:
-        spread = (inputs * kernel**2) ** -0.5
-        state[f"{convolution}.weight"] = random.normal(0, spread, (units, inputs, kernel, kernel))
-        for name, centre in {"weight": 1, "bias": 0, "running_mean": 0, "running_var": 1}.items():
-            state[f"{norm}.{name}"] = centre + random.uniform(-0.2, 0.2, units)
-
-    add("conv1", "bn1", 3, width, 7)
-    channels = width
-    for stage, units in enumerate([width, 2 * width, 4 * width, 8 * width], start=1):
-        for block in (f"layer{stage}.0", f"layer{stage}.1"):
-            add(f"{block}.conv1", f"{block}.bn1", channels, units, 3)
-            add(f"{block}.conv2", f"{block}.bn2", units, units, 3)
-            if channels != units:
-                add(f"{block}.downsample.0", f"{block}.downsample.1", channels, units, 1)
-            channels = units
-    return state
-
-
 def _message(fields: dict[int, int | bytes]) -> bytes:
     """A protocol buffer whose numbers and lengths all lie below 128."""
     return b"".join(
@@ -254,8 +232,10 @@ def write_table(folder: Path, like: str, name: str, rows: list[tuple]) -> None:
 
 
 def _write_tables(folder: Path, like: str, tables: dict[str, list[tuple]]) -> None:
-    shutil.copyfile(Path(like, "net_weights.parquet"), folder / "net_weights.parquet")
-    for name in SCHEMAS.keys() - {"net_weights"}:
+    networks = {"net_weights", "residual_model"}
+    for name in networks:
+        shutil.copyfile(Path(like, f"{name}.parquet"), folder / f"{name}.parquet")
+    for name in SCHEMAS.keys() - networks:
         write_table(folder, like, name, tables.get(name, []))
 
 

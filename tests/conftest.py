@@ -33,10 +33,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def data_dir(request) -> str:
     """The sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale", "sf0.01")))
+    return sample_tables(request.config.getoption("--scale", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Sample tables with enough photos to judge a model's accuracy."""
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -7,11 +7,10 @@ from pathlib import Path
 import pytest
 
 from tablelearn import cli
-from tablelearn.networks.residual import from_state_dict
-from tablelearn.sources.models import load_weights, save_weights
+from tablelearn.sources.models import load_weights
 from tablelearn.sources.tables import read_table
 from tests import brute_force
-from tests.builders import residual_state
+from tests.builders import channel_mean_onnx
 
 
 def run(spark, *arguments):
@@ -36,9 +35,9 @@ def test_a_job_takes_its_model_folder_and_epochs(spark, odd_dir, tmp_path):
     assert len(load_weights(spark, f"{tmp_path}/run/model")) == 2
 
 
-def test_a_table_option_is_given_as_its_folder(spark, odd_dir, tmp_path, capsys):
-    save_weights(spark, from_state_dict(residual_state(2), 128), str(tmp_path))
-    run(spark, "residual_network_embeddings", "--data", odd_dir, "--weights", tmp_path)
+def test_a_callers_network_is_given_as_a_file(spark, odd_dir, tmp_path, capsys):
+    (tmp_path / "own.onnx").write_bytes(channel_mean_onnx())
+    run(spark, "residual_network_embeddings", "--data", odd_dir, "--onnx", tmp_path / "own.onnx")
     assert "embedding|" in capsys.readouterr().out
 
 

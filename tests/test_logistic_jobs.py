@@ -63,7 +63,8 @@ def test_reloaded_model_predicts_like_the_fitted_one(spark, data_dir, odd_dir, t
         accuracy = held_out_accuracy(frame, "image_id", leading_labels(tables, 10))
         assert accuracy >= accuracy_floor((frame.side == "train").sum())
         assert (frame.fitted_prediction == frame.prediction).all()
-    assert load_model(spark, str(tmp_path), LogisticRegressionModel).numFeatures == 784
+    loaded = load_model(spark, str(tmp_path))
+    assert isinstance(loaded, LogisticRegressionModel) and loaded.numFeatures == 784
 
 
 def test_noise_teaches_nothing(spark, data_dir):

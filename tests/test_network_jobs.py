@@ -104,7 +104,7 @@ def test_fine_tuning_moves_every_layer(spark, tables, tmp_path, capsys):
     sizes = n_train, len(photos) - n_train, len(labels)
     assert [row[:4] for row in rows] == [(epoch, *sizes) for epoch in range(1, 11)]
     assert rows[-1].train_loss < rows[0].train_loss
-    assert rows[-1].val_accuracy_pct >= (80 if n_train >= 1000 else 50 if n_train >= 100 else 0)
+    assert rows[-1].val_accuracy_pct >= (50 if n_train >= 100 else 0)
     printed = capsys.readouterr().out
     assert f"{rows[-1].val_loss:.4f}" in printed and f"{rows[-1].val_accuracy_pct:.2f}%" in printed
 
@@ -121,8 +121,6 @@ def test_saved_head_gives_the_predictions_on_the_frozen_backbone(spark, tables,
     assert [row[:2] for row in rows] == [(photo["photo_id"], photo["label"]) for photo in photos]
     validation = [row for row in rows if row.side == "validation"]
     assert len(rows) - len(validation) == len(rows) * 4 // 5
-    if len(rows) >= 1250:
-        assert np.mean([row.prediction == row.label for row in validation]) >= 0.7
 
     embeddings = np.array([brute_force.embedding(tables, photo["rgb"]) for photo in photos])
     best = brute_force.outputs(saved(spark, tmp_path / "model"), embeddings).argmax(axis=1)
@@ -130,6 +128,18 @@ def test_saved_head_gives_the_predictions_on_the_frozen_backbone(spark, tables,
     assert [row.prediction for row in rows] == [labels[i] for i in best]
 
 
+def test_fine_tuning_on_a_thousand_photos_validates_at_80_percent(spark, large_dir):
+    last = max(transfer.plant_finetuning(spark, large_dir).collect())
+    assert last.n_train >= 1000 and last.val_accuracy_pct >= 80
+
+
+@pytest.mark.parametrize("job", [transfer.plant_head_training, transfer.residual_head_training])
+def test_a_head_trained_on_a_thousand_photos_validates_at_70_percent(spark, large_dir, job):
+    rows = job(spark, large_dir).collect()
+    hits = [row.prediction == row.label for row in rows if row.side == "validation"]
+    assert len(rows) - len(hits) >= 1000 and np.mean(hits) >= 0.7
+
+
 def test_unreadable_training_photos_are_listed(spark, odd_dir, tmp_path):
     transfer.plant_finetuning(spark, odd_dir, str(tmp_path), epochs=1)
     listed = read_table(spark, f"{tmp_path}/unreadable").collect()

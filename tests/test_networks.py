@@ -6,10 +6,8 @@ import pytest
 from tablelearn.networks.adam import Adam
 from tablelearn.networks.layers import Dropout, example_keys
 from tablelearn.networks.losses import softmax_cross_entropy, squared_error
-from tablelearn.networks.network import Network, patch_backbone, random_network
-from tablelearn.networks.residual import BatchNorm, from_state_dict
-from tests import brute_force
-from tests.builders import noise, residual_state
+from tablelearn.networks.network import patch_backbone, random_network
+from tests.builders import noise
 
 
 def with_head(backbone):
@@ -27,12 +25,6 @@ def with_head(backbone):
             softmax_cross_entropy,
             id="patches",
         ),
-        pytest.param(
-            with_head(from_state_dict(residual_state(2), 40)),
-            3 * 40 * 40,
-            softmax_cross_entropy,
-            id="residual",
-        ),
     ],
 )
 def test_gradients_match_finite_differences(network, width, loss):
@@ -67,22 +59,6 @@ def test_dropout_acts_only_in_training_and_ignores_an_examples_neighbours():
     assert np.array_equal(Dropout(0.2).forward(None, x, None)[0], x)
 
 
-def test_batch_normalization_measures_mean_and_variance_without_changing_the_network():
-    x = np.random.default_rng(0).normal(3, 2, (4, 5, 5, 1))
-    network = Network((BatchNorm(3, 1),), np.array([1.0, 0.0, 1.0, 0.0]))
-    assert network.statistics().tolist() == [1, 2]
-    assert network.measure(x, np.arange(4)) == pytest.approx([x.mean(), x.var(ddof=1)])
-    assert network.parameters.tolist() == [1, 0, 1, 0]
-
-
-@pytest.mark.parametrize("side", [37, 64])
-def test_the_residual_network_matches_direct_convolutions(side):
-    state = residual_state(3)
-    tensors = np.random.default_rng(0).uniform(-1, 1, (2, 3, side, side))
-    expected = np.array([brute_force.residual_outputs(state, tensor) for tensor in tensors])
-    assert from_state_dict(state, side).outputs(tensors.reshape(2, -1)) == pytest.approx(expected)
-
-
 @pytest.mark.parametrize("label", [-1, 3, 0.5])
 def test_labels_that_are_no_class_are_refused(label):
     with pytest.raises(ValueError, match="outside 0..2"):

@@ -201,3 +201,10 @@ def test_packed_tensors_hold_every_value_however_the_output_is_cut(spark):
     for row in rows[::7]:
         expected = brute_force.tensor(brute_force.resize(photos[row.i]))
         assert np.abs(images.unpack_tensor(row.tensor) - expected).max() < 1e-7
+
+
+def test_high_labels_are_encoded_or_refused_but_never_dropped(spark):
+    table = small_table(spark, [(1500,)], "label int")
+    assert features.encode_labels(table).first().encoded.index(1) == 1500
+    with pytest.raises(ValueError, match="max_depth is 1000"):
+        features.encode_labels(table, max_depth=1000)

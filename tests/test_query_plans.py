@@ -5,8 +5,8 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tablelearn.plans import datasets, features, photos, run_logs, sampling, scoring
-from tablelearn.session import parallelism, partition_count, set_defaults, spread
+from tablelearn.plans import datasets, features, photos, run_logs, sampling, scoring, streams
+from tablelearn.session import parallelism, partition_count, spread, temporary_defaults
 from tests.builders import noise, png, write_table
 
 
@@ -74,8 +74,15 @@ def test_only_an_input_too_small_for_the_cluster_is_spread(spark, splits_per_cor
 
 
 def test_defaults_never_override_the_sessions_settings(spark):
-    assert set_defaults(spark, {"spark.sql.shuffle.partitions": "3"}) == []
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    with temporary_defaults(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_jobs_leave_the_sessions_settings_alone(spark, odd_dir):
+    before = spark.conf.getAll
+    datasets.digit_split_store(spark, odd_dir)
+    streams.stream_feed_scoring(spark, odd_dir)
+    assert spark.conf.getAll == before
 
 
 def test_tensors_are_stored_in_row_groups_that_a_reader_can_hold(spark, data_dir, tmp_path):

@@ -17,6 +17,7 @@ from tablelearn.sources.digits import read_digits, read_split, write_split_store
 from tablelearn.sources.photos import MAX_INLINE_CLASSES, read_images, with_folder_classes
 from tablelearn.sources.png import decode_png
 from tablelearn.sources.tables import input_path, read_table, replace_table
+from tablelearn.training.synchronous import TrainingState
 from tests import brute_force
 from tests.builders import noise, png, write_files
 from tests.comparing import assert_rows
@@ -46,15 +47,43 @@ def test_class_folders_are_read_as_rgb(spark, tmp_path):
     colour, gray, with_alpha = noise(2, 3, 3), noise(4, 1, 1), noise(2, 2, 4)
     files = {"b c/1.png": png(colour), "Z+%20/1.png": png(gray), "b c/2.png": png(with_alpha)}
     # Made up for the test: text in place of a picture.
-    write_files(tmp_path, files | {"a/1.png": b"not a picture"})
-    assert sorted(decode_images(read_images(spark, str(tmp_path)), "image").collect()) == [
+    unreadable = {"a/1.png": b"not a picture", "a/2.png": b""}
+    write_files(tmp_path, files | unreadable | {"_d/.1.png": png(gray)})
+    images = with_folder_classes(read_images(spark, str(tmp_path)), "file")
+    assert sorted(decode_images(images, "image").collect()) == [
         ("Z+%20/1.png", "Z+%20", 0, 4, 1, gray.repeat(3).tobytes()),
-        ("a/1.png", "a", 1, None, None, None),
-        ("b c/1.png", "b c", 2, 2, 3, colour.tobytes()),
-        ("b c/2.png", "b c", 2, 2, 2, with_alpha[:, :, :3].tobytes()),
+        ("_d/.1.png", "_d", 1, 4, 1, gray.repeat(3).tobytes()),
+        ("a/1.png", "a", 2, None, None, None),
+        ("a/2.png", "a", 2, None, None, None),
+        ("b c/1.png", "b c", 3, 2, 3, colour.tobytes()),
+        ("b c/2.png", "b c", 3, 2, 2, with_alpha[:, :, :3].tobytes()),
     ]
 
 
+def test_a_folder_alone_becomes_labelled_examples(spark, tmp_path):
+    rgb = noise(9, 14, 3)
+    sound, means = png(rgb, (4, 3)), brute_force.tensor(brute_force.resize(rgb)).mean((1, 2))
+    # Made up for the test: an empty and a cut file.
+    files = [
+        ("train/fern/1.png", sound, 2),
+        ("train/fern/.2.png", b"", 2),
+        ("train/Moss: ñ/1.png", sound, 0),
+        ("train/_misc/_1.jpg", sound, 1),
+        ("train/broken/1.png", sound[:-1], None),
+        ("Train/aster/1.png", sound, None),
+        ("test/fern/1.png", sound, 2),
+    ]
+    write_files(tmp_path / "photos", {path: content for path, content, _ in files})
+    expected = [
+        (path, *path.split("/")[:2], content == sound, label, means if content == sound else None)
+        for path, content, label in files
+    ]
+    found = photos.photo_folder_examples(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_rows(found, expected, atol=1e-6)
+    classes = read_table(spark, f"{tmp_path}/output/classes").collect()
+    assert sorted(classes) == [("Moss: ñ", 0), ("_misc", 1), ("fern", 2)]
+
+
 def test_many_classes_are_numbered_like_a_few(spark):
     n_classes = MAX_INLINE_CLASSES + 50
     folder = F.when(F.col("id") < n_classes, F.col("id")).otherwise(7)
@@ -76,11 +105,12 @@ def test_photo_folder_read_accounts_for_every_photo(spark, data_dir, tmp_path):
 def test_archives_are_read_from_a_folder(spark, tables, tmp_path):
     stored = brute_force.rows(tables, "digit_archives")
     write_files(tmp_path, {f"a b/digits_{row['archive_id']}.npz": row["content"] for row in stored})
-    found = datasets.archive_examples(spark, tables, str(tmp_path))
+    arguments = spark, tables, str(tmp_path), r"digits_(-?\d+)"
+    found = datasets.archive_examples(*arguments)
     assert_rows(found, brute_force.unpacked_archives(tables))
     statuses = dict(datasets.archive_check(spark, tables).select("archive_id", "status").collect())
-    checked = datasets.archive_check(spark, tables, str(tmp_path)).collect()
-    assert len(checked) == sum(bool(row["content"]) for row in stored)
+    checked = datasets.archive_check(*arguments).collect()
+    assert len(checked) == sum(row["content"] is not None for row in stored)
     assert all(row.status == statuses[row.archive_id] for row in checked)
 
 
@@ -140,6 +170,14 @@ def test_a_saved_network_replaces_a_deeper_one_as_a_whole(spark, tmp_path):
     assert models.load_labels(spark, str(tmp_path)) == [7, 9]
 
 
+def test_a_network_that_could_not_be_loaded_is_neither_trained_nor_saved(spark, tmp_path):
+    wide = random_network((models.MAX_INPUTS + 1, 2))
+    with pytest.raises(ValueError, match="at most"):
+        TrainingState.start(wide)
+    with pytest.raises(ValueError, match="at most"):
+        models.save_weights(spark, wide, str(tmp_path))
+
+
 @pytest.mark.parametrize("kept", ["layer > 1", "unit <> 1", "false"])
 def test_an_incomplete_network_is_refused(spark, kept):
     units = spark.createDataFrame(models.unit_table(random_network((3, 5, 4))))

@@ -6,12 +6,12 @@ from dataclasses import replace
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tablelearn import storage
-from tablelearn.plans import streams, streams_sql
+from tablelearn.plans import datasets, streams, streams_sql
 from tablelearn.sources import tables as input_tables
 from tablelearn.sources.models import load_weights
 from tablelearn.sources.synthetic import random_examples
@@ -39,7 +39,7 @@ def stopped_at_write(number: int, finished: bool):
         if is_last:
             raise OSError(STOP)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match=STOP):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOP):
         patch.setattr(storage, "write_bytes", stopping)
         yield
 
@@ -121,24 +121,60 @@ def test_daily_updates_match_a_single_machine_loop(spark, tables, tmp_path):
     assert np.allclose(np.concatenate(saved, axis=None), np.concatenate(weights, axis=None))
 
 
+def test_daily_updates_are_the_same_file_by_file_in_any_order(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(input_tables, "BATCH_BYTES_PER_CORE", 1)
+    *_, landing = deliveries(odd_dir, "digit_feed", tmp_path / "landing", "label", 3)
+    result = streams.stream_model_updates(spark, odd_dir, f"{tmp_path}/output", landing)
+    assert_rows(result, brute_force.daily_updates(odd_dir)[0])
+    assert (tmp_path / "output/checkpoint/commits/2").exists()
+
+
 def test_daily_updates_survive_stops_and_cuts_inside_a_day(spark, odd_dir, tmp_path):
     output = str(tmp_path / "output")
     arrivals = deliveries(odd_dir, "digit_feed", tmp_path / "landing", "arrived_at", 3)
     streams.stream_model_updates(spark, odd_dir, output, next(arrivals))
     *_, landing = arrivals
-    for finished in (False, True, True):
+    for finished in (False, True, False, True, True):
         with stopped_at_write(1, finished):
             streams.stream_model_updates(spark, odd_dir, output, landing)
     result = streams.stream_model_updates(spark, odd_dir, output, landing)
     assert_rows(result, brute_force.daily_updates(odd_dir)[0])
 
 
-def test_rows_of_a_day_that_is_closed_are_refused(spark, odd_dir, tmp_path):
-    latest_first = [("arrived_at", "descending")]
-    arrivals = deliveries(odd_dir, "digit_feed", tmp_path / "landing", latest_first, 2)
-    streams.stream_model_updates(spark, odd_dir, f"{tmp_path}/output", next(arrivals))
-    with pytest.raises(StreamingQueryException, match="came after those of"):
-        streams.stream_model_updates(spark, odd_dir, f"{tmp_path}/output", next(arrivals))
+def test_rows_of_a_day_that_is_closed_are_set_aside(spark, odd_dir, tmp_path):
+    [landing] = deliveries(odd_dir, "digit_feed", tmp_path / "landing", "arrived_at", 1)
+    output, (expected, _) = f"{tmp_path}/output", brute_force.daily_updates(odd_dir)
+    streams.stream_model_updates(spark, odd_dir, output, landing)
+    first_day, _, n_rows, *_ = expected[0]
+    feed = pq.read_table(input_path(odd_dir, "digit_feed"))
+    again = feed.filter([time.date() == first_day for time in feed["arrived_at"].to_pylist()])
+    pq.write_table(again, tmp_path / "landing" / "late.parquet")
+    for _ in range(2):
+        assert_rows(streams.stream_model_updates(spark, odd_dir, output, landing), expected)
+    late = read_appended(spark, f"{output}/late").collect()
+    assert [row.day for row in late] == [first_day] * n_rows
+
+
+def share_right(rows) -> float:
+    return np.mean([row.prediction == row.label for row in rows])
+
+
+def test_the_online_network_forgets_nothing_over_later_deliveries(spark, data_dir, tmp_path):
+    def run():
+        return streams.feed_online_network(spark, str(tmp_path), f"{tmp_path}/output").collect()
+
+    landing = tmp_path / "digit_feed.parquet"
+    *_, by_label = [run() for _ in deliveries(data_dir, "digit_feed", landing, "label", 2)]
+    assert share_right(by_label) >= 0.7 and by_label[0].n_fed == 10 * len(by_label)
+
+    schema = pq.read_schema(input_path(data_dir, "digit_feed"))
+    for number, record in enumerate(brute_force.usable_feed(data_dir)[:3]):
+        pq.write_table(pa.Table.from_pylist([record], schema), landing / f"late{number}.parquet")
+        rows = run()
+    assert share_right(rows) > share_right(by_label) - 0.01
+    assert rows[0].n_fed == 10 * (len(by_label) + 3)
 
 
 def test_the_online_network_is_fed_every_delivery_ten_times(spark, tables):
@@ -147,7 +183,7 @@ def test_the_online_network_is_fed_every_delivery_ten_times(spark, tables):
     assert sorted(row[:2] for row in rows) == sorted((r["record_id"], r["label"]) for r in usable)
     assert {row.n_fed for row in rows} == {10 * len(usable)}
     if len(rows) >= 500:
-        assert np.mean([row.prediction == row.label for row in rows]) >= 0.7
+        assert share_right(rows) >= 0.7
 
 
 def test_interrupted_online_training_ends_with_the_same_weights(spark, tmp_path):
@@ -160,7 +196,7 @@ def test_interrupted_online_training_ends_with_the_same_weights(spark, tmp_path)
         feed, start = reader.parquet(f"{tmp_path}/feed"), recipe.new_network(5, 3)
         return fit_stream(feed, start, recipe, f"{tmp_path}/{name}")
 
-    for finished in (True, False, True, True):
+    for finished in (True, False, True, True, True, False, True):
         with stopped_at_write(1, finished):
             run("interrupted")
     resumed, straight = run("interrupted"), run("straight")
@@ -173,12 +209,34 @@ def test_each_archive_is_ingested_once(spark, odd_dir, tmp_path):
     files = {f"digits_{row['archive_id']}.npz": row["content"] for row in stored}
     output, landing = f"{tmp_path}/output", tmp_path / "landing"
     write_files(landing, dict(list(files.items())[::2]))
-    with stopped_at_write(1, finished=True):
-        streams.stream_archive_ingest(spark, odd_dir, output, str(landing))
+    arguments = spark, odd_dir, output, str(landing), r"digits_(-?\d+)"
+    with stopped_at_write(2, finished=True):
+        streams.stream_archive_ingest(*arguments)
     write_files(landing / "sent again", files)
-    result = streams.stream_archive_ingest(spark, odd_dir, output, str(landing))
-    assert_rows(result, brute_force.archive_summary(odd_dir))
-
-    statuses = [name.split(":")[0] for name, content in odd_archives().items() if content]
-    rejected = sorted(read_appended(spark, f"{output}/rejected").collect())
-    assert [row.status for row in rejected] == [status for status in statuses if status != "ok"]
+    assert_rows(streams.stream_archive_ingest(*arguments), brute_force.archive_summary(odd_dir))
+
+    statuses = [
+        "empty" if content == b"" else content and name.split(":")[0]
+        for name, content in odd_archives().items()
+    ]
+    expected = Counter(status for status in statuses + statuses[::2] if status not in ("ok", None))
+    with_examples = {archive_id for archive_id, *_ in brute_force.archive_summary(odd_dir)}
+    expected["repeated_id"] = sum(row["archive_id"] in with_examples for row in stored[::2])
+    rejected = read_appended(spark, f"{output}/rejected").collect()
+    assert Counter(row.status for row in rejected) == expected
+
+
+def test_every_landed_archive_is_ingested_or_rejected(spark, tmp_path):
+    sound, output = odd_archives()["ok: plain"], f"{tmp_path}/output"
+    names = "monday/part_1.npz", "tuesday/part_1.npz", "_x_3.npz", ".unfinished/part_4.npz"
+    write_files(tmp_path / "archives", dict.fromkeys(names, sound) | {"part_2.npz": b""})
+    for _ in range(2):
+        summary = streams.stream_archive_ingest(spark, str(tmp_path), output).collect()
+    assert len({row.archive_id for row in summary}) == 2 and len(summary) == 8
+    assert sorted(read_appended(spark, f"{output}/rejected").drop("archive_id").collect()) == [
+        (".unfinished/part_4.npz", "hidden_name"),
+        ("_x_3.npz", "hidden_name"),
+        ("part_2.npz", "empty"),
+    ]
+    keys = [row[:3] for row in datasets.archive_examples(spark, str(tmp_path)).collect()]
+    assert len(keys) == len(set(keys)) == len(names) * 6

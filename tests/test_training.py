@@ -14,7 +14,7 @@ from tablelearn.operators import scoring
 from tablelearn.operators.metrics import mean_squared_error
 from tablelearn.sources.models import load_model, save_model
 from tablelearn.sources.synthetic import linear_examples, random_examples
-from tablelearn.training import averaging, sums
+from tablelearn.training import sums
 from tablelearn.training.estimators import (
     NetworkClassifier,
     NetworkModel,
@@ -25,7 +25,7 @@ from tablelearn.training.examples import single_pass
 from tablelearn.training.holdout import holdout_evaluation
 from tablelearn.training.logistic import fit_logistic
 from tablelearn.training.recipes import Recipe, train_epochs, train_network
-from tablelearn.training.synchronous import mean_gradient
+from tablelearn.training.synchronous import TrainingState, mean_gradient
 
 START = random_network((6, 8, 3), dropout=0.2)
 QUICK = {"hidden": [16], "learningRate": 0.02, "epochs": 20, "epochsPerMerge": 10}
@@ -80,10 +80,21 @@ def test_losing_every_cached_partition_changes_nothing(spark, examples, steps_pe
     assert last.network.parameters == pytest.approx(undisturbed.parameters, abs=1e-10)
 
 
-def test_shards_stay_bounded_however_large_the_table():
-    shards = averaging.shard_count(10**11, 10**14, base_rows=128)
-    assert 10**14 / shards <= averaging.MAX_SHARD_BYTES
-    assert averaging.shard_count(0, 0, base_rows=128) == 1
+@pytest.mark.parametrize("n_rows", [1024, 32 * 1024])
+def test_more_data_means_more_shards_of_the_same_settings(spark, n_rows):
+    recipe = Recipe(batch_size=32, rows_per_shard=512)
+    with recipe.held_shards(random_examples(spark, n_rows, dim=6, classes=3)) as shards:
+        sizes = [size for _, size in shards.rows.groupBy("shard").count().collect()]
+        state, _ = recipe.train_shards(TrainingState.start(START), shards, [1])
+    assert len(sizes) == n_rows // 512 and max(sizes) < 640
+    assert state.adam.steps in (16, 17)
+
+
+def test_the_optimizer_lasts_through_merges(examples):
+    one_shard = {"epochs": 3, "rows_per_shard": 1000, "precision": np.float64}
+    recipes = Recipe(epochs_per_merge=1, **one_shard), Recipe(epochs_per_merge=3, **one_shard)
+    merged, unbroken = (train_network(START, examples, recipe).parameters for recipe in recipes)
+    assert merged == pytest.approx(unbroken, abs=1e-10)
 
 
 def test_an_oversized_network_is_not_broadcast(spark, monkeypatch):
@@ -111,7 +122,8 @@ def test_a_classifier_learns_and_survives_saving(spark, examples, tmp_path):
     model, _, verdict = holdout_evaluation(examples, lambda df: fit_mlp_classifier(df, **QUICK))
     assert verdict.accuracy >= 0.85
     save_model(spark, model, str(tmp_path))
-    loaded = load_model(spark, str(tmp_path), NetworkModel)
+    loaded = load_model(spark, str(tmp_path))
+    assert isinstance(loaded, NetworkModel)
     assert loaded.transform(examples).collect() == model.transform(examples).collect()
     with pytest.raises(FileExistsError):
         save_model(spark, model, str(tmp_path), overwrite=False)
