@@ -8,7 +8,6 @@ Only Spark's built-in functions are used, and judging a document needs no shuffl
 """
 
 import math
-import string
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -32,6 +31,9 @@ CHAR_CLASSES = {
 
 SYMBOLS = "#*$%&|<>"
 
+# The plain letters of Latin-1. Spelled out, they become a bit set in a regular expression.
+LATIN_LETTERS = "".join(filter(str.islower, map(chr, range(256))))
+
 REFERENCE_TYPE = (
     "struct<lang: string, char_shares: array<double>, "
     "common_words: array<string>, word_shares: array<double>>"
@@ -60,6 +62,10 @@ class QualityLimits(NamedTuple):
     min_words_to_compare: int = 50
 
 
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def _count_chars(text: Column, char_class: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{char_class}]+", ""))
 
@@ -67,17 +73,20 @@ def _count_chars(text: Column, char_class: str) -> Column:
 def _char_counts(text: Column) -> Column:
     """A struct of the counts of the character `classes`, and the number of `symbols`."""
 
-    def counts(rest: Column) -> Column:
-        n_blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    def with_others(found: Column) -> Column:
+        return F.array_append(found, F.length(text) - _total(found).cast("int"))
+
+    def counts(rest: Column, n_blanks: Column) -> Column:
         found = [_count_chars(rest, char_class) for char_class in CHAR_CLASSES.values()]
         found[0] += n_blanks
-        found[1] += F.octet_length(text) - F.octet_length(rest) - n_blanks
-        others = F.length(rest) - _count_chars(rest, "".join(CHAR_CLASSES.values()))
-        symbols = _count_chars(rest, SYMBOLS)
-        return F.struct(F.array(*found, others).alias("classes"), symbols.alias("symbols"))
+        found[1] += F.length(text) - F.length(rest) - n_blanks
+        classes, symbols = let(F.array(*found), with_others), _count_chars(rest, SYMBOLS)
+        return F.struct(classes.alias("classes"), symbols.alias("symbols"))
 
     # One cheap scan removes most of a text, so the Unicode classes have little left to read.
-    return let(F.regexp_replace(text, f"[ {string.ascii_lowercase}]+", ""), counts)
+    rest = F.regexp_replace(text, f"[ {LATIN_LETTERS}]+", "").alias("rest")
+    blanks = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))).alias("blanks")
+    return let(F.struct(rest, blanks), lambda scan: counts(scan["rest"], scan["blanks"]))
 
 
 def fit_references(
@@ -122,10 +131,6 @@ def fit_references(
     return [reference(lang) for lang in n_words]
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def jensen_shannon_distance(shares: Column, others: Column) -> Column:
     """The distance of two arrays of shares: 0 if they are equal, 1 if they do not overlap."""
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName
 
-WHITE_SPACE = r"\x20\x09-\x0D"
+CONTROL_SPACE = r"\x09-\x0D"
+WHITE_SPACE = r"\x20" + CONTROL_SPACE
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
@@ -15,7 +16,9 @@ def text_or_empty(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The words of a text, in order; none for null."""
-    return F.array_remove(F.split(text_or_empty(text), f"[{WHITE_SPACE}]+"), "")
+    # Splitting at a single character needs no regular expression, and other white space is rare.
+    blanked = F.regexp_replace(text_or_empty(text), f"[{CONTROL_SPACE}]", " ")
+    return F.array_remove(F.split(blanked, " "), "")
 
 
 def paragraphs(text: ColumnOrName, separator: str = "\n") -> Column:
