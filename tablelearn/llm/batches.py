@@ -78,6 +78,11 @@ def in_groups[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> It
         yield group
 
 
+def release_memory() -> None:
+    """Hand freed Arrow buffers back, which a reused worker would keep through all later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def _slices(column: pa.Array, max_bytes: int) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(column).to_numpy()) // max_bytes
     cuts = np.flatnonzero(np.diff(ends)) + 1
@@ -90,6 +95,7 @@ def text_slices(
     """The same rows in batches that hold about `max_bytes` of a column without nulls."""
     for batch in filter(len, batches):
         yield from (batch[rows] for rows in _slices(batch[column], max_bytes))
+    release_memory()
 
 
 def map_texts(
@@ -102,7 +108,9 @@ def map_texts(
 
     @F.arrow_udf(return_type)
     def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([fn(texts[rows]) for rows in _slices(texts, max_bytes)])
+        results = pa.concat_arrays([fn(texts[rows]) for rows in _slices(texts, max_bytes)])
+        release_memory()
+        return results
 
     return per_text(text_or_empty(text))
 

@@ -19,6 +19,7 @@ from tablelearn.llm.batches import (
     offsets,
     owners,
     ranges,
+    release_memory,
     text_slices,
     to_bytes,
 )
@@ -30,7 +31,7 @@ ID_TYPE = np.dtype("<u4")
 PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 
 # Words that recur within about this much text are encoded once.
-SHARED_BYTES = 32 << 20
+SHARED_BYTES = 16 << 20
 WORDS_PER_CALL = 256
 
 # The first bytes of characters that are surely not white space: ASCII letters and digits, and the
@@ -111,6 +112,8 @@ class TextEncoder:
         words, first_words = zip(*map(_cut_into_words, columns))
         ends = np.cumsum([len(part) for part in words])
         coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        del words
+        release_memory()
         distinct = (word.as_py() for word in coded.dictionary)
         parts = [self._encode_each([]), *map(self._encode_words, batched(distinct, WORDS_PER_CALL))]
         word_ids, word_lengths = map(np.concatenate, zip(*parts))
