@@ -265,7 +265,8 @@ def fit_markov_model(
         raise ValueError("max_symbols is too large for symbols of two bytes")
     texts = docs.select(text_or_empty(text_col).alias("text"))
     lexicon, *vocabulary = _split_counts(materialize(word_counts(texts, _tokens)), settings)
-    encoded = materialize(texts.select(map_texts(lexicon.encode, "text", "binary").alias("symbols")))
+    symbols = map_texts(lexicon.encode, "text", "binary").alias("symbols")
+    encoded = materialize(texts.select(symbols))
     frequencies = np.append(lexicon.shares, lexicon.counts[: lexicon.n_own])
     chain = HiddenMarkov.initial(frequencies, settings.states, settings.seed)
     for iteration in range(settings.iterations):
