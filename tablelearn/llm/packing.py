@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
-from tablelearn.functions.draws import uniform_index
+from tablelearn.functions.columns import quoted
+from tablelearn.functions.draws import uniform
 from tablelearn.llm.batches import offsets
 from tablelearn.llm.frames import unused_name
 from tablelearn.llm.tokens import SEQUENCE_TOKENS
@@ -78,10 +79,11 @@ def pack_pieces(
 ) -> DataFrame:
     """Add each piece's `sequence_id`, and its `offset` there, gapless from 0.
 
-    `pieces` has the id, `piece` and `length` of `token_pieces`. They are dealt into `shards` by a
-    hash, with one shuffle, and each shard is packed longest piece first, ties by id. The result
-    does not depend on how the input is laid out. It lists each sequence's pieces together and in
-    order, so a reader only has to join up their `ids`.
+    `pieces` has the id, `piece` and `length` of `token_pieces`. One shuffle deals them into
+    `shards` by a hash of all their scalar columns, so texts that share an id, or have none, are
+    spread too. Each shard is packed longest piece first, ties by id and then by that hash. The
+    result does not depend on how the input is laid out. It lists each sequence's pieces together
+    and in order, so a reader only has to join up their `ids`.
 
     Other columns travel along, unless an added one has their name. Repeated rows and null ids are
     packed like any other, and an empty table stays empty. A length that is null or outside
@@ -117,9 +119,11 @@ def pack_pieces(
             yield placed(short.take(order[rows]), n_full + sequence[rows], offset[rows])
 
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
+    scalars = (field.name for field in pieces.schema if isinstance(field.dataType, AtomicType))
+    draw = uniform(0, "packing", *map(quoted, scalars))
     return (
-        pieces.repartitionById(shards, uniform_index(shards, 0, "packing", id_col, "piece"))
-        .sortWithinPartitions(F.desc("length"), id_col, "piece")
+        pieces.repartitionById(shards, (draw * shards).cast("int"))
+        .sortWithinPartitions(F.desc("length"), id_col, "piece", draw)
         # Columns are matched by position, and `mapInArrow` cannot take every name.
         .toDF(*(name if name == "length" else unused_name() for name in pieces.columns))
         .mapInArrow(pack, schema)

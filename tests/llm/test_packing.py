@@ -94,6 +94,17 @@ def test_packing_wastes_under_one_percent_whatever_the_layout(spark):
     assert records(pack_pieces(pieces.repartition(5), 2)) == packed
 
 
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_texts_that_share_an_id_are_spread_over_all_shards(spark, doc_id):
+    rows = [(doc_id, 0, 1 + i % 3, i.to_bytes(4)) for i in range(2000)]
+    pieces = small_table(spark, rows, "doc_id long, piece int, length long, ids binary")
+    packed = records(pack_pieces(pieces, 4, max_tokens=16))
+    per_shard = Counter(row["sequence_id"] % 4 for row in packed)
+    assert per_shard.total() == len(rows) and max(per_shard.values()) < 0.3 * len(rows)
+    assert_gapless(packed, 16)
+    assert records(pack_pieces(pieces.repartition(5), 4, max_tokens=16)) == packed
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     docs = documents(spark, [])
     assert pack_pieces(token_pieces(docs), shards_for(docs)).collect() == []
