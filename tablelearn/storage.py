@@ -115,22 +115,34 @@ class Version(NamedTuple):
     path: str
 
 
+def _marker_for(version_name: str) -> str:
+    return f"{COMPLETE_MARKER}-{version_name}"
+
+
 class VersionedFolder:
-    """A folder of numbered versions, with one writer at a time."""
+    """A folder of numbered versions, with one writer at a time.
+
+    The marker of a finished version lies beside it, so one listing tells the state of them all.
+    A marker inside the version counts too.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
         self._last_number: int | None = None
 
-    def _started(self) -> list[Version]:
-        found = filter(None, map(VERSION_NAME.fullmatch, names_in(self.spark, self.path)))
-        return sorted(Version(int(m[1]), m[2] or "", join(self.path, m[0])) for m in found)
+    def _started(self) -> dict[Version, bool]:
+        """All versions, and whether each has a marker beside it."""
+        names = set(names_in(self.spark, self.path))
+        return {
+            Version(int(m[1]), m[2] or "", join(self.path, m[0])): _marker_for(m[0]) in names
+            for m in filter(None, map(VERSION_NAME.fullmatch, names))
+        }
 
     def newest_first(self) -> Iterator[Version]:
         """The finished versions; half-written ones are passed over."""
-        for version in reversed(self._started()):
-            if exists(self.spark, join(version.path, COMPLETE_MARKER)):
+        for version, marked in sorted(self._started().items(), reverse=True):
+            if marked or exists(self.spark, join(version.path, COMPLETE_MARKER)):
                 yield version
 
     def newest(self) -> Version | None:
@@ -148,8 +160,11 @@ class VersionedFolder:
     def new_version(self, tag: str = "") -> Iterator[str]:
         """Yield an unused path, which comes into force when the block ends without an error."""
         if self._last_number is None:
-            self._last_number = max((version.number for version in self._started()), default=0)
+            # A marker may outlive its version, and must never vouch for a new one.
+            names = (name.removeprefix(_marker_for("")) for name in names_in(self.spark, self.path))
+            used = filter(None, map(VERSION_NAME.fullmatch, names))
+            self._last_number = max((int(m[1]) for m in used), default=0)
         self._last_number += 1
-        path = join(self.path, f"v{self._last_number:06d}" + (f"-{tag}" if tag else ""))
-        yield path
-        write_bytes(self.spark, join(path, COMPLETE_MARKER), b"")
+        name = f"v{self._last_number:06d}" + (f"-{tag}" if tag else "")
+        yield join(self.path, name)
+        write_bytes(self.spark, join(self.path, _marker_for(name)), b"")

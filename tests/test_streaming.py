@@ -18,7 +18,7 @@ from tablelearn.sources.synthetic import random_examples
 from tablelearn.sources.tables import input_path, small_table
 from tablelearn.streaming.ingest import CURRENT_RECORDS
 from tablelearn.streaming.learning import fit_stream
-from tablelearn.streaming.sinks import Upsert, read_appended
+from tablelearn.streaming.sinks import Upsert, append_batch, read_appended
 from tablelearn.training.recipes import NETWORK_PRESETS
 from tests import brute_force
 from tests.builders import odd_archives, write_files
@@ -99,10 +99,26 @@ def test_an_upsert_table_keeps_the_best_row_per_key(spark, tmp_path):
         upsert.write(frame, batch_id, folder)
     upsert.write(frames[-1], len(frames) - 1, folder)
     assert sorted(upsert.read(spark, folder).collect()) == [(1, 5), (2, 6), (3, 2)]
-    kinds = Counter(part.name.split("-")[1] for part in tmp_path.iterdir())
+    kinds = Counter(part.name.split("-")[1] for part in tmp_path.glob("v*"))
     assert kinds.total() == len(frames) and kinds["changes"] and kinds["full"] > 1
 
 
+def test_one_listing_finds_all_finished_batches(spark, tmp_path, monkeypatch):
+    for batch_id in range(3):
+        append_batch(spark.range(batch_id, batch_id + 1), batch_id, str(tmp_path))
+    monkeypatch.delattr(storage, "exists")
+    assert sorted(read_appended(spark, str(tmp_path)).collect()) == [(0,), (1,), (2,)]
+
+
+def test_a_marker_vouches_only_for_its_own_version(spark, tmp_path):
+    write_files(tmp_path, {"v000001/_COMPLETE": b"", "_COMPLETE-v000002": b""})
+    versions = storage.VersionedFolder(spark, tmp_path)
+    with pytest.raises(OSError, match=STOP), versions.new_version() as path:
+        spark.range(1).write.parquet(path)
+        raise OSError(STOP)
+    assert [version.number for version in versions.newest_first()] == [1]
+
+
 def test_the_upserted_feed_keeps_pixels_and_sets_unusable_rows_aside(spark, odd_dir, tmp_path):
     n_records = streams.stream_feed_upsert(spark, odd_dir, str(tmp_path)).count()
     usable = brute_force.usable_feed(odd_dir)
