@@ -19,6 +19,8 @@ from tablelearn.llm.text import text_or_empty
 # Tasks work on about this much text at a time. A single text is never cut.
 SLICE_BYTES = 4 << 20
 
+BatchTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each row of a ragged array starts, and at last where the array ends."""
@@ -79,8 +81,22 @@ def in_groups[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> It
 
 
 def release_memory() -> None:
-    """Hand freed Arrow buffers back, which a reused worker would keep through all later stages."""
+    """Hand freed memory back, which a reused worker would keep through all later stages.
+
+    The system pool stands for the C heap, from which NumPy and tokenizers allocate too.
+    """
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing_memory(task: BatchTask) -> BatchTask:
+    """A task for `mapInArrow` that hands back, when it ends, all that it held."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
 
 
 def _slices(column: pa.Array, max_bytes: int) -> Iterator[slice]:

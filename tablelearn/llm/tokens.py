@@ -20,6 +20,7 @@ from tablelearn.llm.batches import (
     owners,
     ranges,
     release_memory,
+    releasing_memory,
     text_slices,
     to_bytes,
 )
@@ -161,6 +162,7 @@ def token_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         slices = text_slices(batches, max_bytes=1 << 20)
