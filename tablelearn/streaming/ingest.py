@@ -15,7 +15,7 @@ from tablelearn.sources.archives import (
     unpack_archives,
     unstreamed_archives,
 )
-from tablelearn.sources.digits import is_usable_record
+from tablelearn.sources.digits import PIXELS, is_usable_record
 from tablelearn.storage import join, materialize
 from tablelearn.streaming.sinks import (
     Upsert,
@@ -32,9 +32,18 @@ CURRENT_RECORDS = Upsert(
 )
 
 
-def _usable_records(feed: DataFrame) -> DataFrame:
-    usable = feed.where(is_usable_record())
-    return usable.withColumns({"pixel_sum": pixel_sum("pixels"), "pixels": pixel_bytes("pixels")})
+def _checked(feed: DataFrame) -> DataFrame:
+    """Records with whether they are `usable`. If so, their pixels move to `packed`, a byte each."""
+    # Behind a generator, Spark tests each record once and not anew for every use of the outcome.
+    flagged = feed.withColumn("usable", F.explode(F.array(is_usable_record())))
+    usable, pixels = F.col("usable"), F.col("pixels")
+    packed = pixel_bytes(F.when(usable, pixels).otherwise(F.array_repeat(F.lit(0), PIXELS)))
+    return flagged.withColumns({"packed": packed, "pixels": F.when(~usable, pixels)})
+
+
+def _usable_records(checked: DataFrame) -> DataFrame:
+    stored = {"pixel_sum": pixel_sum("packed"), "pixels": F.col("packed")}
+    return checked.where("usable").withColumns(stored).drop("usable", "packed")
 
 
 def upsert_feed(feed: DataFrame, folder: str) -> DataFrame:
@@ -42,11 +51,13 @@ def upsert_feed(feed: DataFrame, folder: str) -> DataFrame:
     examples, rejected = join(folder, "examples"), join(folder, "rejected")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.where(~is_usable_record()), batch_id, rejected)
-        CURRENT_RECORDS.write(_usable_records(batch), batch_id, examples)
+        with cached(batch):
+            append_batch(batch.where("not usable").drop("usable", "packed"), batch_id, rejected)
+            CURRENT_RECORDS.write(_usable_records(batch), batch_id, examples)
 
-    drain_batches(feed, absorb, folder)
-    return CURRENT_RECORDS.read(feed.sparkSession, examples, _usable_records(feed).schema)
+    checked = _checked(feed)
+    drain_batches(checked, absorb, folder)
+    return CURRENT_RECORDS.read(feed.sparkSession, examples, _usable_records(checked).schema)
 
 
 def _training_examples(unpacked: DataFrame) -> DataFrame:
