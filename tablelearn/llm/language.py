@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import array_literal
@@ -197,19 +197,26 @@ class LanguageTagger:
 def _training_sample(
     labelled: DataFrame, settings: TrainingSettings
 ) -> tuple[list[str], DataFrame]:
-    """The languages, and distinct texts of each with its `label`, dealt evenly to the shards."""
+    """The languages, and distinct texts of each with its `label`, dealt evenly to the shards.
+
+    Texts are ranked by their draws alone, so those of one language never meet in one task. There
+    are at most `max_languages` times `docs_per_language` ranks to broadcast.
+    """
     by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     sizes = dict(sorted(by_size.take(settings.max_languages)))
     label = F.array_position(array_literal(list(sizes), "string"), F.col("lang")) - 1
     shares = [1.2 * settings.docs_per_language / size for size in sizes.values()]
-    draw = uniform(settings.seed, "language sample", "text")
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(draw))
-    sample = (
-        labelled.select("text", label.cast("int").alias("label"))
-        .where(draw < F.get(array_literal(shares, "double"), F.col("label")))
+    draw = uniform(settings.seed, "language sample", "text").alias("draw")
+    candidates = materialize(
+        labelled.select("text", label.cast("int").alias("label"), draw)
+        .where(F.col("draw") < F.get(array_literal(shares, "double"), F.col("label")))
         .distinct()
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= settings.docs_per_language)
+    )
+    draws = candidates.groupBy("label").agg(F.sort_array(F.collect_set("draw")).alias("draws"))
+    lowest = F.posexplode(F.slice("draws", 1, settings.docs_per_language)).alias("place", "draw")
+    sample = (
+        candidates.join(F.broadcast(draws.select("label", lowest)), ["label", "draw"])
+        .select("text", "label", (F.col("place") + 1).alias("rank"))
         .repartitionById(settings.shards, F.col("rank") % settings.shards)
         .sortWithinPartitions("rank", "label")
     )
