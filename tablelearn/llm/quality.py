@@ -195,9 +195,17 @@ def _repeated_words(all_words: Column) -> Column:
 
 
 def _compare(
-    classes: Column, common: Column, n_words: Column, reference: Column, limits: QualityLimits
+    classes: Column,
+    common: Column,
+    n_words: Column,
+    judge_words: Column,
+    reference: Column,
+    limits: QualityLimits,
 ) -> Column:
-    """A document's distances from one reference, and by how much they exceed the limits."""
+    """A document's distances from one reference, and by how much they exceed the limits.
+
+    The distance of the common words is held against it only if `judge_words`.
+    """
     n_chars = _total(classes)
 
     def word_shares(counts: Column) -> Column:
@@ -216,7 +224,7 @@ def _compare(
         by_words = excess(distances[1], limits.max_word_distance, reference["word_shares"])
         worst = F.greatest(
             F.when(n_chars >= limits.min_chars_to_compare, by_chars),
-            F.when(n_words >= limits.min_words_to_compare, by_words),
+            F.when(judge_words & (n_words >= limits.min_words_to_compare), by_words),
             F.lit(0.0),
         )
         return F.struct(worst, reference["lang"], distances[0], distances[1]).cast(COMPARISON_TYPE)
@@ -240,10 +248,11 @@ def _best_comparison(
     own = F.filter(known, lambda reference: reference["lang"].eqNullSafe(lang))
     others = F.filter(known, lambda reference: ~reference["lang"].eqNullSafe(lang))
     vocabulary = sorted({word for reference in references for word in reference.common_words})
+    n_words, judge_words = F.size(all_words), lang.isNull() | F.array_contains(known["lang"], lang)
 
     def search(common: Column) -> Column:
         def step(best: Column, reference: Column) -> Column:
-            comparison = _compare(classes, common, F.size(all_words), reference, limits)
+            comparison = _compare(classes, common, n_words, judge_words, reference, limits)
             return F.when(best["excess"] == 0, best).otherwise(F.least(best, comparison))
 
         return F.aggregate(F.concat(own, others), F.lit(None).cast(COMPARISON_TYPE), step)
@@ -270,7 +279,10 @@ def judge_quality(
     - `reference_lang`, `char_distance`, `word_distance`: that reference, or else the nearest.
 
     A null or blank text has no words, null distances, and fails. A null or wrong language only
-    changes the order in which references are tried. Without references the base rules decide.
+    changes the order in which references are tried. A language too rare to have a reference has
+    unknown common words, so its documents are compared by characters alone. Without any references
+    the base rules decide.
+
     Rows are judged one by one, so repeated rows stay repeated and an empty table stays empty.
     Other columns are kept, unless an added one has their name.
     """

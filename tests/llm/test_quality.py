@@ -93,6 +93,14 @@ def test_prose_stays_whatever_its_declared_language_and_junk_goes(spark, referen
     assert kept == {1: "bb", 2: "cc", 3: "aa", 4: "aa"}
 
 
+def test_a_language_without_a_reference_is_judged_by_its_characters(spark, references):
+    others = [reference for reference in references if reference.lang != "cc"]
+    text = prose(6, 900, "cc")
+    rows = [(1, text, "cc"), (2, text.upper(), "cc"), (3, text, "aa"), (4, text, None)]
+    judged = judge_quality(documents(spark, rows), others).collect()
+    assert [row.doc_id for row in judged if row.kept] == [1]
+
+
 def test_an_empty_table_gives_no_references_and_then_the_base_rules_decide(spark):
     empty = documents(spark, [])
     assert fit_references(empty) == [] == judge_quality(empty, []).collect()
