@@ -24,6 +24,9 @@ from tablelearn.llm.tokens import SEQUENCE_TOKENS
 # Only a document's first piece can be short, so a task holds about this many pieces in memory.
 DOCUMENTS_PER_SHARD = 16384
 
+# A shard that repeated rows have swollen is packed in runs of this many short pieces.
+MAX_HELD_PIECES = 4 * DOCUMENTS_PER_SHARD
+
 
 def shards_for(docs: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> int:
     """Into how many shards to deal the pieces of these documents."""
@@ -74,8 +77,35 @@ def _packed(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return sequence
 
 
+def _runs(
+    batches: Iterator[pa.RecordBatch], max_tokens: int, max_held: int
+) -> Iterator[pa.RecordBatch]:
+    """Of pieces that come longest first: full ones at once, then short ones by `max_held`."""
+    short, n_short = [], 0
+    for batch in batches:
+        lengths = batch["length"].fill_null(0).to_numpy()
+        if ((lengths < 1) | (lengths > max_tokens)).any():
+            raise ValueError(f"a piece must have between 1 and {max_tokens} tokens")
+        if n_full := np.count_nonzero(lengths == max_tokens):
+            yield batch[:n_full]
+        rest = batch[n_full:]
+        while len(rest):
+            short.append(rest[: max_held - n_short])
+            rest, n_short = rest[len(short[-1]) :], n_short + len(short[-1])
+            if n_short == max_held:
+                run, short, n_short = pa.concat_batches(short), [], 0
+                yield run
+    if short:
+        run, short = pa.concat_batches(short), []
+        yield run
+
+
 def pack_pieces(
-    pieces: DataFrame, shards: int, max_tokens: int = SEQUENCE_TOKENS, id_col: str = "doc_id"
+    pieces: DataFrame,
+    shards: int,
+    max_tokens: int = SEQUENCE_TOKENS,
+    id_col: str = "doc_id",
+    max_held: int = MAX_HELD_PIECES,
 ) -> DataFrame:
     """Add each piece's `sequence_id`, and its `offset` there, gapless from 0.
 
@@ -85,6 +115,9 @@ def pack_pieces(
     result does not depend on how the input is laid out. It lists each sequence's pieces together
     and in order, so a reader only has to join up their `ids`.
 
+    A task holds at most `max_held` short pieces. It packs more of them in consecutive runs, which
+    loses no piece but leaves larger gaps.
+
     Other columns travel along, unless an added one has their name. Repeated rows and null ids are
     packed like any other, and an empty table stays empty. A length that is null or outside
     1..`max_tokens` is an error.
@@ -97,26 +130,17 @@ def pack_pieces(
         return batch.append_column("offset", pa.array(offset))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        short, n_full = [], 0
-        for batch in batches:
-            lengths = batch["length"].fill_null(0).to_numpy()
-            if ((lengths < 1) | (lengths > max_tokens)).any():
-                raise ValueError(f"a piece must have between 1 and {max_tokens} tokens")
-            full = np.flatnonzero(lengths == max_tokens)
-            yield placed(batch[: len(full)], n_full + full, np.zeros_like(full))
-            n_full += len(full)
-            if len(full) < len(batch):
-                short.append(batch[len(full) :])
-        if not short:
-            return
-        short = pa.concat_batches(short)
-        lengths = short["length"].to_numpy()
-        sequence = _packed(lengths, max_tokens)
-        order = np.argsort(sequence, kind="stable")
-        sequence, before = sequence[order], offsets(lengths[order])[:-1]
-        offset = before - before[np.searchsorted(sequence, sequence)]
-        for rows in np.array_split(np.arange(len(order)), 1 + len(order) // 1024):
-            yield placed(short.take(order[rows]), n_full + sequence[rows], offset[rows])
+        n_sequences = 0
+        for run in _runs(batches, max_tokens, max_held):
+            lengths = run["length"].to_numpy()
+            full = lengths[0] == max_tokens
+            sequence = np.arange(len(run)) if full else _packed(lengths, max_tokens)
+            order = np.argsort(sequence, kind="stable")
+            sequence, before = n_sequences + sequence[order], offsets(lengths[order])[:-1]
+            offset = before - before[np.searchsorted(sequence, sequence)]
+            for rows in np.array_split(np.arange(len(order)), 1 + len(order) // 1024):
+                yield placed(run.take(order[rows]), sequence[rows], offset[rows])
+            n_sequences = sequence[-1] + 1
 
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
     scalars = (field.name for field in pieces.schema if isinstance(field.dataType, AtomicType))

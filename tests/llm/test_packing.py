@@ -105,6 +105,14 @@ def test_texts_that_share_an_id_are_spread_over_all_shards(spark, doc_id):
     assert records(pack_pieces(pieces.repartition(5), 4, max_tokens=16)) == packed
 
 
+def test_a_shard_swollen_by_repeated_rows_is_packed_in_runs(spark):
+    rows = [(1, 0, 4)] * 1000 + [(1, 1, 16)] * 1000
+    pieces = small_table(spark, rows, "doc_id long, piece int, length long")
+    packed = records(pack_pieces(pieces, 1, max_tokens=16, max_held=50))
+    assert Counter((row["doc_id"], row["piece"], row["length"]) for row in packed) == Counter(rows)
+    assert assert_gapless(packed, 16) == 1000 + 20 * 13
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     docs = documents(spark, [])
     assert pack_pieces(token_pieces(docs), shards_for(docs)).collect() == []
