@@ -4,20 +4,22 @@ Spark's own sources pass over empty files, and over names that start with a dot
 Here tasks list and read the files themselves, so that every file is accounted for.
 """
 
+import hashlib
 import posixpath
+import uuid
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
 from functools import reduce
 from itertools import batched
 
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileSelector, FileType, copy_files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators.mapping import expand_column
 from tablelearn.session import parallelism
 from tablelearn.sources.tables import file_stream_reader
-from tablelearn.storage import materialize, qualified, task_filesystem
+from tablelearn.storage import materialize, output_folder, qualified, task_filesystem
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 ENTRY_SCHEMA = "file string, size long, is_folder boolean"
@@ -85,6 +87,30 @@ def with_contents(listed: DataFrame, folder: str) -> DataFrame:
     return expand_column(dealt, "opened", content, "content binary")
 
 
+def plain_copies(listed: DataFrame, folder: str) -> tuple[str, DataFrame]:
+    """Copy files of `list_files` to a new shared folder, under names that Spark's sources take.
+
+    Returns that folder, and each `file` with the name of its `copy`. A copy gets its name only when
+    it is complete, so a task that is lost or runs twice does no harm.
+    """
+    spark = listed.sparkSession
+    copies = qualified(spark, output_folder(spark, None, "plain_copies"))
+    source, source_root = task_filesystem(qualified(spark, folder))
+    target, target_root = task_filesystem(copies)
+
+    def copy(file: str) -> Iterator[Sequence]:
+        name = hashlib.sha256(file.encode()).hexdigest()
+        unfinished = f"{target_root}/.{uuid.uuid4().hex}"
+        target.create_dir(target_root)
+        copy_files(f"{source_root}/{file}", unfinished, source, target, use_threads=False)
+        target.move(unfinished, f"{target_root}/{name}")
+        yield [[name]]
+
+    names = listed.select("file", F.col("file").alias("opened"))
+    dealt = names.repartition(parallelism(spark), "file")
+    return copies, materialize(expand_column(dealt, "opened", copy, "copy string"))
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """All files below a folder whose names match a glob pattern."""
     return with_contents(list_files(spark, folder, pattern), folder)

@@ -9,6 +9,7 @@ from tablelearn.operators.ranking import rank_by
 from tablelearn.sources.files import (
     file_below,
     list_files,
+    plain_copies,
     read_files,
     why_passed_over,
     with_contents,
@@ -58,6 +59,12 @@ def with_folder_classes(
     return named.withColumn("class_index", index.cast("int"))
 
 
+def _decoded_by_spark(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    found = spark.read.format("image").load(folder, recursiveFileLookup=True, pathGlobFilter=names)
+    decoded = F.col("image").dropFields("origin", "mode").alias("image")
+    return found.select(file_below(spark, folder, "_metadata.file_path"), decoded)
+
+
 def read_images(
     spark: SparkSession,
     folder: str,
@@ -67,22 +74,27 @@ def read_images(
     """One row per file below a folder, or below its subfolder `split`: `file` and `image`.
 
     The operators in `operators.images` take the `image` column, and give nulls where a file cannot
-    be read. PNG files are read whatever their names. Those that end in one of the `jvm_formats` are
-    decoded by Spark's image source, which cannot open names that start with a dot or an underscore.
+    be read. Files that end in one of the `jvm_formats` are decoded by Spark's image source. It
+    skips names that start with a dot or an underscore, so it is given copies of those.
     """
     chosen = F.col("file").startswith(f"{split}/" if split else "")
     listed = list_files(spark, folder).where(chosen)
-    for_jvm = F.substring_index("file", ".", -1).isin(*jvm_formats) & why_passed_over().isNull()
+    for_jvm = F.substring_index("file", ".", -1).isin(*jvm_formats) & (F.col("size") > 0)
     sizes = "height", "width", "nChannels"
     undecoded = F.struct(*(F.lit(0).alias(name) for name in sizes), F.col("content").alias("data"))
     images = with_contents(listed.where(~for_jvm), folder).select("file", undecoded.alias("image"))
-    if listed.where(for_jvm).isEmpty():
-        return images
-    names = "*.{" + ",".join(jvm_formats) + "}"
-    others = spark.read.format("image").load(folder, recursiveFileLookup=True, pathGlobFilter=names)
-    decoded = F.col("image").dropFields("origin", "mode")
-    others = others.select(file_below(spark, folder, "_metadata.file_path"), decoded)
-    return images.union(others.where(chosen))
+    others, hidden = listed.where(for_jvm), why_passed_over().isNotNull()
+    n_plain, n_hidden = others.agg(F.count_if(~hidden), F.count_if(hidden)).first()
+    if n_plain:
+        names = "*.{" + ",".join(jvm_formats) + "}"
+        images = images.union(_decoded_by_spark(spark, folder, names).where(chosen))
+    if n_hidden:
+        copies, originals = plain_copies(others.where(hidden), folder)
+        decoded = _decoded_by_spark(spark, copies).withColumnRenamed("file", "copy")
+        # Decoded photos are far larger than their files, by whose size Spark would broadcast them.
+        named = originals.hint("shuffle_hash").join(decoded, "copy")
+        images = images.union(named.select("file", "image"))
+    return images
 
 
 def audit_photos(catalog: DataFrame, folder: str, file_col: str = "path") -> DataFrame:

@@ -60,6 +60,21 @@ def test_class_folders_are_read_as_rgb(spark, tmp_path):
     ]
 
 
+def test_a_photo_is_read_alike_under_a_hidden_name(spark, tmp_path):
+    rgb, java = noise(3, 5, 3), spark._jvm
+    write_files(tmp_path, {"photo": png(rgb)})
+    file = java.java.io.File(f"{tmp_path}/photo")
+    assert java.javax.imageio.ImageIO.write(java.javax.imageio.ImageIO.read(file), "bmp", file)
+    sound = ["train/a/1.bmp", "train/a/_1.bmp", "train/_b c/1.bmp", "train/a/.1.BMP"]
+    # Made up for the test: text in place of a picture, and an empty file.
+    unreadable = {"train/a/._1.bmp": b"not a picture", "train/a/_2.bmp": b""}
+    files = dict.fromkeys([*sound, "test/a/_1.bmp"], (tmp_path / "photo").read_bytes())
+    write_files(tmp_path / "photos", files | unreadable)
+    found = decode_images(read_images(spark, f"{tmp_path}/photos", "train"), "image").collect()
+    expected = [(name, 3, 5, rgb.tobytes()) for name in sound]
+    assert sorted(found) == sorted(expected + [(name, None, None, None) for name in unreadable])
+
+
 def test_a_folder_alone_becomes_labelled_examples(spark, tmp_path):
     rgb = noise(9, 14, 3)
     sound, means = png(rgb, (4, 3)), brute_force.tensor(brute_force.resize(rgb)).mean((1, 2))
