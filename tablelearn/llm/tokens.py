@@ -3,11 +3,12 @@
 import os
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,9 +32,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 
-# Words that recur within about this much text are encoded once.
+# Words that recur within about this much text are encoded once, and so are a task's first words.
 SHARED_BYTES = 16 << 20
-WORDS_PER_CALL = 256
+REMEMBERED_WORDS = 1 << 18
+WORDS_PER_CALL = 1024
 
 # The first bytes of characters that are surely not white space: ASCII letters and digits, and the
 # UTF-8 lead bytes other than those of the Unicode spaces.
@@ -64,10 +66,11 @@ class TextEncoder:
     """Gives the ids that a tokenizer gives for whole texts.
 
     Byte-level BPE never merges across words, so each distinct word is encoded only once, which is
-    several times faster. Any other tokenizer is given the texts as they are.
+    several times faster. The first `remembered` words, which include the frequent ones, are kept
+    for later calls. Any other tokenizer is given the texts as they are.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
         self.tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -83,12 +86,18 @@ class TextEncoder:
             and len(added) > 0
         )
         self.marker = next((token.content for token in added), None)
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = tokenizer.get_vocab()
+        self.token_bytes = np.zeros(1 + max(vocabulary.values()), np.int32)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.remembered = remembered
+        self.known_words, self.known_ids = pa.array([], pa.string()), self._encode_each([])
 
     @staticmethod
     def _is_marker(token: AddedToken) -> bool:
         """Whether an added token is like `<|name|>`, so that no cut falls inside it."""
         takes_context = token.lstrip or token.rstrip or token.single_word
-        return bool(re.fullmatch(r"<\|\w+\|>", token.content)) and not takes_context
+        return bool(re.fullmatch(r"<\|\w+\|>", token.content, re.ASCII)) and not takes_context
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -97,13 +106,31 @@ class TextEncoder:
         encoded = [self._ids(text) for text in texts]
         return np.fromiter(chain(*encoded), ID_TYPE), np.array([len(ids) for ids in encoded], int)
 
-    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Like `_encode_each` in one call, with a marker token after each word."""
-        ids = np.array(self._ids(self.marker.join([*words, ""])), ID_TYPE)
-        ends = np.flatnonzero(ids == ids[-1])
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_each` in one call, whose ids are dealt back to the words by their bytes.
+
+        A leading blank keeps a word apart from the one before it; other words get a marker token.
+        """
+        bounds, data = to_bytes(words)
+        first_byte, second_byte = data[bounds[:-1]], data.take(bounds[:-1] + 1, mode="clip")
+        marked = (np.diff(bounds) < 2) | (first_byte != ord(" ")) | ~SOLID[second_byte]
+        joined = pc.binary_join_element_wise(pc.if_else(marked, self.marker, ""), words, "")
+        bounds, data = to_bytes(joined)
+        ids = np.array(self._ids(data.tobytes().decode()), ID_TYPE)
+        starts = offsets(self.token_bytes[ids])
+        if starts[-1] != bounds[-1]:
+            return self._encode_each(words.to_pylist())
+        first_ids = np.searchsorted(starts, bounds)
+        return np.delete(ids, first_ids[:-1][marked]), np.diff(first_ids) - marked
+
+    def _encode_vocabulary(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_each` for distinct words that begin with the known ones."""
+        starts = range(len(self.known_words), len(words), WORDS_PER_CALL)
+        new = (self._encode_words(words.slice(start, WORDS_PER_CALL)) for start in starts)
+        ids, lengths = map(np.concatenate, zip(self.known_ids, *new))
+        kept = lengths[: self.remembered]
+        self.known_words, self.known_ids = words[: len(kept)], (ids[: kept.sum()], kept)
+        return ids, lengths
 
     def encode(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each column of texts, their ids as a ragged array: the ids, and how many each has."""
@@ -112,14 +139,13 @@ class TextEncoder:
             return
         words, first_words = zip(*map(_cut_into_words, columns))
         ends = np.cumsum([len(part) for part in words])
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        coded = pa.chunked_array([self.known_words, *words]).dictionary_encode().combine_chunks()
         del words
         release_memory()
-        distinct = (word.as_py() for word in coded.dictionary)
-        parts = [self._encode_each([]), *map(self._encode_words, batched(distinct, WORDS_PER_CALL))]
-        word_ids, word_lengths = map(np.concatenate, zip(*parts))
+        all_codes = coded.indices.to_numpy()[len(self.known_words) :]
+        word_ids, word_lengths = self._encode_vocabulary(coded.dictionary)
         word_starts = offsets(word_lengths)
-        for codes, first in zip(np.split(coded.indices.to_numpy(), ends), first_words):
+        for codes, first in zip(np.split(all_codes, ends), first_words):
             lengths = word_lengths[codes]
             yield word_ids[ranges(word_starts[codes], lengths)], np.diff(offsets(lengths)[first])
 

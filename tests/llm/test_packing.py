@@ -15,7 +15,7 @@ from tablelearn.llm.packing import pack_pieces, shards_for, sum_of_squares
 from tablelearn.llm.tokens import DEFAULT_TOKENIZER, TextEncoder, token_pieces
 from tablelearn.sources.tables import small_table
 from tests.comparing import records
-from tests.llm.samples import documents, odd_rows, with_clashes
+from tests.llm.samples import documents, odd_rows, prose, with_clashes
 
 FRAGMENTS = [*"aZ9.,'\n\r\t é漢😀€—\xa0\x85\u2003\u3000\u05be", "  ", "'s", "<|endoftext|>"]
 
@@ -57,6 +57,15 @@ def test_the_encoder_gives_the_tokenizers_own_ids(encoder, texts):
         assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
+@pytest.mark.parametrize("remembered", [0, 40, 10**6])
+def test_remembered_words_change_no_ids(definition, remembered):
+    encoder = TextEncoder(definition, remembered)
+    for text in (prose(1, 3000), prose(2, 3000, "cc"), "", prose(3, 3000), prose(1, 3000)):
+        ((ids, _),) = encoder.encode([pa.array([text])])
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known_words) <= remembered
+
+
 @given(st.lists(st.integers(1, 12), max_size=40))
 def test_each_piece_goes_where_the_sum_of_squares_is_smallest(lengths):
     def squares(fills: Counter) -> int:
