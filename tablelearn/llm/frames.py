@@ -1,6 +1,7 @@
 """Steps on DataFrames that several operators share. They use only Spark's built-in functions."""
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,15 @@ def bounded_sample(df: DataFrame, max_rows: int, key: ColumnOrName, seed: int =
     return df.where(draw < share).orderBy(draw).limit(max_rows)
 
 
+def even_quotas[K](sizes: Mapping[K, int], total: int) -> dict[K, int]:
+    """Split `total` evenly among groups; what a small group cannot use goes to the larger ones."""
+    quotas = {}
+    for group in sorted(sizes, key=lambda group: (sizes[group], group)):
+        quotas[group] = min(sizes[group], total // (len(sizes) - len(quotas)))
+        total -= quotas[group]
+    return quotas
+
+
 class SaltedGroups:
     """Gives each row a summary of its group, without any task receiving a whole large group.
 

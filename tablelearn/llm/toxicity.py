@@ -2,8 +2,10 @@
 
 Texts are TF-IDF vectors of words and word stems. A few abusive words would drown among the others
 of a long text, so the vectors keep only terms whose use depends significantly on the label (Yang
-and Pedersen, 1997). Neighbours by exact cosine come from a block-max index. Their votes are
-weighted by distance, and calibrated on the examples' leave-one-out votes (Platt, 1999).
+and Pedersen, 1997). Rarer terms, such as the insults of a small language, are then added for the
+toxic examples that those leave unexplained (sequential covering; Clark and Niblett, 1989).
+Neighbours by exact cosine come from a block-max index. Their votes are weighted by distance, and
+calibrated on the examples' leave-one-out votes (Platt, 1999).
 """
 
 import math
@@ -31,7 +33,7 @@ from tablelearn.llm.batches import (
     to_bytes,
 )
 from tablelearn.llm.block_max import BlockMaxIndex, Neighbours, SparseVectors
-from tablelearn.llm.frames import bounded_sample, with_fields
+from tablelearn.llm.frames import bounded_sample, even_quotas, with_fields
 from tablelearn.llm.text import text_or_empty
 from tablelearn.networks.layers import scramble
 from tablelearn.session import cached
@@ -48,6 +50,9 @@ BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(stri
 # An example is a copy if at least half of these many min-hashes were met in earlier examples.
 MIN_HASHES = 16
 
+# The likelihood-ratio statistic that chance gives one term in a thousand.
+RARE_TERM_STRENGTH = 10.83
+
 # All other words of a text count as one term of this weight. Without it, a cosine could not tell
 # a single use of a term from many.
 REST_WEIGHT = 5.0
@@ -66,6 +71,8 @@ class ToxicitySettings(NamedTuple):
 
     Using a term must multiply or divide the odds of being toxic by `min_odds_ratio`. Among enough
     examples, the common words of a slightly ruder language would otherwise count as significant.
+    `max_terms` bounds the terms that stand out among all examples. Rare terms come on top, at most
+    one for every two toxic examples, so that large languages cannot crowd out small ones.
     """
 
     max_examples: int = 32768
@@ -128,17 +135,18 @@ class Calibration(NamedTuple):
     intercept: float
 
     @classmethod
-    def fit(cls, votes: np.ndarray, labels: np.ndarray) -> "Calibration":
-        """Fit by Newton's method, with targets that stop short of 0 and 1."""
-        n_toxic = labels.sum()
-        if n_toxic in (0, len(labels)):
+    def fit(cls, votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "Calibration":
+        """Fit to weighted examples by Newton's method, with targets that stop short of 0 and 1."""
+        n_clean, n_toxic = np.bincount(labels, weights, minlength=2)
+        if not (n_clean and n_toxic):
             return cls(0.0, -math.inf)
-        targets = np.where(labels, (n_toxic + 1) / (n_toxic + 2), 1 / (len(labels) - n_toxic + 2))
+        targets = np.where(labels, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
         inputs, ridge, curve = np.stack([votes, np.ones_like(votes)]), 1e-3, np.zeros(2)
+        weighted = inputs * weights
         for _ in range(50):
             chances = cls(*curve)(votes)
-            hessian = inputs * chances * (1 - chances) @ inputs.T + ridge * np.eye(2)
-            curve -= np.linalg.solve(hessian, inputs @ (chances - targets) + ridge * curve)
+            hessian = weighted * chances * (1 - chances) @ inputs.T + ridge * np.eye(2)
+            curve -= np.linalg.solve(hessian, weighted @ (chances - targets) + ridge * curve)
         return cls(*curve.tolist())
 
     def __call__(self, votes: np.ndarray) -> np.ndarray:
@@ -188,6 +196,17 @@ class ToxicityModel:
         return with_fields(docs, map_texts(self._score, text_col, RESULT_TYPE))
 
 
+def _sample_by_label(marks: DataFrame, settings: ToxicitySettings) -> tuple[DataFrame, np.ndarray]:
+    """A sample that is as even in its labels as it can be, and the weight of each label's rows."""
+    sizes = {0: 0, 1: 0} | dict(marks.groupBy("label").count().collect())
+    quotas = even_quotas(sizes, settings.max_examples)
+    clean, toxic = (
+        bounded_sample(marks.where(F.col("label") == label), quotas[label], "id", settings.seed)
+        for label in sizes
+    )
+    return clean.union(toxic), np.array([sizes[label] / max(1, quotas[label]) for label in sizes])
+
+
 def _min_hashes(texts: pa.Array) -> pa.Array:
     """Per text, the smallest of several hashes of its pairs of neighbouring words."""
     lengths, codes, vocabulary = _words(texts)
@@ -230,11 +249,8 @@ def _log_odds_ratio(toxic: Column, clean: Column, n_toxic: int, n_clean: int) ->
     return F.log((toxic + 0.5) * (n_clean - clean + 0.5) / (clean + 0.5) / (n_toxic - toxic + 0.5))
 
 
-def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The terms that depend on the label more strongly than chance lets any of so many terms."""
-    sizes = dict(examples.groupBy("label").count().collect())
-    if len(sizes) < 2:
-        return pa.array([], pa.string())
+def _term_totals(examples: DataFrame) -> DataFrame:
+    """Each `term`, with the numbers of `toxic` and of `clean` examples that use it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -244,14 +260,21 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
             yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
 
     partial = examples.mapInArrow(count, "term string, toxic long, clean long")
-    totals = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
-    table = F.col("toxic"), F.col("clean"), sizes[1], sizes[0]
-    strength = _g_statistic(*table)
-    marked = F.abs(_log_odds_ratio(*table)) >= math.log(settings.min_odds_ratio)
-    with cached(totals):
-        threshold = 2 * math.log(1 + totals.count())
-        strongest = totals.where(marked & (strength > threshold)).orderBy(strength.desc(), "term")
-        uses = {term: np.array(by_label) for term, *by_label in strongest.take(settings.max_terms)}
+    return partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
+
+
+def _strong_terms(
+    totals: DataFrame, strength: Column, shift: Column, settings: ToxicitySettings
+) -> dict[str, bool]:
+    """The terms that depend on the label more strongly than chance lets any of so many terms.
+
+    Each comes with whether it speaks for toxicity rather than against it.
+    """
+    threshold = 2 * math.log(1 + totals.count())
+    marked = F.abs(shift) >= math.log(settings.min_odds_ratio)
+    ranked = totals.where(marked & (strength > threshold)).withColumn("abusive", shift > 0)
+    strongest = ranked.orderBy(strength.desc(), "term").take(settings.max_terms)
+    uses = {row.term: np.array([row.toxic, row.clean]) for row in strongest}
 
     def tells_more(term: str, stem: str) -> bool:
         pairs = zip(uses[term], uses[term].sum() * uses[stem] / uses[stem].sum())
@@ -263,7 +286,69 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
         stems = {term.removesuffix(STEM_MARK)[:length] + STEM_MARK for length in STEM_CHARS}
         if all(tells_more(term, stem) for stem in stems & chosen):
             chosen.add(term)
-    return pa.array(sorted(chosen), pa.string())
+    return {row.term: row.abusive for row in strongest if row.term in chosen}
+
+
+def _covering_terms(counts: SparseVectors, labels: np.ndarray, min_odds_ratio: float) -> list[int]:
+    """Take the strongest sign of toxicity and set its users aside, until no sign is left."""
+
+    def spread(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        size = np.maximum(1, toxic + clean)
+        return -2 * sum(n * np.log(np.maximum(1, n) / size) for n in (toxic, clean))
+
+    chosen, left = [], np.ones(len(labels), bool)
+    example, term, n_terms = owners(counts.lengths), counts.terms, counts.terms.max(initial=0) + 1
+    while True:
+        n_clean, n_toxic = np.bincount(labels[left], minlength=2)
+        clean, toxic = (np.bincount(term[labels[example] == x], minlength=n_terms) for x in (0, 1))
+        other_toxic, other_clean = n_toxic - toxic, n_clean - clean
+        strength = spread(n_toxic, n_clean) - spread(toxic, clean)
+        strength -= spread(other_toxic, other_clean)
+        odds_ratio = (toxic + 0.5) * (other_clean + 0.5) / (clean + 0.5) / (other_toxic + 0.5)
+        strength[(toxic < 2) | (odds_ratio < min_odds_ratio)] = 0
+        if strength.max() <= RARE_TERM_STRENGTH:
+            return chosen
+        chosen.append(int(strength.argmax()))
+        left[example[term == chosen[-1]]] = False
+        example, term = example[left[example]], term[left[example]]
+
+
+def _rare_terms(
+    examples: DataFrame, leaning: DataFrame, abusive: pa.Array, settings: ToxicitySettings
+) -> list[str]:
+    """Those `leaning` terms that tell toxic from clean among the examples without `abusive` ones.
+
+    The many toxic texts of a large language no longer count against the insults of a small one
+    there. A term must explain examples of its own, which keeps most chance findings out.
+    """
+
+    def lacks_terms(texts: pa.Array) -> pa.Array:
+        return pa.array(term_counts(texts, abusive)[0].lengths == 0)
+
+    rest = examples.where(map_texts(lacks_terms, "text", "boolean"))
+    shared = _term_totals(rest.where(F.col("label") == 1)).where(F.col("toxic") >= 2)
+    found = shared.join(leaning, "term", "left_semi").select("term").toArrow().sort_by("term")
+    candidates = found["term"].combine_chunks()
+    if not len(candidates):
+        return []
+    table, counts = _fetch_examples(rest, candidates)
+    covering = _covering_terms(counts, table["label"].to_numpy(), settings.min_odds_ratio)
+    return [candidates[term].as_py() for term in covering]
+
+
+def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
+    """The terms that stand out among all examples, and rare ones for the toxic examples left."""
+    sizes = dict(examples.groupBy("label").count().collect())
+    if len(sizes) < 2:
+        return pa.array([], pa.string())
+    table = F.col("toxic"), F.col("clean"), sizes[1], sizes[0]
+    strength, shift = _g_statistic(*table), _log_odds_ratio(*table)
+    with cached(_term_totals(examples)) as totals:
+        strong = _strong_terms(totals, strength, shift, settings)
+        abusive = pa.array([term for term in strong if strong[term]], pa.string())
+        leaning = totals.where((F.col("toxic") >= 2) & (shift >= math.log(settings.min_odds_ratio)))
+        rare = _rare_terms(examples, leaning, abusive, settings)
+    return pa.array(sorted([*strong, *rare]), pa.string())
 
 
 def _inverse_document_frequencies(texts: DataFrame, terms: pa.Array) -> np.ndarray:
@@ -308,6 +393,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Index a sample of up to `max_examples` of the documents that `labels` marks 0 or 1.
 
+    The rarer label gets up to half of the sample, and scores are calibrated to the shares that the
+    labels have in the whole table.
+
     Ids are integers. Document frequencies are counted over all of `docs`. Other labels and null
     ids are ignored, of several labels for an id the highest counts, and exact or near copies among
     the examples count once. Without examples of both labels, every score is 0.
@@ -316,8 +404,8 @@ def fit_toxicity(
     texts = docs.select(identity, text_or_empty(text_col).alias("text"))
     marks = labels.select(identity, F.col(label_col).cast("int").alias("label"))
     marks = marks.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
-    sample = bounded_sample(marks, settings.max_examples, "id", settings.seed)
-    sample = sample.groupBy("id").agg(F.max("label").alias("label"))
+    marks = materialize(marks.groupBy("id").agg(F.max("label").alias("label")))
+    sample, weights = _sample_by_label(marks, settings)
     labelled = texts.join(F.broadcast(sample), "id").groupBy("id", "label")
     examples = _without_copies(materialize(labelled.agg(F.max("text").alias("text"))))
 
@@ -327,5 +415,5 @@ def fit_toxicity(
     ids, marked, vectors = table["id"].to_numpy(), table["label"].to_numpy(), tf_idf(counts, idf)
     index = BlockMaxIndex(vectors, len(terms) + 1)
     votes = _votes(_leave_one_out(index, vectors, settings.neighbours), marked)
-    calibration = Calibration.fit(votes, marked)
+    calibration = Calibration.fit(votes, marked, weights[marked])
     return ToxicityModel(terms, idf, ids, marked, index, settings.neighbours, calibration)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablelearn.llm.block_max import BlockMaxIndex, SparseVectors
-from tablelearn.llm.toxicity import REST_WEIGHT, fit_toxicity
+from tablelearn.llm.toxicity import REST_WEIGHT, TOXIC_FROM, ToxicitySettings, fit_toxicity
 from tablelearn.sources.tables import small_table
 from tests.comparing import records
 from tests.llm.samples import clean_rows, documents, insulting, odd_rows, prose, with_clashes
@@ -67,6 +67,35 @@ def test_a_slight_leaning_is_not_learned_however_significant(spark):
     assert fitted.terms.tolist() == ["grob*"]
 
 
+def test_the_insults_of_small_languages_are_caught_beside_a_large_one(spark):
+    # The insults are made up for the test. Per language: its insult, its texts, its toxic texts.
+    languages = {"aa": ("grobnik", 260, 40), "bb": ("quatzling", 40, 3), "cc": ("фыркуль", 30, 2)}
+    rows, marks, unseen = [], [], []
+    for lang, (insult, n_texts, n_toxic) in languages.items():
+        for place in range(n_texts):
+            i, toxic = len(rows), int(place < n_toxic)
+            rows.append((i, prose(i, 40, lang) + f" {insult}" * toxic, lang))
+            marks.append((i, toxic))
+        for i in range(1000, 1020):
+            unseen.append((i, prose(i, 40, lang) + f" {insult}" * (i % 2), lang))
+    fitted = fit_toxicity(documents(spark, rows), small_table(spark, marks, LABELS))
+    truth = dict(marks) | {i: i % 2 for i, _, _ in unseen}
+    scored = fitted.score(documents(spark, rows + unseen)).collect()
+    caught = Counter((row.lang, truth[row.doc_id]) for row in scored if row.score >= TOXIC_FROM)
+    assert caught == {("aa", 1): 50, ("bb", 1): 13, ("cc", 1): 12}
+
+
+def test_a_rare_label_is_sampled_whole_and_scores_keep_its_true_share(spark):
+    # Of the 980 texts without the made-up insult, 20 are marked toxic.
+    marks = [(i, int(i < 40)) for i in range(1000)]
+    docs = documents(spark, [(i, f"{i} text" + " grobnik" * (i < 20), "aa") for i, _ in marks])
+    small = ToxicitySettings(max_examples=100)
+    fitted = fit_toxicity(docs, small_table(spark, marks, LABELS), settings=small)
+    assert np.bincount(fitted.labels).tolist() == [60, 40]
+    plain = fitted.score(documents(spark, [(1, "text", "aa")])).first()
+    assert plain.score == pytest.approx(20 / 980, abs=0.003)
+
+
 def test_unseen_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
     long_text = prose(2, 30_000) + " Grobniks! Snarfle"
     toxic = [(1, insulting(1, "bb"), "toxic"), (2, long_text, "toxic")]
