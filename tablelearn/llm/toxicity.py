@@ -10,6 +10,7 @@ calibrated on the examples' leave-one-out votes (Platt, 1999).
 
 import math
 import string
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -27,8 +28,10 @@ from tablelearn.llm.batches import (
     as_structs,
     from_bytes,
     map_texts,
+    offsets,
     owners,
     positions_in,
+    ranges,
     text_slices,
     to_bytes,
 )
@@ -37,6 +40,7 @@ from tablelearn.llm.frames import bounded_sample, even_quotas, with_fields
 from tablelearn.llm.text import text_or_empty
 from tablelearn.networks.layers import scramble
 from tablelearn.session import cached
+from tablelearn.sources.tables import small_table
 from tablelearn.storage import materialize
 from tablelearn.training.sums import sum_over
 
@@ -47,8 +51,9 @@ TOXIC_FROM = 0.3
 STEM_CHARS, STEM_MARK = (4, 5), "*"
 BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
-# An example is a copy if at least half of these many min-hashes were met in earlier examples.
-MIN_HASHES = 16
+# An example is a copy if one earlier example shares this part of the min-hashes of its shingles.
+# The two then differ in fewer hashes than there are bands, and so agree in a whole band.
+COPY_SIMILARITY, SHINGLE_WORDS, MIN_HASHES, BANDS = 0.8, 5, 64, 16
 
 # The likelihood-ratio statistic that chance gives one term in a thousand.
 RARE_TERM_STRENGTH = 10.83
@@ -208,27 +213,47 @@ def _sample_by_label(marks: DataFrame, settings: ToxicitySettings) -> tuple[Data
 
 
 def _min_hashes(texts: pa.Array) -> pa.Array:
-    """Per text, the smallest of several hashes of its pairs of neighbouring words."""
+    """Per text, the smallest of several hashes of its shingles: each word with those before it."""
     lengths, codes, vocabulary = _words(texts)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary.cast("binary").tolist()), np.uint64)
-    text, word = owners(lengths), hashes[codes]
-    previous = np.where(np.diff(text, prepend=-1) == 0, np.roll(word, 1), 0)
-    pairs = word ^ scramble(previous, MIN_HASHES)
-    least = np.full((MIN_HASHES, len(texts)), 2**64 - 1, np.uint64)
-    for seed, row in enumerate(least):
-        np.minimum.at(row, text, scramble(pairs, seed))
-    return as_lists(least.T.ravel().view(np.int64), np.full(len(texts), MIN_HASHES))
+    shingles = word = hashes[codes]
+    follows = ranges(0, lengths) > 0
+    for _ in range(SHINGLE_WORDS - 1):
+        shingles = word ^ scramble(np.roll(shingles, 1) * follows, 0)
+    filled = np.flatnonzero(lengths)
+    starts, least = offsets(lengths)[filled], np.zeros((MIN_HASHES, len(texts)), np.uint64)
+    for row, factor in zip(least, scramble(np.arange(MIN_HASHES), 0) | 1):
+        row[filled] = np.minimum.reduceat(shingles * factor, starts)
+    return as_lists(least.T.ravel().astype(np.int32), np.full(len(texts), MIN_HASHES))
+
+
+def _originals(hashes: np.ndarray) -> list[int]:
+    """The rows of min-hashes that are not a copy of any one earlier original."""
+    originals, holders = [], defaultdict(list)
+    keys = scramble(hashes, np.arange(MIN_HASHES)).reshape(-1, BANDS, MIN_HASHES // BANDS)
+    for row, bands in enumerate(keys.sum(axis=2)):
+        buckets = [holders[band] for band in bands.tolist()]
+        similar = hashes[list(set().union(*buckets))] == hashes[row]
+        if not (similar.mean(axis=1) >= COPY_SIMILARITY).any():
+            originals.append(row)
+            for bucket in buckets:
+                bucket.append(row)
+    return originals
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """Leave out examples that mostly repeat earlier ones of their label.
+    """Leave out each example that nearly repeats one earlier example of its label, which stays.
 
     Otherwise every word of one much copied toxic text would seem to be a sign of toxicity.
     """
-    hashes = F.explode(map_texts(_min_hashes, "text", "array<long>")).alias("hash")
-    firsts = examples.select("id", "label", hashes).groupBy("label", "hash").agg(F.min("id"))
-    novel = firsts.groupBy(F.col("min(id)").alias("id")).count()
-    originals = materialize(novel.where(F.col("count") > MIN_HASHES / 2).select("id"))
+    hashed = map_texts(_min_hashes, "text", "array<int>").alias("hashes")
+    table = examples.select("id", "label", hashed).toArrow().sort_by("id")
+    kept = []
+    for label in (0, 1):
+        part = table.filter(pc.field("label") == label)
+        hashes = part["hashes"].combine_chunks().flatten().to_numpy().reshape(-1, MIN_HASHES)
+        kept += part["id"].to_numpy()[_originals(hashes)].tolist()
+    originals = small_table(examples.sparkSession, zip(kept), "id long")
     return examples.join(F.broadcast(originals), "id", "left_semi")
 
 

@@ -96,6 +96,17 @@ def test_a_rare_label_is_sampled_whole_and_scores_keep_its_true_share(spark):
     assert plain.score == pytest.approx(20 / 980, abs=0.003)
 
 
+def test_only_near_copies_of_a_single_example_are_merged(spark):
+    # Texts of so few different words share most of their word pairs, yet none repeats another.
+    draw, words = np.random.default_rng(0), [f"word{i}" for i in range(12)]
+    texts = [" ".join(draw.choice(words, 200)) for _ in range(100)]
+    texts.append(" ".join(texts[:3]))
+    copies = [texts[0], texts[1].upper(), f"{texts[2]} more"]
+    rows = [(i, text, "aa") for i, text in enumerate(texts + copies)]
+    labels = small_table(spark, [(row[0], 0) for row in rows], LABELS)
+    assert fit_toxicity(documents(spark, rows), labels).example_ids.tolist() == list(range(101))
+
+
 def test_unseen_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
     long_text = prose(2, 30_000) + " Grobniks! Snarfle"
     toxic = [(1, insulting(1, "bb"), "toxic"), (2, long_text, "toxic")]
