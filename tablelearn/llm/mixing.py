@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.columns import array_literal
 from tablelearn.functions.draws import uniform
 from tablelearn.functions.scores import softmax
-from tablelearn.llm.frames import bounded_sample, unused_name
+from tablelearn.llm.frames import even_quotas, unused_name
 from tablelearn.llm.text import words
 from tablelearn.storage import materialize
 
@@ -107,6 +107,25 @@ class DomainClassifier:
         )
 
 
+def _sample_by_domain(
+    rows: DataFrame, settings: ClassifierSettings
+) -> tuple[dict[str, int], DataFrame]:
+    """The number of rows of every domain, and a sample with at least one row of each."""
+    draw = uniform(settings.seed, "domain sample", "id", "text")
+    found = rows.groupBy("domain").agg(F.count("*"), F.min(draw)).take(settings.max_domains + 1)
+    if len(found) > settings.max_domains:
+        raise ValueError(
+            f"there are more than {settings.max_domains} domains: raise max_domains or merge some"
+        )
+    found = sorted(found) or [(UNKNOWN_DOMAIN, 1, 0.0)]
+    sizes = {name: size for name, size, _ in found}
+    quotas = even_quotas(sizes, settings.max_examples)
+    shares = [max(quotas[name] / size, lowest) for name, size, lowest in found]
+    place = F.array_position(array_literal(list(sizes), "string"), F.col("domain")) - 1
+    sample = rows.where(draw <= F.get(array_literal(shares, "double"), place.cast("int")))
+    return sizes, materialize(sample.distinct().repartition(1 + settings.max_examples // 512, draw))
+
+
 def fit_domain_classifier(
     labelled: DataFrame,
     domain_col: str,
@@ -114,26 +133,29 @@ def fit_domain_classifier(
     text_col: str = "text",
     settings: ClassifierSettings = ClassifierSettings(),
 ) -> DomainClassifier:
-    """Fit multinomial naive Bayes on a sample of up to `max_examples` labelled texts.
+    """Fit multinomial naive Bayes on about `max_examples` texts, drawn evenly from the domains.
 
-    It knows the sample's `max_domains` largest domains and `max_words` most frequent words; ties go
-    by spelling. Rows with a null domain are ignored. If none is left, the one domain is `unknown`.
+    It knows every domain, however rare, with its share of all rows as the prior; more than
+    `max_domains` raise a ValueError. It knows the `max_words` words that are most frequent when all
+    domains count alike; ties go by spelling. Rows with a null domain are ignored. If none is left,
+    the one domain is `unknown`.
     """
     rows = labelled.select(
         F.col(id_col).alias("id"),
         F.col(text_col).alias("text"),
         F.col(domain_col).cast("string").alias("domain"),
     ).dropna(subset="domain")
-    sample = bounded_sample(rows, settings.max_examples, "id", settings.seed)
-    sample = materialize(sample.repartition(1 + settings.max_examples // 512, "id"))
-    by_size = sample.groupBy("domain").count().orderBy(F.desc("count"), "domain")
-    sizes = dict(sorted(by_size.take(settings.max_domains))) or {UNKNOWN_DOMAIN: 1}
+    sizes, sample = _sample_by_domain(rows, settings)
+    used = sample.select("domain", F.explode(_lower_words("text")).alias("word"))
+    n_words = dict(used.groupBy("domain").count().collect())
+    lengths = array_literal([n_words.get(name, 1) for name in sizes], "double")
+    frequencies = F.zip_with("counts", lengths, lambda n, of: n / of)
     counts = F.array(*(F.count_if(F.col("domain") == name) + PSEUDO_COUNT for name in sizes))
     frequent = materialize(
-        sample.select("domain", F.explode(_lower_words("text")).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n"), counts.alias("counts"))
-        .orderBy(F.desc("n"), "word")
+        used.groupBy("word")
+        .agg(counts.alias("counts"))
+        .withColumn("frequency", F.aggregate(frequencies, F.lit(0.0), lambda total, n: total + n))
+        .orderBy(F.desc("frequency"), "word")
         .limit(settings.max_words)
     )
     totals = frequent.agg(*(F.sum(F.col("counts")[d]) for d in range(len(sizes)))).first()

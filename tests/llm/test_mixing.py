@@ -3,9 +3,15 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tablelearn.llm.mixing import MixTargets, draw_mix, fit_domain_classifier, fit_mix
+from tablelearn.llm.mixing import (
+    ClassifierSettings,
+    MixTargets,
+    draw_mix,
+    fit_domain_classifier,
+    fit_mix,
+)
 from tablelearn.sources.tables import small_table
-from tests.llm.samples import clean_rows, documents, odd_rows, split_words, with_clashes
+from tests.llm.samples import clean_rows, documents, odd_rows, prose, split_words, with_clashes
 
 DOMAINS = ["aa", "bb", "cc"]
 
@@ -61,6 +67,25 @@ def test_odd_documents_are_classified_and_drawn_as_often_as_the_mix_says(spark):
     assert Counter(row.doc_id for row in drawn.collect()) == expected
 
 
+def test_a_domain_too_rare_for_a_uniform_sample_gets_its_posterior_and_target(spark):
+    langs = ["aa"] * 1500 + ["bb"] * 498 + ["cc"] * 2
+    docs = documents(spark, [(i, prose(i, 60, lang), lang) for i, lang in enumerate(langs)])
+    classifier = fit_domain_classifier(docs, "lang", settings=ClassifierSettings(max_examples=64))
+    assert classifier.domains == DOMAINS
+    assert np.exp(classifier.log_priors) == pytest.approx([0.75, 0.249, 0.001])
+    mix = fit_mix(classifier.memberships(docs), classifier.domains)
+    assert [DOMAINS[np.argmax(row.posterior)] for row in sorted(mix.rates.collect())] == langs
+    assert mix.wanted["cc"] > 120
+
+
+def test_more_domains_than_the_model_may_hold_are_refused(spark):
+    docs = documents(spark, clean_rows(2))
+    with pytest.raises(ValueError, match="max_domains"):
+        fit_domain_classifier(docs, "lang", settings=ClassifierSettings(max_domains=2))
+    full = fit_domain_classifier(docs, "lang", settings=ClassifierSettings(max_domains=3))
+    assert full.domains == DOMAINS
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     empty = documents(spark, [])
     classifier = fit_domain_classifier(empty, "lang")
