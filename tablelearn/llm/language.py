@@ -202,8 +202,11 @@ def _training_sample(
     Texts are ranked by their draws alone, so those of one language never meet in one task. There
     are at most `max_languages` times `docs_per_language` ranks to broadcast.
     """
-    by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = dict(sorted(by_size.take(settings.max_languages)))
+    sizes = dict(sorted(labelled.groupBy("lang").count().take(settings.max_languages + 1)))
+    if len(sizes) > settings.max_languages:
+        raise ValueError(
+            f"there are more than {settings.max_languages} languages: raise max_languages"
+        )
     label = F.array_position(array_literal(list(sizes), "string"), F.col("lang")) - 1
     shares = [1.2 * settings.docs_per_language / size for size in sizes.values()]
     draw = uniform(settings.seed, "language sample", "text").alias("draw")
@@ -259,7 +262,7 @@ def fit_language_tagger(
     """Fit a field on a sample of up to `docs_per_language` whole texts of each language.
 
     Rows with a null text or language are not learned from, and repeated texts count once. If no
-    row is left, the tagger knows only `und`.
+    row is left, the tagger knows only `und`. More than `max_languages` raise a ValueError.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     languages, sample = _training_sample(labelled, settings)
