@@ -168,10 +168,42 @@ def tensor_means(df: DataFrame, column: str = "tensor", side: int = PHOTO_SIDE)
     return expand_column(df, column, means, schema)
 
 
-def image_bytes(df: DataFrame, column: str = "content", side: int = PHOTO_SIDE) -> DataFrame:
-    """Square channels-first `features` of one byte per sample: the compact form for training."""
+def _square_bytes(rgb: np.ndarray, side: int) -> bytes:
+    return _rounded(_planes(rgb, (side, side))).tobytes()
 
-    def packed(rgb: np.ndarray) -> tuple:
-        return (_rounded(_planes(rgb, (side, side))).tobytes(),)
 
-    return map_images(df, column, packed, "features binary")
+def _png_file(photo: Photo) -> bytes | None:
+    if not isinstance(photo, dict):
+        return photo
+    return photo["data"] if photo["nChannels"] == 0 else None
+
+
+def image_bytes(
+    df: DataFrame, column: str = "content", side: int = PHOTO_SIDE, compact: bool = False
+) -> DataFrame:
+    """Square channels-first `features` of one byte per sample: the form for training.
+
+    With `compact`, a readable PNG file that is shorter than its features stands in for them, which
+    is cheaper to keep and to shuffle. `expand_image_bytes` then finishes the work.
+    """
+
+    def packed(photo: Photo) -> Iterator[list]:
+        rgb, file = _rgb(photo), _png_file(photo)
+        if rgb is None:
+            yield [[None]]
+        elif compact and file and len(file) < 3 * side**2:
+            yield [[file]]
+        else:
+            yield [[_square_bytes(rgb, side)]]
+
+    return expand_column(df, column, packed, "features binary")
+
+
+def expand_image_bytes(df: DataFrame, side: int = PHOTO_SIDE) -> DataFrame:
+    """Bring the `features` that `image_bytes` left compact to their full size."""
+
+    def expanded(features: bytes | None) -> Iterator[list]:
+        is_file = features is not None and len(features) < 3 * side**2
+        yield [[_square_bytes(decode_png(features), side) if is_file else features]]
+
+    return expand_column(df, "features", expanded, "features binary")

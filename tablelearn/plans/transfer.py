@@ -5,8 +5,7 @@ they lie as `<split>/<class>/<file>`, may also be JPEG, and take their class's n
 Models are saved with those names, so it does not matter which folders are present later.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -19,17 +18,17 @@ from tablelearn.functions.validity import is_vector
 from tablelearn.networks.network import LayerWeights, dense_network
 from tablelearn.operators.embedding import PredictFn, embed_images, network_predictor
 from tablelearn.operators.features import Classes
-from tablelearn.operators.images import PHOTO_SIDE, image_bytes
+from tablelearn.operators.images import PHOTO_SIDE, expand_image_bytes, image_bytes
 from tablelearn.operators.metrics import accuracy
 from tablelearn.operators.splits import ExactSplit, exact_split
 from tablelearn.plans.inputs import residual_network, stored_backbone
 from tablelearn.plans.reports import report_epoch
-from tablelearn.session import cached, spread
+from tablelearn.session import SMALL_BATCHES, cached, cached_on_disk, spread, temporary_defaults
 from tablelearn.sources.models import save_weights
 from tablelearn.sources.photos import folder_class, read_images
 from tablelearn.sources.tables import EMBEDDING_SIZE, read_input, replace_table, small_table
 from tablelearn.storage import join, materialize, output_folder
-from tablelearn.training.examples import example_table, held
+from tablelearn.training.examples import Expansion, example_table, held
 from tablelearn.training.recipes import NETWORK_PRESETS
 from tablelearn.training.synchronous import TrainingState, train_step
 from tablelearn.training.transfer import fine_tune, fit_head, load_fine_tuned
@@ -37,6 +36,9 @@ from tablelearn.training.transfer import fine_tune, fit_head, load_fine_tuned
 # The share of the labelled training photos that trains; the others validate.
 TRAIN_FRACTION = 0.8
 
+# Resizing can make a photo many times larger, so that waits until it lies where it is trained on.
+TO_FULL_SIZE = Expansion(expand_image_bytes, 3 * PHOTO_SIDE**2)
+
 
 def _labelled_files(
     spark: SparkSession, data_dir: str, folder: str | None, split: str, by_name: bool = False
@@ -55,25 +57,28 @@ def _labelled_files(
     return labelled.select(F.col("photo_id").alias("id"), "path", "label", "content")
 
 
-@contextmanager
-def _split_readable(prepared: DataFrame, folder: str) -> Iterator[tuple[ExactSplit, Classes]]:
-    """Cache prepared photos, list those without `features` in `unreadable`, and split the rest."""
-    with cached(prepared.withColumn("readable", F.col("features").isNotNull())) as photos:
-        unreadable = photos.where(~F.col("readable")).select(F.col("id").alias("photo_id"), "path")
-        replace_table(unreadable, join(folder, "unreadable"))
-        readable = example_table(photos.where("readable"), "id", "features")
-        yield exact_split(readable, TRAIN_FRACTION), Classes(readable)
+def _marked(prepared: DataFrame) -> DataFrame:
+    return prepared.withColumn("readable", F.col("features").isNotNull())
+
+
+def _split_readable(photos: DataFrame, folder: str) -> tuple[ExactSplit, Classes]:
+    """Of cached photos, list those that are not `readable` in `unreadable`, and split the rest."""
+    unreadable = photos.where(~F.col("readable")).select(F.col("id").alias("photo_id"), "path")
+    replace_table(unreadable, join(folder, "unreadable"))
+    readable = example_table(photos.where("readable"), "id", "features")
+    return exact_split(readable, TRAIN_FRACTION), Classes(readable)
 
 
 def _fine_tune_and_save(files: DataFrame, data_dir: str, folder: str, epochs: int) -> DataFrame:
     spark = files.sparkSession
     network = stored_backbone(spark, data_dir)
     recipe = replace(NETWORK_PRESETS["transfer_full"], epochs=epochs)
-    history, prepared = [], image_bytes(files)
-    with _split_readable(prepared, folder) as (split, classes):
+    history, prepared = [], _marked(image_bytes(files, compact=True))
+    with temporary_defaults(spark, SMALL_BATCHES), cached_on_disk(prepared, TO_FULL_SIZE.row_bytes):
+        split, classes = _split_readable(prepared, folder)
         sizes = split.n_train, split.n_validation, len(classes)
         train, validation = split.side("train"), split.side("validation")
-        for progress in fine_tune(network, train, validation, classes, recipe):
+        for progress in fine_tune(network, train, validation, classes, recipe, TO_FULL_SIZE):
             report_epoch(progress, epochs)
             epoch, network, trained, validated = progress
             percent = 100 * validated.n_correct / validated.n_rows if validated.n_rows else None
@@ -173,8 +178,8 @@ def _train_head(
     files: DataFrame, backbone: Callable[[], PredictFn], preset: str, folder: str
 ) -> DataFrame:
     embedded = embed_images(files, backbone, batch_size=1)
-    prepared = embedded.withColumnRenamed("embedding", "features")
-    with _split_readable(prepared, folder) as (split, classes):
+    with cached(_marked(embedded.withColumnRenamed("embedding", "features"))) as prepared:
+        split, classes = _split_readable(prepared, folder)
         width = split.rows.agg(F.max(F.size("features"))).first()[0]
         head = fit_head(split.side("train"), width or 1, classes, NETWORK_PRESETS[preset])
         save_weights(files.sparkSession, head.network, join(folder, "model"), classes.labels)

@@ -1,23 +1,34 @@
 """Session settings, and helpers that fit work to the size of the cluster."""
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
-# Spark's own defaults suit narrow rows and long tasks. Give these to a session of your own, too.
-TUNING = {
-    # Pixels compress about 25-fold, so the smallest file split of 4 MB would leave cores idle.
-    "spark.sql.files.openCostInBytes": str(512 << 10),
+# A table that is kept for many passes is dealt into partitions of up to about this size.
+PARTITION_BYTES = 128 << 20
+
+# A task that writes or reads a cache on disk holds up to a hundred batches of this size.
+CACHE_BATCH_BYTES = 512 << 10
+
+SMALL_BATCHES = {
     # A batch of this many images still fits a core's cache.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # A batch that fits the socket's buffers lets the JVM and Python work at the same time.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+}
+
+# Spark's own defaults suit narrow rows and long tasks. Give these to a session of your own, too.
+TUNING = {
+    # Pixels compress about 25-fold, so the smallest file split of 4 MB would leave cores idle.
+    "spark.sql.files.openCostInBytes": str(512 << 10),
+    **SMALL_BATCHES,
     # Training runs many short Python tasks, which TCP's delayed acknowledgements hold up.
     "spark.python.unix.domain.socket.enabled": "true",
 }
@@ -56,6 +67,12 @@ def partition_count(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
+def partitions_for(spark: SparkSession, n_bytes: int) -> int:
+    """Enough partitions of `PARTITION_BYTES` for a table, and equally many for every core."""
+    cores = parallelism(spark)
+    return cores * max(1, math.ceil(n_bytes / (cores * PARTITION_BYTES)))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -86,6 +103,22 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def cached_on_disk(df: DataFrame, row_bytes: int) -> Iterator[DataFrame]:
+    """`cached` for large rows of up to `row_bytes`, in memory that does not grow with the table.
+
+    Spark would otherwise gather 10,000 rows at a time in one buffer, whatever their size.
+    """
+    batch_rows = str(max(1, CACHE_BATCH_BYTES // row_bytes))
+    small_batches = {"spark.sql.inMemoryColumnarStorage.batchSize": batch_rows}
+    try:
+        with temporary_defaults(df.sparkSession, small_batches):
+            df.persist(StorageLevel.DISK_ONLY).count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 def map_concurrently[T, R](
     spark: SparkSession, fn: Callable[[T], R], items: Iterable[T]
 ) -> list[R]:

@@ -21,13 +21,12 @@ from tablelearn.networks.layers import example_keys
 from tablelearn.networks.losses import Loss, softmax_cross_entropy
 from tablelearn.networks.network import Network
 from tablelearn.operators.ranking import rank_by
-from tablelearn.session import parallelism
+from tablelearn.session import parallelism, partitions_for
 from tablelearn.training.examples import Batch, HeldExamples
 from tablelearn.training.passes import Tally, run_pass
 from tablelearn.training.synchronous import TrainingState
 
 # A task works through the shards of its partition, and holds one in memory at a time.
-PARTITION_BYTES = 512 << 20
 PARTITION_ROWS = 1 << 19
 
 
@@ -42,14 +41,20 @@ def _arranged(examples: DataFrame, shard: Column, shards: int, min_partitions: i
     )
 
 
-def random_shards(examples: DataFrame, rows_per_shard: int, seed: int) -> DataFrame:
-    """Deal the examples at random into shards of up to about a given size. They are read twice."""
+def random_shards(
+    examples: DataFrame, rows_per_shard: int, seed: int, expanded_bytes: int = 0
+) -> DataFrame:
+    """Deal the examples at random into shards of up to about a given size. They are read twice.
+
+    The partitions leave room for each row to grow to `expanded_bytes` afterwards.
+    """
     packed = isinstance(examples.schema["features"].dataType, BinaryType)
     row_bytes = F.length("features") if packed else F.size("features") * 8
     n_rows, n_bytes = examples.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
     shards = math.ceil(n_rows / rows_per_shard)
     shard = uniform_index(shards, seed, "shard", "id")
-    return _arranged(examples, shard, shards, n_bytes // PARTITION_BYTES)
+    partitions = partitions_for(examples.sparkSession, max(n_bytes, n_rows * expanded_bytes))
+    return _arranged(examples, shard, shards, partitions)
 
 
 def ordered_shards(examples: DataFrame, rows_per_shard: int) -> DataFrame:

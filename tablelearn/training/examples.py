@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 
 from tablelearn.arrow import to_matrix
 from tablelearn.functions.columns import ColumnOrName, as_column
-from tablelearn.session import cached, partition_count
+from tablelearn.session import cached, cached_on_disk, partition_count
 
 
 def example_table(
@@ -81,6 +81,20 @@ def held_arranged(
         yield arranged
 
 
+class Expansion(NamedTuple):
+    """Turns compact `features`, row by row, into those of `row_bytes` that a network takes."""
+
+    apply: Callable[[DataFrame], DataFrame]
+    row_bytes: int
+
+
+@contextmanager
+def held_expanded(examples: DataFrame, expansion: Expansion) -> Iterator[HeldExamples]:
+    """Like `held` for compact examples: they are expanded where they lie, and kept on disk."""
+    with cached_on_disk(expansion.apply(examples), expansion.row_bytes) as rows:
+        yield HeldExamples(rows, partition_count(rows))
+
+
 def single_pass(examples: DataFrame) -> HeldExamples:
     """Examples that will be read once, and so are not worth caching."""
     return HeldExamples(examples, partition_count(examples))

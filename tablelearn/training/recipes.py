@@ -15,8 +15,9 @@ from tablelearn.networks.adam import DEFAULT_RATE
 from tablelearn.networks.losses import Loss, softmax_cross_entropy, squared_error
 from tablelearn.networks.network import Network, random_network
 from tablelearn.operators.batches import shuffled_equal_batches
+from tablelearn.session import partitions_for
 from tablelearn.training.averaging import average_shards, random_shards
-from tablelearn.training.examples import HeldExamples, held, held_arranged
+from tablelearn.training.examples import Expansion, HeldExamples, held, held_arranged, held_expanded
 from tablelearn.training.passes import Tally, evaluate
 from tablelearn.training.synchronous import TrainingState, train_on_batches
 
@@ -49,10 +50,14 @@ class Recipe:
         """A network of this recipe's shape with random weights."""
         return random_network((n_inputs, *self.hidden, n_outputs), self.dropout, self.seed)
 
-    def held_shards(self, examples: DataFrame) -> AbstractContextManager[HeldExamples]:
+    def held_shards(
+        self, examples: DataFrame, expansion: Expansion | None = None
+    ) -> AbstractContextManager[HeldExamples]:
         """The examples dealt into this recipe's shards, for the length of a `with` block."""
         deal = partial(random_shards, rows_per_shard=self.rows_per_shard, seed=self.seed)
-        return held_arranged(examples, deal)
+        if expansion is None:
+            return held_arranged(examples, deal)
+        return held_expanded(deal(examples, expanded_bytes=expansion.row_bytes), expansion)
 
     def train_shards(
         self, state: TrainingState, shards: HeldExamples, epochs: Sequence[int]
@@ -101,11 +106,20 @@ class Progress(NamedTuple):
     validation: Tally = Tally()
 
 
+def _held_unsharded(
+    examples: DataFrame, expansion: Expansion | None
+) -> AbstractContextManager[HeldExamples]:
+    if expansion is None:
+        return held(examples)
+    partitions = partitions_for(examples.sparkSession, examples.count() * expansion.row_bytes)
+    return held_expanded(examples.repartition(partitions, "id"), expansion)
+
+
 def _synchronous_epochs(
-    state: TrainingState, examples: DataFrame, recipe: Recipe
+    state: TrainingState, examples: DataFrame, recipe: Recipe, expansion: Expansion | None
 ) -> Iterator[Progress]:
     steps, seed = recipe.steps_per_epoch, recipe.seed
-    with held(examples) as (rows, partitions):
+    with _held_unsharded(examples, expansion) as (rows, partitions):
         for epoch, batch in shuffled_equal_batches(rows, steps, recipe.epochs, seed).items():
             dealt = HeldExamples(rows.withColumn("batch", batch), partitions)
             state, met = train_on_batches(state, dealt, steps, recipe.loss, recipe.rate, seed)
@@ -113,20 +127,26 @@ def _synchronous_epochs(
 
 
 def _averaged_epochs(
-    state: TrainingState, examples: DataFrame, recipe: Recipe
+    state: TrainingState, examples: DataFrame, recipe: Recipe, expansion: Expansion | None
 ) -> Iterator[Progress]:
-    with recipe.held_shards(examples) as shards:
+    with recipe.held_shards(examples, expansion) as shards:
         for span in batched(range(1, recipe.epochs + 1), recipe.epochs_per_merge):
             state, met = recipe.train_shards(state, shards, span)
             yield Progress(span[-1], state.network, met)
 
 
-def train_epochs(network: Network, examples: DataFrame, recipe: Recipe) -> Iterator[Progress]:
-    """Train on a table of examples, yielding whenever all executors agree on one network."""
+def train_epochs(
+    network: Network, examples: DataFrame, recipe: Recipe, expansion: Expansion | None = None
+) -> Iterator[Progress]:
+    """Train on a table of examples, yielding whenever all executors agree on one network.
+
+    An `expansion` is applied once, after the examples have been moved to their tasks.
+    """
     if recipe.epochs < 1:
         return
     loop = _synchronous_epochs if recipe.steps_per_epoch else _averaged_epochs
-    for progress in loop(TrainingState.start(network.astype(recipe.precision)), examples, recipe):
+    start = TrainingState.start(network.astype(recipe.precision))
+    for progress in loop(start, examples, recipe, expansion):
         if not progress.train.n_rows:
             logger.warning("epoch %d had no examples to train on", progress.epoch)
         yield progress
@@ -140,9 +160,13 @@ def train_network(network: Network, examples: DataFrame, recipe: Recipe) -> Netw
 
 
 def training_history(
-    network: Network, train: DataFrame, validation: DataFrame, recipe: Recipe
+    network: Network,
+    train: DataFrame,
+    validation: DataFrame,
+    recipe: Recipe,
+    expansion: Expansion | None = None,
 ) -> Iterator[Progress]:
     """`train_epochs`, validating each network that it yields. Validation never affects it."""
-    with held(validation) as held_out:
-        for progress in train_epochs(network, train, recipe):
+    with _held_unsharded(validation, expansion) as held_out:
+        for progress in train_epochs(network, train, recipe, expansion):
             yield progress._replace(validation=evaluate(progress.network, held_out, recipe.loss))

@@ -10,6 +10,7 @@ from tablelearn.operators.batches import with_batch_weights
 from tablelearn.operators.features import Classes
 from tablelearn.operators.scoring import score_network
 from tablelearn.sources.models import load_labels, load_weights
+from tablelearn.training.examples import Expansion
 from tablelearn.training.recipes import (
     NETWORK_PRESETS,
     Progress,
@@ -56,15 +57,17 @@ def fine_tune(
     validation: DataFrame,
     classes: Classes,
     recipe: Recipe = NETWORK_PRESETS["transfer_full"],
+    expansion: Expansion | None = None,
 ) -> Iterator[Progress]:
     """Train every layer of a backbone under a new head, on photos prepared by `image_bytes`.
 
-    Training and validation losses are both means of batch means.
+    Training and validation losses are both means of batch means. Photos that were left `compact`
+    need the `expansion` that brings them to full size.
     """
     head = recipe.new_network(backbone.n_outputs, max(1, len(classes)))
     network = backbone.then(head).on_pixels(-1.0, 1.0)
     held_out = with_batch_weights(_numbered(validation, classes), recipe.batch_size)
-    return training_history(network, _numbered(train, classes), held_out, recipe)
+    return training_history(network, _numbered(train, classes), held_out, recipe, expansion)
 
 
 def load_fine_tuned(spark: SparkSession, folder: str, side: int) -> tuple[Network, list[int | str]]:
