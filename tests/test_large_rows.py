@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablelearn.operators.images import expand_image_bytes, image_bytes
+from tablelearn import session
+from tablelearn.operators.images import PHOTO_SIDE, expand_image_bytes, image_bytes
 from tablelearn.plans import transfer
 from tablelearn.training import recipes
 from tests.builders import noise, png, write_empty_tables, write_table
 
+PHOTO_BYTES = 3 * PHOTO_SIDE**2
+
 
 def largest_partition(df) -> int:
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
@@ -52,3 +55,11 @@ def test_small_photos_are_shuffled_before_they_are_enlarged(spark, small_photos,
     shuffled = observe(monkeypatch, recipes, "random_shards", longest)
     assert transfer.finetuned_photo_predictions(spark, small_photos, epochs=1).count() == 200
     assert shuffled and max(shuffled) < 1000
+
+
+def test_more_photos_mean_more_tasks_of_the_same_size(spark, small_photos, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_BYTES", 2 * PHOTO_BYTES)
+    tasks = observe(monkeypatch, recipes, "evaluate", lambda _, photos, loss: photos.partitions)
+    history = transfer.plant_finetuning(spark, small_photos, epochs=1)
+    assert history.first().n_validation == 40
+    assert tasks and min(tasks) >= 20
