@@ -63,3 +63,17 @@ def test_more_photos_mean_more_tasks_of_the_same_size(spark, small_photos, monke
     history = transfer.plant_finetuning(spark, small_photos, epochs=1)
     assert history.first().n_validation == 40
     assert tasks and min(tasks) >= 20
+
+
+def test_resized_photos_are_cached_on_disk_in_small_batches(spark, small_photos, monkeypatch):
+    def layout(state, shards, *settings) -> tuple[bool, float]:
+        cache = shards.rows._jdf.queryExecution().withCachedData().cacheBuilder()
+        batch_rows = shards.rows.count() / cache.cachedColumnBuffers().count()
+        return shards.rows.storageLevel.useMemory, batch_rows * PHOTO_BYTES
+
+    layouts = observe(monkeypatch, recipes, "average_shards", layout)
+    settings = spark.conf.getAll
+    transfer.plant_finetuning(spark, small_photos, epochs=1)
+    [(in_memory, batch_bytes)] = layouts
+    assert not in_memory and batch_bytes <= 1 << 20
+    assert spark.conf.getAll == settings
