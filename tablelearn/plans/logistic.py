@@ -16,7 +16,7 @@ from tablelearn.operators.metrics import accuracy
 from tablelearn.operators.splits import head_conditions, head_fraction, random_split
 from tablelearn.plans.datasets import random_examples
 from tablelearn.plans.reports import report_accuracy, show_predictions
-from tablelearn.session import cached, map_concurrently
+from tablelearn.session import cached, in_bounded_partitions, map_concurrently
 from tablelearn.sources.digits import (
     DIGITS,
     PIXELS,
@@ -42,13 +42,17 @@ from tablelearn.training.stages import DenseVectorAssembler, fit_stages
 # The leading share of the training split that the quick jobs train on.
 QUICK_FRACTION = 0.1
 
+# The room that a digit is given in a cached partition: a double per pixel.
+VECTOR_BYTES = 8 * PIXELS
+
 # MLlib stops once twenty iterations together have gained less than this share of the first loss.
 CONVERGED = LogisticSettings(max_iter=1000, reg=0.01, l1_ratio=0.5, tolerance=1e-3)
 
 
 def _digit_vectors(images: DataFrame, *columns: str) -> DataFrame:
     features = pixel_vector("pixels").alias("features")
-    return usable_digits(spread_digits(images)).select("image_id", "label", *columns, features)
+    dealt = in_bounded_partitions(spread_digits(images), "image_id", VECTOR_BYTES)
+    return usable_digits(dealt).select("image_id", "label", *columns, features)
 
 
 def _quick_slice(spark: SparkSession, data_dir: str) -> DataFrame:

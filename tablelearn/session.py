@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -91,6 +92,18 @@ def spread(df: DataFrame, unique_col: str, splits_per_core: int = 2) -> DataFram
     return df.repartition(cores, unique_col)
 
 
+def in_bounded_partitions(df: DataFrame, unique_col: str, row_bytes: int) -> DataFrame:
+    """Deal a table out anew if a partition would outgrow `PARTITION_BYTES` at `row_bytes` a row.
+
+    Spark cuts files by their compressed size, which says little about the examples made of them.
+    """
+    sizes = df.select(F.spark_partition_id().alias("partition")).groupBy("partition").count()
+    largest, n_rows = sizes.agg(F.max("count"), F.sum("count")).first()
+    if not n_rows or largest * row_bytes <= PARTITION_BYTES:
+        return df
+    return df.repartition(partitions_for(df.sparkSession, n_rows * row_bytes), unique_col)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for a `with` block; lost partitions are recomputed."""

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tablelearn import session
 from tablelearn.operators.images import PHOTO_SIDE, expand_image_bytes, image_bytes
-from tablelearn.plans import transfer
+from tablelearn.plans import logistic, transfer
 from tablelearn.training import recipes
-from tests.builders import noise, png, write_empty_tables, write_table
+from tests.builders import digit, noise, png, write_empty_tables, write_table
 
 PHOTO_BYTES = 3 * PHOTO_SIDE**2
 
@@ -77,3 +77,26 @@ def test_resized_photos_are_cached_on_disk_in_small_batches(spark, small_photos,
     [(in_memory, batch_bytes)] = layouts
     assert not in_memory and batch_bytes <= 1 << 20
     assert spark.conf.getAll == settings
+
+
+@pytest.fixture
+def many_digits(spark, data_dir, tmp_path, monkeypatch) -> str:
+    """Sixty digits for each core, where a partition has room for twenty."""
+    monkeypatch.setattr(session, "PARTITION_BYTES", 20 * logistic.VECTOR_BYTES)
+    ids = range(60 * session.parallelism(spark))
+    rows = [(i, 0, "train", digit(i % 3, i).tolist(), i % 3) for i in ids]
+    write_empty_tables(tmp_path, data_dir)
+    write_table(tmp_path, data_dir, "digit_images", rows)
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        logistic.logistic_preset_comparison,
+    ],
+)
+def test_logistic_fits_read_partitions_of_bounded_size(spark, many_digits, monkeypatch, job):
+    sizes = observe(monkeypatch, logistic, "fit_logistic", lambda df, *_: largest_partition(df))
+    job(spark, many_digits)
+    assert sizes and max(sizes) <= 40
