@@ -94,6 +94,7 @@ def many_digits(spark, data_dir, tmp_path, monkeypatch) -> str:
     "job",
     [
         logistic.logistic_preset_comparison,
+        logistic.digits_logistic_full,
     ],
 )
 def test_logistic_fits_read_partitions_of_bounded_size(spark, many_digits, monkeypatch, job):
