@@ -95,6 +95,7 @@ def many_digits(spark, data_dir, tmp_path, monkeypatch) -> str:
     [
         logistic.logistic_preset_comparison,
         logistic.digits_logistic_full,
+        logistic.logistic_coefficients,
     ],
 )
 def test_logistic_fits_read_partitions_of_bounded_size(spark, many_digits, monkeypatch, job):
