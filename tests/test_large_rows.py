@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablelearn import session
 from tablelearn.operators.images import PHOTO_SIDE, expand_image_bytes, image_bytes
-from tablelearn.plans import logistic, transfer
+from tablelearn.plans import logistic, saved_models, transfer
 from tablelearn.training import recipes
 from tests.builders import digit, noise, png, write_empty_tables, write_table
 
@@ -96,6 +96,7 @@ def many_digits(spark, data_dir, tmp_path, monkeypatch) -> str:
         logistic.logistic_preset_comparison,
         logistic.digits_logistic_full,
         logistic.logistic_coefficients,
+        saved_models.saved_model_scoring,
     ],
 )
 def test_logistic_fits_read_partitions_of_bounded_size(spark, many_digits, monkeypatch, job):
