@@ -20,9 +20,9 @@ from tablelearn.llm.simhash import drop_near_duplicates
 from tablelearn.llm.tables import DOCUMENT_COLUMNS, read_corpus_table, read_documents
 from tablelearn.llm.tokens import token_pieces
 from tablelearn.llm.toxicity import TOXIC_FROM, fit_toxicity
-from tablelearn.session import session_builder
+from tablelearn.session import SMALL_BATCHES, session_builder, temporary_defaults
 from tablelearn.sources.tables import replace_table
-from tablelearn.storage import join, output_folder
+from tablelearn.storage import join, materialize, output_folder
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +63,12 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """A row per piece of a document, with its token `ids` and its place in a training sequence.
 
     A null or empty text is just the end token. Repeated rows and null ids are packed like others.
+
+    The pieces are computed at once, while small batches apply. Spark's own would hold most of a
+    shard's ids, of which the JVM and Python each keep several copies outside the heap.
     """
-    return pack_pieces(token_pieces(docs), shards_for(docs))
+    with temporary_defaults(spark, SMALL_BATCHES):
+        return materialize(pack_pieces(token_pieces(docs), shards_for(docs)))
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from pyspark.sql.types import AtomicType, StructType
 
 from tablelearn.functions.columns import quoted
 from tablelearn.functions.draws import uniform
-from tablelearn.llm.batches import offsets
+from tablelearn.llm.batches import offsets, releasing_memory
 from tablelearn.llm.frames import unused_name
 from tablelearn.llm.tokens import SEQUENCE_TOKENS
 
@@ -129,6 +129,7 @@ def pack_pieces(
         batch = batch.append_column("sequence_id", pa.array(numbered))
         return batch.append_column("offset", pa.array(offset))
 
+    @releasing_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_sequences = 0
         for run in _runs(batches, max_tokens, max_held):

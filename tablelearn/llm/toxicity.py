@@ -350,7 +350,9 @@ def _rare_terms(
     def lacks_terms(texts: pa.Array) -> pa.Array:
         return pa.array(term_counts(texts, abusive)[0].lengths == 0)
 
-    rest = examples.where(map_texts(lacks_terms, "text", "boolean"))
+    # Two Python steps in one task would double the workers, which executors keep for later stages.
+    unexplained = examples.where(map_texts(lacks_terms, "text", "boolean")).select("id")
+    rest = examples.join(F.broadcast(materialize(unexplained)), "id", "left_semi")
     shared = _term_totals(rest.where(F.col("label") == 1)).where(F.col("toxic") >= 2)
     found = shared.join(leaning, "term", "left_semi").select("term").toArrow().sort_by("term")
     candidates = found["term"].combine_chunks()

@@ -1,12 +1,16 @@
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
+
 import corpus_pipeline
+from tablelearn.llm import toxicity
 from tablelearn.llm.tables import DOCUMENT_COLUMNS, SCHEMAS
 from tablelearn.sources.tables import input_path, small_table
 from tests.comparing import records
 from tests.llm.samples import clean_rows, documents, insulting, odd_rows, prose, with_clashes
 from tests.llm.test_packing import assert_gapless
+from tests.test_large_rows import observe
 
 
 def write_tables(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
@@ -49,3 +53,29 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
+
+
+def test_pieces_are_packed_in_small_batches_whatever_the_session(spark, monkeypatch):
+    def batch_sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def measured(*args):
+        return pack(*args).mapInArrow(batch_sizes, "size long")
+
+    pack, untuned = corpus_pipeline.pack_pieces, spark.newSession()
+    untuned.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(corpus_pipeline, "pack_pieces", measured)
+    docs = untuned.range(0, 1000, 1, 1).selectExpr("id AS doc_id", "repeat(' a', 2047) AS text")
+    sizes = [size for [size] in corpus_pipeline.pack_sequences(untuned, docs, "").collect()]
+    assert sum(sizes) > 1000 * 2048 * 4 and max(sizes) < 3 << 20
+
+
+def test_toxicity_counts_terms_without_a_second_python_step(spark, tmp_path, monkeypatch):
+    def needs_python(examples, *_) -> bool:
+        return "EvalPython" in examples._jdf.queryExecution().optimizedPlan().toString()
+
+    rows = clean_rows(7) + [(1000 + i, insulting(1000 + i), "aa") for i in range(5)]
+    data_dir = write_tables(spark, tmp_path, rows, [(i, 1, int(i >= 1000)) for i, *_ in rows])
+    chained = observe(monkeypatch, toxicity, "_term_totals", needs_python)
+    corpus_pipeline.drop_toxic(spark, documents(spark, rows), data_dir)
+    assert chained == [False, False]
