@@ -134,7 +134,8 @@ def finetuned_species_accuracy(
     files = _labelled_files(spark, data_dir, photos, "test", by_name).select("label", "content")
     scored = embed_images(files, network_predictor(spark, network))
     species = F.get(array_literal(labels, dict(files.dtypes)["label"]), argmax("embedding"))
-    return accuracy(scored.withColumn("prediction", species), by=["label"])
+    with temporary_defaults(spark, SMALL_BATCHES):
+        return materialize(accuracy(scored.withColumn("prediction", species), by=["label"]))
 
 
 def finetuned_photo_predictions(

@@ -1,5 +1,6 @@
 """Examples that are far larger than their files must not swell shuffles, caches or tasks."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +104,25 @@ def test_logistic_fits_read_partitions_of_bounded_size(spark, many_digits, monke
     sizes = observe(monkeypatch, logistic, "fit_logistic", lambda df, *_: largest_partition(df))
     job(spark, many_digits)
     assert sizes and max(sizes) <= 40
+
+
+def test_test_photos_are_scored_in_small_batches(spark, data_dir, tmp_path, monkeypatch):
+    def batch_sizes(batches):
+        for batch in batches:
+            yield batch.set_column(0, "label", pa.array([batch.nbytes] * len(batch), pa.int32()))
+
+    def labelled_by_batch_size(files, predictor):
+        return embed(files.coalesce(1).mapInArrow(batch_sizes, files.schema), predictor)
+
+    file, splits = png(noise(200, 200, 3)), ["train"] * 5 + ["test"] * 50
+    rows = [(i, split, f"kind/{i}.png", file, 0) for i, split in enumerate(splits)]
+    write_empty_tables(tmp_path, data_dir)
+    write_table(tmp_path, data_dir, "plant_photos", rows)
+    transfer.plant_finetuning(spark, str(tmp_path), str(tmp_path / "tuned"), epochs=1)
+
+    embed, untuned = transfer.embed_images, spark.newSession()
+    untuned.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(transfer, "embed_images", labelled_by_batch_size)
+    model = str(tmp_path / "tuned" / "model")
+    found = transfer.finetuned_species_accuracy(untuned, str(tmp_path), model).collect()
+    assert sum(row.n_scored for row in found) == 50 and max(row.label for row in found) < 3 << 20
