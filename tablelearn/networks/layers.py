@@ -83,6 +83,7 @@ class Dense(WeightedLayer):
         if x.shape[1] != self.inputs:
             raise ValueError(f"the layer takes {self.inputs} features, not {x.shape[1]}")
         weights, bias = self.split(values)
+        x = x.astype(values.dtype, copy=False)
         y = x @ weights.T
         y += bias
         y = self.activate(y)
@@ -105,7 +106,8 @@ class Rescale(Layer):
     shift: float = 0.0
 
     def forward(self, values, x, keys):
-        y = x / self.divisor
+        y = x.astype(values.dtype)
+        y /= self.divisor
         if self.shift:
             y += self.shift
         return y, lambda dy, gradient, propagate: dy / self.divisor

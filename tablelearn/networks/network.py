@@ -71,10 +71,12 @@ class Network:
 
     def on_pixels(self, low: float = 0.0, high: float = 1.0) -> "Network":
         """The same network taking raw 0..255 pixels, which it first maps onto `low..high`."""
-        return Network((Rescale(255 / (high - low), low), *self.layers), self.parameters)
+        # Patches are cut while the pixels are still bytes, so a batch is widened only once.
+        cut = 1 if isinstance(self.layers[0], Patches) else 0
+        rescale = Rescale(255 / (high - low), low)
+        return Network((*self.layers[:cut], rescale, *self.layers[cut:]), self.parameters)
 
     def _forward(self, x: np.ndarray, keys: np.ndarray | None):
-        x = x.astype(self.parameters.dtype, copy=False)
         return Chain(self.layers).forward(self.parameters, x, keys)
 
     def outputs(self, x: np.ndarray) -> np.ndarray:

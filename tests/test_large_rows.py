@@ -1,10 +1,14 @@
 """Examples that are far larger than their files must not swell shuffles, caches or tasks."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tablelearn import session
+from tablelearn.networks.network import patch_backbone, random_network
 from tablelearn.operators.images import PHOTO_SIDE, expand_image_bytes, image_bytes
 from tablelearn.plans import logistic, saved_models, transfer
 from tablelearn.training import recipes
@@ -126,3 +130,15 @@ def test_test_photos_are_scored_in_small_batches(spark, data_dir, tmp_path, monk
     model = str(tmp_path / "tuned" / "model")
     found = transfer.finetuned_species_accuracy(untuned, str(tmp_path), model).collect()
     assert sum(row.n_scored for row in found) == 50 and max(row.label for row in found) < 3 << 20
+
+
+def test_a_batch_of_photos_is_widened_to_floats_only_once():
+    backbone, photos = patch_backbone(random_network((768, 4)), PHOTO_SIDE), noise(8, PHOTO_BYTES)
+    tracemalloc.start()
+    try:
+        outputs = backbone.on_pixels(-1.0, 1.0).outputs(photos)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * 8 * photos.size
+    assert np.array_equal(outputs, backbone.outputs(photos / 127.5 - 1))
