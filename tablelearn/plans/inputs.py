@@ -10,8 +10,9 @@ from tablelearn.functions.validity import is_finite
 from tablelearn.networks.network import Network, dense_network, patch_backbone
 from tablelearn.operators.embedding import PredictFn, onnx_predictor, read_model_file
 from tablelearn.operators.images import PHOTO_SIDE
+from tablelearn.session import in_bounded_partitions
 from tablelearn.sources.archives import read_archives
-from tablelearn.sources.digits import PIXELS, read_digits, usable_digits
+from tablelearn.sources.digits import PIXELS, read_digits, usable_digits, usable_wide_digits
 from tablelearn.sources.models import load_weights, stored_networks
 from tablelearn.sources.tables import read_input
 from tablelearn.training.examples import example_table
@@ -23,6 +24,12 @@ def digit_examples(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return example_table(usable, "image_id", pixel_bytes("pixels"))
 
 
+def wide_training_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable rows of the wide table, in partitions that a trainer can cache."""
+    wide = read_input(spark, data_dir, "digit_wide")
+    return usable_wide_digits(in_bounded_partitions(wide, "row_id", 8 * len(wide.columns)))
+
+
 def is_finite_point() -> Column:
     """Whether both coordinates of a regression point are finite numbers."""
     return is_finite("x") & is_finite("y")

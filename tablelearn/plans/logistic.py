@@ -15,6 +15,7 @@ from tablelearn.operators.features import Classes, labeled_vectors, to_wide
 from tablelearn.operators.metrics import accuracy
 from tablelearn.operators.splits import head_conditions, head_fraction, random_split
 from tablelearn.plans.datasets import random_examples
+from tablelearn.plans.inputs import wide_training_digits
 from tablelearn.plans.reports import report_accuracy, show_predictions
 from tablelearn.session import cached, in_bounded_partitions, map_concurrently
 from tablelearn.sources.digits import (
@@ -23,7 +24,6 @@ from tablelearn.sources.digits import (
     read_digits,
     spread_digits,
     usable_digits,
-    usable_wide_digits,
     well_formed_digits,
     wide_label,
 )
@@ -231,7 +231,7 @@ def fitted_stage_chain(
         assembler = DenseVectorAssembler(inputCols=list(WIDE_PIXEL_COLUMNS), outputCol="features")
         stages = [assembler, LogisticStage(LOGISTIC_PRESETS["logistic_full"], PIXELS)]
     folder = output_folder(spark, output, "fitted_stage_chain")
-    wide = usable_wide_digits(read_input(spark, data_dir, "digit_wide"))
+    wide = wide_training_digits(spark, data_dir)
     save_model(spark, fit_stages(wide.withColumn("label", wide_label()), stages), folder)
 
     images = well_formed_digits(read_digits(spark, data_dir, "test")).select(

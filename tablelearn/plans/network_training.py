@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tablelearn.operators.metrics import row_count
 from tablelearn.operators.scoring import score_network
 from tablelearn.operators.splits import random_split
-from tablelearn.plans.inputs import archive_files, digit_examples, line_examples
+from tablelearn.plans.inputs import (
+    archive_files,
+    digit_examples,
+    line_examples,
+    wide_training_digits,
+)
 from tablelearn.plans.reports import report_epoch, show_predictions
 from tablelearn.session import cached, map_concurrently, spread
 from tablelearn.sources.archives import labelled_digits, unpack_archives
@@ -43,7 +48,7 @@ def wide_deep_network(spark: SparkSession, data_dir: str, output: str | None = N
         OneHotLabel(inputCols=list(WIDE_LABEL_COLUMNS), outputCol="label"),
         _digit_classifier("mlp_deep", ["row_id"]),
     ]
-    model = fit_stages(wide, stages)
+    model = fit_stages(wide_training_digits(spark, data_dir), stages)
     save_model(spark, model, output_folder(spark, output, "wide_deep_network"))
     return model.transform(wide).select("row_id", "label", F.col("prediction").cast("int"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablelearn import session
 from tablelearn.networks.network import patch_backbone, random_network
 from tablelearn.operators.images import PHOTO_SIDE, expand_image_bytes, image_bytes
-from tablelearn.plans import logistic, saved_models, transfer
+from tablelearn.plans import logistic, network_training, saved_models, transfer
 from tablelearn.training import recipes
 from tests.builders import digit, noise, png, write_empty_tables, write_table
 
@@ -142,3 +142,22 @@ def test_a_batch_of_photos_is_widened_to_floats_only_once():
         tracemalloc.stop()
     assert peak < 1.5 * 8 * photos.size
     assert np.array_equal(outputs, backbone.outputs(photos / 127.5 - 1))
+
+
+@pytest.mark.parametrize(
+    ("jobs", "name"), [(network_training, "wide_deep_network"), (logistic, "fitted_stage_chain")]
+)
+def test_wide_fits_read_bounded_partitions(spark, data_dir, tmp_path, monkeypatch, jobs, name):
+    class Measured(Exception):
+        pass
+
+    def measure(wide, stages):
+        raise Measured(largest_partition(wide))
+
+    ids = range(60 * session.parallelism(spark))
+    write_table(tmp_path, data_dir, "digit_wide", [(i, 1.0, *[0.0] * 793) for i in ids])
+    monkeypatch.setattr(session, "PARTITION_BYTES", 20 * logistic.VECTOR_BYTES)
+    monkeypatch.setattr(jobs, "fit_stages", measure)
+    with pytest.raises(Measured) as measured:
+        getattr(jobs, name)(spark, str(tmp_path))
+    assert measured.value.args[0] <= 40
