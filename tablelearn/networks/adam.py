@@ -10,6 +10,9 @@ SECOND_DECAY = 0.999
 EPSILON = 1e-8
 DEFAULT_RATE = 0.001
 
+# An update goes over its values a dozen times, so it takes them in blocks that fit a core's cache.
+BLOCK_VALUES = 1 << 16
+
 
 @dataclass
 class Adam:
@@ -30,16 +33,20 @@ class Adam:
     def update(self, parameters: np.ndarray, gradient: np.ndarray, rate: float) -> None:
         """Move `parameters` one step, in place. `gradient` serves as work space and is spoiled."""
         self.steps += 1
-        self.first *= FIRST_DECAY
-        self.first += (1 - FIRST_DECAY) * gradient
-        work = np.square(gradient, out=gradient)
-        work *= 1 - SECOND_DECAY
-        self.second *= SECOND_DECAY
-        self.second += work
-
         second_correction = (1 - SECOND_DECAY**self.steps) ** 0.5
-        np.sqrt(self.second, out=work)
-        work += EPSILON * second_correction
-        np.divide(self.first, work, out=work)
-        work *= rate * second_correction / (1 - FIRST_DECAY**self.steps)
-        parameters -= work
+        step_size = rate * second_correction / (1 - FIRST_DECAY**self.steps)
+        for start in range(0, len(parameters), BLOCK_VALUES):
+            block = slice(start, start + BLOCK_VALUES)
+            first, second, work = self.first[block], self.second[block], gradient[block]
+            first *= FIRST_DECAY
+            first += (1 - FIRST_DECAY) * work
+            np.square(work, out=work)
+            work *= 1 - SECOND_DECAY
+            second *= SECOND_DECAY
+            second += work
+
+            np.sqrt(second, out=work)
+            work += EPSILON * second_correction
+            np.divide(first, work, out=work)
+            work *= step_size
+            parameters[block] -= work

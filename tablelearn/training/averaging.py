@@ -96,15 +96,16 @@ def average_shards(
 
     def train_shard(start: Network, shard: Batch) -> tuple[Tally, np.ndarray]:
         local, adam = start.with_parameters(start.parameters.copy()), optimizer.copy()
-        for epoch in epochs:
+        met = Tally()
+        for done, epoch in enumerate(epochs, start=1):
             keys = example_keys(shard.ids, seed, epoch)
             order = np.argsort(keys) if shuffle else np.arange(len(keys))
-            met = Tally()
             for rows in np.split(order, range(batch_size, len(order), batch_size)):
                 features, labels = shard.features[rows], shard.labels[rows]
                 gradient, result = local.backpropagate(features, labels, loss, keys[rows])
                 adam.update(local.parameters, gradient, rate)
-                met = met.plus(Tally.of(result, 1 / len(rows)))
+                if done == len(epochs):
+                    met = met.plus(Tally.of(result, 1 / len(rows)))
         return met, np.concatenate([local.parameters, adam.first, adam.second, [adam.steps]])
 
     def task(start: Network, batches: Iterator[pa.RecordBatch]):

@@ -71,8 +71,11 @@ def run_pass(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         # A tally and its vector travel as one array of doubles, so that merging is a plain sum.
-        results = task(Network(layers, parameters.value), batches)
-        return (np.concatenate([tally, tally.n_rows * vector]) for tally, vector in results)
+        for tally, vector in task(Network(layers, parameters.value), batches):
+            packed = np.empty(len(tally) + size)
+            packed[: len(tally)] = tally
+            np.multiply(tally.n_rows, vector, out=packed[len(tally) :])
+            yield packed
 
     try:
         total = sum_over(examples.rows, run, len(Tally()) + size, examples.partitions)

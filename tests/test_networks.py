@@ -1,5 +1,7 @@
 """The arithmetic inside tasks, against finite differences and direct formulas."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -51,6 +53,23 @@ def test_adam_follows_the_worked_example():
     assert path == pytest.approx([0.1, 0.199834, 0.299377, 0.398495, 0.497044], abs=1e-6)
 
 
+def test_adam_updates_a_large_model_without_a_temporary_of_its_size():
+    slopes, repeats = np.random.default_rng(0).normal(size=(3, 1000)).astype(np.float32), 1000
+    small, large = np.zeros(1000, np.float32), np.zeros(1000 * repeats, np.float32)
+    small_adam, large_adam = Adam.fresh(small), Adam.fresh(large)
+    gradients = np.tile(slopes, repeats)
+    tracemalloc.start()
+    try:
+        for slope, gradient in zip(slopes, gradients):
+            small_adam.update(small, slope, rate=0.1)
+            large_adam.update(large, gradient, rate=0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < large.nbytes / 4
+    assert small.all() and np.array_equal(large, np.tile(small, repeats))
+
+
 def test_dropout_acts_only_in_training_and_ignores_an_examples_neighbours():
     x, keys = np.ones((400, 50)), example_keys(np.arange(400), 0, 1)
     dropped, _ = Dropout(0.2).forward(None, x, keys)

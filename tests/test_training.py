@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.arrays import to_vector
 from tablelearn.functions.scores import argmax
+from tablelearn.networks.losses import softmax_cross_entropy
 from tablelearn.networks.network import random_network
 from tablelearn.operators import scoring
 from tablelearn.operators.metrics import mean_squared_error
@@ -97,6 +98,21 @@ def test_the_optimizer_lasts_through_merges(examples):
     assert merged == pytest.approx(unbroken, abs=1e-10)
 
 
+def test_only_the_epoch_before_a_merge_is_tallied(examples):
+    calls = []
+
+    def slopes_alone_at_first(logits, labels):
+        calls.append(len(labels))
+        result = softmax_cross_entropy(logits, labels)
+        return result if sum(calls) > 2 * 600 else result._replace(losses=None, hits=None)
+
+    one_shard = {"epochs": 3, "rows_per_shard": 1000, "precision": np.float64}
+    recipe = Recipe(epochs_per_merge=3, loss=slopes_alone_at_first, **one_shard)
+    [merged] = train_epochs(START, examples, recipe)
+    *_, last = train_epochs(START, examples, Recipe(**one_shard))
+    assert merged.train.n_rows == 600 and merged.train == pytest.approx(last.train)
+
+
 def test_an_oversized_network_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(scoring, "MAX_PARAMETERS", 10)
     with pytest.raises(ValueError, match="at most 10 parameters"):
