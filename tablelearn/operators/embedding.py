@@ -4,6 +4,7 @@ Decoding, resizing and the network run in the same task, so that the large inter
 never cross into the JVM.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ from tablelearn.arrow import restore_nulls, slices, to_lists
 from tablelearn.networks.network import Network
 from tablelearn.operators.images import PHOTO_SIDE, photo_tensor
 from tablelearn.operators.scoring import broadcast_parameters
+from tablelearn.session import parallelism
 
 # The largest model file that is sent to every executor.
 MAX_MODEL_BYTES = 256 << 20
@@ -24,9 +26,23 @@ MAX_MODEL_BYTES = 256 << 20
 # Results go back to the JVM after this many calls of the network.
 CALLS_PER_OUTPUT = 64
 
+# Enough photos to repay loading a network, and few enough that a slow or lost task costs little.
+PHOTOS_PER_TASK = 2048
+
 PredictFn = Callable[[np.ndarray], np.ndarray]
 
 
+def deal_photos(df: DataFrame, unique_col: str) -> DataFrame:
+    """Deal photos into tasks of up to about `PHOTOS_PER_TASK`, equally many for every core.
+
+    A network takes as long for any photo, whereas Spark cuts its input by bytes and by files. Left
+    as they are read, a few long tasks would go on while the other cores stand idle.
+    """
+    cores = parallelism(df.sparkSession)
+    waves = max(1, math.ceil(df.count() / (cores * PHOTOS_PER_TASK)))
+    return df.repartition(cores * waves, unique_col)
+
+
 def embed_images(
     df: DataFrame,
     make_predict_fn: Callable[[], PredictFn],

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablelearn.networks.network import patch_backbone
 from tablelearn.operators.embedding import (
     PredictFn,
+    deal_photos,
     embed_images,
     network_predictor,
     onnx_predictor,
@@ -131,7 +132,7 @@ def photo_embeddings(
         make_predict_fn = onnx_predictor(read_model_file(spark, onnx))
     elif make_predict_fn is None:
         make_predict_fn = network_predictor(spark, stored_backbone(spark, data_dir))
-    files = _photo_files(spark, data_dir, "label")
+    files = deal_photos(_photo_files(spark, data_dir, "label"), "photo_id")
     embedded = embed_images(files, make_predict_fn, batch_size=batch_size)
     readable = embedded.where(F.col("embedding").isNotNull())
     return replace_table(readable, output_folder(spark, output, "photo_embeddings"))

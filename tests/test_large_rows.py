@@ -4,15 +4,18 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tablelearn import session
 from tablelearn.networks.network import patch_backbone, random_network
+from tablelearn.operators import embedding
 from tablelearn.operators.images import PHOTO_SIDE, expand_image_bytes, image_bytes
 from tablelearn.plans import logistic, network_training, saved_models, transfer
+from tablelearn.plans import photos as photo_jobs
 from tablelearn.training import recipes
-from tests.builders import digit, noise, png, write_empty_tables, write_table
+from tests.builders import channel_mean_onnx, digit, noise, png, write_empty_tables, write_table
 
 PHOTO_BYTES = 3 * PHOTO_SIDE**2
 
@@ -161,3 +164,32 @@ def test_wide_fits_read_bounded_partitions(spark, data_dir, tmp_path, monkeypatc
     with pytest.raises(Measured) as measured:
         getattr(jobs, name)(spark, str(tmp_path))
     assert measured.value.args[0] <= 40
+
+
+@pytest.fixture
+def uneven_photo_files(spark, tmp_path):
+    """Many files of one photo and one of 25 per core, and a session that reads each on its own."""
+    cores, file = session.parallelism(spark), png(noise(4, 5, 3))
+    rows = [
+        {"photo_id": i, "split": "train", "path": f"kind/{i}.png", "content": file}
+        for i in range(27 * cores)
+    ]
+    table = pa.Table.from_pylist(rows).append_column("label", pa.array([0] * len(rows), pa.int32()))
+    folder = tmp_path / "plant_photos.parquet"
+    folder.mkdir()
+    for i in range(2 * cores):
+        pq.write_table(table.slice(i, 1), folder / f"{i}.parquet")
+    pq.write_table(table.slice(2 * cores), folder / "rest.parquet")
+    (tmp_path / "model.onnx").write_bytes(channel_mean_onnx())
+    by_file = spark.newSession()
+    by_file.conf.set("spark.sql.files.openCostInBytes", str(128 << 20))
+    return by_file, str(tmp_path)
+
+
+def test_embedding_tasks_are_even_and_bounded_whatever_the_files(uneven_photo_files, monkeypatch):
+    spark, folder = uneven_photo_files
+    monkeypatch.setattr(embedding, "PHOTOS_PER_TASK", 7, raising=False)
+    sizes = observe(monkeypatch, photo_jobs, "embed_images", lambda df, _: largest_partition(df))
+    found = photo_jobs.residual_network_embeddings(spark, folder, onnx=f"{folder}/model.onnx")
+    assert found.count() == 27 * session.parallelism(spark)
+    assert sizes and max(sizes) <= 18
