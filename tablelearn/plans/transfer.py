@@ -16,7 +16,7 @@ from tablelearn.functions.columns import array_literal
 from tablelearn.functions.scores import argmax, softmax
 from tablelearn.functions.validity import is_vector
 from tablelearn.networks.network import LayerWeights, dense_network
-from tablelearn.operators.embedding import PredictFn, embed_images, network_predictor
+from tablelearn.operators.embedding import PredictFn, deal_photos, embed_images, network_predictor
 from tablelearn.operators.features import Classes
 from tablelearn.operators.images import PHOTO_SIDE, expand_image_bytes, image_bytes
 from tablelearn.operators.metrics import accuracy
@@ -175,6 +175,12 @@ def finetuned_photo_predictions(
     return replace_table(predictions, join(folder, "predictions"))
 
 
+def _head_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    files = _labelled_files(spark, data_dir, folder, "train")
+    # Counting a folder's photos would read every file a second time.
+    return files if folder else deal_photos(files, "id")
+
+
 def _train_head(
     files: DataFrame, backbone: Callable[[], PredictFn], preset: str, folder: str
 ) -> DataFrame:
@@ -197,7 +203,7 @@ def plant_head_training(
     chosen and split as in `plant_finetuning`, and each gets its `side` and a predicted species.
     """
     backbone = network_predictor(spark, stored_backbone(spark, data_dir))
-    files = _labelled_files(spark, data_dir, photos, "train")
+    files = _head_files(spark, data_dir, photos)
     folder = output_folder(spark, output, "plant_head_training")
     return _train_head(files, backbone, "transfer_head", folder)
 
@@ -214,7 +220,7 @@ def residual_head_training(
     The network is the given `onnx` file, or else the one in the `residual_model` table.
     """
     backbone = residual_network(spark, data_dir, onnx)
-    files = _labelled_files(spark, data_dir, photos, "train")
+    files = _head_files(spark, data_dir, photos)
     folder = output_folder(spark, output, "residual_head_training")
     return _train_head(files, backbone, "residual_head", folder)
 

@@ -193,3 +193,12 @@ def test_embedding_tasks_are_even_and_bounded_whatever_the_files(uneven_photo_fi
     found = photo_jobs.residual_network_embeddings(spark, folder, onnx=f"{folder}/model.onnx")
     assert found.count() == 27 * session.parallelism(spark)
     assert sizes and max(sizes) <= 18
+
+
+def test_a_frozen_backbone_runs_in_even_and_bounded_tasks(uneven_photo_files, monkeypatch):
+    spark, folder = uneven_photo_files
+    monkeypatch.setattr(embedding, "PHOTOS_PER_TASK", 7, raising=False)
+    sizes = observe(monkeypatch, transfer, "embed_images", lambda df, _: largest_partition(df))
+    found = transfer.residual_head_training(spark, folder, onnx=f"{folder}/model.onnx")
+    assert found.count() == 27 * session.parallelism(spark)
+    assert sizes and max(sizes) <= 18
